@@ -144,11 +144,10 @@ def largest_transaction_per_window(spark: SparkSession, tables_dir: str) -> Data
 
 
 LARGEST_TRANSACTION_PER_WINDOW_SQL = """
-SELECT account_id, ws AS window_start_ms, ws + 5000 AS window_end_ms,
-       arg_max(seq, (amount, -seq)) AS seq, arg_max(ts_ms, (amount, -seq)) AS ts_ms,
-       max(amount) AS amount, arg_max(loc, (amount, -seq)) AS loc, arg_max(feed, (amount, -seq)) AS feed
-FROM (SELECT *, ts_ms - (((ts_ms % 5000) + 5000) % 5000) AS ws FROM transactions)
-GROUP BY account_id, ws
+SELECT account_id, ws AS window_start_ms, ws + 5000 AS window_end_ms, seq, ts_ms, amount, loc, feed FROM (
+  SELECT *, row_number() OVER (PARTITION BY account_id, ws ORDER BY amount DESC, seq) AS rn
+  FROM (SELECT *, ts_ms - (((ts_ms % 5000) + 5000) % 5000) AS ws FROM transactions))
+WHERE rn = 1
 """
 
 
