@@ -32,15 +32,20 @@ def with_watermark_before(events: DataFrame, seq: str, ts: str, out: str = "wate
 
 
 def window_entries(
-    events: DataFrame, seq: str, ts: str, size_ms: int, step_ms: int, delay_ms: int
+    events: DataFrame, seq: str, ts: str, size_ms: int, step_ms: int, delay_ms: int,
+    initial_watermark_ms: int | None = None,
 ) -> DataFrame:
     """One row per event and sliding window holding it, with ``entered``:
-    whether the window was still open when the event arrived."""
+    whether the window was still open when the event arrived.
+
+    ``initial_watermark_ms`` is a watermark already in force before the first
+    event (as when a job resumes)."""
     based = with_watermark_before(events, seq, ts, "__m")
     exploded = based.withColumn("window_start", F.explode(window_starts(F.col(ts), size_ms, step_ms)))
-    entered = F.coalesce(
-        F.col("window_start") + F.lit(size_ms) > F.col("__m") - F.lit(delay_ms), F.lit(True)
-    )
+    watermark = F.col("__m") - F.lit(delay_ms)
+    if initial_watermark_ms is not None:
+        watermark = F.greatest(watermark, F.lit(initial_watermark_ms))
+    entered = F.coalesce(F.col("window_start") + F.lit(size_ms) > watermark, F.lit(True))
     return exploded.withColumn("entered", entered).drop("__m")
 
 
