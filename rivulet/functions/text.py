@@ -32,9 +32,14 @@ def tokens(line: Column) -> Column:
     )
 
 
-def words(line: Column) -> Column:
-    """Non-empty tokens of ``line``."""
-    return F.filter(tokens(line), lambda t: t != "")
+def raw_tokens(line: Column) -> Column:
+    """Lower-cased pieces between separator runs, empty pieces included.
+
+    Dropping the empty pieces gives exactly the non-empty tokens of
+    :func:`tokens`; callers that count words explode this and filter, which
+    keeps the work in generated code.
+    """
+    return F.split(F.lower(line), SEPARATORS)
 
 
 def path_admitted(path: Column, excluded: Sequence[str] = EXCLUDED_PREFIXES) -> Column:

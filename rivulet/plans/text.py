@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.functions.text import path_admitted, tokens, words
+from rivulet.functions.text import path_admitted, raw_tokens, tokens
+from rivulet.session import spread
 from rivulet.sources.tables import read_table
 
 # Occurrence numbers generated per task when a word's running counts are
@@ -21,7 +22,8 @@ UPDATE_CHUNK = 1 << 16
 def word_counts(lines: DataFrame, text: str = "line") -> DataFrame:
     """``(word, count)`` over the non-empty tokens of ``text``."""
     return (
-        lines.select(F.explode(words(F.col(text))).alias("word"))
+        lines.select(F.explode(raw_tokens(F.col(text))).alias("word"))
+        .where(F.col("word") != "")
         .groupBy("word")
         .agg(F.count(F.lit(1)).alias("count"))
     )
@@ -85,7 +87,7 @@ def filtered_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 def documents_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word counts over whole document texts."""
     docs = read_table(spark, tables_dir, "documents").select(F.col("text").alias("line"))
-    return word_counts(docs)
+    return word_counts(spread(docs))
 
 
 # DuckDB's lower() maps U+0130 to a plain 'i'; the tokenizer lower-cases it to
