@@ -56,17 +56,18 @@ def fraud_state_from_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 FRAUD_DETECTOR_STATE_SQL = """
 WITH last_row AS (
-  SELECT account_id, arg_max(amount, seq) AS amount, arg_max(ts_ms, seq) AS ts_ms
-  FROM transactions GROUP BY account_id),
+  SELECT account_id, amount, ts_ms FROM (
+    SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY seq DESC) AS rn FROM transactions) WHERE rn = 1),
 small AS (
-  SELECT account_id, max(seq) AS s, arg_max(ts_ms, seq) AS t, arg_max(amount, seq) AS a, arg_max(loc, seq) AS l
-  FROM transactions WHERE amount < 1.0 GROUP BY account_id),
+  SELECT account_id, seq, ts_ms, amount, loc FROM (
+    SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY seq DESC) AS rn
+    FROM transactions WHERE amount < 1.0) WHERE rn = 1),
 newest AS (SELECT max(ts_ms) AS m FROM transactions)
 SELECT s.account_id,
        (r.amount < 1.0 AND n.m < r.ts_ms + 60000) AS flag,
        CASE WHEN r.amount < 1.0 AND n.m < r.ts_ms + 60000 THEN r.ts_ms + 60000 END AS timer_ms,
-       s.s AS last_small_seq, s.t AS last_small_ts_ms, s.a AS last_small_amount, s.l AS last_small_loc
-FROM small s JOIN last_row r USING (account_id), newest n
+       s.seq AS last_small_seq, s.ts_ms AS last_small_ts_ms, s.amount AS last_small_amount, s.loc AS last_small_loc
+FROM small s JOIN last_row r USING (account_id) CROSS JOIN newest n
 """
 
 
