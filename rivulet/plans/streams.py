@@ -15,7 +15,7 @@ from rivulet.operators.ordered import Prefix, keyed_prefix
 from rivulet.session import new_run_dir
 from rivulet.sources.replay import replay_in_order
 from rivulet.sources.tables import read_table, stream_table
-from rivulet.streaming import fraud, sensors, trailing
+from rivulet.streaming import fraud, running, sensors, trailing, upserts
 from rivulet.streaming.text import run_to_table
 
 REPLAY_FILES = 4
@@ -69,3 +69,53 @@ def trailing_count_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = trailing.trailing_count_stream(stream_table(spark, f"{run}/input", "keyed_events", 1))
     _finish(run_to_table(counts, f"{run}/output", f"{run}/checkpoint", "append", {"availableNow": True}))
     return spark.read.parquet(f"{run}/output").drop("batch")
+
+
+def running_amount_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-account running totals computed by the streaming job over the
+    transactions replayed in arrival order; each row is emitted once."""
+    run = new_run_dir(spark, "running")
+    replay_in_order(read_table(spark, tables_dir, "transactions"), "seq", REPLAY_FILES, f"{run}/input")
+    totals = running.running_total_stream(stream_table(spark, f"{run}/input", "transactions", 1))
+    _finish(run_to_table(totals, f"{run}/output", f"{run}/checkpoint", "append", {"availableNow": True}))
+    return spark.read.parquet(f"{run}/output").drop("batch")
+
+
+def connected_pair_sum_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The two transaction feeds read as two streams and connected, with the
+    per-account pairing slot kept in state across micro-batches."""
+    run = new_run_dir(spark, "pairs")
+    replay_in_order(read_table(spark, tables_dir, "transactions"), "seq", REPLAY_FILES, f"{run}/input")
+    feed_a = stream_table(spark, f"{run}/input", "transactions", 1).where(F.col("feed") == "a")
+    feed_b = stream_table(spark, f"{run}/input", "transactions", 1).where(F.col("feed") == "b")
+    pairs = running.pair_sum_stream(feed_a, feed_b)
+    _finish(run_to_table(pairs, f"{run}/output", f"{run}/checkpoint", "append", {"availableNow": True}))
+    return spark.read.parquet(f"{run}/output").drop("batch")
+
+
+def accumulate_quote_totals_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quotes topic streamed from its earliest offset onto the totals
+    stored in the upsert log; the newest table version is the result, and the
+    changed totals are appended to the log as upsert messages."""
+    from rivulet.plans.quotes import upsert_log_current
+
+    run = new_run_dir(spark, "quote-totals")
+    log = read_table(spark, tables_dir, "quote_messages")
+    replay_in_order(log.where(F.col("topic") == "quotes"), "offset", REPLAY_FILES, f"{run}/input")
+    stored = upsert_log_current(spark, tables_dir)
+    _finish(upserts.run_quote_totals_job(spark, f"{run}/input", stored, f"{run}/table", f"{run}/log",
+                                         f"{run}/checkpoint"))
+    return upserts.read_version(spark, f"{run}/table")
+
+
+def sales_by_country_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order events streamed into an upsert table of totals per country,
+    joined to the current buyers; the newest table version is the result."""
+    from rivulet.operators.merges import keep_last
+
+    run = new_run_dir(spark, "sales")
+    replay_in_order(read_table(spark, tables_dir, "shop_orders"), "seq", REPLAY_FILES, f"{run}/input")
+    buyers = keep_last(read_table(spark, tables_dir, "buyers"), ["id"], "seq")
+    _finish(upserts.run_sales_by_country_job(spark, f"{run}/input", buyers, f"{run}/table", f"{run}/checkpoint",
+                                             {"availableNow": True}))
+    return upserts.read_version(spark, f"{run}/table")
