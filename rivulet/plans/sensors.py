@@ -22,8 +22,13 @@ LAG_SAMPLES = 10_000
 
 
 def distinct_messages(log: DataFrame) -> DataFrame:
-    """One row per ``(partition, offset)``; copies are exact, so any one is kept."""
-    return log.dropDuplicates(["partition", "offset"])
+    """One row per ``(partition, offset)``.
+
+    Re-delivered copies are exact, so a plain ``distinct`` over the selected
+    columns removes them; it runs as a hash aggregate with map-side
+    combining, where keeping "any one row per id" would need a sort.
+    """
+    return log.distinct()
 
 
 def decode_payloads(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -75,7 +80,7 @@ def area_totals(location_windows: DataFrame) -> DataFrame:
 
 
 def _measurements(spark: SparkSession, tables_dir: str) -> DataFrame:
-    log = read_table(spark, tables_dir, "sensor_messages")
+    log = read_table(spark, tables_dir, "sensor_messages").select("partition", "offset", "ts_ms", "payload")
     good, _ = decode_payloads(distinct_messages(log))
     return good
 
@@ -115,7 +120,7 @@ def late_sensor_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     partition: the window ends at or before the partition's newest earlier
     record time minus the 250 ms tolerance.  Invalid messages still move the
     partition's clock."""
-    log = distinct_messages(read_table(spark, tables_dir, "sensor_messages"))
+    log = distinct_messages(read_table(spark, tables_dir, "sensor_messages").select("partition", "offset", "ts_ms", "payload"))
     scanned = keyed_prefix(
         log, ["partition"], "offset", [Prefix("__m", "max", F.col("ts_ms"), inclusive=False)]
     )

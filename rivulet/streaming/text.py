@@ -10,27 +10,15 @@ our filter removes the rest.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from rivulet.functions.text import path_admitted, raw_tokens
-
-
-def watch_lines(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Lines of files appearing below ``root``: ``file_path`` (relative to the
-    root), ``line``."""
-    reader = spark.readStream.option("recursiveFileLookup", "true")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    lines = reader.text(root)
-    bare_root = root.rstrip("/").split("://")[-1].removeprefix("file:")
-    relative = F.regexp_extract(F.col("_metadata.file_path"), re.escape(bare_root) + "/(.*)$", 1)
-    return lines.select(relative.alias("file_path"), F.col("value").alias("line"))
+from rivulet.sources.files import watch_lines
 
 
 def admitted(lines: DataFrame) -> DataFrame:

@@ -177,3 +177,25 @@ def test_sensor_stream_with_generous_delay_matches_batch(spark, small_dir):
     closed = sensors.sensor_rollup(spark, small_dir).where(F.col("window_end") <= F.lit(newest - 3_600_000))
     assert got.count() > 0
     assert_same_rows(got.collect(), closed.collect())
+
+
+def test_backfill_then_live_stream_matches_batch(spark, small_dir):
+    from collections import defaultdict
+
+    from rivulet.streaming.backfill import run_backfill_then_live
+
+    run = _run_dir()
+    by_file = defaultdict(list)
+    for r in read_table(spark, small_dir, "bid_history").collect():
+        by_file[r["file_path"]].append((r["line_no"], r["line"]))
+    for path, lines in by_file.items():
+        full = os.path.join(run, "hist", path)
+        os.makedirs(os.path.dirname(full), exist_ok=True)
+        with open(full, "w", encoding="utf-8") as fh:
+            fh.write("".join(line + "\n" for _, line in sorted(lines)))
+    replay_in_order(read_table(spark, small_dir, "quote_messages"), "ts_ms", 2, f"{run}/live")
+    q = run_backfill_then_live(spark, f"{run}/hist", f"{run}/live", f"{run}/out", f"{run}/bad", f"{run}/ckpt")
+    _finish(q)
+    got = spark.read.parquet(f"{run}/out").select("phase", "origin", "id", "bid_price", "order_time")
+    assert_same_rows(got.collect(), quotes.backfill_then_live(spark, small_dir).collect())
+    assert spark.read.parquet(f"{run}/bad").count() > 0
