@@ -199,3 +199,48 @@ def test_backfill_then_live_stream_matches_batch(spark, small_dir):
     got = spark.read.parquet(f"{run}/out").select("phase", "origin", "id", "bid_price", "order_time")
     assert_same_rows(got.collect(), quotes.backfill_then_live(spark, small_dir).collect())
     assert spark.read.parquet(f"{run}/bad").count() > 0
+
+
+def test_sliding_update_stream_one_event_per_batch_matches_batch(spark):
+    from rivulet.streaming.windows import sliding_update_stream
+
+    run = _run_dir()
+    # Disorder within and beyond the allowed 20 s; one event per micro-batch.
+    ts = [6000, 5000, 12000, 40000, 9000, 41000, 15000]
+    for seq, t in enumerate(ts, start=1):
+        spark.createDataFrame([(seq, 2, t)], "seq long, key long, ts_ms long").withColumn(
+            "running_count", F.lit(0).cast("long")
+        ).withColumn("window_start", F.lit(-1).cast("long")).withColumn(
+            "bag", F.array().cast("array<int>")
+        ).write.mode("append").parquet(f"{run}/in")
+    updates = sliding_update_stream(stream_table(spark, f"{run}/in", "keyed_events", 1), delay="20 seconds")
+    _finish(text_stream.run_to_table(updates, f"{run}/out", f"{run}/ckpt", "append", {"availableNow": True}))
+    got = spark.read.parquet(f"{run}/out").drop("batch")
+    events = spark.createDataFrame([(s, 2, t) for s, t in enumerate(ts, start=1)], "seq long, key long, ts_ms long")
+    entries = sliding.window_entries(events, "seq", "ts_ms", 10_000, 2_000, 20_000)
+    expected = sliding.sliding_updates(entries, "key", "seq", "ts_ms")
+    per_event = got.where(~F.col("is_final"))
+    assert_same_rows(per_event.collect(), expected.where(~F.col("is_final")).select(*got.columns).collect())
+    # Closing rows come only for windows the final watermark has passed.
+    newest = max(ts)
+    closed = expected.where(F.col("is_final") & (F.col("window_start") + 10_000 <= newest - 20_000))
+    assert_same_rows(got.where("is_final").collect(), closed.select(*got.columns).collect())
+
+
+def test_largest_per_window_stream_matches_batch(spark, small_dir):
+    from rivulet.plans import transactions
+    from rivulet.streaming.windows import largest_per_window_stream
+
+    run = _run_dir()
+    tx = read_table(spark, small_dir, "transactions")
+    replay_in_order(tx, "seq", 3, f"{run}/in")
+    # Transactions arrive up to 15 minutes late; allow an hour of disorder.
+    best = largest_per_window_stream(stream_table(spark, f"{run}/in", "transactions", 1), delay="1 hour")
+    _finish(text_stream.run_to_table(best, f"{run}/out", f"{run}/ckpt", "append", {"availableNow": True}))
+    got = spark.read.parquet(f"{run}/out").drop("batch")
+    newest = tx.agg(F.max("ts_ms")).first()[0]
+    expected = transactions.largest_transaction_per_window(spark, small_dir).where(
+        F.col("window_end_ms") <= F.lit(newest - 3_600_000)
+    )
+    assert got.count() > 0
+    assert_same_rows(got.collect(), expected.select(*got.columns).collect())
