@@ -7,7 +7,7 @@ belongs) makes the message invalid instead of being coerced.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _INTEGRAL = ("TINYINT", "SMALLINT", "INT", "BIGINT")
@@ -45,3 +45,23 @@ def decode_measurement(payload: Column) -> Column:
         F.try_variant_get(v, "$.location", "string").alias("location"),
         F.try_variant_get(v, "$.measurementInformation", "string").alias("info"),
     )
+
+
+def decoded_rows(df: DataFrame, payload: str, keep: list[str]) -> DataFrame:
+    """Rows of ``df`` whose payload is valid, with ``keep`` columns and the
+    decoded ``sensor_id``, ``value``, ``location`` and ``info``.
+
+    The payload is parsed once per row: the decoded struct goes into a one-
+    or zero-element array that is then expanded, so the validity test and the
+    field reads share one parse instead of each re-parsing the JSON.
+    """
+    m = decode_measurement(F.col(payload))
+    row = F.struct(*[F.col(c) for c in keep], m.alias("__decoded"))
+    kept = df.select(F.inline(F.filter(F.array(row), lambda r: r["__decoded"]["valid"])))
+    return kept.select(
+        *keep,
+        F.col("__decoded")["sensor_id"].alias("sensor_id"),
+        F.col("__decoded")["value"].alias("value"),
+        F.col("__decoded")["location"].alias("location"),
+        F.col("__decoded")["info"].alias("info"),
+    )

@@ -32,17 +32,24 @@ def detect_fraud(
     large: float = 500.0,
     within=60000,
     rows_per_bucket: int | None = DEFAULT_ROWS_PER_BUCKET,
+    tiebreak: tuple[str, ...] = (),
 ) -> DataFrame:
     """Alerting rows of ``df`` plus ``prev_seq``, the small transaction's seq.
 
     ``within`` is in the clock's units when numeric, an interval string such as
     ``"6 hours"`` for timestamp clocks, or ``None`` for no time limit.  Rows with
     a null key are ignored; a row with a null amount or clock never alerts but
-    still counts as the preceding transaction.
+    still counts as the preceding transaction.  ``tiebreak`` orders rows that
+    share a ``seq``.
     """
     keyed = df.where(F.col(key).isNotNull())
-    prev = Prefix("__prev", "max", F.struct(F.col(seq).alias("s"), F.col(amount).alias("a"), F.col(clock).alias("c")), inclusive=False)
-    scanned = keyed_prefix(keyed, [key], seq, [prev], rows_per_bucket)
+    prev = Prefix(
+        "__prev", "max",
+        F.struct(F.col(seq).alias("s"), *[F.col(t).alias(f"t{i}") for i, t in enumerate(tiebreak)],
+                 F.col(amount).alias("a"), F.col(clock).alias("c")),
+        inclusive=False,
+    )
+    scanned = keyed_prefix(keyed, [key], seq, [prev], rows_per_bucket, tiebreak=tiebreak)
     p = F.col("__prev")
     alert = (
         (p["a"] < F.lit(small))

@@ -81,9 +81,9 @@ def _combine(kind: str, carry: Column, within: Column) -> Column:
     return F.least(carry, within)
 
 
-def _within(spec: Prefix, keys: Sequence[str], order: str) -> Column:
+def _within(spec: Prefix, keys: Sequence[str], order: str, tiebreak: Sequence[str] = ()) -> Column:
     frame_end = 0 if spec.inclusive else -1
-    w = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, frame_end)
+    w = Window.partitionBy(*keys).orderBy(order, *tiebreak).rowsBetween(Window.unboundedPreceding, frame_end)
     return _WITHIN[spec.kind](spec.expr).over(w)
 
 
@@ -94,11 +94,13 @@ def keyed_prefix(
     specs: Sequence[Prefix],
     rows_per_bucket: int | None = DEFAULT_ROWS_PER_BUCKET,
     buckets: Buckets | None = None,
+    tiebreak: Sequence[str] = (),
 ) -> DataFrame:
     """Add one column per spec: its aggregate over the key's rows up to this one.
 
-    ``keys`` may be empty for one scan over the whole table.  ``order`` must be
-    unique within a key (ties would make "so far" ambiguous).  An exclusive spec
+    ``keys`` may be empty for one scan over the whole table.  Rows are ordered
+    by ``order`` and then by the ``tiebreak`` columns; ties that remain make
+    "so far" depend on the order Spark meets them in.  An exclusive spec
     (``inclusive=False``) sees only strictly earlier rows.
     """
     keys = list(keys)
@@ -107,7 +109,7 @@ def keyed_prefix(
     if buckets is None:
         out = df
         for s in specs:
-            col = _within(s, keys, order)
+            col = _within(s, keys, order, tiebreak)
             if s.kind in ("sum", "count"):
                 col = F.coalesce(col, F.lit(0))
             out = out.withColumn(s.name, col)
@@ -122,7 +124,7 @@ def keyed_prefix(
     )
     d = d.join(carry, part, "left")
     for s in specs:
-        d = d.withColumn(s.name, _combine(s.kind, F.col(f"__c_{s.name}"), _within(s, part, order)))
+        d = d.withColumn(s.name, _combine(s.kind, F.col(f"__c_{s.name}"), _within(s, part, order, tiebreak)))
     return d.drop(_BUCKET, *[f"__c_{s.name}" for s in specs])
 
 

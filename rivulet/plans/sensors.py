@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.functions.payloads import decode_measurement
+from rivulet.functions.payloads import decode_measurement, decoded_rows
 from rivulet.operators.ordered import Prefix, keyed_prefix
 from rivulet.operators.windows import window_start
 from rivulet.sources.tables import read_table
@@ -34,16 +34,8 @@ def distinct_messages(log: DataFrame) -> DataFrame:
 def decode_payloads(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(good, bad)``: decoded measurements, and the invalid messages with
     their partition, offset and raw payload for quarantine."""
+    good = decoded_rows(messages, "payload", ["partition", "offset", "ts_ms"])
     decoded = messages.withColumn("__m", decode_measurement(F.col("payload")))
-    good = decoded.where(F.col("__m")["valid"]).select(
-        "partition",
-        "offset",
-        "ts_ms",
-        F.col("__m")["sensor_id"].alias("sensor_id"),
-        F.col("__m")["value"].alias("value"),
-        F.col("__m")["location"].alias("location"),
-        F.col("__m")["info"].alias("info"),
-    )
     bad = decoded.where(~F.col("__m")["valid"]).select("partition", "offset", "ts_ms", "payload")
     return good, bad
 
@@ -127,9 +119,8 @@ def late_sensor_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     late = scanned.where(
         window_start(F.col("ts_ms"), WINDOW_MS) + F.lit(WINDOW_MS) <= F.col("__m") - F.lit(TOLERANCE_MS)
     )
-    m = decode_measurement(F.col("payload"))
-    return late.where(m["valid"]).select(
-        "partition", "offset", "ts_ms", m["location"].alias("location"), (F.col("__m") - F.col("ts_ms")).alias("lag_ms")
+    return decoded_rows(late, "payload", ["partition", "offset", "ts_ms", "__m"]).select(
+        "partition", "offset", "ts_ms", "location", (F.col("__m") - F.col("ts_ms")).alias("lag_ms")
     )
 
 

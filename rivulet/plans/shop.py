@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.operators import merges, relational
+from rivulet.operators import fraud, merges, relational
 from rivulet.session import new_run_dir
 from rivulet.sources.tables import BUYERS, read_table
 
@@ -241,3 +241,25 @@ def format_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 FORMAT_ROWS_SQL = """
 SELECT CAST(id AS VARCHAR) || ' | ' || coalesce(name, 'null') AS line FROM buyers
 """
+
+
+def event_fraud_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fraud rule on the shared events table: per user in event-id order,
+    a value below 10 immediately followed within 6 hours by one above 100."""
+    events = read_table(spark, tables_dir, "events").select("event_id", "user_id", "ts", "value")
+    alerts = fraud.detect_fraud(
+        events, key="user_id", amount="value", clock="ts", seq="event_id",
+        small=10.0, large=100.0, within="6 hours", tiebreak=("ts", "value"),
+    )
+    return alerts.select("event_id", "user_id", "ts", "value")
+
+
+EVENT_FRAUD_ALERTS_SQL = """
+WITH t AS (
+  SELECT event_id, user_id, ts, value,
+         lag(value) OVER w AS pv, lag(ts) OVER w AS pt
+  FROM events WHERE user_id IS NOT NULL
+  WINDOW w AS (PARTITION BY user_id ORDER BY event_id, ts NULLS FIRST, value NULLS FIRST))
+SELECT event_id, user_id, ts, value FROM t
+WHERE pv < 10 AND value > 100 AND ts - pt < INTERVAL 6 HOUR
+"""
