@@ -4,11 +4,12 @@ Many stream jobs fold each key's records in arrival order (``seq``): running
 totals, "previous record" rules, recurrences.  The obvious batch form,
 ``Window.partitionBy(key).orderBy(seq)``, sends every row of a key to one task,
 so a key holding a third of the data becomes a third of the job in a single
-task.  These helpers split each key's rows into ranges of the order column
-("buckets"), compute within each (key, bucket) with ordinary window functions,
-and carry in what the key's earlier buckets contribute.  The carry comes from a
-small per-(key, bucket) table that has one row per non-empty bucket, so the hot
-key is spread over as many tasks as it has buckets.
+task.  These helpers find the keys with more rows than half a bucket
+(``rows_per_bucket``), split only those keys' rows into ranges of the order
+column ("buckets"), compute within each (key, bucket) with ordinary window
+functions, and carry in what the key's earlier buckets contribute.  The carry
+comes from a small per-(hot key, bucket) table, so a hot key is spread over as
+many tasks as it has buckets while ordinary keys keep the plain window.
 
 Carries are combined with associative aggregates only (sum, max, min); a
 "row with the greatest X" is a ``max`` over ``struct(X, payload...)``, since
@@ -29,6 +30,7 @@ from pyspark.sql import functions as F
 DEFAULT_ROWS_PER_BUCKET = 1 << 22
 
 _BUCKET = "__bucket"
+_HOT = "__hot"
 
 _WITHIN = {"sum": F.sum, "count": F.count, "max": F.max, "min": F.min}
 _COMBINE = {"sum": F.sum, "count": F.sum, "max": F.max, "min": F.min}
@@ -46,31 +48,61 @@ class Prefix:
 
 @dataclass(frozen=True)
 class Buckets:
-    """How the order column is cut into ranges: ``(order - low) div width``."""
+    """How a key's rows are cut into ranges of the order column:
+    ``(order - low) div width`` for hot keys, a single range for the rest.
+
+    ``hot`` lists the keys with more than half a bucket of rows (``None`` for a
+    scan without keys, where the whole table is cut).  At most
+    ``2 * rows / rows_per_bucket`` keys can qualify, which bounds its size.
+    """
 
     low: int
     width: int
     count: int
+    hot: DataFrame | None = None
 
     def column(self, order: str) -> Column:
         return F.expr(f"({order} - {self.low}) div {self.width}")
 
-
-def plan_buckets(df: DataFrame, order: str, rows_per_bucket: int | None) -> Buckets | None:
-    """Choose bucket bounds from the order column's range and row count.
-
-    One cheap aggregate pass (one column, map-side partial aggregation).
-    Returns ``None`` when everything fits in one bucket.
+    def attach(self, df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+        """``df`` with the bucket column and ``__hot`` (whether its key is cut)."""
+        if self.hot is None:
+            return df.withColumn(_BUCKET, self.column(order)).withColumn(_HOT, F.lit(True))
+        # The hot-key table holds at most 2 * rows / rows_per_bucket keys.
+        flagged = df.join(F.broadcast(self.hot.withColumn(_HOT, F.lit(True))), list(keys), "left")
+        flagged = flagged.withColumn(_HOT, F.coalesce(F.col(_HOT), F.lit(False)))
+        return flagged.withColumn(_BUCKET, F.when(F.col(_HOT), self.column(order)).otherwise(F.lit(0).cast("bigint")))
+
+
+def plan_buckets(
+    df: DataFrame, order: str, rows_per_bucket: int | None, keys: Sequence[str] = ()
+) -> Buckets | None:
+    """Choose bucket bounds from the order column's range and row count, and
+    find the keys that need cutting.
+
+    One aggregate pass over the order column, plus, when there are keys, one
+    count per key (map-side combined) to find the hot ones.  Returns ``None``
+    when no key holds more than half a bucket of rows.
     """
     if rows_per_bucket is None:
         return None
     row = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi"), F.count(order).alias("n")).first()
     lo, hi, n = row["lo"], row["hi"], row["n"]
-    if not n or n <= rows_per_bucket:
+    if not n or n <= rows_per_bucket // 2:
         return None
     count = -(-n // rows_per_bucket)
     width = max(1, (hi - lo) // count + 1)
-    return Buckets(int(lo), int(width), int(count))
+    if not keys:
+        return Buckets(int(lo), int(width), int(count))
+    hot = (
+        df.groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("__rows"))
+        .where(F.col("__rows") > F.lit(rows_per_bucket // 2))
+        .select(*keys)
+    )
+    if hot.isEmpty():
+        return None
+    return Buckets(int(lo), int(width), int(count), hot)
 
 
 def _combine(kind: str, carry: Column, within: Column) -> Column:
@@ -105,7 +137,7 @@ def keyed_prefix(
     """
     keys = list(keys)
     if buckets is None:
-        buckets = plan_buckets(df, order, rows_per_bucket)
+        buckets = plan_buckets(df, order, rows_per_bucket, keys)
     if buckets is None:
         out = df
         for s in specs:
@@ -116,8 +148,11 @@ def keyed_prefix(
         return out
 
     part = keys + [_BUCKET]
-    d = df.withColumn(_BUCKET, buckets.column(order))
-    totals = d.groupBy(*part).agg(*[_WITHIN[s.kind](s.expr).alias(f"__t_{s.name}") for s in specs])
+    d = buckets.attach(df, keys, order)
+    # Only cut keys have earlier buckets to carry from.
+    totals = d.where(F.col(_HOT)).groupBy(*part).agg(
+        *[_WITHIN[s.kind](s.expr).alias(f"__t_{s.name}") for s in specs]
+    )
     w_carry = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carry = totals.select(
         *part, *[_COMBINE[s.kind](F.col(f"__t_{s.name}")).over(w_carry).alias(f"__c_{s.name}") for s in specs]
@@ -125,7 +160,7 @@ def keyed_prefix(
     d = d.join(carry, part, "left")
     for s in specs:
         d = d.withColumn(s.name, _combine(s.kind, F.col(f"__c_{s.name}"), _within(s, part, order, tiebreak)))
-    return d.drop(_BUCKET, *[f"__c_{s.name}" for s in specs])
+    return d.drop(_BUCKET, _HOT, *[f"__c_{s.name}" for s in specs])
 
 
 def keyed_history(
@@ -145,7 +180,7 @@ def keyed_history(
     bounded history instead of the whole past.
     """
     keys = list(keys)
-    buckets = plan_buckets(df, order, rows_per_bucket)
+    buckets = plan_buckets(df, order, rows_per_bucket, keys)
     d = df.withColumn("__v", value)
     if buckets is None:
         w = Window.partitionBy(*keys).orderBy(order)
@@ -156,10 +191,11 @@ def keyed_history(
         )
 
     part = keys + [_BUCKET]
-    d = d.withColumn(_BUCKET, buckets.column(order))
+    d = buckets.attach(d, keys, order)
     w_part = Window.partitionBy(*part).orderBy(order)
-    # Per bucket: its row count and its last `depth` values.
-    ranked = d.select(
+    # Per bucket of a cut key: its row count and its last `depth` values.
+    cut = d.where(F.col(_HOT))
+    ranked = cut.select(
         *part,
         order,
         "__v",
@@ -168,7 +204,7 @@ def keyed_history(
     tails = ranked.groupBy(*part).agg(
         F.transform(F.sort_array(F.collect_list(F.struct(order, "__v"))), lambda s: s["__v"]).alias("__tail")
     )
-    sizes = d.groupBy(*part).agg(F.count(F.lit(1)).alias("__n"))
+    sizes = cut.groupBy(*part).agg(F.count(F.lit(1)).alias("__n"))
     w_carry = Window.partitionBy(*keys).orderBy(_BUCKET)
     carry = (
         tails.join(sizes, part)
@@ -191,5 +227,5 @@ def keyed_history(
             F.coalesce(F.col("__cn"), F.lit(0))
             + F.count(F.lit(1)).over(w_part.rowsBetween(Window.unboundedPreceding, 0)),
         )
-        .drop("__v", "__cn", "__ct", _BUCKET)
+        .drop("__v", "__cn", "__ct", _BUCKET, _HOT)
     )
