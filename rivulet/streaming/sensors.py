@@ -21,6 +21,8 @@ from rivulet.sinks.writers import discard
 from rivulet.sources.tables import stream_table
 
 METRICS = "sensor_payloads"
+LAG_METRICS = "window_emit_lag"
+LAG_ACCURACY = 10_000
 
 
 def location_window_stream(log: DataFrame, delay: str = "250 milliseconds", size: str = "1 second") -> DataFrame:
@@ -42,13 +44,21 @@ def location_window_stream(log: DataFrame, delay: str = "250 milliseconds", size
     totals = valid.groupBy("window", F.col("__m")["location"].alias("location")).agg(
         F.count(F.lit(1)).alias("events"), F.sum(F.col("__m")["value"]).alias("total")
     )
-    return totals.select(
+    closed = totals.select(
         F.unix_millis(F.col("window")["start"]).alias("window_start"),
         F.unix_millis(F.col("window")["end"]).alias("window_end"),
         "location",
         "events",
         "total",
     )
+    # Wall-clock delay between a window's end and its emission, per micro-batch.
+    lag = F.unix_millis(F.current_timestamp()) - F.col("window_end")
+    return closed.observe(
+        LAG_METRICS,
+        F.count(F.lit(1)).alias("windows"),
+        F.percentile_approx(lag, [0.5, 0.9, 0.99], LAG_ACCURACY).alias("lag_ms_p50_p90_p99"),
+        F.max(lag).alias("lag_ms_max"),
+    )
 
 
 def run_sensor_job(

@@ -171,7 +171,9 @@ def test_sensor_stream_with_generous_delay_matches_batch(spark, small_dir):
     q = sensor_stream.run_sensor_job(spark, f"{run}/in", f"{run}/out", f"{run}/ckpt",
                                      trigger={"availableNow": True}, max_files_per_trigger=1, delay="1 hour")
     _finish(q)
-    assert q.lastProgress is not None
+    observed = [p["observedMetrics"] for p in q.recentProgress if p.get("observedMetrics")]
+    assert any("sensor_payloads" in m for m in observed)
+    assert any("window_emit_lag" in m for m in observed)
     got = spark.read.parquet(f"{run}/out/areas").drop("batch")
     newest = log.agg(F.max("ts_ms")).first()[0]
     closed = sensors.sensor_rollup(spark, small_dir).where(F.col("window_end") <= F.lit(newest - 3_600_000))
