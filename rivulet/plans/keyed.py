@@ -128,3 +128,45 @@ SELECT 'cmd' AS source, seq, 'cmd: ' || ts_ms AS tag FROM commands
 UNION ALL
 SELECT 'event' AS source, seq, 'event: ' || ts_ms AS tag FROM keyed_events
 """
+
+# The latest-event reduce as a plain recursive fold, one step per event.
+LATEST_WITH_COUNT_SQL = """
+WITH RECURSIVE t AS (
+  SELECT seq, key, ts_ms, running_count, bag, row_number() OVER (PARTITION BY key ORDER BY seq) AS n
+  FROM keyed_events),
+r AS (
+  SELECT seq AS trigger_seq, key, n, seq, ts_ms, running_count, bag FROM t WHERE n = 1
+  UNION ALL
+  SELECT t.seq, t.key, t.n,
+         CASE WHEN t.ts_ms > r.ts_ms THEN t.seq ELSE r.seq END,
+         CASE WHEN t.ts_ms > r.ts_ms THEN t.ts_ms ELSE r.ts_ms END,
+         CASE WHEN t.ts_ms > r.ts_ms
+              THEN (CASE WHEN coalesce(r.running_count, 0) = 0 THEN 1 ELSE r.running_count END) + 1
+              ELSE (CASE WHEN coalesce(t.running_count, 0) = 0 THEN 1 ELSE t.running_count END) + 1 END,
+         CASE WHEN t.ts_ms > r.ts_ms THEN t.bag ELSE r.bag END
+  FROM r JOIN t ON t.key = r.key AND t.n = r.n + 1)
+SELECT trigger_seq, key, seq, ts_ms, running_count, bag FROM r
+"""
+
+SLIDING_UPDATES_REFERENCE_COUNT_SQL = _WINDOWS_SQL.replace("WITH e AS", "WITH RECURSIVE e AS", 1) + """
+, t AS (SELECT seq, key, ts_ms, running_count, bag, window_start,
+               row_number() OVER (PARTITION BY key, window_start ORDER BY seq) AS n
+        FROM w WHERE entered),
+r AS (
+  SELECT seq AS trigger_seq, key, window_start, n, seq, ts_ms, coalesce(running_count, 0) AS c, bag
+  FROM t WHERE n = 1
+  UNION ALL
+  SELECT t.seq, t.key, t.window_start, t.n,
+         CASE WHEN t.ts_ms > r.ts_ms THEN t.seq ELSE r.seq END,
+         CASE WHEN t.ts_ms > r.ts_ms THEN t.ts_ms ELSE r.ts_ms END,
+         CASE WHEN t.ts_ms > r.ts_ms
+              THEN (CASE WHEN r.c = 0 THEN 1 ELSE r.c END) + 1
+              ELSE (CASE WHEN coalesce(t.running_count, 0) = 0 THEN 1 ELSE t.running_count END) + 1 END,
+         CASE WHEN t.ts_ms > r.ts_ms THEN t.bag ELSE r.bag END
+  FROM r JOIN t ON t.key = r.key AND t.window_start = r.window_start AND t.n = r.n + 1),
+o AS (SELECT *, CASE WHEN c > 0 THEN c ELSE 1 END AS shown,
+             max(n) OVER (PARTITION BY key, window_start) AS last FROM r)
+SELECT key, window_start, trigger_seq, seq, ts_ms, shown AS count, bag, false AS is_final FROM o
+UNION ALL
+SELECT key, window_start, NULL, seq, ts_ms, shown, bag, true FROM o WHERE n = last
+"""

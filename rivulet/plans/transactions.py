@@ -91,12 +91,36 @@ def damped_average(spark: SparkSession, tables_dir: str) -> DataFrame:
     return averages.damped_average(tx, "account_id", "amount", "seq").select("seq", "account_id", "amount", "damped_avg")
 
 
+DAMPED_AVERAGE_SQL = """
+WITH RECURSIVE t AS (
+  SELECT seq, account_id, amount, row_number() OVER (PARTITION BY account_id ORDER BY seq) AS n FROM transactions),
+r AS (
+  SELECT seq, account_id, amount, n, amount AS a FROM t WHERE n = 1
+  UNION ALL
+  SELECT t.seq, t.account_id, t.amount, t.n, (r.a + t.amount) / t.n
+  FROM r JOIN t ON t.account_id = r.account_id AND t.n = r.n + 1)
+SELECT seq, account_id, amount, a AS damped_avg FROM r
+"""
+
+
 def halving_average(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Across all transactions in arrival order, ``g(n) = (g(n-1) + x(n)) / 2``."""
     tx = read_table(spark, tables_dir, "transactions").select("seq", "account_id", "amount")
     return averages.halving_average(tx, "amount", "seq").select("seq", "account_id", "amount", "halving_avg")
 
 
+HALVING_AVERAGE_SQL = """
+WITH RECURSIVE t AS (
+  SELECT seq, account_id, amount, row_number() OVER (ORDER BY seq) AS n FROM transactions),
+r AS (
+  SELECT seq, account_id, amount, n, amount AS g FROM t WHERE n = 1
+  UNION ALL
+  SELECT t.seq, t.account_id, t.amount, t.n, (r.g + t.amount) / 2
+  FROM r JOIN t ON t.n = r.n + 1)
+SELECT seq, account_id, amount, g AS halving_avg FROM r
+"""
+
+
 def running_average_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Duplicate small transactions, damp-average per account, then
     halve-average across all accounts; one row per emitted record."""
@@ -105,6 +129,28 @@ def running_average_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select("seq", F.col("copy").cast("int"), "account_id", "amount", "damped_avg", "halving_avg")
 
 
+RUNNING_AVERAGE_JOB_SQL = """
+WITH RECURSIVE e AS (
+  SELECT seq, 0 AS copy, account_id, amount FROM transactions
+  UNION ALL
+  SELECT seq, 1 AS copy, account_id, amount FROM transactions WHERE amount < 1.0),
+t AS (
+  SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY seq, copy) AS n,
+         row_number() OVER (ORDER BY seq, copy) AS m FROM e),
+d AS (
+  SELECT seq, copy, account_id, amount, n, m, amount AS a FROM t WHERE n = 1
+  UNION ALL
+  SELECT t.seq, t.copy, t.account_id, t.amount, t.n, t.m, (d.a + t.amount) / t.n
+  FROM d JOIN t ON t.account_id = d.account_id AND t.n = d.n + 1),
+h AS (
+  SELECT seq, copy, account_id, amount, a, m, a AS g FROM d WHERE m = 1
+  UNION ALL
+  SELECT d.seq, d.copy, d.account_id, d.amount, d.a, d.m, (h.g + d.a) / 2
+  FROM h JOIN d ON d.m = h.m + 1)
+SELECT seq, copy, account_id, amount, a AS damped_avg, g AS halving_avg FROM h
+"""
+
+
 def running_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per account, the true mean and count of amounts so far."""
     tx = read_table(spark, tables_dir, "transactions").select("seq", "account_id", "amount")
