@@ -2,9 +2,9 @@
 
 Each micro-batch writes a complete new version of the table to
 ``<root>/v=<batch_id>``, built from the newest version written by an *earlier*
-batch.  A replayed batch therefore rebuilds the same version from the same
-predecessor, so the table never counts a delta twice.  Readers take the newest
-version.  Suited to keyed aggregates whose size is the number of keys (here
+batch, and then records the version in a small commit log.  A replayed batch
+therefore rebuilds the same version from the same predecessor, so the table
+never counts a delta twice.  Readers take the newest logged version.  Suited to keyed aggregates whose size is the number of keys (here
 countries and quote ids); large keyed tables belong in a table format with
 ``MERGE INTO``.
 """
@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -23,22 +24,21 @@ from rivulet.sinks.writers import upsert_messages
 from rivulet.sources.topics import QUOTE_FIELDS, parse_csv_messages
 
 
+def _committed(root: str) -> str:
+    return f"{root}/committed"
+
+
 def _versions(spark: SparkSession, root: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
+    """Versions whose data write finished, from the table's commit log."""
+    try:
+        log = spark.read.schema("v long").json(_committed(root))
+    except AnalysisException:
         return []
-    out = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append(int(name[2:]))
-    return sorted(out)
+    return sorted({r["v"] for r in log.collect()})
 
 
 def read_version(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
-    """The newest complete version of the table, or the newest below ``before``."""
+    """The newest committed version of the table, or the newest below ``before``."""
     versions = [v for v in _versions(spark, root) if before is None or v < before]
     if not versions:
         return None
@@ -48,10 +48,13 @@ def read_version(spark: SparkSession, root: str, before: int | None = None) -> D
 def upsert_batch(
     batch: DataFrame, batch_id: int, root: str, merge: Callable[[DataFrame | None, DataFrame], DataFrame]
 ) -> DataFrame:
-    """Write version ``batch_id`` as ``merge(previous, batch)`` and return it."""
+    """Write version ``batch_id`` as ``merge(previous, batch)``, record it in
+    the commit log, and return it.  A version counts only once logged, so a
+    write cut short is ignored and redone when the batch is replayed."""
     spark = batch.sparkSession
     previous = read_version(spark, root, before=batch_id)
     merge(previous, batch).write.mode("overwrite").parquet(f"{root}/v={batch_id}")
+    spark.createDataFrame([(batch_id,)], "v long").write.mode("append").json(_committed(root))
     return spark.read.parquet(f"{root}/v={batch_id}")
 
 
