@@ -27,12 +27,6 @@ def new_run_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/rivulet-{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Give ``DataFrame.checkpoint`` a location taken from the session settings."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_dir(spark))
-
-
 def spread(df: DataFrame) -> DataFrame:
     """Round-robin ``df`` over all cores when its scan yields fewer splits than
     cores (a few large files); CPU-heavy row work such as tokenizing then uses
