@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from rivulet.operators.ordered import Prefix, keyed_prefix
 from rivulet.session import new_run_dir
+from rivulet.sinks.batches import read_batches
 from rivulet.sources.replay import replay_in_order
 from rivulet.sources.tables import read_table, stream_table
 from rivulet.streaming import fraud, running, sensors, trailing, upserts
@@ -57,7 +58,7 @@ def sensor_rollup_with_late_drops(spark: SparkSession, tables_dir: str) -> DataF
             trigger={"availableNow": True}, max_files_per_trigger=1,
         )
     )
-    return spark.read.parquet(f"{run}/output/areas").drop("batch")
+    return read_batches(spark, f"{run}/output/areas").drop("batch")
 
 
 def trailing_count_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,7 +69,7 @@ def trailing_count_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     replay_in_order(events, "seq", REPLAY_FILES, f"{run}/input")
     counts = trailing.trailing_count_stream(stream_table(spark, f"{run}/input", "keyed_events", 1))
     _finish(run_to_table(counts, f"{run}/output", f"{run}/checkpoint", "append", {"availableNow": True}))
-    return spark.read.parquet(f"{run}/output").drop("batch")
+    return read_batches(spark, f"{run}/output").drop("batch")
 
 
 def running_amount_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -78,7 +79,7 @@ def running_amount_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     replay_in_order(read_table(spark, tables_dir, "transactions"), "seq", REPLAY_FILES, f"{run}/input")
     totals = running.running_total_stream(stream_table(spark, f"{run}/input", "transactions", 1))
     _finish(run_to_table(totals, f"{run}/output", f"{run}/checkpoint", "append", {"availableNow": True}))
-    return spark.read.parquet(f"{run}/output").drop("batch")
+    return read_batches(spark, f"{run}/output").drop("batch")
 
 
 def connected_pair_sum_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -90,7 +91,7 @@ def connected_pair_sum_stream(spark: SparkSession, tables_dir: str) -> DataFrame
     feed_b = stream_table(spark, f"{run}/input", "transactions", 1).where(F.col("feed") == "b")
     pairs = running.pair_sum_stream(feed_a, feed_b)
     _finish(run_to_table(pairs, f"{run}/output", f"{run}/checkpoint", "append", {"availableNow": True}))
-    return spark.read.parquet(f"{run}/output").drop("batch")
+    return read_batches(spark, f"{run}/output").drop("batch")
 
 
 def accumulate_quote_totals_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions.csvparse import parse_fields
+from rivulet.sinks.batches import read_batches, write_batch
 from rivulet.sources.files import watch_numbered_lines
 from rivulet.sources.tables import stream_table
 from rivulet.sources.topics import BID_FIELDS
@@ -21,15 +22,13 @@ def _sink(output_dir: str, quarantine_dir: str, phase: str, origin_cols: list[st
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            good = batch.where(F.col("__ok"))
-            good.select(
+            rows = batch.where(F.col("__ok")).select(
                 F.lit(phase).alias("phase"),
                 F.concat_ws(":", *[F.col(c).cast("string") for c in origin_cols]).alias("origin"),
                 "id", "bid_price", "order_time",
-            ).write.mode("overwrite").parquet(f"{output_dir}/phase={phase}/batch={batch_id}")
-            batch.where(~F.col("__ok")).drop("__ok").write.mode("overwrite").parquet(
-                f"{quarantine_dir}/phase={phase}/batch={batch_id}"
             )
+            write_batch(rows, f"{output_dir}/{phase}", batch_id)
+            write_batch(batch.where(~F.col("__ok")).drop("__ok"), f"{quarantine_dir}/{phase}", batch_id)
         finally:
             batch.unpersist()
 
@@ -87,3 +86,11 @@ def run_backfill_then_live(
         .start()
     )
 
+
+
+def read_backfill(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Rows written by both phases: ``phase``, ``origin``, ``id``, ``bid_price``, ``order_time``."""
+    cols = ["phase", "origin", "id", "bid_price", "order_time"]
+    return read_batches(spark, f"{output_dir}/history").select(*cols).unionByName(
+        read_batches(spark, f"{output_dir}/live").select(*cols)
+    )

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from rivulet.sinks.batches import write_batch
 from rivulet.sinks.writers import alert_lines
 from rivulet.streaming.state import timers_only_watermark
 
@@ -93,10 +94,10 @@ def run_fraud_job(
 ):
     """Start the streaming fraud job over a folder of transaction Parquet files.
 
-    Each micro-batch writes its alerts to ``<output_dir>/alerts/batch=<id>``
-    and one ``Alert(<account>)`` line per alert to
-    ``<output_dir>/alert_lines/batch=<id>``; a replayed batch overwrites its
-    own folder, so restarts neither lose nor repeat alerts.  ``trigger``
+    Each micro-batch writes its alerts under ``<output_dir>/alerts`` and one
+    ``Alert(<account>)`` line per alert under ``<output_dir>/alert_lines``,
+    committed per batch (:mod:`rivulet.sinks.batches`), so restarts neither
+    lose nor repeat alerts.  ``trigger``
     defaults to ``availableNow``.  Returns the started query.
     """
     from rivulet.sources.tables import stream_table
@@ -105,8 +106,8 @@ def run_fraud_job(
     alerts = fraud_alert_stream(source, small, large, within_ms)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output_dir}/alerts/batch={batch_id}")
-        alert_lines(batch).write.mode("overwrite").text(f"{output_dir}/alert_lines/batch={batch_id}")
+        write_batch(batch, f"{output_dir}/alerts", batch_id)
+        write_batch(alert_lines(batch), f"{output_dir}/alert_lines", batch_id, fmt="text")
 
     writer = alerts.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"availableNow": True}))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from rivulet.functions.payloads import decode_measurement
 from rivulet.plans.sensors import area_totals
+from rivulet.sinks.batches import write_batch
 from rivulet.sinks.writers import discard
 from rivulet.sources.tables import stream_table
 
@@ -73,8 +74,8 @@ def run_sensor_job(
     """Start the sensor job over a folder of message-log Parquet files.
 
     Per micro-batch, the closed location windows are written to the discard
-    sink and rolled up into areas under ``<output_dir>/areas/batch=<id>``
-    (overwritten on replay).  ``trigger`` defaults to a 5-second processing
+    sink and rolled up into areas under ``<output_dir>/areas``, committed per
+    batch.  ``trigger`` defaults to a 5-second processing
     time, which is also the checkpoint interval.
     """
     locations = location_window_stream(stream_table(spark, input_dir, "sensor_messages", max_files_per_trigger), delay)
@@ -83,7 +84,7 @@ def run_sensor_job(
         batch.persist()
         try:
             discard(batch)
-            area_totals(batch).write.mode("overwrite").parquet(f"{output_dir}/areas/batch={batch_id}")
+            write_batch(area_totals(batch), f"{output_dir}/areas", batch_id)
         finally:
             batch.unpersist()
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from rivulet.functions.text import path_admitted, raw_tokens
+from rivulet.sinks.batches import write_batch
 from rivulet.sources.files import watch_lines
 
 
@@ -54,11 +55,12 @@ def word_updates(lines: DataFrame) -> DataFrame:
 
 
 def run_to_table(df: DataFrame, output_dir: str, checkpoint: str, mode: str, trigger: dict | None = None):
-    """Write a streaming result into ``<output_dir>/batch=<id>`` per micro-batch
-    (overwritten on replay); ``trigger`` defaults to every 2 seconds."""
+    """Write a streaming result under ``output_dir``, committed per
+    micro-batch (read it with :func:`rivulet.sinks.batches.read_batches`);
+    ``trigger`` defaults to every 2 seconds."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output_dir}/batch={batch_id}")
+        write_batch(batch, output_dir, batch_id)
 
     writer = df.writeStream.outputMode(mode).foreachBatch(write).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"processingTime": "2 seconds"})).start()

@@ -1,8 +1,8 @@
 """Keyed upsert tables fed by streams, on plain Parquet.
 
-Each micro-batch writes a complete new version of the table to
-``<root>/v=<batch_id>``, built from the newest version written by an *earlier*
-batch, and then records the version in a small commit log.  A replayed batch
+Each micro-batch writes a complete new version of the table, built from the
+newest version committed by an *earlier* batch, and commits it per batch id
+(:mod:`rivulet.sinks.batches`).  A replayed batch
 therefore rebuilds the same version from the same predecessor, so the table
 never counts a delta twice.  Readers take the newest logged version.  Suited to keyed aggregates whose size is the number of keys (here
 countries and quote ids); large keyed tables belong in a table format with
@@ -14,48 +14,31 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from rivulet.plans.quotes import accumulate, quote_sums_of
+from rivulet.sinks.batches import read_latest, write_batch
 from rivulet.sinks.writers import upsert_messages
 from rivulet.sources.topics import QUOTE_FIELDS, parse_csv_messages
 
 
-def _committed(root: str) -> str:
-    return f"{root}/committed"
-
-
-def _versions(spark: SparkSession, root: str) -> list[int]:
-    """Versions whose data write finished, from the table's commit log."""
-    try:
-        log = spark.read.schema("v long").json(_committed(root))
-    except AnalysisException:
-        return []
-    return sorted({r["v"] for r in log.collect()})
-
-
 def read_version(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
     """The newest committed version of the table, or the newest below ``before``."""
-    versions = [v for v in _versions(spark, root) if before is None or v < before]
-    if not versions:
-        return None
-    return spark.read.parquet(f"{root}/v={versions[-1]}")
+    return read_latest(spark, root, before)
 
 
 def upsert_batch(
     batch: DataFrame, batch_id: int, root: str, merge: Callable[[DataFrame | None, DataFrame], DataFrame]
 ) -> DataFrame:
-    """Write version ``batch_id`` as ``merge(previous, batch)``, record it in
-    the commit log, and return it.  A version counts only once logged, so a
-    write cut short is ignored and redone when the batch is replayed."""
+    """Write version ``batch_id`` as ``merge(previous, batch)``, where
+    ``previous`` is the newest version committed by an earlier batch, and
+    return it."""
     spark = batch.sparkSession
     previous = read_version(spark, root, before=batch_id)
-    merge(previous, batch).write.mode("overwrite").parquet(f"{root}/v={batch_id}")
-    spark.createDataFrame([(batch_id,)], "v long").write.mode("append").json(_committed(root))
-    return spark.read.parquet(f"{root}/v={batch_id}")
+    path = write_batch(merge(previous, batch), root, batch_id)
+    return spark.read.parquet(path)
 
 
 def run_quote_totals_job(
@@ -91,9 +74,7 @@ def run_quote_totals_job(
         delta = quote_sums_of(batch)
         table = upsert_batch(delta, batch_id, table_root, lambda prev, d: accumulate(prev if prev is not None else stored, d))
         changed = table.join(delta.select("id"), "id", "left_semi")
-        upsert_messages(changed, ["id"], ["id", "bid_sum", "ask_sum"]).write.mode("overwrite").parquet(
-            f"{log_dir}/batch={batch_id}"
-        )
+        write_batch(upsert_messages(changed, ["id"], ["id", "bid_sum", "ask_sum"]), log_dir, batch_id)
 
     writer = good.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()

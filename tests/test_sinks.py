@@ -74,3 +74,18 @@ def test_compaction_plan_packs_small_current_files(spark):
     assert removed == ["f1", "f2", "f3"]
     # Packing in path order: f1, f2 and f3 start below 10 MiB of earlier bytes.
     assert [(r["file_size"], r["record_count"]) for r in added] == [(12 << 20, 30)]
+
+
+def test_replayed_batches_are_read_once(spark):
+    from rivulet.sinks.batches import read_batches, read_latest, write_batch
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/out"
+    a = spark.createDataFrame([(1, "x"), (2, "y")], "k long, v string")
+    b = spark.createDataFrame([(3, "z")], "k long, v string")
+    write_batch(a, root, 0)
+    write_batch(a, root, 0)  # the same batch written again after a restart
+    write_batch(b, root, 1)
+    rows = sorted(tuple(r) for r in read_batches(spark, root).collect())
+    assert rows == [(1, "x", 0), (2, "y", 0), (3, "z", 1)]
+    assert [tuple(r) for r in read_latest(spark, root).collect()] == [(3, "z")]
+    assert sorted(tuple(r) for r in read_latest(spark, root, before=1).collect()) == [(1, "x"), (2, "y")]

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from oracle import assert_same_rows
 from rivulet.operators import fraud, sliding
 from rivulet.plans import quotes, sensors, shop, text
+from rivulet.sinks.batches import read_batches
 from rivulet.sources.replay import replay_in_order
 from rivulet.sources.tables import read_table, stream_table
 from rivulet.streaming import sensors as sensor_stream
@@ -39,9 +40,9 @@ def test_fraud_stream_restart_matches_batch(spark, small_dir):
     # New files arrive while the job is down; it resumes from its checkpoint.
     replay_in_order(second, "seq", 2, f"{run}/in")
     _finish(run_fraud_job(spark, f"{run}/in", f"{run}/out", f"{run}/ckpt", max_files_per_trigger=1))
-    alerts = spark.read.parquet(f"{run}/out/alerts").select("seq", "account_id", "ts_ms", "amount", "prev_seq")
+    alerts = read_batches(spark, f"{run}/out/alerts").select("seq", "account_id", "ts_ms", "amount", "prev_seq")
     assert_same_rows(alerts.collect(), fraud.detect_fraud(tx).select(*alerts.columns).collect())
-    lines = spark.read.text(f"{run}/out/alert_lines").collect()
+    lines = read_batches(spark, f"{run}/out/alert_lines", "text").collect()
     assert len(lines) == alerts.count()
     assert all(r["value"].startswith("Alert(") for r in lines)
     state = read_fraud_state(spark, f"{run}/ckpt")
@@ -55,7 +56,7 @@ def test_trailing_stream_without_eviction_matches_batch(spark, small_dir):
     # An allowed disorder longer than the data's keeps every count retained.
     counts = trailing.trailing_count_stream(stream_table(spark, f"{run}/in", "keyed_events", 1), 10_000, 10**10)
     _finish(text_stream.run_to_table(counts, f"{run}/out", f"{run}/ckpt", "append", {"availableNow": True}))
-    got = spark.read.parquet(f"{run}/out").drop("batch")
+    got = read_batches(spark, f"{run}/out").drop("batch")
     expected = sliding.trailing_count(events, "key", "seq", "ts_ms", 10_000)
     assert_same_rows(got.collect(), expected.select(*got.columns).collect())
 
@@ -72,7 +73,7 @@ def test_trailing_stream_evicts_old_counts(spark):
         ).write.mode("append").parquet(f"{run}/in")
     counts = trailing.trailing_count_stream(stream_table(spark, f"{run}/in", "keyed_events", 1), 10_000, 0)
     _finish(text_stream.run_to_table(counts, f"{run}/out", f"{run}/ckpt", "append", {"availableNow": True}))
-    got = {r["seq"]: r["running_count"] for r in spark.read.parquet(f"{run}/out").collect()}
+    got = {r["seq"]: r["running_count"] for r in read_batches(spark, f"{run}/out").collect()}
     # In batch event 4 would also count event 1; the stream has evicted it.
     assert got == {1: 1, 2: 2, 3: 1, 4: 1}
 
@@ -102,13 +103,13 @@ def test_watched_folder_word_and_line_counts(spark):
                                      {"availableNow": True}))
     _finish(text_stream.run_to_table(text_stream.line_total(lines), f"{run}/lines", f"{run}/c2", "complete",
                                      {"availableNow": True}))
-    words = spark.read.parquet(f"{run}/words").groupBy("word").agg(F.max("count").alias("count"))
+    words = read_batches(spark, f"{run}/words").groupBy("word").agg(F.max("count").alias("count"))
     rows = [(p, i + 1, line) for p, ls in files.items() for i, line in enumerate(ls)]
     table = spark.createDataFrame(rows, "file_path string, line_no int, line string")
     expected = text.word_counts(text.admitted_lines(table))
     assert_same_rows(words.collect(), expected.collect())
     assert {r["word"] for r in words.collect()} == {"hello", "world", "caf", "i", "stanbul", "x", "one", "two"}
-    total = spark.read.parquet(f"{run}/lines").agg(F.max("lines")).first()[0]
+    total = read_batches(spark, f"{run}/lines").agg(F.max("lines")).first()[0]
     assert total == text.admitted_lines(table).count() == 5
 
 
@@ -118,7 +119,7 @@ def test_word_updates_stream(spark):
     lines = text_stream.watch_lines(spark, f"{run}/watch")
     _finish(text_stream.run_to_table(text_stream.word_updates(lines), f"{run}/out", f"{run}/ckpt", "append",
                                      {"availableNow": True}))
-    got = sorted(tuple(r) for r in spark.read.parquet(f"{run}/out").select("word", "running_count").collect())
+    got = sorted(tuple(r) for r in read_batches(spark, f"{run}/out").select("word", "running_count").collect())
     assert got == [("a", 1), ("b", 1), ("b", 2), ("b", 3)]
 
 
@@ -131,7 +132,7 @@ def test_quote_totals_stream_matches_batch_and_replay(spark, small_dir):
     final = upserts.read_version(spark, f"{run}/table")
     expected = quotes.accumulate_quote_totals(spark, small_dir)
     assert_same_rows(final.collect(), expected.collect())
-    messages = spark.read.parquet(f"{run}/log")
+    messages = read_batches(spark, f"{run}/log")
     assert messages.count() > 0
 
 
@@ -174,7 +175,7 @@ def test_sensor_stream_with_generous_delay_matches_batch(spark, small_dir):
     observed = [p["observedMetrics"] for p in q.recentProgress if p.get("observedMetrics")]
     assert any("sensor_payloads" in m for m in observed)
     assert any("window_emit_lag" in m for m in observed)
-    got = spark.read.parquet(f"{run}/out/areas").drop("batch")
+    got = read_batches(spark, f"{run}/out/areas").drop("batch")
     newest = log.agg(F.max("ts_ms")).first()[0]
     closed = sensors.sensor_rollup(spark, small_dir).where(F.col("window_end") <= F.lit(newest - 3_600_000))
     assert got.count() > 0
@@ -184,7 +185,7 @@ def test_sensor_stream_with_generous_delay_matches_batch(spark, small_dir):
 def test_backfill_then_live_stream_matches_batch(spark, small_dir):
     from collections import defaultdict
 
-    from rivulet.streaming.backfill import run_backfill_then_live
+    from rivulet.streaming.backfill import read_backfill, run_backfill_then_live
 
     run = _run_dir()
     by_file = defaultdict(list)
@@ -198,9 +199,9 @@ def test_backfill_then_live_stream_matches_batch(spark, small_dir):
     replay_in_order(read_table(spark, small_dir, "quote_messages"), "ts_ms", 2, f"{run}/live")
     q = run_backfill_then_live(spark, f"{run}/hist", f"{run}/live", f"{run}/out", f"{run}/bad", f"{run}/ckpt")
     _finish(q)
-    got = spark.read.parquet(f"{run}/out").select("phase", "origin", "id", "bid_price", "order_time")
+    got = read_backfill(spark, f"{run}/out")
     assert_same_rows(got.collect(), quotes.backfill_then_live(spark, small_dir).collect())
-    assert spark.read.parquet(f"{run}/bad").count() > 0
+    assert read_batches(spark, f"{run}/bad/history").count() > 0
 
 
 def test_sliding_update_stream_one_event_per_batch_matches_batch(spark):
@@ -217,7 +218,7 @@ def test_sliding_update_stream_one_event_per_batch_matches_batch(spark):
         ).write.mode("append").parquet(f"{run}/in")
     updates = sliding_update_stream(stream_table(spark, f"{run}/in", "keyed_events", 1), delay="20 seconds")
     _finish(text_stream.run_to_table(updates, f"{run}/out", f"{run}/ckpt", "append", {"availableNow": True}))
-    got = spark.read.parquet(f"{run}/out").drop("batch")
+    got = read_batches(spark, f"{run}/out").drop("batch")
     events = spark.createDataFrame([(s, 2, t) for s, t in enumerate(ts, start=1)], "seq long, key long, ts_ms long")
     entries = sliding.window_entries(events, "seq", "ts_ms", 10_000, 2_000, 20_000)
     expected = sliding.sliding_updates(entries, "key", "seq", "ts_ms")
@@ -239,7 +240,7 @@ def test_largest_per_window_stream_matches_batch(spark, small_dir):
     # Transactions arrive up to 15 minutes late; allow an hour of disorder.
     best = largest_per_window_stream(stream_table(spark, f"{run}/in", "transactions", 1), delay="1 hour")
     _finish(text_stream.run_to_table(best, f"{run}/out", f"{run}/ckpt", "append", {"availableNow": True}))
-    got = spark.read.parquet(f"{run}/out").drop("batch")
+    got = read_batches(spark, f"{run}/out").drop("batch")
     newest = tx.agg(F.max("ts_ms")).first()[0]
     expected = transactions.largest_transaction_per_window(spark, small_dir).where(
         F.col("window_end_ms") <= F.lit(newest - 3_600_000)
