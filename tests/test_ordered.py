@@ -15,6 +15,7 @@ from rivulet.operators.ordered import Prefix, keyed_prefix
 
 
 def _transactions(n=400, seed=7):
+    """Made-up transactions for the test."""
     rng = random.Random(seed)
     rows = []
     seq = 1000
@@ -189,7 +190,7 @@ def test_latest_fold_matches_loop(spark, rows_per_bucket):
     rng = random.Random(3)
     rows = []
     for seq in range(1, 300):
-        # Timestamps tie and step back; seeds are mostly 0, sometimes null or negative.
+        # Made-up events for the test.  Timestamps tie and step back; seeds are mostly 0, sometimes null or negative.
         rows.append((seq, rng.randint(1, 3), rng.randint(0, 40) * 500, rng.choice([0, 0, 0, None, 2, 5, -2])))
     df = spark.createDataFrame(rows, "seq long, key long, ts_ms long, running_count long")
     out = sliding.latest_fold(df, ["key"], "seq", "ts_ms", "running_count", [], rows_per_bucket).collect()

@@ -58,6 +58,7 @@ def test_compact_rewrites_small_files(spark):
 
 
 def test_compaction_plan_packs_small_current_files(spark):
+    # A made-up snapshot listing for the test.
     rows = [
         ("t", 1, "2026-03-02 00:00:00", "f1", 4 << 20, 10),
         ("t", 1, "2026-03-02 00:00:00", "f2", 5 << 20, 10),

@@ -88,6 +88,7 @@ def _write_tree(root, files):
 
 def test_watched_folder_word_and_line_counts(spark):
     run = _run_dir()
+    # A made-up watched folder for the test.
     files = {
         "a/notes.txt": ["Hello, world", "hello café", ""],
         "grp2/z.txt": ["İstanbul -- x"],

@@ -30,6 +30,7 @@ def admitted(path: str) -> bool:
     return all(c != "" and not c.startswith((".", "_", "GRP")) for c in path.split("/"))
 
 
+# Made-up lines for the test: separators, Unicode case rules, ligatures, CJK.
 CASES = ["a,b--", "--a", "", "--", "İstanbul CAFÉ", "ﬁne ǅemal", "日本語 text", "x\ty", "ΣΑΣ word", "a  b"]
 
 
