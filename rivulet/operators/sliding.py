@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rivulet.operators.ordered import DEFAULT_ROWS_PER_BUCKET, Prefix, keyed_prefix
+from rivulet.operators.ordered import DEFAULT_ROWS_PER_BUCKET, Prefix, keyed_prefix, plan_buckets
 from rivulet.operators.windows import window_starts
 
 
@@ -100,6 +100,10 @@ def latest_fold(
     by the number of events since, so it runs as two prefix scans.
     """
     keys = list(keys)
+    # Both scans cut the same keys at the same places; plan that once.
+    buckets = plan_buckets(df, seq, rows_per_bucket, keys)
+    if buckets is None:
+        rows_per_bucket = None
     held = F.struct(
         F.col(ts).alias("t"), (-F.col(seq)).alias("ns"), F.col(seq).alias("s"), *[F.col(c).alias(c) for c in payload]
     )
@@ -115,6 +119,7 @@ def latest_fold(
             Prefix("__first", "min", F.struct(F.col(seq).alias("s"), seed0.alias("c"))),
         ],
         rows_per_bucket,
+        buckets,
     )
     reset = (F.col("__k") > 1) & (F.col(ts) <= F.col("__pm"))
     second = keyed_prefix(
@@ -123,6 +128,7 @@ def latest_fold(
         seq,
         [Prefix("__lr", "max", F.when(reset, F.struct(F.col("__k").alias("k"), seed0.alias("c"))))],
         rows_per_bucket,
+        buckets,
     )
     count = (
         F.when(F.col("__k") == 1, F.col(seed))
