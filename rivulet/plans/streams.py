@@ -1,9 +1,11 @@
 """Jobs that exist only as streams, run over a stored table.
 
-The table is replayed as files in arrival order (one micro-batch per file),
-the streaming job runs to the end of its input (``availableNow``), and the
-result is read back from what the job wrote.  All files go to a fresh folder
-below the session's shared checkpoint folder.
+The table is replayed in arrival order, one range at a time: each range is
+appended to the job's input folder with all tasks, and the streaming job is
+(re)started on the same checkpoint to take it up (``availableNow``).  So every
+run also exercises restart from the checkpoint.  The result is read back from
+what the job committed.  All files go to a fresh folder below the session's
+shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -11,25 +13,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rivulet.operators.merges import keep_last
 from rivulet.operators.ordered import Prefix, keyed_prefix
+from rivulet.plans.quotes import upsert_log_current
 from rivulet.session import new_run_dir
 from rivulet.sinks.batches import read_batches
-from rivulet.sources.replay import replay_in_order
+from rivulet.sources.replay import run_range_by_range
 from rivulet.sources.tables import read_table, stream_table
 from rivulet.streaming import fraud, running, sensors, trailing, upserts
 from rivulet.streaming.text import run_to_table
 
-REPLAY_FILES = 4
-STREAM_TIMEOUT_S = 1800
-
-
-def _finish(query) -> None:
-    query.awaitTermination(STREAM_TIMEOUT_S)
-    if query.isActive:
-        query.stop()
-        raise TimeoutError(f"stream {query.name or query.id} did not finish its input")
-    if query.exception() is not None:
-        raise query.exception()
+RANGES = 4
+ONCE = {"availableNow": True}
 
 
 def fraud_detector_state(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -37,8 +32,10 @@ def fraud_detector_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     account's detector state back from the job's checkpoint."""
     run = new_run_dir(spark, "fraud")
     tx = read_table(spark, tables_dir, "transactions")
-    replay_in_order(tx, "seq", REPLAY_FILES, f"{run}/input")
-    _finish(fraud.run_fraud_job(spark, f"{run}/input", f"{run}/output", f"{run}/checkpoint", max_files_per_trigger=1))
+    run_range_by_range(
+        tx, "seq", RANGES, f"{run}/input",
+        lambda: fraud.run_fraud_job(spark, f"{run}/input", f"{run}/output", f"{run}/checkpoint", trigger=ONCE),
+    )
     return fraud.read_fraud_state(spark, f"{run}/checkpoint").where(F.col("last_small_seq").isNotNull())
 
 
@@ -51,72 +48,74 @@ def sensor_rollup_with_late_drops(spark: SparkSession, tables_dir: str) -> DataF
     # A message arrives when its partition's clock reaches it: the partition's
     # newest record time up to its offset.
     arrival = keyed_prefix(log, ["partition"], "offset", [Prefix("arrival_ms", "max", F.col("ts_ms"))])
-    replay_in_order(arrival, "arrival_ms", REPLAY_FILES, f"{run}/input")
-    _finish(
-        sensors.run_sensor_job(
-            spark, f"{run}/input", f"{run}/output", f"{run}/checkpoint",
-            trigger={"availableNow": True}, max_files_per_trigger=1,
-        )
+    run_range_by_range(
+        arrival, "arrival_ms", RANGES, f"{run}/input",
+        lambda: sensors.run_sensor_job(spark, f"{run}/input", f"{run}/output", f"{run}/checkpoint", trigger=ONCE),
     )
     return read_batches(spark, f"{run}/output/areas").drop("batch")
 
 
+def _replayed_to_table(spark: SparkSession, table: DataFrame, name: str, run: str, build) -> DataFrame:
+    def start():
+        return run_to_table(build(stream_table(spark, f"{run}/input", name)), f"{run}/output",
+                            f"{run}/checkpoint", "append", ONCE)
+
+    run_range_by_range(table, "seq", RANGES, f"{run}/input", start)
+    return read_batches(spark, f"{run}/output").drop("batch")
+
+
 def trailing_count_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The trailing count run as a stream with eviction below the watermark
     minus 10 s, over keyed events replayed in arrival order."""
     run = new_run_dir(spark, "trailing")
     events = read_table(spark, tables_dir, "keyed_events")
-    replay_in_order(events, "seq", REPLAY_FILES, f"{run}/input")
-    counts = trailing.trailing_count_stream(stream_table(spark, f"{run}/input", "keyed_events", 1))
-    _finish(run_to_table(counts, f"{run}/output", f"{run}/checkpoint", "append", {"availableNow": True}))
-    return read_batches(spark, f"{run}/output").drop("batch")
+    return _replayed_to_table(spark, events, "keyed_events", run, trailing.trailing_count_stream)
 
 
 def running_amount_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-account running totals computed by the streaming job over the
     transactions replayed in arrival order; each row is emitted once."""
     run = new_run_dir(spark, "running")
-    replay_in_order(read_table(spark, tables_dir, "transactions"), "seq", REPLAY_FILES, f"{run}/input")
-    totals = running.running_total_stream(stream_table(spark, f"{run}/input", "transactions", 1))
-    _finish(run_to_table(totals, f"{run}/output", f"{run}/checkpoint", "append", {"availableNow": True}))
-    return read_batches(spark, f"{run}/output").drop("batch")
+    tx = read_table(spark, tables_dir, "transactions")
+    return _replayed_to_table(spark, tx, "transactions", run, running.running_total_stream)
 
 
 def connected_pair_sum_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The two transaction feeds read as two streams and connected, with the
     per-account pairing slot kept in state across micro-batches."""
     run = new_run_dir(spark, "pairs")
-    replay_in_order(read_table(spark, tables_dir, "transactions"), "seq", REPLAY_FILES, f"{run}/input")
-    feed_a = stream_table(spark, f"{run}/input", "transactions", 1).where(F.col("feed") == "a")
-    feed_b = stream_table(spark, f"{run}/input", "transactions", 1).where(F.col("feed") == "b")
-    pairs = running.pair_sum_stream(feed_a, feed_b)
-    _finish(run_to_table(pairs, f"{run}/output", f"{run}/checkpoint", "append", {"availableNow": True}))
-    return read_batches(spark, f"{run}/output").drop("batch")
+    tx = read_table(spark, tables_dir, "transactions")
+
+    def build(source: DataFrame) -> DataFrame:
+        return running.pair_sum_stream(source.where(F.col("feed") == "a"), source.where(F.col("feed") == "b"))
+
+    return _replayed_to_table(spark, tx, "transactions", run, build)
 
 
 def accumulate_quote_totals_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quotes topic streamed from its earliest offset onto the totals
     stored in the upsert log; the newest table version is the result, and the
     changed totals are appended to the log as upsert messages."""
-    from rivulet.plans.quotes import upsert_log_current
-
     run = new_run_dir(spark, "quote-totals")
-    log = read_table(spark, tables_dir, "quote_messages")
-    replay_in_order(log.where(F.col("topic") == "quotes"), "offset", REPLAY_FILES, f"{run}/input")
+    quotes = read_table(spark, tables_dir, "quote_messages").where(F.col("topic") == "quotes")
     stored = upsert_log_current(spark, tables_dir)
-    _finish(upserts.run_quote_totals_job(spark, f"{run}/input", stored, f"{run}/table", f"{run}/log",
-                                         f"{run}/checkpoint"))
+    run_range_by_range(
+        quotes, "ts_ms", RANGES, f"{run}/input",
+        lambda: upserts.run_quote_totals_job(spark, f"{run}/input", stored, f"{run}/table", f"{run}/log",
+                                             f"{run}/checkpoint", ONCE),
+    )
     return upserts.read_version(spark, f"{run}/table")
 
 
 def sales_by_country_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order events streamed into an upsert table of totals per country,
     joined to the current buyers; the newest table version is the result."""
-    from rivulet.operators.merges import keep_last
-
     run = new_run_dir(spark, "sales")
-    replay_in_order(read_table(spark, tables_dir, "shop_orders"), "seq", REPLAY_FILES, f"{run}/input")
+    orders = read_table(spark, tables_dir, "shop_orders")
     buyers = keep_last(read_table(spark, tables_dir, "buyers"), ["id"], "seq")
-    _finish(upserts.run_sales_by_country_job(spark, f"{run}/input", buyers, f"{run}/table", f"{run}/checkpoint",
-                                             {"availableNow": True}))
+    run_range_by_range(
+        orders, "seq", RANGES, f"{run}/input",
+        lambda: upserts.run_sales_by_country_job(spark, f"{run}/input", buyers, f"{run}/table",
+                                                 f"{run}/checkpoint", ONCE),
+    )
     return upserts.read_version(spark, f"{run}/table")
