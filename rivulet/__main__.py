@@ -26,6 +26,7 @@ import inspect
 from pyspark.sql import SparkSession
 
 from rivulet.plans import keyed, quotes, sensors, shop, tables, text, transactions
+from rivulet.session import apply_cluster_conf
 
 PLAN_MODULES = [transactions, shop, text, sensors, quotes, tables, keyed]
 
@@ -123,6 +124,7 @@ def main(argv=None) -> None:
             print(name)
         return
     spark = SparkSession.builder.appName(f"rivulet-{getattr(args, 'job', None) or args.kind}").getOrCreate()
+    apply_cluster_conf(spark)
     if args.command == "run":
         batch_jobs()[args.job](spark, args.tables).write.mode("errorifexists").format(args.format).save(args.output)
     else:

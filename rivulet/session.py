@@ -35,3 +35,27 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < parallelism:
         return df.repartition(parallelism)
     return df
+
+
+# Settings the jobs are designed to run with on a cluster.  Adaptive execution
+# re-plans joins and aggregates from measured sizes, merges small shuffle
+# partitions and splits skewed ones; streaming state lives in RocksDB (on disk,
+# not in executor heap) with changelog checkpoints; scans cut files into
+# 128 MiB splits.
+CLUSTER_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": str(128 * 1024 * 1024),
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def apply_cluster_conf(spark: SparkSession) -> None:
+    """Set :data:`CLUSTER_CONF` values the session does not set already."""
+    for key, value in CLUSTER_CONF.items():
+        if spark.conf.get(key, None) in (None, ""):
+            spark.conf.set(key, value)
