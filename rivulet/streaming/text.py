@@ -19,7 +19,6 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from rivulet.functions.text import path_admitted, raw_tokens
 from rivulet.sinks.batches import write_batch
-from rivulet.sources.files import watch_lines
 
 
 def admitted(lines: DataFrame) -> DataFrame:

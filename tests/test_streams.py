@@ -12,6 +12,7 @@ from oracle import assert_same_rows
 from rivulet.operators import fraud, sliding
 from rivulet.plans import quotes, sensors, shop, text
 from rivulet.sinks.batches import read_batches
+from rivulet.sources.files import watch_lines
 from rivulet.sources.replay import replay_in_order
 from rivulet.sources.tables import read_table, stream_table
 from rivulet.streaming import sensors as sensor_stream
@@ -99,7 +100,7 @@ def test_watched_folder_word_and_line_counts(spark):
         ".hidden.txt": ["never counted"],
     }
     _write_tree(f"{run}/watch", files)
-    lines = text_stream.admitted(text_stream.watch_lines(spark, f"{run}/watch"))
+    lines = text_stream.admitted(watch_lines(spark, f"{run}/watch"))
     _finish(text_stream.run_to_table(text_stream.word_totals(lines), f"{run}/words", f"{run}/c1", "update",
                                      {"availableNow": True}))
     _finish(text_stream.run_to_table(text_stream.line_total(lines), f"{run}/lines", f"{run}/c2", "complete",
@@ -117,7 +118,7 @@ def test_watched_folder_word_and_line_counts(spark):
 def test_word_updates_stream(spark):
     run = _run_dir()
     _write_tree(f"{run}/watch", {"a.txt": ["b a b", "b"]})
-    lines = text_stream.watch_lines(spark, f"{run}/watch")
+    lines = watch_lines(spark, f"{run}/watch")
     _finish(text_stream.run_to_table(text_stream.word_updates(lines), f"{run}/out", f"{run}/ckpt", "append",
                                      {"availableNow": True}))
     got = sorted(tuple(r) for r in read_batches(spark, f"{run}/out").select("word", "running_count").collect())
