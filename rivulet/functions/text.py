@@ -32,14 +32,17 @@ def tokens(line: Column) -> Column:
     )
 
 
-def raw_tokens(line: Column) -> Column:
-    """Lower-cased pieces between separator runs, empty pieces included.
+# Runs of ASCII letters, digits and underscore: the non-empty tokens.
+WORD = "[A-Za-z0-9_]+"
 
-    Dropping the empty pieces gives exactly the non-empty tokens of
-    :func:`tokens`; callers that count words explode this and filter, which
-    keeps the work in generated code.
+
+def words(line: Column) -> Column:
+    """The non-empty tokens of :func:`tokens`, in order.
+
+    Matching the word runs directly is several times faster than splitting
+    on the separators and dropping empty pieces.
     """
-    return F.split(F.lower(line), SEPARATORS)
+    return F.regexp_extract_all(F.lower(line), F.lit(WORD), 0)
 
 
 def path_admitted(path: Column, excluded: Sequence[str] = EXCLUDED_PREFIXES) -> Column:

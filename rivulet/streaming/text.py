@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from rivulet.functions.text import path_admitted, raw_tokens
+from rivulet.functions.text import path_admitted, words
 from rivulet.sinks.batches import write_batch
 
 
@@ -26,7 +26,7 @@ def admitted(lines: DataFrame) -> DataFrame:
 
 
 def stream_words(lines: DataFrame) -> DataFrame:
-    return lines.select(F.explode(raw_tokens(F.col("line"))).alias("word")).where(F.col("word") != "")
+    return lines.select(F.explode(words(F.col("line"))).alias("word"))
 
 
 def word_totals(lines: DataFrame) -> DataFrame:

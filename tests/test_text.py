@@ -68,3 +68,12 @@ def test_word_updates_chunks(spark):
     counts = spark.createDataFrame([("a", 5), ("b", 1)], "word string, count long")
     got = sorted(map(tuple, text.running_counts(counts, chunk=2).collect()))
     assert got == [("a", 1), ("a", 2), ("a", 3), ("a", 4), ("a", 5), ("b", 1)]
+
+
+@pytest.mark.parametrize("which", ["sf0.001", "odd"])
+def test_words_are_the_non_empty_tokens(spark, data_root, which):
+    from rivulet.functions.text import words
+
+    lines = read_table(spark, f"{data_root}/{which}", "text_lines").select("line")
+    pairs = lines.select(words(F.col("line")).alias("w"), tokens(F.col("line")).alias("t")).collect()
+    assert all(list(r["w"]) == [t for t in r["t"] if t] for r in pairs)
