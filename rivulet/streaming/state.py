@@ -24,3 +24,20 @@ def timers_only_watermark(df: DataFrame, ts_ms: str, delay_ms: int = 0) -> DataF
         .withColumn("__event_time", F.lit(NEVER_LATE).cast("timestamp"))
         .withMetadata("__event_time", {WATERMARK_DELAY_KEY: delay_ms})
     )
+
+
+def merge_sources(*streams: DataFrame, ignore_idle: bool = True) -> DataFrame:
+    """Union streams that each carry their own watermark.
+
+    Spark keeps one watermark per input and, by default, lets the slowest hold
+    the merged one back.  With ``ignore_idle`` the merged watermark follows the
+    fastest input instead (``multipleWatermarkPolicy=max``), so a silent input
+    no longer holds time back; rows of a lagging input may then arrive late.
+    Partitions within one input never hold its watermark back.
+    """
+    spark = streams[0].sparkSession
+    spark.conf.set("spark.sql.streaming.multipleWatermarkPolicy", "max" if ignore_idle else "min")
+    merged = streams[0]
+    for s in streams[1:]:
+        merged = merged.unionByName(s)
+    return merged
