@@ -205,6 +205,10 @@ def keyed_history(
         F.transform(F.sort_array(F.collect_list(F.struct(order, "__v"))), lambda s: s["__v"]).alias("__tail")
     )
     sizes = cut.groupBy(*part).agg(F.count(F.lit(1)).alias("__n"))
+    # The last `depth` rows before a bucket lie in at most this many earlier
+    # buckets; with full buckets it is one, which keeps each carried list short.
+    smallest = sizes.agg(F.min("__n")).first()[0] or 1
+    reach = max(1, min(depth, -(-depth // smallest)))
     w_carry = Window.partitionBy(*keys).orderBy(_BUCKET)
     carry = (
         tails.join(sizes, part)
@@ -213,7 +217,7 @@ def keyed_history(
             F.coalesce(
                 F.sum("__n").over(w_carry.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
             ).alias("__cn"),
-            F.flatten(F.collect_list("__tail").over(w_carry.rowsBetween(-depth, -1))).alias("__ct"),
+            F.flatten(F.collect_list("__tail").over(w_carry.rowsBetween(-reach, -1))).alias("__ct"),
         )
         .withColumn("__ct", F.slice("__ct", F.greatest(F.size("__ct") - depth + 1, F.lit(1)), depth))
     )
