@@ -81,7 +81,10 @@ def _stream(spark: SparkSession, args) -> None:
         q = upserts.run_quote_totals_job(spark, args.input, stored, f"{args.output}/table", f"{args.output}/log",
                                          args.checkpoint, _trigger(args, 10))
     elif kind == "sales":
-        buyers = shop.current_buyers(spark, args.stored)
+        from rivulet.operators.merges import keep_last
+
+        # Declare the keyed buyer table, load it, and join orders to its current rows.
+        buyers = keep_last(shop.load_buyers_table(spark, args.stored), ["id"], "seq")
         q = upserts.run_sales_by_country_job(spark, args.input, buyers, f"{args.output}/table", args.checkpoint,
                                              _trigger(args, 10))
     elif kind == "backfill":
