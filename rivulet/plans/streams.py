@@ -119,3 +119,16 @@ def sales_by_country_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
                                                  f"{run}/checkpoint", ONCE),
     )
     return upserts.read_version(spark, f"{run}/table")
+
+
+def fraud_alerts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts of the streaming fraud job over all transactions, read back from
+    the alert sink it committed; equal to the batch rule however the rows fall
+    into micro-batches and restarts."""
+    run = new_run_dir(spark, "fraud-alerts")
+    tx = read_table(spark, tables_dir, "transactions")
+    run_range_by_range(
+        tx, "seq", RANGES, f"{run}/input",
+        lambda: fraud.run_fraud_job(spark, f"{run}/input", f"{run}/output", f"{run}/checkpoint", trigger=ONCE),
+    )
+    return read_batches(spark, f"{run}/output/alerts").select("seq", "account_id", "ts_ms", "amount", "prev_seq")
