@@ -90,3 +90,17 @@ def test_replayed_batches_are_read_once(spark):
     assert rows == [(1, "x", 0), (2, "y", 0), (3, "z", 1)]
     assert [tuple(r) for r in read_latest(spark, root).collect()] == [(3, "z")]
     assert sorted(tuple(r) for r in read_latest(spark, root, before=1).collect()) == [(1, "x"), (2, "y")]
+
+
+def test_commit_expiry_keeps_live_snapshots(spark, small_dir):
+    from rivulet.sources.tables import read_table
+
+    files = read_table(spark, small_dir, "snapshot_files")
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/meta"
+    plan = upkeep.commit_expiry(files, out)
+    kept = spark.read.parquet(out)
+    expired = upkeep.expired_snapshots(files).select("snapshot_id")
+    assert kept.join(expired, "snapshot_id").count() == 0
+    assert kept.count() + files.join(expired, "snapshot_id").count() == files.count()
+    # No file listed for deletion is still used by a kept snapshot.
+    assert plan.join(kept, ["table_name", "file_path"]).count() == 0
