@@ -49,12 +49,16 @@ def test_rolled_csv_files_stay_near_the_size(spark):
 
 def test_compact_rewrites_small_files(spark):
     base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    spark.range(5000).repartition(20).write.parquet(f"{base}/src")
-    report = upkeep.compact(spark, f"{base}/src", f"{base}/dst", target_bytes=1 << 20, max_tasks=5)
-    removed = report.where(F.col("action") == "removed").count()
-    added = report.where(F.col("action") == "added").count()
-    assert removed == 20 and 1 <= added <= 5
-    assert sorted(r[0] for r in spark.read.parquet(f"{base}/dst").collect()) == list(range(5000))
+    spark.range(200_000).selectExpr("id", "uuid() AS pad").repartition(40).write.parquet(f"{base}/src")
+    report = upkeep.compact(spark, f"{base}/src", f"{base}/dst", target_bytes=1 << 20, max_tasks=2)
+    removed = report.where(F.col("action") == "removed")
+    added = report.where(F.col("action") == "added")
+    total = removed.agg(F.sum("file_size")).first()[0]
+    assert removed.count() == 40
+    # Files come out near the target even though only two tasks write them.
+    assert added.count() >= total // (1 << 20)
+    assert added.agg(F.max("file_size")).first()[0] < 2 * (1 << 20)
+    assert spark.read.parquet(f"{base}/dst").count() == 200_000
 
 
 def test_compaction_plan_packs_small_current_files(spark):
