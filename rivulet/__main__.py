@@ -56,6 +56,8 @@ def _stream(spark: SparkSession, args) -> None:
         q = fraud.run_fraud_job(spark, args.input, args.output, args.checkpoint, args.small, args.large,
                                 args.within_ms, _trigger(args, 3))
     elif kind == "sensors":
+        sensor_jobs.run_quarantine_job(spark, args.input, f"{args.output}/quarantine", f"{args.checkpoint}-quarantine",
+                                       _trigger(args, 5))
         q = sensor_jobs.run_sensor_job(spark, args.input, args.output, args.checkpoint, _trigger(args, 5),
                                        delay=args.delay or "250 milliseconds")
     elif kind == "sliding":
@@ -94,6 +96,8 @@ def _stream(spark: SparkSession, args) -> None:
     else:
         raise SystemExit(f"unknown stream {kind}")
     q.awaitTermination()
+    for other in spark.streams.active:
+        other.awaitTermination()
 
 
 def main(argv=None) -> None:

@@ -35,7 +35,11 @@ def location_window_stream(log: DataFrame, delay: str = "250 milliseconds", size
         .withColumn("window", F.window("event_time", size))
     )
     distinct = timed.dropDuplicates(["partition", "offset", "window"])
-    decoded = distinct.withColumn("__m", decode_measurement(F.col("payload")))
+    # Expanding a one-element array materialises the decoded struct, so the
+    # payload is parsed once for the metric, the filter and the totals.
+    decoded = distinct.select(
+        F.inline(F.array(F.struct("window", decode_measurement(F.col("payload")).alias("__m"))))
+    )
     observed = decoded.observe(
         METRICS,
         F.count_if(~F.col("__m")["valid"]).alias("invalid_messages"),
@@ -91,3 +95,22 @@ def run_sensor_job(
     writer = locations.writeStream.outputMode("append").foreachBatch(fan_out).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"processingTime": "5 seconds"}))
     return writer.start()
+
+
+def run_quarantine_job(
+    spark: SparkSession,
+    input_dir: str,
+    quarantine_dir: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+):
+    """Start a query that sets invalid messages aside with their partition,
+    offset, record time and raw payload, committed per micro-batch."""
+    log = stream_table(spark, input_dir, "sensor_messages")
+    bad = log.where(~decode_measurement(F.col("payload"))["valid"]).select("partition", "offset", "ts_ms", "payload")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, quarantine_dir, batch_id)
+
+    writer = bad.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or {"processingTime": "5 seconds"})).start()

@@ -249,3 +249,12 @@ def test_largest_per_window_stream_matches_batch(spark, small_dir):
     )
     assert got.count() > 0
     assert_same_rows(got.collect(), expected.select(*got.columns).collect())
+
+
+def test_sensor_quarantine_stream(spark, small_dir):
+    run = _run_dir()
+    log = read_table(spark, small_dir, "sensor_messages")
+    replay_in_order(log, "ts_ms", 2, f"{run}/in")
+    _finish(sensor_stream.run_quarantine_job(spark, f"{run}/in", f"{run}/bad", f"{run}/ckpt", {"availableNow": True}))
+    bad = read_batches(spark, f"{run}/bad").select("partition", "offset").distinct().count()
+    assert bad == sensors.invalid_payload_count(spark, small_dir).first()["invalid_messages"]
