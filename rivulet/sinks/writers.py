@@ -69,3 +69,15 @@ def alert_lines(alerts: DataFrame, key: str = "account_id") -> DataFrame:
 def discard(df: DataFrame) -> None:
     """Run the whole plan and drop its output (``noop`` sink)."""
     df.write.format("noop").mode("overwrite").save()
+
+
+def to_console(df: DataFrame, rows: int = 20, checkpoint: str | None = None, mode: str = "append"):
+    """Print a batch result, or start printing each micro-batch of a stream
+    (returns the started query)."""
+    if not df.isStreaming:
+        df.show(rows, truncate=False)
+        return None
+    writer = df.writeStream.format("console").outputMode(mode).option("truncate", "false")
+    if checkpoint:
+        writer = writer.option("checkpointLocation", checkpoint)
+    return writer.start()

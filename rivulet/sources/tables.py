@@ -148,3 +148,17 @@ def stream_table(spark: SparkSession, path: str, name: str, max_files_per_trigge
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)
+
+
+def read_any(spark: SparkSession, name_or_path: str, fmt: str | None = None) -> DataFrame:
+    """A catalog table by name (``fmt`` None), or files of any format by path
+    (``parquet``, ``iceberg`` and others whose connector is installed)."""
+    if fmt is None:
+        return spark.table(name_or_path)
+    return spark.read.format(fmt).load(name_or_path)
+
+
+def register(df: DataFrame, name: str) -> DataFrame:
+    """Make ``df`` available to SQL as a temporary view ``name``."""
+    df.createOrReplaceTempView(name)
+    return df

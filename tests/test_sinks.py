@@ -108,3 +108,13 @@ def test_commit_expiry_keeps_live_snapshots(spark, small_dir):
     assert kept.count() + files.join(expired, "snapshot_id").count() == files.count()
     # No file listed for deletion is still used by a kept snapshot.
     assert plan.join(kept, ["table_name", "file_path"]).count() == 0
+
+
+def test_read_any_register_and_console(spark, small_dir, capsys):
+    from rivulet.sources.tables import read_any, register
+
+    buyers = read_any(spark, f"{small_dir}/buyers.parquet", "parquet")
+    register(buyers, "buyers_view")
+    assert read_any(spark, "buyers_view").count() == buyers.count()
+    writers.to_console(spark.sql("SELECT count(*) AS n FROM buyers_view"))
+    assert "n" in capsys.readouterr().out
