@@ -145,7 +145,7 @@ def latest_fold(
     )
 
 
-def sliding_reference_updates(entries: DataFrame, key: str, seq: str, ts: str, seed: str, bag: str) -> DataFrame:
+def sliding_resetting_updates(entries: DataFrame, key: str, seq: str, ts: str, seed: str, bag: str) -> DataFrame:
     """Per-event and closing rows of the sliding windows with the resetting
     count of :func:`latest_fold`, folded per key and window over entered events.
     Counts below 1 are reported as 1."""

@@ -45,14 +45,14 @@ def sliding_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def sliding_updates_reference_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+def sliding_updates_resetting_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The sliding per-event updates with the resetting count that keeps the
     latest event and restarts on disorder."""
     entries = sliding.window_entries(
         _events(spark, tables_dir).select("seq", "key", "ts_ms", "running_count", "bag"),
         "seq", "ts_ms", SIZE_MS, STEP_MS, DELAY_MS,
     )
-    return sliding.sliding_reference_updates(entries, "key", "seq", "ts_ms", "running_count", "bag").select(
+    return sliding.sliding_resetting_updates(entries, "key", "seq", "ts_ms", "running_count", "bag").select(
         "key", "window_start", "trigger_seq", "seq", "ts_ms", "count", "bag", "is_final"
     )
 
@@ -148,7 +148,7 @@ r AS (
 SELECT trigger_seq, key, seq, ts_ms, running_count, bag FROM r
 """
 
-SLIDING_UPDATES_REFERENCE_COUNT_SQL = _WINDOWS_SQL.replace("WITH e AS", "WITH RECURSIVE e AS", 1) + """
+SLIDING_UPDATES_RESETTING_COUNT_SQL = _WINDOWS_SQL.replace("WITH e AS", "WITH RECURSIVE e AS", 1) + """
 , t AS (SELECT seq, key, ts_ms, running_count, bag, window_start,
                row_number() OVER (PARTITION BY key, window_start ORDER BY seq) AS n
         FROM w WHERE entered),

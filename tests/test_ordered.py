@@ -166,7 +166,7 @@ def test_pair_sum_matches_loop(spark, tx, rows_per_bucket):
         assert math.isclose(got[k], v, rel_tol=1e-12)
 
 
-def _reference_fold(events):
+def _latest_fold_loop(events):
     """Plain loop of the latest-event reduce; returns (seq, ts, count) after each event."""
     out = []
     held = None
@@ -199,7 +199,7 @@ def test_latest_fold_matches_loop(spark, rows_per_bucket):
     for seq, key, ts, seed in rows:
         per[key].append((seq, ts, seed))
     for events in per.values():
-        for (seq, _, seed), held in zip(events, _reference_fold(events)):
+        for (seq, _, seed), held in zip(events, _latest_fold_loop(events)):
             if seq == events[0][0]:
                 assert got[seq] == (seq, events[0][1], seed)
             else:
@@ -213,12 +213,12 @@ def test_reset_example(spark):
     assert [max(r["h_count"], 1) for r in out] == [1, 2, 3, 2]
 
 
-def test_trigger_case_sliding_reference(spark):
+def test_trigger_case_resetting_count(spark):
     rows = [(1, 2, 6000, 1, [3]), (2, 2, 5000, 0, []), (3, 2, 10000, 2, [])]
     df = spark.createDataFrame(rows, "seq long, key long, ts_ms long, running_count long, bag array<int>")
     # The watermark stands at 8000 before the first event.
     entries = sliding.window_entries(df, "seq", "ts_ms", 10000, 2000, 1_000_000, initial_watermark_ms=8000)
-    out = sliding.sliding_reference_updates(entries, "key", "seq", "ts_ms", "running_count", "bag")
+    out = sliding.sliding_resetting_updates(entries, "key", "seq", "ts_ms", "running_count", "bag")
     per_event = out.where(~F.col("is_final")).collect()
     assert len(per_event) == 12
     by_window = defaultdict(list)

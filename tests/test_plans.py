@@ -15,7 +15,7 @@ JVM_ONLY = [
     shop.event_fraud_alerts, text.word_count, text.tokenize_lines, text.filtered_word_count,
     sensors.sensor_rollup, sensors.late_sensor_records, quotes.accumulate_quote_totals,
     quotes.backfill_then_live, tables.expired_snapshot_files, tables.compact_files,
-    keyed.sliding_updates, keyed.sliding_updates_reference_count, keyed.latest_with_count,
+    keyed.sliding_updates, keyed.sliding_updates_resetting_count, keyed.latest_with_count,
     keyed.late_window_drops, keyed.tag_merge_commands,
 ]
 
