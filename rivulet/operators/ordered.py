@@ -94,14 +94,18 @@ def plan_buckets(
     width = max(1, (hi - lo) // count + 1)
     if not keys:
         return Buckets(int(lo), int(width), int(count))
-    hot = (
+    counted = (
         df.groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("__rows"))
         .where(F.col("__rows") > F.lit(rows_per_bucket // 2))
         .select(*keys)
     )
-    if hot.isEmpty():
+    # At most 2 * n / rows_per_bucket keys qualify, so the list is small; taking
+    # it once keeps later plans from recounting every key.
+    hot_keys = counted.collect()
+    if not hot_keys:
         return None
+    hot = df.sparkSession.createDataFrame(hot_keys, counted.schema)
     return Buckets(int(lo), int(width), int(count), hot)
 
 
