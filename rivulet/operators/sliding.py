@@ -49,27 +49,42 @@ def window_entries(
     return exploded.withColumn("entered", entered).drop("__m")
 
 
+def _with_closing_rows(rows: DataFrame, key: str, last: Column, per_event: list[Column], closing: list[Column]) -> DataFrame:
+    """Each row as its per-event output, and the window's last row once more
+    as the closing output; one pass, no second aggregation of the input."""
+    out = F.filter(
+        F.array(F.struct(*per_event), F.when(last, F.struct(*closing))), lambda r: r.isNotNull()
+    )
+    return rows.select(key, "window_start", F.inline(out))
+
+
 def sliding_updates(entries: DataFrame, key: str, seq: str, ts: str) -> DataFrame:
     """Per-event rows (``is_final`` false, the window's count after the event)
     and one closing row per key and window (``is_final`` true, all its events
     and their largest timestamp), over the entered rows of ``entries``."""
-    entered = entries.where("entered")
+    # Windows are computed per (key, window); shuffling on exactly that keeps
+    # the work spread even when the lateness scan left everything in one task.
+    entered = entries.where("entered").repartition(key, "window_start")
     w = Window.partitionBy(key, "window_start").orderBy(seq)
-    per_event = entered.select(
+    whole = Window.partitionBy(key, "window_start")
+    counted = entered.select(
         key,
         "window_start",
-        F.col(seq).alias("trigger_seq"),
-        F.col(ts).alias("ts_ms"),
-        F.row_number().over(w).cast("bigint").alias("count"),
-        F.lit(False).alias("is_final"),
+        seq,
+        ts,
+        F.row_number().over(w).cast("bigint").alias("__n"),
+        F.count(F.lit(1)).over(whole).alias("__all"),
+        F.max(ts).over(whole).alias("__newest"),
     )
-    closing = entered.groupBy(key, "window_start").agg(
-        F.lit(None).cast("bigint").alias("trigger_seq"),
-        F.max(ts).alias("ts_ms"),
-        F.count(F.lit(1)).alias("count"),
-        F.lit(True).alias("is_final"),
+    return _with_closing_rows(
+        counted,
+        key,
+        F.col("__n") == F.col("__all"),
+        [F.col(seq).alias("trigger_seq"), F.col(ts).alias("ts_ms"), F.col("__n").alias("count"),
+         F.lit(False).alias("is_final")],
+        [F.lit(None).cast("bigint").alias("trigger_seq"), F.col("__newest").alias("ts_ms"),
+         F.col("__all").alias("count"), F.lit(True).alias("is_final")],
     )
-    return per_event.unionByName(closing)
 
 
 def _advance(v: Column, j: Column) -> Column:
@@ -149,34 +164,21 @@ def sliding_resetting_updates(entries: DataFrame, key: str, seq: str, ts: str, s
     """Per-event and closing rows of the sliding windows with the resetting
     count of :func:`latest_fold`, folded per key and window over entered events.
     Counts below 1 are reported as 1."""
-    entered = entries.where("entered").drop("entered")
+    entered = entries.where("entered").drop("entered").repartition(key, "window_start")
     folded = latest_fold(entered, [key, "window_start"], seq, ts, seed, [bag], rows_per_bucket=None)
     shown = F.when(F.coalesce(F.col("h_count"), F.lit(0)) > 0, F.col("h_count")).otherwise(F.lit(1))
-    per_event = folded.select(
-        key,
-        "window_start",
-        F.col(seq).alias("trigger_seq"),
-        F.col("h_seq").alias("seq"),
-        F.col("h_ts").alias("ts_ms"),
-        shown.alias("count"),
-        F.col(f"h_{bag}").alias("bag"),
-        F.lit(False).alias("is_final"),
-        "__k",
+    folded = folded.withColumn(
+        "__last", F.col("__k") == F.count(F.lit(1)).over(Window.partitionBy(key, "window_start"))
     )
-    last = per_event.groupBy(key, "window_start").agg(
-        F.max(F.struct("__k", "seq", "ts_ms", "count", "bag")).alias("__last")
-    )
-    closing = last.select(
+    held = [F.col("h_seq").alias("seq"), F.col("h_ts").alias("ts_ms"), shown.alias("count"),
+            F.col(f"h_{bag}").alias("bag")]
+    return _with_closing_rows(
+        folded,
         key,
-        "window_start",
-        F.lit(None).cast("bigint").alias("trigger_seq"),
-        F.col("__last")["seq"].alias("seq"),
-        F.col("__last")["ts_ms"].alias("ts_ms"),
-        F.col("__last")["count"].alias("count"),
-        F.col("__last")["bag"].alias("bag"),
-        F.lit(True).alias("is_final"),
+        F.col("__last"),
+        [F.col(seq).alias("trigger_seq"), *held, F.lit(False).alias("is_final")],
+        [F.lit(None).cast("bigint").alias("trigger_seq"), *held, F.lit(True).alias("is_final")],
     )
-    return per_event.drop("__k").unionByName(closing)
 
 
 _TRAILING_SCHEMA = T.StructType(
