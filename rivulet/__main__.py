@@ -11,6 +11,7 @@
     python -m rivulet stream lines --input /watched --output /out/lines --checkpoint /ckpt/lines
     python -m rivulet stream quote-totals --input /in/log --stored /tables --output /out/totals --checkpoint /ckpt/q
     python -m rivulet stream sales --input /in/orders --stored /tables --output /out/sales --checkpoint /ckpt/sales
+    python -m rivulet stream running-average --input /in/tx --output /out/avg --checkpoint /ckpt/avg
     python -m rivulet stream backfill --history /in/hist --input /in/log --output /out/bids --checkpoint /ckpt/b
 
 ``--once`` processes what is there and stops (``availableNow``); otherwise the
@@ -89,6 +90,10 @@ def _stream(spark: SparkSession, args) -> None:
         buyers = keep_last(shop.load_buyers_table(spark, args.stored), ["id"], "seq")
         q = upserts.run_sales_by_country_job(spark, args.input, buyers, f"{args.output}/table", args.checkpoint,
                                              _trigger(args, 10))
+    elif kind == "running-average":
+        from rivulet.streaming.running import run_running_average_job
+
+        q = run_running_average_job(spark, args.input, args.output, args.checkpoint, args.small, _trigger(args, 2))
     elif kind == "backfill":
         q = backfill.run_backfill_then_live(spark, args.history, args.input, f"{args.output}/rows",
                                             f"{args.output}/quarantine", args.checkpoint, args.switch_ts,

@@ -132,3 +132,19 @@ def fraud_alerts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
         lambda: fraud.run_fraud_job(spark, f"{run}/input", f"{run}/output", f"{run}/checkpoint", trigger=ONCE),
     )
     return read_batches(spark, f"{run}/output/alerts").select("seq", "account_id", "ts_ms", "amount", "prev_seq")
+
+
+def running_average_job_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The running-average job as a stream over the transactions replayed range
+    by range: damped averages in per-account state, the halving average folded
+    across micro-batches from each batch's committed last value."""
+    run = new_run_dir(spark, "running-average")
+    tx = read_table(spark, tables_dir, "transactions")
+    run_range_by_range(
+        tx, "seq", RANGES, f"{run}/input",
+        lambda: running.run_running_average_job(spark, f"{run}/input", f"{run}/output", f"{run}/checkpoint",
+                                                trigger=ONCE),
+    )
+    return read_batches(spark, f"{run}/output/rows").select(
+        "seq", "copy", "account_id", "amount", "damped_avg", "halving_avg"
+    )

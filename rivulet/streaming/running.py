@@ -11,7 +11,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from rivulet.operators.pairing import union_all
@@ -63,3 +64,75 @@ def pair_sum_stream(*feeds: DataFrame) -> DataFrame:
     return connected.groupBy("account_id").applyInPandasWithState(
         _pairs, PAIR_SCHEMA, "slot double", "append", GroupStateTimeout.NoTimeout
     )
+
+
+DAMPED_SCHEMA = "seq long, copy int, account_id long, amount double, damped_avg double, ord long"
+
+
+def _damped(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    n, a = state.get if state.exists else (0, 0.0)
+    rows = pd.concat(list(batches), ignore_index=True).sort_values("ord", kind="stable")
+    out = []
+    for seq, copy, amount, ord_ in zip(rows["seq"].tolist(), rows["copy"].tolist(), rows["amount"].tolist(),
+                                       rows["ord"].tolist()):
+        n += 1
+        a = (a + amount) / n
+        out.append((seq, copy, int(key[0]), amount, a, ord_))
+    state.update((n, a))
+    yield pd.DataFrame(out, columns=["seq", "copy", "account_id", "amount", "damped_avg", "ord"])
+
+
+def run_running_average_job(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    checkpoint: str,
+    small: float = 1.0,
+    trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
+):
+    """The running-average job as a stream: duplicate small transactions,
+    damp-average per account in keyed state, then halve-average across all
+    accounts.
+
+    The halving average is one sequence over every record, so each
+    micro-batch folds its records in ``(seq, copy)`` order starting from the
+    last value of the previous batch, which is read from the committed output;
+    within a batch the fold runs on the cut-into-ranges scan.  Output is
+    committed per batch, so a replayed batch gives the same rows.
+    """
+    from rivulet.operators.averages import duplicate_where, halving_average
+    from rivulet.sinks.batches import read_latest, write_batch
+    from rivulet.sources.tables import stream_table
+
+    source = stream_table(spark, input_dir, "transactions", max_files_per_trigger).select("seq", "account_id", "amount")
+    dup = duplicate_where(source, F.col("amount") < F.lit(small)).withColumn(
+        "ord", F.col("seq") * F.lit(2) + F.col("copy")
+    )
+    damped = dup.groupBy("account_id").applyInPandasWithState(
+        _damped, DAMPED_SCHEMA, "n long, a double", "append", GroupStateTimeout.NoTimeout
+    )
+
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        previous = read_latest(spark, f"{output_dir}/last", before=batch_id)
+        rows = batch
+        if previous is not None:
+            # The previous batch's last value enters the fold as its first
+            # element, at the previous batch's last position.
+            seed = previous.select(
+                F.lit(None).cast("long").alias("seq"), F.lit(None).cast("int").alias("copy"),
+                F.lit(None).cast("long").alias("account_id"), F.lit(None).cast("double").alias("amount"),
+                F.col("halving_avg").alias("damped_avg"), F.col("ord"),
+            )
+            rows = seed.unionByName(batch)
+        halved = halving_average(rows, "damped_avg", "ord").where(F.col("seq").isNotNull())
+        out = write_batch(halved.select("seq", "copy", "account_id", "amount", "damped_avg", "halving_avg", "ord"),
+                          f"{output_dir}/rows", batch_id)
+        last = spark.read.parquet(out).orderBy(F.col("ord").desc()).limit(1)
+        if previous is not None and last.isEmpty():
+            last = previous
+        if not last.isEmpty():
+            write_batch(last.select("ord", "halving_avg"), f"{output_dir}/last", batch_id)
+
+    writer = damped.writeStream.foreachBatch(fold).option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or {"availableNow": True})).start()

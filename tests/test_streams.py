@@ -258,3 +258,18 @@ def test_sensor_quarantine_stream(spark, small_dir):
     _finish(sensor_stream.run_quarantine_job(spark, f"{run}/in", f"{run}/bad", f"{run}/ckpt", {"availableNow": True}))
     bad = read_batches(spark, f"{run}/bad").select("partition", "offset").distinct().count()
     assert bad == sensors.invalid_payload_count(spark, small_dir).first()["invalid_messages"]
+
+
+def test_running_average_stream_matches_batch(spark, small_dir):
+    from rivulet.plans import transactions
+    from rivulet.streaming.running import run_running_average_job
+
+    run = _run_dir()
+    tx = read_table(spark, small_dir, "transactions")
+    replay_in_order(tx, "seq", 3, f"{run}/in")
+    q = run_running_average_job(spark, f"{run}/in", f"{run}/out", f"{run}/ckpt", max_files_per_trigger=1)
+    _finish(q)
+    assert len(q.recentProgress) >= 3
+    got = read_batches(spark, f"{run}/out/rows").select(
+        "seq", "copy", "account_id", "amount", "damped_avg", "halving_avg")
+    assert_same_rows(got.collect(), transactions.running_average_job(spark, small_dir).collect())
