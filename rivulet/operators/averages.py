@@ -56,12 +56,13 @@ def running_mean(
 
 
 def _fold_damped(history: Column, n: Column) -> Column:
-    # history holds x(n-L+1) .. x(n); element i (0-based) is the (n-L+1+i)-th record.
-    start = n - F.size(history) + 1
+    # history holds x(n-L+1) .. x(n); the first element is the (n-L+1)-th record.
+    start = (n - F.size(history) + 1).cast("double")
     folded = F.aggregate(
-        F.arrays_zip(history.alias("x"), F.sequence(F.lit(0), F.size(history) - 1).alias("i")),
-        F.lit(0.0),
-        lambda acc, e: (acc + e["x"]) / (start + e["i"]).cast("double"),
+        history,
+        F.struct(F.lit(0.0).alias("a"), start.alias("k")),
+        lambda s, x: F.struct(((s["a"] + x) / s["k"]).alias("a"), (s["k"] + 1.0).alias("k")),
+        lambda s: s["a"],
     )
     return folded
 
