@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions.payloads import decode_measurement
-from rivulet.plans.sensors import area_totals
-from rivulet.sinks.batches import write_batch
+from rivulet.plans.sensors import LAG_SAMPLES, area_totals
+from rivulet.sinks.batches import read_latest, write_batch
 from rivulet.sinks.writers import discard
 from rivulet.sources.tables import stream_table
 
@@ -66,6 +66,28 @@ def location_window_stream(log: DataFrame, delay: str = "250 milliseconds", size
     )
 
 
+def record_emit_lag(closed: DataFrame, root: str, batch_id: int, samples: int = LAG_SAMPLES) -> None:
+    """Keep the emit lags of the last ``samples`` windows (a bounded table,
+    versioned per batch) and commit their distribution for this batch."""
+    spark = closed.sparkSession
+    fresh = closed.select("window_end").distinct().select(
+        "window_end", (F.unix_millis(F.current_timestamp()) - F.col("window_end")).alias("lag_ms")
+    )
+    kept = read_latest(spark, f"{root}/samples", before=batch_id)
+    pool = fresh if kept is None else kept.unionByName(fresh)
+    recent = pool.orderBy(F.col("window_end").desc()).limit(samples)
+    path = write_batch(recent, f"{root}/samples", batch_id)
+    window = spark.read.parquet(path)
+    summary = window.agg(
+        F.count(F.lit(1)).alias("windows"),
+        F.percentile("lag_ms", 0.5).alias("p50_lag_ms"),
+        F.percentile("lag_ms", 0.9).alias("p90_lag_ms"),
+        F.percentile("lag_ms", 0.99).alias("p99_lag_ms"),
+        F.max("lag_ms").alias("max_lag_ms"),
+    )
+    write_batch(summary, f"{root}/summary", batch_id)
+
+
 def run_sensor_job(
     spark: SparkSession,
     input_dir: str,
@@ -79,8 +101,9 @@ def run_sensor_job(
 
     Per micro-batch, the closed location windows are written to the discard
     sink and rolled up into areas under ``<output_dir>/areas``, committed per
-    batch.  ``trigger`` defaults to a 5-second processing
-    time, which is also the checkpoint interval.
+    batch, and the emit-lag distribution over the last 10,000 windows is
+    updated under ``<output_dir>/lag``.  ``trigger`` defaults to a 5-second
+    processing time, which is also the checkpoint interval.
     """
     locations = location_window_stream(stream_table(spark, input_dir, "sensor_messages", max_files_per_trigger), delay)
 
@@ -89,6 +112,7 @@ def run_sensor_job(
         try:
             discard(batch)
             write_batch(area_totals(batch), f"{output_dir}/areas", batch_id)
+            record_emit_lag(batch, f"{output_dir}/lag", batch_id)
         finally:
             batch.unpersist()
 

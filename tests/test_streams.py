@@ -178,6 +178,9 @@ def test_sensor_stream_with_generous_delay_matches_batch(spark, small_dir):
     assert any("sensor_payloads" in m for m in observed)
     assert any("window_emit_lag" in m for m in observed)
     got = read_batches(spark, f"{run}/out/areas").drop("batch")
+    lag = read_batches(spark, f"{run}/out/lag/summary").orderBy("batch").collect()[-1]
+    windows = read_batches(spark, f"{run}/out/lag/samples").where(F.col("batch") == lag["batch"]).count()
+    assert lag["windows"] == windows <= 10_000 and lag["p50_lag_ms"] > 0
     newest = log.agg(F.max("ts_ms")).first()[0]
     closed = sensors.sensor_rollup(spark, small_dir).where(F.col("window_end") <= F.lit(newest - 3_600_000))
     assert got.count() > 0
