@@ -252,3 +252,16 @@ def test_trailing_count_example_and_brute_force(spark):
         for s, k, t in rows:
             n = sum(1 for s2, k2, t2 in rows if k2 == k and s2 <= s and t - 10000 < t2 <= t)
             assert got[s] == n
+
+
+def test_only_hot_keys_are_cut(spark, tx):
+    from rivulet.operators.ordered import plan_buckets
+
+    # Account 1 holds about 40% of the made-up rows; the others a few percent each.
+    buckets = plan_buckets(tx, "seq", 100, ["account_id"])
+    assert buckets is not None and buckets.count == 4
+    assert sorted(r[0] for r in buckets.hot.collect()) == [1]
+    cut = buckets.attach(tx, ["account_id"], "seq")
+    per_key = {r[0]: r[1] for r in cut.groupBy("account_id").agg(F.countDistinct("__bucket")).collect()}
+    assert per_key[1] > 1 and all(n == 1 for k, n in per_key.items() if k != 1)
+    assert plan_buckets(tx, "seq", 10_000, ["account_id"]) is None
