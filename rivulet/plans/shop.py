@@ -164,6 +164,12 @@ def load_buyers_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.table(name)
 
 
+# Reading the table back gives every buyer row once, unchanged.
+LOAD_BUYERS_TABLE_SQL = """
+SELECT id, seq, name, country, postal_code FROM buyers
+"""
+
+
 def create_keyed_table(spark: SparkSession, name: str, schema, keys: list[str], location: str) -> None:
     """``CREATE TABLE`` with a declared schema and a primary key that is
     recorded but not enforced (repeated keys stay)."""
