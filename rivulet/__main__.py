@@ -3,6 +3,7 @@
     python -m rivulet list
     python -m rivulet run fraud_alerts --tables /data/tables --output /data/out/fraud_alerts
     python -m rivulet stream fraud --input /in/tx --output /out/fraud --checkpoint /ckpt/fraud --small 1 --large 500
+    python -m rivulet stream fraud-wall-clock --input /in/tx --output /out/fraud --checkpoint /ckpt/fraud-wc
     python -m rivulet stream sensors --input /in/log --output /out/sensors --checkpoint /ckpt/sensors
     python -m rivulet stream sliding --input /in/events --output /out/sliding --checkpoint /ckpt/sliding
     python -m rivulet stream trailing --input /in/events --output /out/trailing --checkpoint /ckpt/trailing
@@ -56,6 +57,12 @@ def _stream(spark: SparkSession, args) -> None:
     if kind == "fraud":
         q = fraud.run_fraud_job(spark, args.input, args.output, args.checkpoint, args.small, args.large,
                                 args.within_ms, _trigger(args, 3))
+    elif kind == "fraud-wall-clock":
+        df = fraud.fraud_alert_stream_wall_clock(stream_table(spark, args.input, "transactions"), args.small,
+                                                 args.large, args.within_ms)
+        # Processing-time timers never let an "available now" run end; --once takes one batch.
+        trigger = {"once": True} if args.once else _trigger(args, 3)
+        q = text_jobs.run_to_table(df, args.output, args.checkpoint, "append", trigger)
     elif kind == "sensors":
         sensor_jobs.run_quarantine_job(spark, args.input, f"{args.output}/quarantine", f"{args.checkpoint}-quarantine",
                                        _trigger(args, 5))

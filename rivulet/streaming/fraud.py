@@ -81,6 +81,54 @@ def fraud_alert_stream(
     )
 
 
+WALL_CLOCK_STATE = "pending boolean, last_is_small boolean, small_seq long, small_clock long"
+
+
+def _wall_clock_detector(small: float, large: float, within: int):
+    def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        pending, last_is_small, s_seq, s_clock = state.get if state.exists else (False, False, None, None)
+        if state.hasTimedOut:
+            # A minute of processing time passed since the last small amount.
+            state.update((False, last_is_small, s_seq, s_clock))
+            yield pd.DataFrame(columns=_ALERT_COLUMNS)
+            return
+        rows = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
+        alerts = []
+        account = int(key[0])
+        for seq, ts, amount, clock in zip(rows["seq"], rows["ts_ms"], rows["amount"], rows["clock"]):
+            if pending and last_is_small and amount > large and clock - s_clock < within:
+                alerts.append((int(seq), account, int(ts), float(amount), s_seq))
+            if amount < small:
+                pending, last_is_small, s_seq, s_clock = True, True, int(seq), int(clock)
+            else:
+                pending, last_is_small = False, False
+        state.update((pending, last_is_small, s_seq, s_clock))
+        if pending:
+            state.setTimeoutDuration(within)
+        yield pd.DataFrame(alerts, columns=_ALERT_COLUMNS)
+
+    return step
+
+
+def fraud_alert_stream_wall_clock(
+    transactions: DataFrame, small: float = 1.0, large: float = 500.0, within_ms: int = 60_000
+) -> DataFrame:
+    """Alerts of a transaction stream with the time limit on the processing
+    wall clock: each micro-batch's rows carry the batch's processing time, and
+    a processing-time timer clears the pending flag a minute after the last
+    small amount (``append`` mode)."""
+    clocked = transactions.select("seq", "account_id", "ts_ms", "amount").withColumn(
+        "clock", F.unix_millis(F.current_timestamp())
+    )
+    return clocked.groupBy("account_id").applyInPandasWithState(
+        _wall_clock_detector(small, large, within_ms),
+        ALERT_SCHEMA,
+        WALL_CLOCK_STATE,
+        "append",
+        GroupStateTimeout.ProcessingTimeTimeout,
+    )
+
+
 def run_fraud_job(
     spark: SparkSession,
     input_dir: str,

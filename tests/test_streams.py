@@ -276,3 +276,20 @@ def test_running_average_stream_matches_batch(spark, small_dir):
     got = read_batches(spark, f"{run}/out/rows").select(
         "seq", "copy", "account_id", "amount", "damped_avg", "halving_avg")
     assert_same_rows(got.collect(), transactions.running_average_job(spark, small_dir).collect())
+
+
+def test_wall_clock_fraud_stream_in_one_batch_matches_the_untimed_rule(spark, small_dir):
+    from rivulet.streaming.fraud import fraud_alert_stream_wall_clock
+
+    run = _run_dir()
+    tx = read_table(spark, small_dir, "transactions")
+    replay_in_order(tx, "seq", 1, f"{run}/in")
+    alerts = fraud_alert_stream_wall_clock(stream_table(spark, f"{run}/in", "transactions"))
+    # Processing-time timers keep an "available now" run going; take one batch.
+    q = text_stream.run_to_table(alerts, f"{run}/out", f"{run}/ckpt", "append", {"once": True})
+    q.awaitTermination(120)
+    assert not q.isActive and q.exception() is None
+    got = read_batches(spark, f"{run}/out").drop("batch")
+    # All rows share one processing instant, so every small-then-large pair alerts.
+    expected = fraud.detect_fraud(tx, within=None).select(*got.columns)
+    assert_same_rows(got.collect(), expected.collect())
