@@ -54,3 +54,17 @@ def test_latest_fold_matches_loop(spark, rows, cut):
         else:
             held[key] = (h_seq, h_ts, (seed if seed != 0 else 1) + 1)
         assert got[seq] == (held[key][0], held[key][2])
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    rows=st.lists(st.tuples(st.integers(1, 3), st.integers(-30, 30)), min_size=1, max_size=80),
+    group_rows=st.sampled_from([3, 1000]),
+)
+def test_trailing_count_matches_brute_force(spark, rows, group_rows):
+    data = [(i + 1, k, t * 1000) for i, (k, t) in enumerate(rows)]
+    df = spark.createDataFrame(data, "seq long, key long, ts_ms long")
+    got = {r["seq"]: r["running_count"] for r in
+           sliding.trailing_count(df, "key", "seq", "ts_ms", 10_000, group_rows).collect()}
+    for s, k, t in data:
+        assert got[s] == sum(1 for s2, k2, t2 in data if k2 == k and s2 <= s and t - 10_000 < t2 <= t)
