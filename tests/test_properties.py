@@ -68,3 +68,29 @@ def test_trailing_count_matches_brute_force(spark, rows, group_rows):
            sliding.trailing_count(df, "key", "seq", "ts_ms", 10_000, group_rows).collect()}
     for s, k, t in data:
         assert got[s] == sum(1 for s2, k2, t2 in data if k2 == k and s2 <= s and t - 10_000 < t2 <= t)
+
+
+def _sliding_loop(data, size, step, delay):
+    """Per-event and closing rows of the sliding windows, by a plain loop."""
+    out, newest, windows = [], None, defaultdict(list)
+    for seq, key, ts in data:
+        first = ts - size + 1
+        first += (-first) % step
+        for start in range(first, ts - ts % step + 1, step):
+            if newest is None or start + size > newest - delay:
+                windows[(key, start)].append((seq, ts))
+                out.append((key, start, seq, ts, len(windows[(key, start)]), False))
+        newest = ts if newest is None else max(newest, ts)
+    for (key, start), evs in windows.items():
+        out.append((key, start, None, max(t for _, t in evs), len(evs), True))
+    return sorted(out, key=repr)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(st.tuples(st.integers(1, 2), st.integers(-10, 40)), min_size=1, max_size=40))
+def test_sliding_updates_match_loop(spark, rows):
+    data = [(i + 1, k, t * 1000) for i, (k, t) in enumerate(rows)]
+    df = spark.createDataFrame(data, "seq long, key long, ts_ms long")
+    entries = sliding.window_entries(df, "seq", "ts_ms", 10_000, 2_000, 15_000)
+    got = sorted((tuple(r) for r in sliding.sliding_updates(entries, "key", "seq", "ts_ms").collect()), key=repr)
+    assert got == _sliding_loop(data, 10_000, 2_000, 15_000)
