@@ -20,7 +20,7 @@ from rivulet.session import new_run_dir
 from rivulet.sinks.batches import read_batches
 from rivulet.sources.replay import run_range_by_range
 from rivulet.sources.tables import read_table, stream_table
-from rivulet.streaming import fraud, running, sensors, trailing, upserts
+from rivulet.streaming import fraud, running, sensors, trailing, upserts, windows
 from rivulet.streaming.text import run_to_table
 
 RANGES = 4
@@ -148,3 +148,24 @@ def running_average_job_stream(spark: SparkSession, tables_dir: str) -> DataFram
     return read_batches(spark, f"{run}/output/rows").select(
         "seq", "copy", "account_id", "amount", "damped_avg", "halving_avg"
     )
+
+
+def sliding_updates_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The per-event sliding updates as a stream over keyed events replayed
+    range by range, with a 1,000 s watermark; late events are judged against
+    the watermark of the micro-batch they arrive in, and windows the final
+    watermark has passed get their closing row."""
+    run = new_run_dir(spark, "sliding")
+    events = read_table(spark, tables_dir, "keyed_events")
+    return _replayed_to_table(spark, events, "keyed_events", run, windows.sliding_update_stream)
+
+
+def largest_transaction_per_window_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The largest transaction per account and 5-second window as a stream over
+    the transactions replayed range by range, emitted as windows close under a
+    watermark one hour behind the newest transaction."""
+    run = new_run_dir(spark, "largest")
+    tx = read_table(spark, tables_dir, "transactions")
+    return _replayed_to_table(
+        spark, tx, "transactions", run, lambda s: windows.largest_per_window_stream(s, delay="1 hour")
+    )
