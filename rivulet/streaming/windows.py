@@ -50,7 +50,11 @@ def sliding_update_stream(
 ) -> DataFrame:
     """Per key and sliding window: a row with the updated count for every
     entering event, and a closing row (``is_final``) once the watermark passes
-    the window's end (``append`` mode)."""
+    the window's end (``append`` mode).
+
+    State and timers are kept per (key, window), so a hot key's events are
+    spread over tasks by window instead of being folded by one task.
+    """
     delay_ms = int(pd.Timedelta(delay).total_seconds() * 1000)
     timed = (
         events.select("seq", "key", "ts_ms")
