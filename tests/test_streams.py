@@ -72,8 +72,9 @@ def test_trailing_stream_evicts_old_counts(spark):
         ).withColumn("window_start", F.lit(-1).cast("long")).withColumn(
             "bag", F.array().cast("array<int>")
         ).write.mode("append").parquet(f"{run}/in")
-    counts = trailing.trailing_count_stream(stream_table(spark, f"{run}/in", "keyed_events", 1), 10_000, 0)
-    _finish(text_stream.run_to_table(counts, f"{run}/out", f"{run}/ckpt", "append", {"availableNow": True}))
+        # Restart for each event, so each is a micro-batch of its own.
+        counts = trailing.trailing_count_stream(stream_table(spark, f"{run}/in", "keyed_events"), 10_000, 0)
+        _finish(text_stream.run_to_table(counts, f"{run}/out", f"{run}/ckpt", "append", {"availableNow": True}))
     got = {r["seq"]: r["running_count"] for r in read_batches(spark, f"{run}/out").collect()}
     # In batch event 4 would also count event 1; the stream has evicted it.
     assert got == {1: 1, 2: 2, 3: 1, 4: 1}
@@ -213,7 +214,8 @@ def test_sliding_update_stream_one_event_per_batch_matches_batch(spark):
     from rivulet.streaming.windows import sliding_update_stream
 
     run = _run_dir()
-    # Disorder within and beyond the allowed 20 s; one event per micro-batch.
+    # Disorder within and beyond the allowed 20 s; the stream is restarted for
+    # each made-up event, so every event is a micro-batch of its own.
     ts = [6000, 5000, 12000, 40000, 9000, 41000, 15000]
     for seq, t in enumerate(ts, start=1):
         spark.createDataFrame([(seq, 2, t)], "seq long, key long, ts_ms long").withColumn(
@@ -221,8 +223,8 @@ def test_sliding_update_stream_one_event_per_batch_matches_batch(spark):
         ).withColumn("window_start", F.lit(-1).cast("long")).withColumn(
             "bag", F.array().cast("array<int>")
         ).write.mode("append").parquet(f"{run}/in")
-    updates = sliding_update_stream(stream_table(spark, f"{run}/in", "keyed_events", 1), delay="20 seconds")
-    _finish(text_stream.run_to_table(updates, f"{run}/out", f"{run}/ckpt", "append", {"availableNow": True}))
+        updates = sliding_update_stream(stream_table(spark, f"{run}/in", "keyed_events"), delay="20 seconds")
+        _finish(text_stream.run_to_table(updates, f"{run}/out", f"{run}/ckpt", "append", {"availableNow": True}))
     got = read_batches(spark, f"{run}/out").drop("batch")
     events = spark.createDataFrame([(s, 2, t) for s, t in enumerate(ts, start=1)], "seq long, key long, ts_ms long")
     entries = sliding.window_entries(events, "seq", "ts_ms", 10_000, 2_000, 20_000)
