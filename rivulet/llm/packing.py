@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rivulet.llm.textarrays import blocks, texts_of
-from rivulet.llm.tokenizing import Encoder
+from rivulet.llm.tokenizing import encoder
 from rivulet.session import new_run_dir
 
 GROUP = 10_000
@@ -48,9 +48,9 @@ def cut_documents(df: DataFrame, tokenizer: str, end_id: int, capacity: int, key
     ])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenizer)
+        encode_block = encoder(tokenizer).encode
         for batch in blocks(batches, "_text"):
-            ids, offsets = encoder.encode(texts_of(batch.column("_text")), end_id)
+            ids, offsets = encode_block(texts_of(batch.column("_text")), end_id)
             total = np.diff(offsets)
             pieces = -(-total // capacity)
             row = np.repeat(np.arange(len(total)), pieces)

@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm import decontamination, packing, sharding, token_files
+from rivulet.llm import decontamination, licenses, packing, personal_data, quality_rules, sharding, token_files
+from rivulet.llm.license_texts import KNOWN
 from rivulet.llm.tokenizing import tokenizer_json
 from rivulet.session import new_run_dir
 
@@ -68,3 +69,37 @@ def contaminated_documents(spark: SparkSession, tables: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def document_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """Measure every document and keep those that pass two fixed rules and the risk-controlled ones.
+
+    The fixed rules reject documents under 50 words and those with more than half of
+    their words in repeated runs of three.
+    """
+    path = new_run_dir(spark, "measures")
+    quality_rules.measured(_table(spark, tables, "documents")).drop("text").write.parquet(path)
+    found = quality_rules.apply_rules(spark.read.parquet(path), _table(spark, tables, "labels"))
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return found.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        failed.alias("base_failed"),
+        (~failed & (F.size("rejected_by") == 0)).alias("kept"),
+        "rejected_by",
+    )
+
+
+def document_licenses(spark: SparkSession, tables: str) -> DataFrame:
+    """The licence that each document is or names, found by canonical digests."""
+    known = licenses.digests(spark.createDataFrame(KNOWN, "license string, text string"))
+    return licenses.scan(_table(spark, tables, "documents"), known)
+
+
+def document_personal_data(spark: SparkSession, tables: str) -> DataFrame:
+    """Personal data in every document: counts and a checksum of the four basic kinds, and the spans of all."""
+    found = personal_data.find_personal_data(_table(spark, tables, "documents").select("doc_id", "text")).select("doc_id", "personal")
+    basic = ("email", "ip", "card", "phone")
+    of = lambda *kinds: F.filter("personal", lambda span: span["kind"].isin(*kinds))
+    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in basic]
+    return found.select("doc_id", *counts, F.sha2(joined(of(*basic)), 256).alias("base_sha256"), joined(F.col("personal")).alias("spans"))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rivulet.llm.textarrays import blocks, texts_of
-from rivulet.llm.tokenizing import Encoder
+from rivulet.llm.tokenizing import encoder
 
 #: How the files are laid out: row groups of 64 MiB, pages of 256 KiB or 2,000 rows
 #: (each with an entry in the page index), a dictionary for the ids alone.
@@ -57,9 +57,9 @@ def write_token_files(
     ]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, at = Encoder(tokenizer), TaskContext.get().partitionId(), 0
+        encode_block, part, at = encoder(tokenizer).encode, TaskContext.get().partitionId(), 0
         for batch in blocks(batches, "_text"):
-            ids, offsets = encoder.encode(texts_of(batch.column("_text")), end_id)
+            ids, offsets = encode_block(texts_of(batch.column("_text")), end_id)
             columns = [batch.column("_key"), *(batch.column(c) for c in metadata)]
             columns += [
                 pa.array(np.full(batch.num_rows, part, np.int32)),

@@ -9,6 +9,7 @@ are kept in a table of fixed size; only pieces not found there are encoded.
 from __future__ import annotations
 
 import os
+from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -119,3 +120,9 @@ class Encoder:
             ids = np.insert(ids, ends[1:], end_id)
             ends = ends + np.arange(len(ends))
         return ids, ends
+
+
+@lru_cache(1)
+def encoder(content: str) -> Encoder:
+    """The worker's encoder, which later tasks use again with all that it has learned."""
+    return Encoder(content)
