@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm import decontamination, licenses, packing, personal_data, quality_rules, sharding, token_files
+from rivulet.llm import decontamination, licenses, near_duplicates, packing, personal_data, quality_rules, sharding, token_files
 from rivulet.llm.license_texts import KNOWN
 from rivulet.llm.tokenizing import tokenizer_json
 from rivulet.session import new_run_dir
@@ -103,3 +103,9 @@ def document_personal_data(spark: SparkSession, tables: str) -> DataFrame:
     joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in basic]
     return found.select("doc_id", *counts, F.sha2(joined(of(*basic)), 256).alias("base_sha256"), joined(F.col("personal")).alias("spans"))
+
+
+def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of documents whose five-word shingles agree to 85 percent; the first of each group is kept."""
+    found = near_duplicates.find_near_duplicates(_table(spark, tables, "documents"))
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
