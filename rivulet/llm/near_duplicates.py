@@ -35,6 +35,9 @@ NODE, CENTRAL = 64, 4
 #: Similar pairs may look this much less similar than they are (over two deviations of the estimate).
 SLACK = 0.08
 NODES = "node long, id long, sketch binary"
+MEMBERS = "node long, id long"
+#: Ids of 8 bytes that a task may hold at once to read only the texts that it needs; more are joined by a shuffle.
+SENT = 2_000_000
 
 
 def shingle_sets(texts, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -70,10 +73,9 @@ def _signatures(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Rec
                 least[filled, k] = np.minimum.reduceat(short * factor, offsets[filled])
             sums[filled, 0] = np.add.reduceat(values, offsets[filled])
             sums[filled, 1] = np.add.reduceat(mix(values), offsets[filled])
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("id"), pa.array(np.diff(offsets)), pa.array([x.tobytes() for x in sums], pa.binary()), pa.array([x.tobytes() for x in least], pa.binary())],
-            ["id", "n_shingles", "digest", "minima"],
-        )
+        sketch = (least * np.uint32(0x9E3779B1) >> np.uint32(24)).astype(np.uint8)
+        packed = [pa.array([x.tobytes() for x in values], pa.binary()) for values in (sums, least, sketch)]
+        yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(np.diff(offsets)), *packed], ["id", "n_shingles", "digest", "minima", "sketch"])
 
 
 def _chosen(path: np.ndarray, share: float) -> np.ndarray:
@@ -86,11 +88,9 @@ def _roots(batches: Iterator[pa.RecordBatch], share: float) -> Iterator[pa.Recor
     tree, place = np.nonzero(_chosen(mix(np.arange(TREES, dtype=np.uint64) + np.uint64(99)), share))
     for batch in batches:
         minima = np.frombuffer(b"".join(batch.column("minima").to_pylist()), np.uint32).reshape(-1, PLACES)
-        sketch = minima.copy() * np.uint32(0x9E3779B1) >> np.uint32(24)
-        sketches = pa.array([x.tobytes() for x in sketch.astype(np.uint8)], pa.binary())
         for t, p in zip(tree.tolist(), place.tolist()):
             nodes = mix(minima[:, p].astype(np.uint64) + np.uint64((t * PLACES + p + 1) << 32))
-            yield pa.RecordBatch.from_arrays([pa.array(nodes.view(np.int64)), batch.column("id"), sketches], ["node", "id", "sketch"])
+            yield pa.RecordBatch.from_arrays([pa.array(nodes.view(np.int64)), batch.column("id")], ["node", "id"])
 
 
 def _sketches(column: pa.Array) -> np.ndarray:
@@ -103,7 +103,7 @@ def _branches(batches: Iterator[pa.RecordBatch], share: float) -> Iterator[pa.Re
             nodes, sketch = batch.column("node").to_numpy().view(np.uint64), _sketches(batch.column("sketch"))
             row, place = np.nonzero(_chosen(nodes, share))
             children = mix(nodes[row] + mix(sketch[row, place].astype(np.uint64) + np.uint64(256) * (place + 1).astype(np.uint64)))
-            yield pa.RecordBatch.from_arrays([pa.array(children.view(np.int64)), batch.column("id").take(pa.array(row)), batch.column("sketch").take(pa.array(row))], ["node", "id", "sketch"])
+            yield pa.RecordBatch.from_arrays([pa.array(children.view(np.int64)), batch.column("id").take(pa.array(row))], ["node", "id"])
 
 
 def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -169,14 +169,17 @@ def _pairs(a: list, b: list) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
 
 
-def _centers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _centers(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
     """The documents of each block that agree best with the most frequent value at every place."""
     for node, ids, sketch in _groups(batches):
         counts = np.zeros((PLACES, 256), np.int32)
         np.add.at(counts, (np.broadcast_to(np.arange(PLACES), sketch.shape), sketch), 1)
         score = (sketch == counts.argmax(1)).mean(1)
         best = np.lexsort((ids, -score))[:CENTRAL]
-        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(best), node)), pa.array(ids[best]), pa.array([sketch[k].tobytes() for k in best], pa.binary()), pa.array(score[best])], ["node", "id", "sketch", "score"])
+        near = np.full(len(best), ((sketch == sketch[best[0]]).mean(1) >= least).mean())
+        columns = [np.full(len(best), node), ids[best], score[best], near]
+        node, ids, score, near = map(pa.array, columns)
+        yield pa.RecordBatch.from_arrays([node, ids, pa.array([sketch[k].tobytes() for k in best], pa.binary()), score, near], ["node", "id", "sketch", "score", "near"])
 
 
 def _near_centers(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
@@ -187,25 +190,26 @@ def _near_centers(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[p
             yield _pairs(a[a != b], b[a != b])
 
 
-def _candidates(sets: DataFrame, share: float) -> DataFrame:
+def _candidates(classes: DataFrame, share: float) -> DataFrame:
     """Pairs ``a`` < ``b`` of ids that look similar."""
-    spark, path, least = sets.sparkSession, new_run_dir(sets.sparkSession, "trees"), share - SLACK
-    members = sets.mapInArrow(lambda x: _roots(x, share), NODES)
-    for depth in range(DEPTH):
-        large = members.groupBy("node").agg(F.count("*").alias("size")).where(F.col("size") > NODE)
-        marked = members.join(large, "node", "left")
-        marked.withColumn("large", F.col("size").isNotNull().cast("int")).write.partitionBy("large").parquet(f"{path}/{depth}")
-        marked = spark.read.parquet(f"{path}/{depth}")
-        small, big = marked.where("large = 0").select("node", "id", "sketch"), marked.where("large = 1").select("node", "id", "sketch", "size")
-        _sorted(small).mapInArrow(lambda x: _compared(x, least), "a long, b long").write.parquet(f"{path}/pairs/part={depth}")
-        if big.isEmpty():
+    spark, path, least = classes.sparkSession, new_run_dir(classes.sparkSession, "trees"), share - SLACK
+    members = classes.select("id", "minima").mapInArrow(lambda x: _roots(x, share), MEMBERS)
+    for depth in range(DEPTH + 1):
+        sizes = members.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
+        shared = members.join(sizes, "node").join(classes.select("id", "sketch"), "id")
+        shared.withColumn("large", (F.col("size") > NODE).cast("int")).write.partitionBy("large").parquet(f"{path}/{depth}")
+        shared = spark.read.schema(f"{NODES}, size long, large int").parquet(f"{path}/{depth}")
+        _sorted(shared.where("large = 0")).mapInArrow(lambda x: _compared(x, least), "a long, b long").write.parquet(f"{path}/pairs/part={depth}")
+        large = shared.where("large = 1")
+        if large.isEmpty():
             break
-        _from_centers(big, least, f"{path}/centers-{depth}").write.parquet(f"{path}/pairs/part={10 + depth}")
-        members = big.mapInArrow(lambda x: _branches(x, share), NODES)
-    else:
-        large = members.groupBy("node").agg(F.count("*").alias("size"))
-        dealt = members.join(large, "node").withColumn("node", F.xxhash64("node", F.pmod(F.xxhash64("id"), F.ceil(F.col("size") / NODE))))
-        _sorted(dealt).mapInArrow(lambda x: _compared(x, least), "a long, b long").write.parquet(f"{path}/pairs/part={DEPTH}")
+        centers = _centers_of(large, least, f"{path}/centers-{depth}")
+        large.join(centers, "node").mapInArrow(lambda x: _near_centers(x, least), "a long, b long").write.parquet(f"{path}/pairs/part={10 + depth}")
+        families = centers.where("family").select("node").distinct() if depth < DEPTH else large.select("node").distinct()
+        part = F.pmod(F.xxhash64("id"), F.ceil(F.col("size") / NODE))
+        dealt = large.join(families, "node", "left_semi").withColumn("node", F.xxhash64("node", part))
+        _sorted(dealt).mapInArrow(lambda x: _compared(x, least), "a long, b long").write.parquet(f"{path}/pairs/part={20 + depth}")
+        members = large.join(families, "node", "left_anti").mapInArrow(lambda x: _branches(x, share), MEMBERS)
     return spark.read.parquet(f"{path}/pairs").select("a", "b").distinct()
 
 
@@ -213,21 +217,26 @@ def _sorted(members: DataFrame) -> DataFrame:
     return members.select("node", "id", "sketch").repartition("node").sortWithinPartitions("node", "id")
 
 
-def _from_centers(big: DataFrame, least: float, path: str) -> DataFrame:
-    """Pairs of the documents of large nodes with the nodes' central ones, found block by block."""
-    dealt = big.select(F.xxhash64("node", F.pmod(F.xxhash64("id"), F.ceil(F.col("size") / (8 * NODE)))).alias("block"), "node", "id", "sketch")
-    blocks_of = dealt.groupBy("block").agg(F.first("node").alias("of"))
-    found = _sorted(dealt.select(F.col("block").alias("node"), "id", "sketch")).mapInArrow(_centers, f"{NODES}, score double")
-    best = found.join(blocks_of, F.col("node") == F.col("block")).groupBy("of").agg(F.slice(F.sort_array(F.collect_list(F.struct("score", "id", "sketch")), False), 1, CENTRAL).alias("best"))
-    best.select(F.col("of").alias("node"), F.explode("best").alias("c")).select("node", F.col("c.id").alias("center"), F.col("c.sketch").alias("center_sketch")).write.parquet(path)
-    pairs = big.select("node", "id", "sketch").join(big.sparkSession.read.parquet(path), "node")
-    return pairs.mapInArrow(lambda x: _near_centers(x, least), "a long, b long")
+def _centers_of(large: DataFrame, least: float, path: str) -> DataFrame:
+    """The central documents of large nodes, found block by block, and whether the node is one family of copies, which no branching parts."""
+    part = F.pmod(F.xxhash64("id"), F.ceil(F.col("size") / (8 * NODE)))
+    dealt = large.select(F.xxhash64("node", part).alias("block"), "node", "id", "sketch")
+    owners = dealt.groupBy("block").agg(F.first("node").alias("of"))
+    found = _sorted(dealt.select(F.col("block").alias("node"), "id", "sketch")).mapInArrow(lambda x: _centers(x, least), f"{NODES}, score double, near double")
+    ranked = F.sort_array(F.collect_list(F.struct("score", "id", "sketch", "near")), False)
+    best = found.join(owners, F.col("node") == F.col("block")).groupBy("of").agg(F.slice(ranked, 1, CENTRAL).alias("best"))
+    rows = best.select(F.col("of").alias("node"), (F.col("best")[0]["near"] >= 0.5).alias("family"), F.explode("best").alias("c"))
+    rows.select("node", "family", F.col("c.id").alias("center"), F.col("c.sketch").alias("center_sketch")).write.parquet(path)
+    return large.sparkSession.read.parquet(path)
 
 
 def _confirmed(df: DataFrame, pairs: DataFrame, percent: int, size: int) -> DataFrame:
     """The pairs whose full sets are similar enough."""
     path = new_run_dir(df.sparkSession, "sets")
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().write.parquet(f"{path}-ids")
+    involved = df.sparkSession.read.parquet(f"{path}-ids")
+    if involved.count() <= SENT:
+        involved = F.broadcast(involved)
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, "_text"):
@@ -269,14 +278,14 @@ def find_near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text",
     """
     spark, path = df.sparkSession, new_run_dir(df.sparkSession, "signatures")
     rows = df.select(F.col(key).cast("long").alias("id"), F.col(text).alias("_text"))
-    rows.mapInArrow(lambda x: _signatures(x, size), "id long, n_shingles long, digest binary, minima binary").write.parquet(path)
+    rows.mapInArrow(lambda x: _signatures(x, size), "id long, n_shingles long, digest binary, minima binary, sketch binary").write.parquet(path)
     signatures = spark.read.parquet(path)
     known = signatures.where("n_shingles > 0 and id is not null")
-    classes = known.groupBy("digest").agg(F.min("id").alias("id"), F.first("minima").alias("minima"))
+    classes = known.groupBy("digest").agg(F.min("id").alias("id"), F.first("minima").alias("minima"), F.first("sketch").alias("sketch"))
     classes.write.parquet(f"{path}-classes")
     classes = spark.read.parquet(f"{path}-classes")
-    pairs = _candidates(classes.select("id", "minima"), percent / 100)
-    links = _confirmed(rows, pairs, percent, size)
+    _candidates(classes.select("id", "minima", "sketch"), percent / 100).write.parquet(f"{path}-pairs")
+    links = _confirmed(rows, spark.read.parquet(f"{path}-pairs"), percent, size)
     found = components(links).select(F.col("id").alias("first"), "component")
     owned = classes.select("digest", F.col("id").alias("first")).join(found, "first", "left").select("digest", F.coalesce("component", "first").alias("component_id"))
     result = signatures.select("id", "n_shingles", "digest").join(owned, "digest", "left")

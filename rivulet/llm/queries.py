@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm import decontamination, licenses, near_duplicates, packing, personal_data, quality_rules, sharding, token_files
+from rivulet.llm import decontamination, licenses, near_duplicates, packing, page_text, personal_data, quality_rules, sharding, token_files
 from rivulet.llm.license_texts import KNOWN
 from rivulet.llm.tokenizing import tokenizer_json
 from rivulet.session import new_run_dir
@@ -109,3 +109,9 @@ def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Groups of documents whose five-word shingles agree to 85 percent; the first of each group is kept."""
     found = near_duplicates.find_near_duplicates(_table(spark, tables, "documents"))
     return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def page_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """The main text of every page."""
+    found = page_text.extract_text(_table(spark, tables, "pages").select("page_id", "url", "html"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
