@@ -230,13 +230,16 @@ def _centers_of(large: DataFrame, least: float, path: str) -> DataFrame:
     return large.sparkSession.read.parquet(path)
 
 
+def sent_if_few(ids: DataFrame) -> DataFrame:
+    """Ids to select texts by: sent to every task if at most :data:`SENT`, so that texts need no shuffle."""
+    return F.broadcast(ids) if ids.count() <= SENT else ids
+
+
 def _confirmed(df: DataFrame, pairs: DataFrame, percent: int, size: int) -> DataFrame:
     """The pairs whose full sets are similar enough."""
     path = new_run_dir(df.sparkSession, "sets")
     pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().write.parquet(f"{path}-ids")
-    involved = df.sparkSession.read.parquet(f"{path}-ids")
-    if involved.count() <= SENT:
-        involved = F.broadcast(involved)
+    involved = sent_if_few(df.sparkSession.read.parquet(f"{path}-ids"))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, "_text"):

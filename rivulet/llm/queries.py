@@ -11,10 +11,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm import decontamination, licenses, near_duplicates, packing, page_text, personal_data, quality_rules, sharding, token_files
+from rivulet.llm import decontamination, language_model, licenses, near_duplicates, packing, page_text, personal_data, quality_rules, sharding, token_files
 from rivulet.llm.license_texts import KNOWN
 from rivulet.llm.tokenizing import tokenizer_json
 from rivulet.session import new_run_dir
@@ -35,13 +35,18 @@ def document_shards(spark: SparkSession, tables: str) -> DataFrame:
     return found.select("doc_id", "n_bytes", "shard", "shard_rows", "shard_bytes")
 
 
-def packed_pieces(spark: SparkSession, tables: str) -> DataFrame:
-    """Where each piece of each document lies in training sequences of 2,048 tokens."""
-    pieces = packing.cut_documents(_table(spark, tables, "documents"), tokenizer_json(), END_ID, SEQUENCE_TOKENS)
+def packed(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """Cut and place documents; ``ids_crc32`` is the checksum of each piece's ids."""
+    pieces = packing.cut_documents(docs, tokenizer, END_ID, SEQUENCE_TOKENS)
     slim = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return packing.pack(slim, SEQUENCE_TOKENS).select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 
+def packed_pieces(spark: SparkSession, tables: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 2,048 tokens."""
+    return packed(_table(spark, tables, "documents"), tokenizer_json())
+
+
 def token_file_rows(spark: SparkSession, tables: str) -> DataFrame:
     """Encode all documents into token files, read these back and give each document's place, length and checksum."""
     path = new_run_dir(spark, "tokens")
@@ -71,16 +76,17 @@ def contaminated_documents(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def document_quality(spark: SparkSession, tables: str) -> DataFrame:
-    """Measure every document and keep those that pass two fixed rules and the risk-controlled ones.
+def too_poor() -> Column:
+    """The fixed rules: under 50 words, or more than half of them in repeated runs of three."""
+    return (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+
 
-    The fixed rules reject documents under 50 words and those with more than half of
-    their words in repeated runs of three.
-    """
+def document_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """Measure every document and keep those that pass the fixed rules and the risk-controlled ones."""
     path = new_run_dir(spark, "measures")
     quality_rules.measured(_table(spark, tables, "documents")).drop("text").write.parquet(path)
     found = quality_rules.apply_rules(spark.read.parquet(path), _table(spark, tables, "labels"))
-    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    failed = too_poor()
     return found.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         failed.alias("base_failed"),
@@ -115,3 +121,9 @@ def page_texts(spark: SparkSession, tables: str) -> DataFrame:
     """The main text of every page."""
     found = page_text.extract_text(_table(spark, tables, "pages").select("page_id", "url", "html"))
     return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Score every document with a language model that learns from nine tenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
+    return language_model.score_texts(_table(spark, tables, "documents"), held_out)
