@@ -25,8 +25,9 @@ def _carried(docs: DataFrame, *used: str) -> DataFrame:
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop documents that are too short, repeat themselves, or fail a rule set on labelled documents."""
-    measures = quality_rules.measured(_carried(docs, "doc_id", "lang", "text")).drop("text")
-    judged = quality_rules.apply_rules(measures, spark.read.parquet(f"{tables}/labels.parquet"))
+    path = new_run_dir(spark, "measured")
+    quality_rules.measured(_carried(docs, "doc_id", "lang", "text")).drop("text").write.parquet(path)
+    judged = quality_rules.apply_rules(spark.read.parquet(path), spark.read.parquet(f"{tables}/labels.parquet"))
     return judged.where(~queries.too_poor() & (F.size("rejected_by") == 0)).select("_row.*")
 
 

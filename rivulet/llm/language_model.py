@@ -1,8 +1,8 @@
 """Scoring texts with a hierarchical Pitman-Yor model of words and their letters.
 
 Words sit in one Chinese restaurant.  A new table draws its word letter by letter: each
-letter (a byte) comes from the restaurant of the three before it, whose new tables draw
-from the restaurant of the last two, and so on up to one that all contexts share.  So a
+letter (a byte) comes from the restaurant of the four before it, whose new tables draw
+from the restaurant of the last three, and so on up to one that all contexts share.  So a
 word never seen gets the chance that its spelling deserves.  Seatings are sampled by
 Gibbs, all customers of a dish at a time, and probabilities averaged over the samples.
 
@@ -27,8 +27,8 @@ from rivulet.session import new_run_dir
 BLOCK = 4 << 20
 #: Discount and strength of every restaurant; letters of context; restaurants per number
 #: of letters (contexts are hashed), which bounds the letter model to 16.8 million counts.
-DISCOUNT, STRENGTH = 0.7, 5.0
-CONTEXT, RESTAURANTS = 3, 1 << 16
+DISCOUNT, STRENGTH = 0.6, 5.0
+CONTEXT, RESTAURANTS = 4, 1 << 16
 #: Samples dropped at first, and those averaged.
 BURN_IN, SAMPLES = 3, 4
 END = 0x20
@@ -125,9 +125,10 @@ def fit_letters(cells: np.ndarray, counts: np.ndarray, seed: int = 3) -> np.ndar
     """
     random, letter = np.random.default_rng(seed), cells[:, -1]
     rooms = [np.zeros(len(cells), np.int64), *cells[:, :-1].T]
-    total = [np.zeros((1 if k == 0 else RESTAURANTS, 256), np.float32) for k in range(CONTEXT + 1)]
-    chances = [np.full(t.shape, 1 / 256, np.float32) for t in total]
-    opened = [np.zeros(len(t)) for t in total]
+    sizes = [1] + [RESTAURANTS] * CONTEXT
+    chances = [np.full((size, 256), 1 / 256, np.float32) for size in sizes]
+    opened = [np.zeros(size) for size in sizes]
+    total = np.zeros_like(chances[-1])
     for sweep in range(BURN_IN + SAMPLES):
         customers, seatings = counts, []
         for k in range(CONTEXT, -1, -1):
@@ -141,17 +142,17 @@ def fit_letters(cells: np.ndarray, counts: np.ndarray, seed: int = 3) -> np.ndar
             customers[first] = tables
         for k, keys, sums, tables in reversed(seatings):
             room = keys >> 8
-            guests = np.bincount(room, sums, len(total[k]))
-            opened[k] = np.bincount(room, tables, len(total[k]))
+            guests = np.bincount(room, sums, sizes[k])
+            opened[k] = np.bincount(room, tables, sizes[k])
             back = (STRENGTH + DISCOUNT * opened[k]) / (STRENGTH + guests)
-            parents = np.zeros(len(total[k]), np.int64)
+            parents = np.zeros(sizes[k], np.int64)
             parents[rooms[k]] = rooms[k - 1] if k else 0
-            upper = chances[k - 1][parents] if k else np.full((1, 256), 1 / 256)
-            chances[k] = (back[:, None] * upper).astype(np.float32)
+            upper = chances[k - 1][parents] if k else np.full((1, 256), 1 / 256, np.float32)
+            np.multiply(back[:, None].astype(np.float32), upper, out=chances[k])
             chances[k][room, keys & 255] += (sums - DISCOUNT * tables) / (STRENGTH + guests[room])
-            if sweep >= BURN_IN:
-                total[k] += chances[k] / SAMPLES
-    return total[CONTEXT]
+        if sweep >= BURN_IN:
+            total += chances[-1] / SAMPLES
+    return total
 
 
 def _spelling(column: pa.Array, chances: np.ndarray) -> np.ndarray:

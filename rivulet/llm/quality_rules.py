@@ -34,7 +34,9 @@ def measured(df: DataFrame, text: str = "text") -> DataFrame:
     - ``n_dup_lines``: lines with a word that equal an earlier line;
     - ``n_repeat_words``: words in runs of three that occur twice or more in the text.
 
-    A null text has no words and no lines.  Columns of these names are replaced.
+    A null text has no words and no lines.  Columns of these names are replaced.  Write the
+    result before filtering by it: Spark would move a filter below the steps built here
+    and compute them once for each time the filter names them.
     """
     whole = F.coalesce(text, F.lit(""))
     lines = F.filter(F.split(whole, "\n"), lambda line: line.rlike(f"[^{SPACE}]"))
