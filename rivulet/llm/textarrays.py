@@ -66,6 +66,7 @@ def blocks(batches: Iterator[pa.RecordBatch], column: str, size: int = BLOCK_BYT
             end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + size, "right")) - 1)
             yield batch.slice(row, end - row)
             row = end
+        pa.default_memory_pool().release_unused()  # a worker outlives its task
 
 
 def words_of(texts: Texts, wordlike: np.ndarray) -> Words:

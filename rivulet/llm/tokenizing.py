@@ -16,8 +16,8 @@ from tokenizers import Tokenizer
 
 from rivulet.llm.textarrays import Texts, span_hashes, spread
 
-SLOTS = 1 << 21
-POOL = 1 << 23
+SLOTS = 1 << 20
+POOL = 1 << 22
 
 #: What a byte may be, as bits: the start of a visible character that can't be Unicode
 #: white space; visible ASCII; an ASCII letter; an ASCII mark; a space; a line feed; the
