@@ -21,27 +21,34 @@ def decode_measurement(payload: Column) -> Column:
     """A struct ``(valid, sensor_id, value, location, info)`` for a payload.
 
     Valid means: UTF-8 text holding exactly one JSON object whose ``sensorId``
-    is an integer that fits an int, ``value`` is a number, and ``location`` and
+    is an integer that fits an int, ``value`` is a number within a double's range, and ``location`` and
     ``measurementInformation`` are strings.  Other fields are ignored.
     """
     text = payload.cast("string")
-    v = F.when(F.is_valid_utf8(text), F.try_parse_json(text))
+    # The parser stops after one value.  Put in an array before its own hash, the text is
+    # one value only if the hash comes second.
+    mark = F.xxhash64(text).cast("string")
+    whole = F.when(F.is_valid_utf8(text), F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]'))))
+    alone = (F.try_variant_get(whole, "$[1]", "string") == mark) & F.try_variant_get(whole, "$[2]", "variant").isNull()
+    v = F.when(alone, F.try_variant_get(whole, "$[0]", "variant"))
     is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT<"), F.lit(False))
     sid_type = _field_type(v, "$.sensorId")
     value_type = _field_type(v, "$.value")
+    value = F.try_variant_get(v, "$.value", "double")
     sensor_id = F.try_variant_get(v, "$.sensorId", "int")
     valid = (
         is_object
         & sid_type.isin(*_INTEGRAL)
         & sensor_id.isNotNull()
         & (value_type.isin(*_INTEGRAL, "FLOAT", "DOUBLE") | value_type.startswith("DECIMAL"))
+        & F.coalesce(F.abs(value) < float("inf"), F.lit(False))
         & (_field_type(v, "$.location") == "STRING")
         & (_field_type(v, "$.measurementInformation") == "STRING")
     )
     return F.struct(
         valid.alias("valid"),
         sensor_id.alias("sensor_id"),
-        F.try_variant_get(v, "$.value", "double").alias("value"),
+        value.alias("value"),
         F.try_variant_get(v, "$.location", "string").alias("location"),
         F.try_variant_get(v, "$.measurementInformation", "string").alias("info"),
     )

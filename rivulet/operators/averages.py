@@ -2,10 +2,9 @@
 
 * ``running_sum`` and ``running_mean``: exact prefix sums per key.
 * ``damped_average``: per key ``a(n) = (a(n-1) + x(n)) / n`` with ``a(0) = 0``.
-  This is *not* a mean (10, 20, 30 give 10, 15, 15); older terms shrink
-  factorially, so folding the last ``depth`` records reproduces the recurrence.
+  This is *not* a mean (10, 20, 30 give 10, 15, 15).
 * ``halving_average``: ``g(1) = x(1)``, ``g(n) = (g(n-1) + x(n)) / 2`` across
-  a key or the whole table; older terms halve at each step.
+  a key or the whole table.
 * ``duplicate_where``: emit rows matching a predicate twice.
 
 All of them run on the skew-safe scans of :mod:`rivulet.operators.ordered`,
@@ -16,14 +15,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rivulet.operators.ordered import DEFAULT_ROWS_PER_BUCKET, Prefix, keyed_history, keyed_prefix
+from rivulet.operators.ordered import DEFAULT_ROWS_PER_BUCKET, Prefix, keyed_prefix
 
-# Records folded per output row.  Term weights fall below 1/24! and 2**-64.
-DAMPED_DEPTH = 24
-HALVING_DEPTH = 64
+# Records per block, and the number of blocks after which nothing of a value is left in
+# double precision: 24 numbers up to 1e12 have a product below 1e308, and 264! or
+# 2**2560 divide any double to 0.
+DAMPED_BLOCK, DAMPED_REACH = 24, 12
+HALVING_BLOCK, HALVING_REACH = 512, 6
 
 
 def duplicate_where(df: DataFrame, predicate: Column, copy: str = "copy") -> DataFrame:
@@ -55,47 +56,61 @@ def running_mean(
     return scanned.withColumn("running_mean", F.col("__sum") / F.col("running_count")).drop("__sum")
 
 
-def _fold_damped(history: Column, n: Column) -> Column:
-    # history holds x(n-L+1) .. x(n); the first element is the (n-L+1)-th record.
-    start = (n - F.size(history) + 1).cast("double")
-    folded = F.aggregate(
-        history,
-        F.struct(F.lit(0.0).alias("a"), start.alias("k")),
-        lambda s, x: F.struct(((s["a"] + x) / s["k"]).alias("a"), (s["k"] + 1.0).alias("k")),
-        lambda s: s["a"],
-    )
-    return folded
-
+def _carried(parts: DataFrame, keys: Sequence[str], reach: int, fade: Column) -> DataFrame:
+    """What earlier blocks add to the average at the start of each block.
 
-def _fold_halving(history: Column) -> Column:
-    return F.aggregate(
-        F.slice(history, 2, F.size(history)),
-        F.element_at(history, 1),
-        lambda acc, x: (acc + x) / F.lit(2.0),
-    )
+    ``parts`` has a block's own contribution ``__b`` to the average at its end; ``fade`` is
+    what is left of it ``__o`` blocks later, and 0 in double precision beyond ``reach``.
+    """
+    later = parts.withColumn("__o", F.explode(F.sequence(F.lit(1), F.lit(reach))))
+    later = later.select(*keys, (F.col("__block") + F.col("__o")).alias("__block"), (F.col("__b") * fade).alias("__b"))
+    return later.groupBy(*keys, "__block").agg(F.sum("__b").alias("__carry"))
 
 
 def damped_average(
     df: DataFrame, key: str, value: str, seq: str, out: str = "damped_avg",
-    depth: int = DAMPED_DEPTH, rows_per_bucket: int | None = DEFAULT_ROWS_PER_BUCKET,
+    rows_per_bucket: int | None = DEFAULT_ROWS_PER_BUCKET,
 ) -> DataFrame:
-    """Per key, ``a(n) = (a(n-1) + x(n)) / n`` after every record."""
-    h = keyed_history(df, [key], seq, F.col(value).cast("double"), depth, "__hist", "__n", rows_per_bucket)
-    return h.withColumn(out, _fold_damped(F.col("__hist"), F.col("__n"))).drop("__hist", "__n")
+    """Per key, ``a(n) = (a(n-1) + x(n)) / n`` after every record; a null counts as 0.
+
+    In a block of records, ``a(n)`` times the product of the block's numbers up to ``n`` is a
+    running sum.
+    """
+    d = keyed_prefix(df, [key], seq, [Prefix("__n", "count", F.lit(1))], rows_per_bucket)
+    d = d.withColumn("__block", F.expr(f"(__n - 1) div {DAMPED_BLOCK}"))
+    w = Window.partitionBy(key, "__block").orderBy("__n").rowsBetween(Window.unboundedPreceding, 0)
+    x, n = F.coalesce(F.col(value).cast("double"), F.lit(0.0)), F.col("__n").cast("double")
+    d = d.withColumn("__p", F.product(n).over(w))
+    d = d.withColumn("__s", F.sum(x * F.col("__p") / n).over(w))
+    full = d.where(F.col("__n") % DAMPED_BLOCK == 0).select(key, "__block", (F.col("__s") / F.col("__p")).alias("__b"))
+    numbers = F.sequence((F.col("__block") + 1) * DAMPED_BLOCK + 1, (F.col("__block") + F.col("__o")) * DAMPED_BLOCK)
+    fade = F.when(F.col("__o") == 1, 1.0).otherwise(F.aggregate(numbers, F.lit(1.0), lambda left, k: left / k))
+    d = d.join(_carried(full, [key], DAMPED_REACH, fade), [key, "__block"], "left")
+    total = F.coalesce("__carry", F.lit(0.0)) + F.col("__s")
+    return d.withColumn(out, total / F.col("__p")).drop("__n", "__block", "__p", "__s", "__carry")
 
 
 def halving_average(
     df: DataFrame, value: str, seq: str, key: Sequence[str] = (), out: str = "halving_avg",
-    depth: int = HALVING_DEPTH, rows_per_bucket: int | None = DEFAULT_ROWS_PER_BUCKET,
+    rows_per_bucket: int | None = DEFAULT_ROWS_PER_BUCKET,
 ) -> DataFrame:
-    """``g(1) = x(1)``, ``g(n) = (g(n-1) + x(n)) / 2`` in ``seq`` order.
+    """``g(1) = x(1)``, ``g(n) = (g(n-1) + x(n)) / 2`` in ``seq`` order; a null counts as 0.
 
-    With no ``key`` the order is the whole table's.  The scan is still cut into
-    ranges of ``seq`` that run in parallel, each carrying in the previous
-    ``depth`` values.
+    With no ``key`` the order is the whole table's.  In a block of records, ``g(n)`` times
+    a power of two is a running sum, and such a factor costs no precision.
     """
-    h = keyed_history(df, list(key), seq, F.col(value).cast("double"), depth, "__hist", "__n", rows_per_bucket)
-    return h.withColumn(out, _fold_halving(F.col("__hist"))).drop("__hist", "__n")
+    keys = list(key)
+    d = keyed_prefix(df, keys, seq, [Prefix("__n", "count", F.lit(1))], rows_per_bucket)
+    d = d.withColumn("__block", F.expr(f"(__n - 1) div {HALVING_BLOCK}"))
+    w = Window.partitionBy(*keys, "__block").orderBy("__n").rowsBetween(Window.unboundedPreceding, 0)
+    x = F.coalesce(F.col(value).cast("double"), F.lit(0.0)) * F.when(F.col("__n") == 1, 2.0).otherwise(1.0)
+    d = d.withColumn("__p", F.pow(F.lit(2.0), (F.col("__n") - 1) % HALVING_BLOCK + 1))
+    d = d.withColumn("__s", F.sum(x * F.col("__p") / 2).over(w))
+    full = d.where(F.col("__n") % HALVING_BLOCK == 0).select(*keys, "__block", (F.col("__s") / F.col("__p")).alias("__b"))
+    fade = F.pow(F.lit(2.0), -HALVING_BLOCK * (F.col("__o") - 1))
+    d = d.join(_carried(full, keys, HALVING_REACH, fade), [*keys, "__block"], "left")
+    total = F.coalesce("__carry", F.lit(0.0)) + F.col("__s")
+    return d.withColumn(out, total / F.col("__p")).drop("__n", "__block", "__p", "__s", "__carry")
 
 
 def running_average_job(

@@ -23,15 +23,26 @@ def csv_value(cols: Sequence[str]):
     return F.to_csv(F.struct(*[F.col(c) for c in cols]), CSV_OPTIONS)
 
 
+def plain_number(value):
+    """A double as decimal text without an exponent, where 18 digits after the point
+    hold it exactly enough to read back the same double; else as Spark writes it."""
+    text = F.regexp_replace(value.cast("string").try_cast("decimal(38,18)").cast("string"), r"(\.\d+?)0+$", "$1")
+    return F.when(text.try_cast("double") == value, text).otherwise(value.cast("string"))
+
+
+def _plain(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    return df.withColumns({c: plain_number(F.col(c)) for c in cols if df.schema[c].dataType.typeName() == "double"})
+
+
 def csv_messages(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Rows as keyless CSV message values."""
-    return df.select(csv_value(cols).alias("value"))
+    return _plain(df, cols).select(csv_value(cols).alias("value"))
 
 
 def upsert_messages(df: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> DataFrame:
     """Upsert-log messages: a CSV key of ``keys`` and a CSV value of ``cols``
     that repeats the key fields."""
-    return df.select(csv_value(keys).alias("msg_key"), csv_value(cols).alias("value"))
+    return _plain(df, [*keys, *cols]).select(csv_value(keys).alias("msg_key"), csv_value(cols).alias("value"))
 
 
 def append_messages(df: DataFrame, fmt: str, target: str, options: Mapping[str, str] | None = None) -> None:

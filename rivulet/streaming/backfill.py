@@ -15,7 +15,7 @@ from rivulet.functions.csvparse import parse_fields
 from rivulet.sinks.batches import read_batches, write_batch
 from rivulet.sources.files import watch_numbered_lines
 from rivulet.sources.tables import stream_table
-from rivulet.sources.topics import BID_FIELDS
+from rivulet.sources.topics import BID_FIELDS, first_deliveries
 
 
 def _sink(output_dir: str, quarantine_dir: str, phase: str, origin_cols: list[str]):
@@ -45,7 +45,6 @@ def run_backfill_then_live(
     switch_ts: int = -1,
     live_trigger: dict | None = None,
     timeout_s: int = 3600,
-    copy_window: str = "1 hour",
 ):
     """Run the history backfill to completion, then start the live query.
 
@@ -69,13 +68,7 @@ def run_backfill_then_live(
         raise RuntimeError("history backfill did not finish; the live phase was not started")
 
     log = stream_table(spark, live_dir, "quote_messages")
-    # Re-delivered copies share (topic, partition, offset) and append time.
-    bids = (
-        log.where((F.col("topic") == "bids") & (F.col("ts_ms") > F.lit(switch_ts)))
-        .withColumn("__t", F.timestamp_millis("ts_ms"))
-        .withWatermark("__t", copy_window)
-        .dropDuplicatesWithinWatermark(["topic", "partition", "offset"])
-    )
+    bids = first_deliveries(log.where((F.col("topic") == "bids") & (F.col("ts_ms") > F.lit(switch_ts))))
     live = bids.withColumn("__p", parse_fields(F.col("value"), BID_FIELDS)).select(
         "partition", "offset", "value", F.col("__p.*"), F.col("__p").isNotNull().alias("__ok")
     )

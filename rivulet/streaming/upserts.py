@@ -21,7 +21,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from rivulet.plans.quotes import accumulate, quote_sums_of
 from rivulet.sinks.batches import read_latest, write_batch
 from rivulet.sinks.writers import upsert_messages
-from rivulet.sources.topics import QUOTE_FIELDS, parse_csv_messages
+from rivulet.sources.topics import QUOTE_FIELDS, first_deliveries, parse_csv_messages
 
 
 def read_version(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
@@ -49,34 +49,37 @@ def run_quote_totals_job(
     log_dir: str,
     checkpoint: str,
     trigger: dict | None = None,
-    copy_window: str = "1 hour",
+    quarantine_dir: str | None = None,
 ):
     """Stream the quotes topic (Parquet files of the message log) from the
     earliest offset, add each micro-batch's quote sums onto the stored totals,
     and append the changed totals to the upsert log as CSV key and value.
 
     ``stored`` is the initial totals table (the upsert log read as a table).
+    Malformed messages are written below ``quarantine_dir``, if given.
     Returns the started query; ``trigger`` defaults to ``availableNow``.
     """
     from rivulet.sources.tables import stream_table
 
     log = stream_table(spark, quotes_dir, "quote_messages").where(F.col("topic") == "quotes")
-    # Re-delivered copies share (topic, partition, offset) and append time; the
-    # dedupe state for a message is kept for an hour of append time.
-    deduped = (
-        log.withColumn("__t", F.timestamp_millis("ts_ms"))
-        .withWatermark("__t", copy_window)
-        .dropDuplicatesWithinWatermark(["topic", "partition", "offset"])
-    )
-    good, _ = parse_csv_messages(deduped, QUOTE_FIELDS)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        delta = quote_sums_of(batch)
+        batch.persist()
+        try:
+            totals(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def totals(batch: DataFrame, batch_id: int) -> None:
+        good, bad = parse_csv_messages(batch, QUOTE_FIELDS)
+        if quarantine_dir:
+            write_batch(bad, quarantine_dir, batch_id)
+        delta = quote_sums_of(good)
         table = upsert_batch(delta, batch_id, table_root, lambda prev, d: accumulate(prev if prev is not None else stored, d))
         changed = table.join(delta.select("id"), "id", "left_semi")
         write_batch(upsert_messages(changed, ["id"], ["id", "bid_sum", "ask_sum"]), log_dir, batch_id)
 
-    writer = good.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+    writer = first_deliveries(log).writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
