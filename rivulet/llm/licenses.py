@@ -29,7 +29,7 @@ def canonical_lines(text: Column) -> Column:
     for other, kept in SPELLINGS.items():
         plain = F.replace(plain, F.lit(other), F.lit(kept))
     lines = F.split(F.regexp_replace(plain, r"[^\p{L}\p{N}\n]++", " "), "\n")
-    return F.filter(F.transform(lines, F.trim), lambda line: line != "")
+    return F.filter(F.transform(lines, lambda line: F.trim(line)), lambda line: line != "")
 
 
 def digests(known: DataFrame) -> DataFrame:
