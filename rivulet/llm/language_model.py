@@ -6,7 +6,7 @@ from the restaurant of the last three, and so on up to one that all contexts sha
 word never seen gets the chance that its spelling deserves.  Seatings are sampled by
 Gibbs, all customers of a dish at a time, and probabilities averaged over the samples.
 
-Texts are read once and stored in blocks: the distinct words of about 4 MB of text, and
+Texts are read once and stored in blocks: the distinct words of about 16 MB of text, and
 each text as numbers of these.  Only the distinct words of a block are counted,
 scored and sent back to it, which is a small part of the text at any size.
 """
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from rivulet.llm.textarrays import LOWER, WHITE, blocks, mix, span_hashes, spread, texts_of, words_of
 from rivulet.session import new_run_dir
 
-BLOCK = 4 << 20
+BLOCK = 16 << 20
 #: Discount and strength of every restaurant; letters of context; restaurants per number
 #: of letters (contexts are hashed), which bounds the letter model to 16.8 million counts.
 DISCOUNT, STRENGTH = 0.6, 5.0
@@ -207,18 +207,20 @@ def score_texts(df: DataFrame, held_out: Column, key: str = "doc_id", text: str
             chance = (own + (STRENGTH + DISCOUNT * opened) * spelled) / (STRENGTH + n)
             base = np.log10((seen + 0.1) / (n + 0.1 * (v + 1)))
             columns = [np.log10(np.maximum(chance, 1e-300)), base]
-            yield pa.RecordBatch.from_arrays([batch.column("word"), *map(pa.array, columns), pa.array(seen > 0)], ["word", "score", "base", "known"])
+            yield pa.RecordBatch.from_arrays([batch.column("word"), *map(pa.array, columns)], ["word", "score", "base"])
 
-    scored = words.mapInArrow(scores, "word binary, score double, base double, known boolean")
-    answers = entries.select("block", "place", "word").join(scored, "word")
-    answers = answers.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("place", "score", "base", "known"))).alias("answers"))
+    scored = words.mapInArrow(scores, "word binary, score double, base double").select(F.xxhash64("word").alias("hash"), F.col("score").cast("float"), "base")
+    answers = texts.select("block", F.posexplode("words").alias("place", "word")).select("block", "place", F.xxhash64("word").alias("hash")).join(scored, "hash")
+    answers = answers.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("place", "score", "base"))).alias("answers"))
+    unseen = np.log10(np.array([0.1]) / (n + 0.1 * (v + 1)))[0]
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(batch.num_rows):
                 one = lambda name: batch.column(name)[k].values
                 answer = one("answers")
-                values = [answer.field(c).to_numpy(zero_copy_only=False).astype(np.float64) for c in ("score", "base", "known")]
+                values = [answer.field(c).to_numpy(zero_copy_only=False).astype(np.float64) for c in ("score", "base")]
+                values.append((values[1] > unseen + 1e-9).astype(np.float64))
                 tokens, ends = np.frombuffer(batch.column("tokens")[k].as_buffer(), np.uint32), np.append(0, np.cumsum(one("counts").to_numpy()))
                 score, base, known = (np.add.reduceat(np.append(x[tokens], 0), ends[:-1]) * (np.diff(ends) > 0) + x[-1] for x in values)
                 columns = [one("ids"), one("held"), pa.array(np.diff(ends) + 1), pa.array(known.round().astype(np.int64)), pa.array(base), pa.array(score)]
