@@ -125,22 +125,31 @@ def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray
         yield int(held[0][0]), held[1], held[2]
 
 
-def _compared(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
+def _compared(batches: Iterator[pa.RecordBatch], least: float, family: bool = False) -> Iterator[pa.RecordBatch]:
     """Pairs of each node that look similar: those of three spanning forests, each of the most similar pairs left.
 
     Whatever a true link joins, a forest joins by a pair that looks at least as similar.
+    In part of a ``family``, documents that are clearly linked with its central one need
+    no links among themselves; forests are grown for pairs with one of the others.
     """
     a, b = [], []
     for _, ids, sketch in _groups(batches):
         alike = np.stack([(sketch == one).mean(1) for one in sketch])
+        if family:
+            center = int(alike.sum(1).argmax())
+            clear = alike[center] >= least + 2 * SLACK
+            a.append(ids[clear & (ids != ids[center])])
+            b.append(np.full(len(a[-1]), ids[center]))
+            alike[np.ix_(clear, clear)] = 0
         i, j = np.nonzero(np.triu(alike >= least, 1))
         for k in _forests(i, j, alike[i, j], len(ids)):
-            a.append(ids[i[k]])
-            b.append(ids[j[k]])
+            a.append(ids[i[k] : i[k] + 1])
+            b.append(ids[j[k] : j[k] + 1])
         if len(a) > 100_000:
-            yield _pairs(a, b)
+            yield _pairs(np.concatenate(a), np.concatenate(b))
             a, b = [], []
-    yield _pairs(a, b)
+    if a:
+        yield _pairs(np.concatenate(a), np.concatenate(b))
 
 
 def _forests(i: np.ndarray, j: np.ndarray, alike: np.ndarray, n: int) -> list[int]:
@@ -164,8 +173,7 @@ def _forests(i: np.ndarray, j: np.ndarray, alike: np.ndarray, n: int) -> list[in
     return taken
 
 
-def _pairs(a: list, b: list) -> pa.RecordBatch:
-    a, b = np.array(a, np.int64), np.array(b, np.int64)
+def _pairs(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
 
 
@@ -208,7 +216,7 @@ def _candidates(classes: DataFrame, share: float) -> DataFrame:
         families = centers.where("family").select("node").distinct() if depth < DEPTH else large.select("node").distinct()
         part = F.pmod(F.xxhash64("id"), F.ceil(F.col("size") / NODE))
         dealt = large.join(families, "node", "left_semi").withColumn("node", F.xxhash64("node", part))
-        _sorted(dealt).mapInArrow(lambda x: _compared(x, least), "a long, b long").write.parquet(f"{path}/pairs/part={20 + depth}")
+        _sorted(dealt).mapInArrow(lambda x: _compared(x, least, True), "a long, b long").write.parquet(f"{path}/pairs/part={20 + depth}")
         members = large.join(families, "node", "left_anti").mapInArrow(lambda x: _branches(x, share), MEMBERS)
     return spark.read.parquet(f"{path}/pairs").select("a", "b").distinct()
 
