@@ -29,8 +29,14 @@ def decode_measurement(payload: Column) -> Column:
     # one value only if the hash comes second.
     mark = F.xxhash64(text).cast("string")
     whole = F.when(F.is_valid_utf8(text), F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]'))))
-    alone = (F.try_variant_get(whole, "$[1]", "string") == mark) & F.try_variant_get(whole, "$[2]", "variant").isNull()
-    v = F.when(alone, F.try_variant_get(whole, "$[0]", "variant"))
+    def only(array: Column) -> Column:
+        alone = (F.try_variant_get(array, "$[1]", "string") == mark) & F.try_variant_get(array, "$[2]", "variant").isNull()
+        return F.when(alone, F.try_variant_get(array, "$[0]", "variant"))
+    # A lambda's argument is computed once, however often the fields below refer to it.
+    return F.get(F.transform(F.transform(F.array(whole), only), _measurement), F.lit(0))
+
+
+def _measurement(v: Column) -> Column:
     is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT<"), F.lit(False))
     sid_type = _field_type(v, "$.sensorId")
     value_type = _field_type(v, "$.value")
