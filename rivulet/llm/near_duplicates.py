@@ -106,23 +106,23 @@ def _branches(batches: Iterator[pa.RecordBatch], share: float) -> Iterator[pa.Re
             yield pa.RecordBatch.from_arrays([pa.array(children.view(np.int64)), batch.column("id").take(pa.array(row))], ["node", "id"])
 
 
-def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Node, ids and sketches of each run of rows with one node."""
+def _groups(batches: Iterator[pa.RecordBatch], key: str = "node") -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Node, ids and sketches of each run of rows with one ``key``: a node, or a block of one."""
     held: tuple | None = None
     for batch in batches:
         if not batch.num_rows:
             continue
-        nodes, ids, sketch = batch.column("node").to_numpy(), batch.column("id").to_numpy(), _sketches(batch.column("sketch"))
+        keys, nodes, ids, sketch = *(batch.column(c).to_numpy() for c in (key, "node", "id")), _sketches(batch.column("sketch"))
         if held:
-            nodes, ids, sketch = np.append(held[0], nodes), np.append(held[1], ids), np.concatenate([held[2], sketch])
-        cuts = np.flatnonzero(nodes[1:] != nodes[:-1]) + 1
+            keys, nodes, ids, sketch = (np.concatenate(x) for x in zip(held, (keys, nodes, ids, sketch)))
+        cuts = np.flatnonzero(keys[1:] != keys[:-1]) + 1
         starts, ends = np.append(0, cuts), np.append(cuts, len(nodes))
         for a, b in zip(starts[:-1].tolist(), ends[:-1].tolist()):
             if b - a > 1:
                 yield int(nodes[a]), ids[a:b], sketch[a:b]
-        held = nodes[starts[-1] :], ids[starts[-1] :], sketch[starts[-1] :]
+        held = tuple(x[starts[-1] :] for x in (keys, nodes, ids, sketch))
     if held and len(held[0]) > 1:
-        yield int(held[0][0]), held[1], held[2]
+        yield int(held[1][0]), held[2], held[3]
 
 
 def _compared(batches: Iterator[pa.RecordBatch], least: float, family: bool = False) -> Iterator[pa.RecordBatch]:
@@ -179,7 +179,7 @@ def _pairs(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
 
 def _centers(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
     """The documents of each block that agree best with the most frequent value at every place."""
-    for node, ids, sketch in _groups(batches):
+    for node, ids, sketch in _groups(batches, "block"):
         counts = np.zeros((PLACES, 256), np.int32)
         np.add.at(counts, (np.broadcast_to(np.arange(PLACES), sketch.shape), sketch), 1)
         score = (sketch == counts.argmax(1)).mean(1)
@@ -213,7 +213,7 @@ def _candidates(classes: DataFrame, share: float) -> DataFrame:
             break
         centers = _centers_of(large, least, f"{path}/centers-{depth}")
         large.join(centers, "node").mapInArrow(lambda x: _near_centers(x, least), "a long, b long").write.parquet(f"{path}/pairs/part={10 + depth}")
-        families = centers.where("family").select("node").distinct() if depth < DEPTH else large.select("node").distinct()
+        families = centers.where("family").select("node") if depth < DEPTH else centers.select("node")
         part = F.pmod(F.xxhash64("id"), F.ceil(F.col("size") / NODE))
         dealt = large.join(families, "node", "left_semi").withColumn("node", F.xxhash64("node", part))
         _sorted(dealt).mapInArrow(lambda x: _compared(x, least, True), "a long, b long").write.parquet(f"{path}/pairs/part={20 + depth}")
@@ -222,18 +222,19 @@ def _candidates(classes: DataFrame, share: float) -> DataFrame:
 
 
 def _sorted(members: DataFrame) -> DataFrame:
-    return members.select("node", "id", "sketch").repartition("node").sortWithinPartitions("node", "id")
+    """Rows with all of a node, or of a block if there are any, one after another in one task."""
+    key = "block" if "block" in members.columns else "node"
+    return members.select(*dict.fromkeys([key, "node", "id", "sketch"])).repartition(key).sortWithinPartitions(key, "id")
 
 
 def _centers_of(large: DataFrame, least: float, path: str) -> DataFrame:
     """The central documents of large nodes, found block by block, and whether the node is one family of copies, which no branching parts."""
     part = F.pmod(F.xxhash64("id"), F.ceil(F.col("size") / (8 * NODE)))
     dealt = large.select(F.xxhash64("node", part).alias("block"), "node", "id", "sketch")
-    owners = dealt.groupBy("block").agg(F.first("node").alias("of"))
-    found = _sorted(dealt.select(F.col("block").alias("node"), "id", "sketch")).mapInArrow(lambda x: _centers(x, least), f"{NODES}, score double, near double")
+    found = _sorted(dealt).mapInArrow(lambda x: _centers(x, least), f"{NODES}, score double, near double")
     ranked = F.sort_array(F.collect_list(F.struct("score", "id", "sketch", "near")), False)
-    best = found.join(owners, F.col("node") == F.col("block")).groupBy("of").agg(F.slice(ranked, 1, CENTRAL).alias("best"))
-    rows = best.select(F.col("of").alias("node"), (F.col("best")[0]["near"] >= 0.5).alias("family"), F.explode("best").alias("c"))
+    best = found.groupBy("node").agg(F.slice(ranked, 1, CENTRAL).alias("best"))
+    rows = best.select("node", (F.col("best")[0]["near"] >= 0.5).alias("family"), F.explode("best").alias("c"))
     rows.select("node", "family", F.col("c.id").alias("center"), F.col("c.sketch").alias("center_sketch")).write.parquet(path)
     return large.sparkSession.read.parquet(path)
 
