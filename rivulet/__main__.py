@@ -2,6 +2,8 @@
 
     python -m rivulet list
     python -m rivulet run fraud_alerts --tables /data/tables --output /data/out/fraud_alerts
+    python -m rivulet compact --input /data/log --output /data/log-v2 --target-bytes 10485760 --tasks 5
+    python -m rivulet expire --input /tables --output /tables/next --older-than "10 minutes"
     python -m rivulet stream fraud --input /in/tx --output /out/fraud --checkpoint /ckpt/fraud --small 1 --large 500
     python -m rivulet stream fraud-wall-clock --input /in/tx --output /out/fraud --checkpoint /ckpt/fraud-wc
     python -m rivulet stream sensors --input /in/log --output /out/sensors --checkpoint /ckpt/sensors
@@ -18,6 +20,11 @@
 ``--once`` processes what is there and stops (``availableNow``); otherwise the
 job runs at its trigger interval until stopped.  Streams resume from their
 checkpoint.
+
+``compact`` rewrites a folder of Parquet files into the new folder ``--output`` and prints
+the files of both.  ``expire`` writes the snapshot listing without expired snapshots to
+``<output>/snapshots``, and the files that only those used to ``<output>/unused``, for the
+table's owner to delete.
 """
 
 from __future__ import annotations
@@ -26,9 +33,12 @@ import argparse
 import inspect
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
+from rivulet.operators import upkeep
 from rivulet.plans import keyed, quotes, sensors, shop, tables, text, transactions
 from rivulet.session import apply_cluster_conf
+from rivulet.sources.tables import read_table
 
 PLAN_MODULES = [transactions, shop, text, sensors, quotes, tables, keyed]
 
@@ -121,6 +131,15 @@ def main(argv=None) -> None:
     run.add_argument("--tables", required=True)
     run.add_argument("--output", required=True)
     run.add_argument("--format", default="parquet")
+    compact = sub.add_parser("compact")
+    compact.add_argument("--input", required=True)
+    compact.add_argument("--output", required=True)
+    compact.add_argument("--target-bytes", type=int, default=upkeep.TARGET_FILE_BYTES)
+    compact.add_argument("--tasks", type=int, default=upkeep.MAX_TASKS)
+    expire = sub.add_parser("expire")
+    expire.add_argument("--input", required=True)
+    expire.add_argument("--output", required=True)
+    expire.add_argument("--older-than", default=upkeep.EXPIRE_AFTER)
     st = sub.add_parser("stream")
     st.add_argument("kind")
     st.add_argument("--input", required=True)
@@ -142,10 +161,16 @@ def main(argv=None) -> None:
         for name in sorted(batch_jobs()):
             print(name)
         return
-    spark = SparkSession.builder.appName(f"rivulet-{getattr(args, 'job', None) or args.kind}").getOrCreate()
+    spark = SparkSession.builder.appName(f"rivulet-{getattr(args, 'job', None) or getattr(args, 'kind', None) or args.command}").getOrCreate()
     apply_cluster_conf(spark)
     if args.command == "run":
         batch_jobs()[args.job](spark, args.tables).write.mode("errorifexists").format(args.format).save(args.output)
+    elif args.command == "compact":
+        report = upkeep.compact(spark, args.input, args.output, args.target_bytes, args.tasks)
+        report.select("action", F.size("files").alias("files"), "bytes", "records").show()
+    elif args.command == "expire":
+        listing = read_table(spark, args.input, "snapshot_files")
+        upkeep.commit_expiry(listing, f"{args.output}/snapshots", args.older_than).write.parquet(f"{args.output}/unused")
     else:
         _stream(spark, args)
 

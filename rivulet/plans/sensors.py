@@ -21,16 +21,6 @@ TOLERANCE_MS = 250
 LAG_SAMPLES = 10_000
 
 
-def distinct_messages(log: DataFrame) -> DataFrame:
-    """One row per ``(partition, offset)``.
-
-    Re-delivered copies are exact, so a plain ``distinct`` over the selected
-    columns removes them; it runs as a hash aggregate with map-side
-    combining, where keeping "any one row per id" would need a sort.
-    """
-    return log.distinct()
-
-
 def decode_payloads(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(good, bad)``: decoded measurements, and the invalid messages with
     their partition, offset and raw payload for quarantine."""
@@ -71,30 +61,36 @@ def area_totals(location_windows: DataFrame) -> DataFrame:
     )
 
 
-def _measurements(spark: SparkSession, tables_dir: str) -> DataFrame:
-    log = read_table(spark, tables_dir, "sensor_messages").select("partition", "offset", "ts_ms", "payload")
-    good, _ = decode_payloads(distinct_messages(log))
-    return good
+def _measurements(spark: SparkSession, tables_dir: str, *fields: str) -> DataFrame:
+    """``fields`` of the valid measurements, one for each message.
+
+    Copies are removed after decoding, by message and hash of the payload, so the
+    payloads themselves are not exchanged.
+    """
+    log = read_table(spark, tables_dir, "sensor_messages").withColumn("__hash", F.xxhash64("payload"))
+    message = ["partition", "offset", "ts_ms", "__hash"]
+    good = decoded_rows(log, "payload", message)
+    return good.select(*dict.fromkeys([*message, *fields])).distinct().select(*fields)
 
 
 def decode_sensor_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid decoded measurements, one per distinct message."""
-    return _measurements(spark, tables_dir)
+    return _measurements(spark, tables_dir, "partition", "offset", "ts_ms", "sensor_id", "value", "location", "info")
 
 
 def invalid_payload_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct messages whose payload fails to decode, next to those that decode."""
-    log = distinct_messages(read_table(spark, tables_dir, "sensor_messages").select("partition", "offset", "payload"))
-    valid = decode_measurement(F.col("payload"))["valid"]
-    return log.agg(
-        F.count_if(~valid).alias("invalid_messages"),
-        F.count_if(valid).alias("valid_messages"),
+    valid = decode_measurement(F.col("payload"))["valid"].alias("valid")
+    log = read_table(spark, tables_dir, "sensor_messages").select("partition", "offset", F.xxhash64("payload").alias("hash"), valid)
+    return log.distinct().agg(
+        F.count_if(~F.col("valid")).alias("invalid_messages"),
+        F.count_if("valid").alias("valid_messages"),
     )
 
 
 def location_window_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per location and 1-second window, the number and sum of measurements."""
-    return location_totals(_measurements(spark, tables_dir).select("ts_ms", "location", "value"))
+    return location_totals(_measurements(spark, tables_dir, "ts_ms", "location", "value"))
 
 
 def area_window_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -111,8 +107,9 @@ def late_sensor_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid messages that arrive after their window closed on their own
     partition: the window ends at or before the partition's newest earlier
     record time minus the 250 ms tolerance.  Invalid messages still move the
-    partition's clock."""
-    log = distinct_messages(read_table(spark, tables_dir, "sensor_messages").select("partition", "offset", "ts_ms", "payload"))
+    partition's clock.  A copy of a late message sees the same newest time, so only
+    the few late rows need their copies removed."""
+    log = read_table(spark, tables_dir, "sensor_messages").select("partition", "offset", "ts_ms", "payload")
     scanned = keyed_prefix(
         log, ["partition"], "offset", [Prefix("__m", "max", F.col("ts_ms"), inclusive=False)]
     )
@@ -121,7 +118,7 @@ def late_sensor_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     return decoded_rows(late, "payload", ["partition", "offset", "ts_ms", "__m"]).select(
         "partition", "offset", "ts_ms", "location", (F.col("__m") - F.col("ts_ms")).alias("lag_ms")
-    )
+    ).distinct()
 
 
 def window_emit_lag(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -23,12 +23,6 @@ def expired_snapshot_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return upkeep.retention_plan(read_table(spark, tables_dir, "snapshot_files"))
 
 
-def compact_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Files removed and added by compacting each table's current small files
-    toward 10 MiB with at most five rewrite tasks."""
-    return upkeep.compaction_plan(read_table(spark, tables_dir, "snapshot_files"))
-
-
 _HEADS_SQL = """
 WITH h AS (SELECT table_name, arg_max(snapshot_id, (committed_at, snapshot_id)) AS cur, max(committed_at) AS now
            FROM snapshot_files GROUP BY table_name),

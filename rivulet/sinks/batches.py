@@ -6,6 +6,9 @@ is recorded in the commit log ``<root>/commits``.  Readers take one logged
 attempt per batch id.  A batch replayed after a restart is written again as a
 new attempt; since a replay recomputes the same rows, any logged attempt of a
 batch is the batch.  A write cut short is never logged, so it is never read.
+
+The log also names the stream.  One that starts anew, on a fresh checkpoint, numbers its
+batches from 0 again; it is refused where another stream's output lies.
 """
 
 from __future__ import annotations
@@ -17,24 +20,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 COMMITS = "commits"
+COMMIT = "batch long, attempt string, stream string"
+
+
+def _stream_of(spark: SparkSession) -> str | None:
+    """The id of the stream whose micro-batch is being handled; its checkpoint keeps it over restarts."""
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+
+
+def _log(spark: SparkSession, root: str) -> DataFrame | None:
+    """The commit log, or ``None`` before the first commit."""
+    try:
+        return spark.read.schema(COMMIT).json(f"{root}/{COMMITS}")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet") -> str:
     """Write ``df`` as a new attempt of batch ``batch_id`` and log it; returns its folder."""
-    attempt = uuid.uuid4().hex
+    spark, attempt = df.sparkSession, uuid.uuid4().hex
+    stream, log = _stream_of(spark), _log(spark, root)
+    if stream and log is not None and not log.where(F.col("stream") != stream).isEmpty():
+        raise ValueError(f"{root} holds the output of another stream; use a new folder or that stream's checkpoint")
     path = f"{root}/batch={batch_id}/attempt={attempt}"
     df.write.mode("errorifexists").format(fmt).save(path)
-    df.sparkSession.createDataFrame([(batch_id, attempt)], "batch long, attempt string").write.mode(
-        "append"
-    ).json(f"{root}/{COMMITS}")
+    spark.createDataFrame([(batch_id, attempt, stream)], COMMIT).coalesce(1).write.mode("append").json(f"{root}/{COMMITS}")
     return path
 
 
 def committed_paths(spark: SparkSession, root: str, before: int | None = None) -> dict[int, str]:
     """One committed folder per batch id (below ``before`` when given)."""
-    try:
-        log = spark.read.schema("batch long, attempt string").json(f"{root}/{COMMITS}")
-    except AnalysisException:
+    log = _log(spark, root)
+    if log is None:
         return {}
     if before is not None:
         log = log.where(F.col("batch") < F.lit(before))

@@ -14,7 +14,7 @@ JVM_ONLY = [
     transactions.connected_pair_sum, shop.sales_by_country, shop.enrich_orders, shop.partial_update_buyers,
     shop.event_fraud_alerts, text.word_count, text.tokenize_lines, text.filtered_word_count,
     sensors.sensor_rollup, sensors.late_sensor_records, quotes.accumulate_quote_totals,
-    quotes.backfill_then_live, tables.expired_snapshot_files, tables.compact_files,
+    quotes.backfill_then_live, tables.expired_snapshot_files,
     keyed.sliding_updates, keyed.sliding_updates_resetting_count, keyed.latest_with_count,
     keyed.late_window_drops, keyed.tag_merge_commands,
 ]

@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from oracle import assert_same_rows
@@ -50,35 +52,46 @@ def test_rolled_csv_files_stay_near_the_size(spark):
 def test_compact_rewrites_small_files(spark):
     base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     spark.range(200_000).selectExpr("id", "uuid() AS pad").repartition(40).write.parquet(f"{base}/src")
-    report = upkeep.compact(spark, f"{base}/src", f"{base}/dst", target_bytes=1 << 20, max_tasks=2)
-    removed = report.where(F.col("action") == "removed")
-    added = report.where(F.col("action") == "added")
-    total = removed.agg(F.sum("file_size")).first()[0]
-    assert removed.count() == 40
+    removed, added = upkeep.compact(spark, f"{base}/src", f"{base}/dst", target_bytes=1 << 20, max_tasks=2).collect()
+    assert (removed["action"], added["action"]) == ("removed", "added")
+    assert len(removed["files"]) == 40
     # Files come out near the target even though only two tasks write them.
-    assert added.count() >= total // (1 << 20)
-    assert added.agg(F.max("file_size")).first()[0] < 2 * (1 << 20)
-    assert spark.read.parquet(f"{base}/dst").count() == 200_000
-
-
-def test_compaction_plan_packs_small_current_files(spark):
-    # A made-up snapshot listing for the test.
-    rows = [
-        ("t", 1, "2026-03-02 00:00:00", "f1", 4 << 20, 10),
-        ("t", 1, "2026-03-02 00:00:00", "f2", 5 << 20, 10),
-        ("t", 1, "2026-03-02 00:00:00", "f3", 3 << 20, 10),
-        ("t", 1, "2026-03-02 00:00:00", "f4", 20 << 20, 10),
-        ("t", 0, "2026-03-01 00:00:00", "f0", 1 << 20, 10),
-    ]
-    files = spark.createDataFrame(rows, "table_name string, snapshot_id long, committed_at string, file_path string, "
-                                        "file_size long, record_count long").withColumn(
-        "committed_at", F.col("committed_at").cast("timestamp"))
-    plan = upkeep.compaction_plan(files, target_bytes=10 << 20).collect()
-    removed = sorted(r["file_path"] for r in plan if r["action"] == "removed")
-    added = [r for r in plan if r["action"] == "added"]
-    assert removed == ["f1", "f2", "f3"]
-    # Packing in path order: f1, f2 and f3 start below 10 MiB of earlier bytes.
-    assert [(r["file_size"], r["record_count"]) for r in added] == [(12 << 20, 30)]
+    on_disk = {f: os.path.getsize(os.path.join(base, "dst", f)) for f in os.listdir(f"{base}/dst") if f.endswith(".parquet")}
+    assert len(on_disk) >= removed["bytes"] // (1 << 20)
+    assert max(on_disk.values()) < 2 * (1 << 20)
+    assert sorted(os.path.basename(f) for f in added["files"]) == sorted(on_disk)
+    assert added["bytes"] == sum(on_disk.values())
+    assert removed["records"] == added["records"] == 200_000
+    assert spark.read.parquet(f"{base}/dst").distinct().count() == 200_000
+
+
+def test_compact_keeps_an_empty_table_readable(spark):
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark.range(0).write.parquet(f"{base}/src")
+    removed, added = upkeep.compact(spark, f"{base}/src", f"{base}/dst").collect()
+    assert removed["records"] == added["records"] == 0
+    assert spark.read.parquet(f"{base}/dst").columns == ["id"]
+
+
+def test_output_of_another_stream_is_refused(spark):
+    """A stream that lost its checkpoint must not mix its batches with older output."""
+    from rivulet.sinks.batches import read_batches, write_batch
+
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark.range(5).write.parquet(f"{base}/in")
+
+    def run(checkpoint):
+        stream = spark.readStream.schema("id long").parquet(f"{base}/in")
+        writer = stream.writeStream.foreachBatch(lambda rows, batch: write_batch(rows, f"{base}/out", batch))
+        writer.option("checkpointLocation", f"{base}/{checkpoint}").trigger(availableNow=True).start().awaitTermination()
+
+    run("first")
+    spark.range(5, 7).write.mode("append").parquet(f"{base}/in")
+    run("first")
+    assert sorted(r["id"] for r in read_batches(spark, f"{base}/out").collect()) == list(range(7))
+    with pytest.raises(StreamingQueryException, match="another stream"):
+        run("second")
+    assert read_batches(spark, f"{base}/out").count() == 7
 
 
 def test_replayed_batches_are_read_once(spark):
