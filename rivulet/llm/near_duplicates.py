@@ -1,17 +1,15 @@
-"""Near-duplicate documents by a chosen-path similarity join.
+"""Near-duplicate documents by an exact similarity join.
 
-A document is the set of its word shingles, and 128 minwise values stand for the set.
-A tree deals documents into nodes: a node picks some of the 128 places at random, and
-documents that agree there go to the same child.  Similar documents stay together in
-some branch of nearly every tree, others part.  Nodes with few documents are compared
-exhaustively; large ones are branched again.  Independent trees raise the recall.
+A document is the set of its word shingles.  All sets are sorted in one order, rare
+shingles first.  The first shingle that two similar sets share stands near the front of
+both, or too few would be left for the rest, so only the fronts are indexed and no similar
+pair is missed.  Texts made from one template differ in their fronts, and rarely meet.
 
-What never parts is a large family of copies.  Its documents are compared with the
-node's central ones, which are closest to what most of its documents have in common
-and so to the text that all were made from.
+Copies of one text do share their fronts.  They are first compared with the most ordinary
+document of each shingle, which has the fewest rare ones and so is closest to the text that
+all were made from.  Then all pairs that confirmed links leave apart are compared.
 
-Equal sets are joined first, and only one of them enters the trees.  Pairs that look
-similar are confirmed on the full sets.
+Equal sets are joined first, and only one of them is indexed.
 """
 
 from __future__ import annotations
@@ -24,18 +22,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.llm.components import components
-from rivulet.llm.textarrays import WHITE, blocks, mix, runs, span_hashes, texts_of, words_of
+from rivulet.llm.textarrays import WHITE, blocks, mix, runs, span_hashes, spread, texts_of, words_of
 from rivulet.session import new_run_dir
 
 SHINGLE = 5
-#: Minwise values, trees, and how often a node is branched at most.
-PLACES, TREES, DEPTH = 128, 10, 3
-#: Documents compared exhaustively in one node, and central documents of a larger one.
-NODE, CENTRAL = 64, 4
-#: Similar pairs may look this much less similar than they are (over two deviations of the estimate).
-SLACK = 0.08
-NODES = "node long, id long, sketch binary"
-MEMBERS = "node long, id long"
+#: Shingles are counted by their first 20 bits.  The counts only set the order, on which no result depends.
+COUNTED = 20
+#: Bits that are the parities of a set's shingles: two sets differ by at least as many shingles as bits.
+PARITIES = 1024
+#: Documents of one shingle compared in one group; more are dealt into parts, and each two parts are a group.
+PART = 1024
 #: Ids of 8 bytes that a task may hold at once to read only the texts that it needs; more are joined by a shuffle.
 SENT = 2_000_000
 
@@ -61,182 +57,128 @@ def shingle_sets(texts, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _signatures(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    factors = np.random.default_rng(5).integers(0, 1 << 31, PLACES, np.uint32) * np.uint32(2) + np.uint32(1)
+    """The size and digest of each set, and after the last one a row with the counts of all shingles."""
+    names, counts = ["id", "n_shingles", "digest", "counts"], np.zeros(1 << COUNTED, np.uint32)
     for batch in blocks(batches, "_text"):
         values, offsets = shingle_sets(texts_of(batch.column("_text")), size)
         filled = np.flatnonzero(np.diff(offsets))
-        least = np.zeros((batch.num_rows, PLACES), np.uint32)
         sums = np.zeros((batch.num_rows, 2), np.uint64)
         if len(filled):
-            short = (values >> np.uint64(32)).astype(np.uint32)
-            for k, factor in enumerate(factors):
-                least[filled, k] = np.minimum.reduceat(short * factor, offsets[filled])
             sums[filled, 0] = np.add.reduceat(values, offsets[filled])
             sums[filled, 1] = np.add.reduceat(mix(values), offsets[filled])
-        sketch = (least * np.uint32(0x9E3779B1) >> np.uint32(24)).astype(np.uint8)
-        packed = [pa.array([x.tobytes() for x in values], pa.binary()) for values in (sums, least, sketch)]
-        yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(np.diff(offsets)), *packed], ["id", "n_shingles", "digest", "minima", "sketch"])
+            counts += np.bincount((values >> np.uint64(64 - COUNTED)).astype(np.int64), minlength=len(counts)).astype(np.uint32)
+        yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(np.diff(offsets)), pa.array([x.tobytes() for x in sums], pa.binary()), pa.nulls(batch.num_rows, pa.binary())], names)
+    if counts.any():
+        yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.binary()), pa.array([counts.tobytes()], pa.binary())], names)
 
 
-def _chosen(path: np.ndarray, share: float) -> np.ndarray:
-    """Which of the 128 places each node branches on: a place is taken with a chance that keeps one branch of a pair at that similarity."""
-    drawn = mix(path[:, None] * np.uint64(31) + np.arange(1, PLACES + 1, dtype=np.uint64))
-    return drawn < np.uint64(int(2**64 / (share * PLACES)) & (2**64 - 1))
-
-
-def _roots(batches: Iterator[pa.RecordBatch], share: float) -> Iterator[pa.RecordBatch]:
-    tree, place = np.nonzero(_chosen(mix(np.arange(TREES, dtype=np.uint64) + np.uint64(99)), share))
+def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = np.zeros(1 << COUNTED, np.uint64)
     for batch in batches:
-        minima = np.frombuffer(b"".join(batch.column("minima").to_pylist()), np.uint32).reshape(-1, PLACES)
-        for t, p in zip(tree.tolist(), place.tolist()):
-            nodes = mix(minima[:, p].astype(np.uint64) + np.uint64((t * PLACES + p + 1) << 32))
-            yield pa.RecordBatch.from_arrays([pa.array(nodes.view(np.int64)), batch.column("id")], ["node", "id"])
+        for counts in batch.column("counts"):
+            total += np.frombuffer(counts.as_buffer(), np.uint64 if len(counts.as_buffer()) == total.nbytes else np.uint32)
+    yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["counts"])
 
 
-def _sketches(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, PLACES)
+def _ranks(counts: DataFrame) -> np.ndarray:
+    """How common the shingles of each count are, on a scale of logarithms in 16 bits."""
+    parts = counts.mapInArrow(_summed, "counts binary").repartition(4).mapInArrow(_summed, "counts binary").collect()
+    total = sum((np.frombuffer(row["counts"], np.uint64) for row in parts), np.zeros(1 << COUNTED, np.uint64))
+    return (np.log2(total + 1.0) * 1000).astype(np.uint16)
 
 
-def _branches(batches: Iterator[pa.RecordBatch], share: float) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        if batch.num_rows:
-            nodes, sketch = batch.column("node").to_numpy().view(np.uint64), _sketches(batch.column("sketch"))
-            row, place = np.nonzero(_chosen(nodes, share))
-            children = mix(nodes[row] + mix(sketch[row, place].astype(np.uint64) + np.uint64(256) * (place + 1).astype(np.uint64)))
-            yield pa.RecordBatch.from_arrays([pa.array(children.view(np.int64)), batch.column("id").take(pa.array(row))], ["node", "id"])
+def _parities(values: np.ndarray, offsets: np.ndarray) -> list[bytes]:
+    found = []
+    for a in range(0, len(offsets) - 1, 1024):
+        ends = offsets[a : a + 1025]
+        row = np.repeat(np.arange(len(ends) - 1), np.diff(ends))
+        bit = (values[ends[0] : ends[-1]] & np.uint64(PARITIES - 1)).astype(np.int64)
+        odd = np.bincount(row * PARITIES + bit, minlength=(len(ends) - 1) * PARITIES) & 1
+        found += [x.tobytes() for x in np.packbits(odd.astype(np.uint8).reshape(-1, PARITIES), axis=1)]
+    return found
 
 
-def _groups(batches: Iterator[pa.RecordBatch], key: str = "node") -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Node, ids and sketches of each run of rows with one ``key``: a node, or a block of one."""
-    held: tuple | None = None
+def _fronts(batches: Iterator[pa.RecordBatch], ranks: np.ndarray, percent: int, size: int) -> Iterator[pa.RecordBatch]:
+    """The rarest shingles of each set, in order, of which a similar set that is no larger has at least one."""
+    for batch in blocks(batches, "_text"):
+        values, offsets = shingle_sets(texts_of(batch.column("_text")), size)
+        count = np.diff(offsets)
+        rank = ranks[values >> np.uint64(64 - COUNTED)]
+        tokens = rank.astype(np.uint64) << np.uint64(48) | values & np.uint64((1 << 48) - 1)
+        tokens = tokens[np.lexsort((tokens, np.repeat(np.arange(len(count)), count)))]
+        front = np.where(count > 0, count - -(-percent * count // 100) + 1, 0).clip(max=count)
+        sums = np.append(0, np.cumsum(rank, dtype=np.int64))
+        usual = (sums[offsets[1:]] - sums[offsets[:-1]]) / np.maximum(count, 1)
+        shingles = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(front)), pa.int32()), pa.array(tokens[spread(offsets[:-1], front)].view(np.int64)))
+        yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(count), pa.array(usual), shingles, pa.array(_parities(values, offsets), pa.binary())], ["id", "size", "usual", "shingles", "parities"])
+
+
+def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of each run with one ``group``."""
+    held: list[pa.RecordBatch] = []
     for batch in batches:
         if not batch.num_rows:
             continue
-        keys, nodes, ids, sketch = *(batch.column(c).to_numpy() for c in (key, "node", "id")), _sketches(batch.column("sketch"))
-        if held:
-            keys, nodes, ids, sketch = (np.concatenate(x) for x in zip(held, (keys, nodes, ids, sketch)))
-        cuts = np.flatnonzero(keys[1:] != keys[:-1]) + 1
-        starts, ends = np.append(0, cuts), np.append(cuts, len(nodes))
-        for a, b in zip(starts[:-1].tolist(), ends[:-1].tolist()):
-            if b - a > 1:
-                yield int(nodes[a]), ids[a:b], sketch[a:b]
-        held = tuple(x[starts[-1] :] for x in (keys, nodes, ids, sketch))
-    if held and len(held[0]) > 1:
-        yield int(held[1][0]), held[2], held[3]
-
-
-def _compared(batches: Iterator[pa.RecordBatch], least: float, family: bool = False) -> Iterator[pa.RecordBatch]:
-    """Pairs of each node that look similar: those of three spanning forests, each of the most similar pairs left.
-
-    Whatever a true link joins, a forest joins by a pair that looks at least as similar.
-    In part of a ``family``, documents that are clearly linked with its central one need
-    no links among themselves; forests are grown for pairs with one of the others.
-    """
-    a, b = [], []
-    for _, ids, sketch in _groups(batches):
-        alike = np.stack([(sketch == one).mean(1) for one in sketch])
-        if family:
-            center = int(alike.sum(1).argmax())
-            clear = alike[center] >= least + 2 * SLACK
-            a.append(ids[clear & (ids != ids[center])])
-            b.append(np.full(len(a[-1]), ids[center]))
-            alike[np.ix_(clear, clear)] = 0
-        i, j = np.nonzero(np.triu(alike >= least, 1))
-        for k in _forests(i, j, alike[i, j], len(ids)):
-            a.append(ids[i[k] : i[k] + 1])
-            b.append(ids[j[k] : j[k] + 1])
-        if len(a) > 100_000:
-            yield _pairs(np.concatenate(a), np.concatenate(b))
-            a, b = [], []
-    if a:
-        yield _pairs(np.concatenate(a), np.concatenate(b))
-
-
-def _forests(i: np.ndarray, j: np.ndarray, alike: np.ndarray, n: int) -> list[int]:
-    if len(i) <= 3:
-        return list(range(len(i)))
-    left, taken = np.argsort(-alike, kind="stable").tolist(), []
-    for _ in range(3):
-        root, rest = list(range(n)), []
-        def top(x: int) -> int:
-            while root[x] != x:
-                root[x] = x = root[root[x]]
-            return x
-        for k in left:
-            x, y = top(int(i[k])), top(int(j[k]))
-            if x == y:
-                rest.append(k)
-            else:
-                root[x] = y
-                taken.append(k)
-        left = rest
-    return taken
+        keys = batch.column("group").to_numpy()
+        cuts = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist(), len(keys)]
+        for a, b in zip(cuts, cuts[1:]):
+            if held and held[0].column("group")[0].as_py() != keys[a]:
+                yield pa.Table.from_batches(held)
+                held = []
+            held.append(batch.slice(a, b - a))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _apart(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Pairs of each group that belong to different components and may be similar."""
+    for table in _groups(batches):
+        ids, sizes, left, component = (table.column(c).to_numpy() for c in ("id", "size", "left", "component"))
+        if (component == component[0]).all():
+            continue
+        parities = np.frombuffer(b"".join(table.column("parities").to_pylist()), np.uint64).reshape(len(ids), -1)
+        # of a similar pair, the smaller set has this much left
+        for k in np.flatnonzero((100 + percent) * left >= 2 * percent * sizes).tolist():
+            both = sizes + sizes[k]
+            near = np.flatnonzero((component != component[k]) & (sizes >= sizes[k]) & ((100 + percent) * np.minimum(left, left[k]) >= percent * both))
+            differ = np.bitwise_count(parities[near] ^ parities[k]).sum(1, dtype=np.int64)
+            near = near[(100 + percent) * differ <= (100 - percent) * both[near]]
+            if len(near):
+                yield _pairs(ids[near], np.full(len(near), ids[k]))
 
 
 def _pairs(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
 
 
-def _centers(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
-    """The documents of each block that agree best with the most frequent value at every place."""
-    for node, ids, sketch in _groups(batches, "block"):
-        counts = np.zeros((PLACES, 256), np.int32)
-        np.add.at(counts, (np.broadcast_to(np.arange(PLACES), sketch.shape), sketch), 1)
-        score = (sketch == counts.argmax(1)).mean(1)
-        best = np.lexsort((ids, -score))[:CENTRAL]
-        near = np.full(len(best), ((sketch == sketch[best[0]]).mean(1) >= least).mean())
-        columns = [np.full(len(best), node), ids[best], score[best], near]
-        node, ids, score, near = map(pa.array, columns)
-        yield pa.RecordBatch.from_arrays([node, ids, pa.array([sketch[k].tobytes() for k in best], pa.binary()), score, near], ["node", "id", "sketch", "score", "near"])
-
-
-def _near_centers(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        if batch.num_rows:
-            near = (_sketches(batch.column("sketch")) == _sketches(batch.column("center_sketch"))).mean(1) >= least
-            a, b = batch.column("id").to_numpy()[near], batch.column("center").to_numpy()[near]
-            yield _pairs(a[a != b], b[a != b])
-
-
-def _candidates(classes: DataFrame, share: float) -> DataFrame:
-    """Pairs ``a`` < ``b`` of ids that look similar."""
-    spark, path, least = classes.sparkSession, new_run_dir(classes.sparkSession, "trees"), share - SLACK
-    members = classes.select("id", "minima").mapInArrow(lambda x: _roots(x, share), MEMBERS)
-    for depth in range(DEPTH + 1):
-        sizes = members.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
-        shared = members.join(sizes, "node").join(classes.select("id", "sketch"), "id")
-        shared.withColumn("large", (F.col("size") > NODE).cast("int")).write.partitionBy("large").parquet(f"{path}/{depth}")
-        shared = spark.read.schema(f"{NODES}, size long, large int").parquet(f"{path}/{depth}")
-        _sorted(shared.where("large = 0")).mapInArrow(lambda x: _compared(x, least), "a long, b long").write.parquet(f"{path}/pairs/part={depth}")
-        large = shared.where("large = 1")
-        if large.isEmpty():
-            break
-        centers = _centers_of(large, least, f"{path}/centers-{depth}")
-        large.join(centers, "node").mapInArrow(lambda x: _near_centers(x, least), "a long, b long").write.parquet(f"{path}/pairs/part={10 + depth}")
-        families = centers.where("family").select("node") if depth < DEPTH else centers.select("node")
-        part = F.pmod(F.xxhash64("id"), F.ceil(F.col("size") / NODE))
-        dealt = large.join(families, "node", "left_semi").withColumn("node", F.xxhash64("node", part))
-        _sorted(dealt).mapInArrow(lambda x: _compared(x, least, True), "a long, b long").write.parquet(f"{path}/pairs/part={20 + depth}")
-        members = large.join(families, "node", "left_anti").mapInArrow(lambda x: _branches(x, share), MEMBERS)
-    return spark.read.parquet(f"{path}/pairs").select("a", "b").distinct()
-
-
-def _sorted(members: DataFrame) -> DataFrame:
-    """Rows with all of a node, or of a block if there are any, one after another in one task."""
-    key = "block" if "block" in members.columns else "node"
-    return members.select(*dict.fromkeys([key, "node", "id", "sketch"])).repartition(key).sortWithinPartitions(key, "id")
-
-
-def _centers_of(large: DataFrame, least: float, path: str) -> DataFrame:
-    """The central documents of large nodes, found block by block, and whether the node is one family of copies, which no branching parts."""
-    part = F.pmod(F.xxhash64("id"), F.ceil(F.col("size") / (8 * NODE)))
-    dealt = large.select(F.xxhash64("node", part).alias("block"), "node", "id", "sketch")
-    found = _sorted(dealt).mapInArrow(lambda x: _centers(x, least), f"{NODES}, score double, near double")
-    ranked = F.sort_array(F.collect_list(F.struct("score", "id", "sketch", "near")), False)
-    best = found.groupBy("node").agg(F.slice(ranked, 1, CENTRAL).alias("best"))
-    rows = best.select("node", (F.col("best")[0]["near"] >= 0.5).alias("family"), F.explode("best").alias("c"))
-    rows.select("node", "family", F.col("c.id").alias("center"), F.col("c.sketch").alias("center_sketch")).write.parquet(path)
-    return large.sparkSession.read.parquet(path)
+def _links(rows: DataFrame, fronts: DataFrame, percent: int, size: int) -> DataFrame:
+    """Confirmed pairs ``a`` < ``b`` of ids that connect all similar documents."""
+    spark, path = rows.sparkSession, new_run_dir(rows.sparkSession, "links")
+    entries = fronts.select("id", "size", "usual", F.posexplode("shingles").alias("place", "shingle")).select("shingle", "id", "size", "usual", (F.col("size") - F.col("place")).alias("left"))
+    smaller = (100 + percent) * F.col("left") >= 2 * percent * F.col("size")
+    center = F.max(F.when(smaller, F.struct("usual", "id", "size", "left"))).alias("center")
+    shared = entries.groupBy("shingle").agg(F.count("*").alias("n"), center).where("n > 1 and center is not null")
+    entries.join(shared, "shingle").write.parquet(f"{path}/shared")
+    shared = spark.read.parquet(f"{path}/shared")
+
+    least = (100 + percent) * F.least("left", "center.left") >= percent * (F.col("size") + F.col("center.size"))
+    first = shared.where(least & (F.col("id") != F.col("center.id"))).select(F.least("id", "center.id").alias("a"), F.greatest("id", "center.id").alias("b")).distinct()
+    first.write.parquet(f"{path}/pairs-0")
+    _confirmed(rows, spark.read.parquet(f"{path}/pairs-0"), percent, size).write.parquet(f"{path}/links/part=0")
+    joined = components(spark.read.parquet(f"{path}/links/part=0"))
+
+    known = shared.drop("center").join(joined, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    known.write.parquet(f"{path}/known")
+    known = spark.read.parquet(f"{path}/known")
+    mixed = known.groupBy("shingle").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least != most").select("shingle")
+    parts = F.ceil(F.col("n") / PART).cast("int")
+    own = F.pmod(F.xxhash64("id"), parts).cast("int")
+    dealt = known.join(mixed, "shingle", "left_semi").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
+    dealt = dealt.select(F.xxhash64("shingle", F.least("own", "other"), F.greatest("own", "other")).alias("group"), "id", "size", "usual", "left", "component")
+    dealt = dealt.join(fronts.select("id", "size", "usual", "parities"), ["id", "size", "usual"]).repartition("group").sortWithinPartitions("group")
+    dealt.mapInArrow(lambda x: _apart(x, percent), "a long, b long").distinct().join(spark.read.parquet(f"{path}/pairs-0"), ["a", "b"], "left_anti").write.parquet(f"{path}/pairs-1")
+    _confirmed(rows, spark.read.parquet(f"{path}/pairs-1"), percent, size).write.parquet(f"{path}/links/part=1")
+    return spark.read.parquet(f"{path}/links").select("a", "b")
 
 
 def sent_if_few(ids: DataFrame) -> DataFrame:
@@ -290,14 +232,16 @@ def find_near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text",
     """
     spark, path = df.sparkSession, new_run_dir(df.sparkSession, "signatures")
     rows = df.select(F.col(key).cast("long").alias("id"), F.col(text).alias("_text"))
-    rows.mapInArrow(lambda x: _signatures(x, size), "id long, n_shingles long, digest binary, minima binary, sketch binary").write.parquet(path)
+    rows.mapInArrow(lambda x: _signatures(x, size), "id long, n_shingles long, digest binary, counts binary").write.parquet(path)
     signatures = spark.read.parquet(path)
+    ranks = spark.sparkContext.broadcast(_ranks(signatures.where("counts is not null").select("counts")))
+    signatures = signatures.where("counts is null")
     known = signatures.where("n_shingles > 0 and id is not null")
-    classes = known.groupBy("digest").agg(F.min("id").alias("id"), F.first("minima").alias("minima"), F.first("sketch").alias("sketch"))
-    classes.write.parquet(f"{path}-classes")
+    known.groupBy("digest").agg(F.min("id").alias("id")).write.parquet(f"{path}-classes")
     classes = spark.read.parquet(f"{path}-classes")
-    _candidates(classes.select("id", "minima", "sketch"), percent / 100).write.parquet(f"{path}-pairs")
-    links = _confirmed(rows, spark.read.parquet(f"{path}-pairs"), percent, size)
+    fronts = rows.mapInArrow(lambda x: _fronts(x, ranks.value, percent, size), "id long, size long, usual double, shingles array<long>, parities binary")
+    fronts.join(sent_if_few(classes.select("id")), "id", "left_semi").dropDuplicates(["id", "parities", "shingles"]).write.parquet(f"{path}-fronts")
+    links = _links(rows, spark.read.parquet(f"{path}-fronts"), percent, size)
     found = components(links).select(F.col("id").alias("first"), "component")
     owned = classes.select("digest", F.col("id").alias("first")).join(found, "first", "left").select("digest", F.coalesce("component", "first").alias("component_id"))
     result = signatures.select("id", "n_shingles", "digest").join(owned, "digest", "left")

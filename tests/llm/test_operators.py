@@ -134,6 +134,22 @@ def test_near_duplicates_equal_all_pairs(spark, none):
     assert near_duplicates.find_near_duplicates(none).count() == 0
 
 
+def test_copies_of_filled_in_templates_are_all_found(spark):
+    """Made-up forms that differ in one passage are not linked, but barely changed copies of single ones are."""
+    base, texts = words(77, 200), {}
+    for k in range(600):
+        form = base[:90] + [f"fill{k}x{i}" for i in range(15)] + base[105:]
+        texts[k] = " ".join(form)
+        if k % 4 == 0:
+            for place in random.Random(k).sample(range(110, 195, 6), 3):
+                form[place] = base[place - 100]
+            texts[1000 + k] = " ".join(form)
+    df = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = near_duplicates.find_near_duplicates(df).toPandas().set_index("doc_id")["component_id"].to_dict()
+    expected = linked(texts, 85)
+    assert len(set(expected.values())) == 600 and found == expected
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(1, 60)] + [(100, 200), (300, 200)], "a long, b long")
     found = {r["id"]: r["component"] for r in components(edges).collect()}
