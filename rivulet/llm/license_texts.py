@@ -1,7 +1,13 @@
-"""Licence texts and notices that scans look for, in their usual wording."""
+"""Licence texts and notices that scans look for, in their usual wording.
+
+Long licences are files in ``license_files``, named by their licence.
+"""
 
 from __future__ import annotations
 
+from importlib.resources import files
+from itertools import product
+
 _GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so"""
 _AS_IS = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
 _AUTHOR = """THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."""
@@ -13,6 +19,62 @@ _HOLDERS = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTOR
 _NAMES = """3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.
 """
 
+#: What usual notices call each licence.
+_NAMED = {
+    "MIT": ["MIT License", "MIT"],
+    "MIT-0": ["MIT No Attribution License", "MIT-0 License"],
+    "ISC": ["ISC License"],
+    "0BSD": ["BSD Zero Clause License", "Zero-Clause BSD License", "0BSD License"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License", 'BSD 2-Clause "Simplified" License'],
+    "BSD-3-Clause": ["BSD 3-Clause License", "3-Clause BSD License", "New BSD License", "Modified BSD License", 'BSD 3-Clause "New" or "Revised" License'],
+    "Apache-2.0": ["Apache License, Version 2.0", 'Apache License, Version 2.0 (the "License")', "Apache License 2.0", "Apache 2.0 License", "Apache 2.0", "Apache-2.0 License"],
+    "MPL-1.1": ["Mozilla Public License, Version 1.1", "Mozilla Public License 1.1", "MPL 1.1"],
+    "MPL-2.0": ["Mozilla Public License, Version 2.0", "Mozilla Public License, v. 2.0", "Mozilla Public License 2.0", "MPL 2.0"],
+    "CC0-1.0": ["CC0 1.0", "CC0 1.0 Universal", "Creative Commons CC0 1.0 Universal", "Creative Commons Zero v1.0 Universal"],
+}
+for _short, _long, _versions in [("GPL", "GNU General Public License", ("1", "2", "3")), ("LGPL", "GNU Lesser General Public License", ("2.1", "3")), ("LGPL", "GNU Library General Public License", ("2",)), ("AGPL", "GNU Affero General Public License", ("3",))]:
+    for _v in _versions:
+        _full = _v if "." in _v else f"{_v}.0"
+        _names = [f"{_long}{mark}{v}" for mark in (", version ", " ", " v") for v in (_v, _full)]
+        _names += [f"{_short}v{_v}", f"{_short} v{_v}", f"{_short} {_v}", f"{_short} {_full}", f"GNU {_short}v{_v}", f"GNU {_short} v{_v}"]
+        _later = [f"{name}{end}" for name in _names for end in (" or later", ", or (at your option) any later version")]
+        _NAMED[f"{_short}-{_full}"] = _names + _later
+for _short, _long in [("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"), ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"), ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives")]:
+    for _v in ("3.0", "4.0"):
+        _ends = ("International", "International License") if _v == "4.0" else ("Unported", "Unported License")
+        _NAMED[f"CC-{_short}-{_v}"] = [f"CC {_short} {_v}", f"Creative Commons {_long} {_v}", f"Creative Commons {_long} {_v} License", *(f"Creative Commons {_long} {_v} {end}" for end in _ends)]
+
+_SUBJECTS = ["", *(f"{one} is " for one in ("This work", "This project", "This software", "This program"))]
+_VERBS = ["licensed", "released", "distributed"]
+_ARTICLES = ["", "the ", "a ", "the terms of the "]
+
+
+def _notices() -> list[tuple[str, str]]:
+    found = [(license, f"{one}{verb} under {article}{name}") for license, names in _NAMED.items() for one, verb, article, name in product(_SUBJECTS, _VERBS, _ARTICLES, names)]
+    for license in _NAMED:
+        ends = ["", "-only", "-or-later", "+"] if "GPL" in license else [""]
+        found += [(license, f"SPDX-License-Identifier: {license}{end}") for end in ends]
+    return found
+
+
+#: Where the publisher of the GNU licences had its office when a copy was made.
+_OFFICE = "51 Franklin Street, Fifth Floor, Boston, MA 02110-1301"
+_OFFICES = [_OFFICE, "51 Franklin St, Fifth Floor, Boston, MA 02110-1301", "59 Temple Place, Suite 330, Boston, MA 02111-1307", "675 Mass Ave, Cambridge, MA 02139"]
+_END = "END OF TERMS AND CONDITIONS"
+
+
+def _long_texts() -> list[tuple[str, str]]:
+    """Each file's whole text, and without the advice on use that follows its terms."""
+    found = []
+    for file in sorted(files(__package__).joinpath("license_files").iterdir(), key=lambda x: x.name):
+        if file.name.endswith(".txt"):
+            text = file.read_text(encoding="utf-8")
+            for whole in dict.fromkeys(text.replace(_OFFICE, office) for office in _OFFICES):
+                terms, end, _ = whole.partition(_END)
+                found += [(file.name.removesuffix(".txt"), x) for x in dict.fromkeys([whole, terms + end, terms])]
+    return found
+
+
 #: Licence names and whole texts or notices, as pairs; a name may have several.
 KNOWN = [
     ("MIT", f"{_GRANT}, subject to the following conditions:\nThe above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.\n{_AS_IS}"),
@@ -33,4 +95,6 @@ KNOWN = [
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0."),
     ("CC0-1.0", "Released under CC0 1.0."),
+    *_long_texts(),
+    *_notices(),
 ]

@@ -98,7 +98,7 @@ def document_quality(spark: SparkSession, tables: str) -> DataFrame:
 def document_licenses(spark: SparkSession, tables: str) -> DataFrame:
     """The licence that each document is or names, found by canonical digests."""
     known = licenses.digests(spark.createDataFrame(KNOWN, "license string, text string"))
-    return licenses.scan(_table(spark, tables, "documents"), known)
+    return licenses.scan(_table(spark, tables, "documents"), F.broadcast(known))
 
 
 def document_personal_data(spark: SparkSession, tables: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import zlib
 from collections import Counter
+from importlib.resources import files
 
 import numpy as np
 import pyarrow as pa
@@ -192,6 +193,23 @@ def test_licences_by_digest(spark, odd, none):
     assert licenses.scan(odd, known).count() == len(ODD) and licenses.scan(none, known).count() == 0
 
 
+def test_long_licences_and_usual_notices(spark):
+    known = licenses.digests(spark.createDataFrame(KNOWN, "license string, text string"))
+    folder = files("rivulet.llm") / "license_files"
+    texts = {name: (folder / f"{name}.txt").read_text() for name in ("Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "MPL-2.0", "CC0-1.0")}
+    notices = {
+        "// SPDX-License-Identifier: Apache-2.0": "Apache-2.0",
+        "# SPDX-License-Identifier: GPL-3.0-or-later": "GPL-3.0",
+        "This project is licensed under the terms of the MIT license.": "MIT",
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.": "CC-BY-4.0",
+        "Distributed under the GNU Affero General Public License v3.0": "AGPL-3.0",
+    }
+    rows = [(name, text) for name, text in texts.items()] + [("terms", texts["Apache-2.0"].partition("   APPENDIX")[0]), *((line, f"Some text.\n{line}\nmore") for line in notices)]
+    found = {r["doc_id"]: (r["license"], r["notices"]) for r in licenses.scan(spark.createDataFrame(rows, "doc_id string, text string"), known).collect()}
+    assert {name: found[name][0] for name in texts} == {name: name for name in texts} and found["terms"][0] == "Apache-2.0"
+    assert {line: found[line] for line in notices} == {line: (None, [name]) for line, name in notices.items()}
+
+
 def test_cutoffs_hold_their_risk(spark, odd, none):
     chosen = random.Random(4)
     good = [(i, "en", 100, 500, chosen.choice([0] * 60 + [10]), 0, 0, 1) for i in range(3000)]
