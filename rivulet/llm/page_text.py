@@ -38,12 +38,18 @@ BOILERPLATE = re.compile(
     r"signup|login|search|pagination|pager|tags|toolbar|copyright|legal|complementary|contentinfo|navigation)(?:$|[\s_-])",
     re.I,
 )
+#: Parts of names that tell what a page has or is about, not what the element is: ``has-sidebar``, ``category-search``.
+ABOUT = re.compile(r"(?:^|(?<=[\s_-]))(?:has|with|without|no|category|tag|format|layout)[_-]\S*", re.I)
+#: Elements and names whose articles are not the page's own: readers' comments, and teasers of other pages.
+FOREIGN_ELEMENTS = frozenset("nav footer aside menu dialog".split())
+FOREIGN = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|comments?|disqus|repl(?:y|ies)|respond|related|recommended)(?:$|[\s_-])", re.I)
 CONTENT = re.compile(r"(?:^|[\s_-])(?:article|content|post|entry|story|main|body|text)(?:$|[\s_-])", re.I)
 
 
 def _blocks(html: str) -> tuple[list[str], list[int], list[int]]:
     """Text, evidence and parent element of each block."""
-    open_tags, evidence, owners = [""], [0], [0]
+    open_tags, evidence, owners, foreign = [""], [0], [0], [False]
+    stacks = (open_tags, evidence, owners, foreign)
     texts, scores, parents = [], [], []
     parts: list[str] = []
     length = linked = at = elements = 0
@@ -80,24 +86,28 @@ def _blocks(html: str) -> tuple[list[str], list[int], list[int]]:
         close()
         if found[2]:
             if tag in open_tags:
-                while open_tags.pop() != tag:
-                    evidence.pop()
-                    owners.pop()
-                evidence.pop()
-                owners.pop()
+                while open_tags[-1] != tag:
+                    for stack in stacks:
+                        stack.pop()
+                for stack in stacks:
+                    stack.pop()
                 link = False
         elif tag not in VOID:
             if tag in ("p", "li", "dt", "dd") and open_tags[-1] == tag:
-                for stack in (open_tags, evidence, owners):
+                for stack in stacks:
                     stack.pop()
             elements += 1
-            score = ELEMENTS.get(tag, 0)
-            if found[4]:
-                names = " ".join(a or b or c for a, b, c in NAMED.findall(found[4]))
-                if names and tag not in ("html", "body"):
-                    score += -20 if BOILERPLATE.search(names) else 4 if CONTENT.search(names) else 0
+            score, before, other = ELEMENTS.get(tag, 0), evidence[-1], foreign[-1] or tag in FOREIGN_ELEMENTS
+            names = ABOUT.sub("", " ".join(a or b or c for a, b, c in NAMED.findall(found[4]))) if found[4] and tag not in ("html", "body") else ""
+            other = other or bool(FOREIGN.search(names))
+            own = tag in ("article", "main") and not other
+            if own:  # whatever encloses the page's own article is no boilerplate
+                before = max(before, 0)
+            if names:
+                score += -20 if not own and BOILERPLATE.search(names) else 4 if CONTENT.search(names) else 0
             open_tags.append(tag)
-            evidence.append(evidence[-1] + score)
+            evidence.append(before + score)
+            foreign.append(other)
             # paragraphs of one element are siblings: they share its number
             owners.append(owners[-1] if tag in ("p", "h1", "h2", "h3", "h4", "h5", "h6") else elements)
     parts.append(html[at:])

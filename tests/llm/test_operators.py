@@ -243,6 +243,26 @@ def test_main_text_of_pages(spark):
     assert rows[2] == rows[3] == ""
 
 
+@pytest.mark.parametrize(
+    ("wrapper", "element"),
+    [
+        ('<div class="site has-sidebar">', "<article>"),
+        ('<div class="site has-sidebar">', '<div class="page">'),
+        ('<div class="content-sidebar-wrap">', "<article>"),
+        ('<form id="search">', "<main>"),
+        ("<div>", '<article class="post category-search tag-social">'),
+        ("<div>", '<article class="post sidebar">'),
+    ],
+)
+def test_names_around_an_article_do_not_hide_it(wrapper, element):
+    """Comments and teasers stay out, also where they are articles themselves."""
+    end = element[1:].split()[0].rstrip(">")
+    text = "A sentence of the article that is long enough to be read as a part of its text, and not as a label."
+    other = f"<article><p>{text.replace('the article', 'someone else')}</p></article>"
+    page = f'{wrapper}{element}<p>{text}</p><p>{text}</p></{end}><div class="comments-area">{other}</div><div class="sidebar"><p>{text}</p></div><aside>{other}</aside>'
+    assert page_text.main_text(page) == f"{text}\n{text}"
+
+
 def test_minimum_cut_is_the_cheapest_labelling():
     chosen = random.Random(2)
     for _ in range(200):
