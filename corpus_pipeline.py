@@ -32,9 +32,9 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates, and one row for each id."""
+    """Keep the document with the smallest id of each group of near duplicates (80 percent in common), and one row for each id."""
     path = new_run_dir(spark, "copies")
-    near_duplicates.find_near_duplicates(docs).write.parquet(path)
+    near_duplicates.find_near_duplicates(docs, percent=80).write.parquet(path)
     found = spark.read.parquet(path)
     copies = found.where("doc_id != component_id").select("doc_id").distinct()
     repeated = found.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id")

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from rivulet.llm import decontamination, language_model, licenses, near_duplicates, packing, page_text, personal_data, quality_rules, sharding, token_files
 from rivulet.llm.components import components
 from rivulet.llm.license_texts import KNOWN
@@ -151,6 +152,13 @@ def test_copies_of_filled_in_templates_are_all_found(spark):
     assert len(set(expected.values())) == 600 and found == expected
 
 
+def test_corpus_keeps_one_of_documents_with_80_percent_in_common(spark):
+    base = words(78, 200)
+    texts = [base, base[:90] + [f"new{i}" for i in range(15)] + base[105:], base[:80] + [f"other{i}" for i in range(25)] + base[105:]]
+    docs = spark.createDataFrame([(k, " ".join(text)) for k, text in enumerate(texts)], "doc_id long, text string")
+    assert sorted(r["doc_id"] for r in corpus_pipeline.keep_first_copies(spark, docs, "").collect()) == [0, 2]
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(1, 60)] + [(100, 200), (300, 200)], "a long, b long")
     found = {r["id"]: r["component"] for r in components(edges).collect()}
