@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm import decontamination, language_model, licenses, near_duplicates, packing, page_text, personal_data, quality_rules, sharding, token_files
+from rivulet.llm import decontamination, language_model, lexical_search, licenses, mixing, near_duplicates, packing, page_text, personal_data, phrases, quality_rules, sharding, token_files
 from rivulet.llm.license_texts import KNOWN
 from rivulet.llm.tokenizing import tokenizer_json
 from rivulet.session import new_run_dir
@@ -127,3 +127,24 @@ def document_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Score every document with a language model that learns from nine tenths of them."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
     return language_model.score_texts(_table(spark, tables, "documents"), held_out)
+
+
+def phrase_collocations(spark: SparkSession, tables: str) -> DataFrame:
+    """Each language's 2,000 phrases of two or three words that attract each other most."""
+    found = phrases.find_collocations(_table(spark, tables, "documents"), minimum=10, covered=50)
+    return phrases.best_phrases(found, 2000).select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+
+
+def mixed_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """How many words of every document a mix takes in which sources weigh 1, 2, 3, 1, 2, 3 and so on."""
+    path = new_run_dir(spark, "sizes")
+    size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
+    _table(spark, tables, "documents").select("doc_id", "source", size.alias("size")).write.parquet(path)
+    mixed = mixing.mix_sources(spark.read.parquet(path), lambda names: [1 + k % 3 for k in range(len(names))])
+    taken = F.aggregate("pieces", F.lit(0).cast("long"), lambda words, piece: words + piece["end"] - piece["start"])
+    return mixed.select("doc_id", "size", "source_size", "target", taken.alias("taken"))
+
+
+def ranked_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best by its words."""
+    return lexical_search.search(_table(spark, tables, "documents"), _table(spark, tables, "benchmark"), 20)
