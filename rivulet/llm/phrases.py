@@ -35,7 +35,7 @@ WORDLIKE[[0x20, 0x09]] = False
 BITS = 1 << 27
 PIECE_BITS = 1 << 15
 #: Texts whose phrases are counted together before they leave the task.
-BLOCK = 8 << 20
+BLOCK = 2 << 20
 #: Parts into which a language's phrases are dealt before its best are compared.
 RANK_PARTS = 64
 
@@ -100,7 +100,7 @@ def _count(docs: DataFrame, bits: np.ndarray | None = None, before: np.ndarray |
             row = np.repeat(np.arange(batch.num_rows), np.diff(words.first))
             salt = mix(span_hashes(langs.data, langs.offsets[:-1], langs.offsets[1:], lower=False))
             key = mix(span_hashes(texts.data, words.start, words.end) + salt[row])
-            piece = np.cumsum(BREAKS[texts.data], dtype=np.int64)[words.start]
+            piece = np.cumsum(BREAKS[texts.data], dtype=np.int32)[words.start]
             joined = (piece[1:] == piece[:-1]) & (row[1:] == row[:-1])
             inside = np.ones(len(key), bool) if now is None else _holds(now, _bit(key))
             if earlier is None:
