@@ -33,7 +33,7 @@ MOST_BLOCKS = 1 << 29
 #: Numbers in the table of quotas (a source and a shard each), which is sent to all tasks.
 MOST_QUOTAS = 1 << 20
 #: Documents of a source whose places are summed up in one task.
-GROUP_ROWS = 1 << 18
+GROUP_ROWS = 1 << 12
 
 PIECES = T.ArrayType(
     T.StructType([
