@@ -127,14 +127,14 @@ class ImpactLists:
 
 def _search(index: DataFrame, queries: Queries, weight: np.ndarray, n_docs: int, n_words: int, most: int) -> DataFrame:
     """Each task's best documents for each query."""
-    sent = index.sparkSession.sparkContext.broadcast((queries, weight))
+    sent, limit = index.sparkSession.sparkContext.broadcast((queries, weight)), LIST_BLOCK
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         queries, weight = sent.value
         count = len(queries.first) - 1
         best = [(np.zeros(0, np.int64), np.zeros(0, np.int64))] * count
         weight_of = np.zeros(len(weight), np.int64)
-        for block in _joined(batches):
+        for block in _joined(batches, limit):
             n = block.column("n").to_numpy()
             words, times = block.column("words"), block.column("times")
             first = words.offsets.to_numpy().astype(np.int64)
@@ -156,13 +156,13 @@ def _search(index: DataFrame, queries: Queries, weight: np.ndarray, n_docs: int,
     return index.mapInArrow(search, FOUND)
 
 
-def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Documents of an index in blocks of limited lists."""
+def _joined(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """Documents of an index in blocks of about ``limit`` list entries."""
     held, size = [], 0
     for batch in batches:
         held.append(batch)
         size += len(batch.column("words").flatten())
-        if size >= LIST_BLOCK:
+        if size >= limit:
             yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
             held, size = [], 0
     if size:
