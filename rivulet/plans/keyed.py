@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.operators import pairing, sliding, windows
+from rivulet.operators.ordered import Prefix, keyed_prefix
 from rivulet.sources.tables import read_table
 
 SIZE_MS = 10_000
@@ -90,6 +91,28 @@ def tag_merge_commands(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def controlled_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running counts of events per key that commands pause, resume and reset.
+
+    The last ``pause`` or ``resume`` before an event says whether it counts, and the number
+    of resets before it which count it belongs to.
+    """
+    words = F.transform("bag", lambda w: F.lower(F.regexp_replace(w, r"^\s+|\s+$", "")))
+    switches = F.filter(words, lambda w: w.isin("pause", "resume"))
+    commands = read_table(spark, tables_dir, "commands").select(
+        "seq", F.lit(0).alias("side"),
+        F.when(F.size(switches) > 0, F.struct("seq", (F.element_at(switches, -1) == "pause").alias("paused"))).alias("switch"),
+        F.size(F.filter(words, lambda w: w == "reset")).alias("resets"),
+    ).where("switch is not null or resets > 0")
+    events = read_table(spark, tables_dir, "keyed_events").select("seq", F.lit(1).alias("side"), "key", "ts_ms")
+    steered = keyed_prefix(
+        events.unionByName(commands, allowMissingColumns=True), [], "seq",
+        [Prefix("now", "max", F.col("switch")), Prefix("epoch", "sum", F.greatest(F.coalesce("resets", F.lit(0)), F.lit(0)))], tiebreak=["side"],
+    )
+    counted = steered.where((F.col("side") == 1) & ~F.coalesce(F.col("now.paused"), F.lit(False))).select("seq", "key", "ts_ms", "epoch")
+    return keyed_prefix(counted, ["key", "epoch"], "seq", [Prefix("running_count", "count", F.lit(1))]).drop("epoch")
+
+
 _WINDOWS_SQL = """
 WITH e AS (SELECT *, max(ts_ms) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS m
            FROM keyed_events),
@@ -135,7 +158,7 @@ WITH RECURSIVE t AS (
   SELECT seq, key, ts_ms, running_count, bag, row_number() OVER (PARTITION BY key ORDER BY seq) AS n
   FROM keyed_events),
 r AS (
-  SELECT seq AS trigger_seq, key, n, seq, ts_ms, running_count, bag FROM t WHERE n = 1
+  SELECT seq AS trigger_seq, key, n, seq, ts_ms, coalesce(running_count, 0) AS running_count, bag FROM t WHERE n = 1
   UNION ALL
   SELECT t.seq, t.key, t.n,
          CASE WHEN t.ts_ms > r.ts_ms THEN t.seq ELSE r.seq END,
@@ -170,3 +193,18 @@ SELECT key, window_start, trigger_seq, seq, ts_ms, shown AS count, bag, false AS
 UNION ALL
 SELECT key, window_start, NULL, seq, ts_ms, shown, bag, true FROM o WHERE n = last
 """
+
+CONTROLLED_EVENT_COUNTS_SQL = r"""
+WITH w AS (SELECT seq, i, lower(regexp_replace(bag[i], '^\s+|\s+$', '', 'g')) AS word FROM (SELECT seq, bag, unnest(range(1, len(bag) + 1)) AS i FROM commands)),
+e AS (SELECT seq, key, ts_ms,
+        coalesce((SELECT arg_max(word, w.seq * 1000 + i) FROM w WHERE w.seq <= e.seq AND word IN ('pause', 'resume')), 'resume') AS state,
+        (SELECT count(*) FROM w WHERE w.seq <= e.seq AND word = 'reset') AS epoch FROM keyed_events e)
+SELECT seq, key, ts_ms, row_number() OVER (PARTITION BY key, epoch ORDER BY seq) AS running_count FROM e WHERE state = 'resume'
+"""
+
+EVENTS_AROUND_COMMANDS_SQL = """
+SELECT seq, ts_ms, bag,
+       (SELECT count(*) FROM keyed_events e WHERE e.ts_ms > c.ts_ms - 600000 AND e.ts_ms <= c.ts_ms) AS events_before,
+       (SELECT count(*) FROM keyed_events e WHERE e.ts_ms > c.ts_ms AND e.ts_ms <= c.ts_ms + 600000) AS events_after
+FROM commands c
+"""

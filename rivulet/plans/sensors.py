@@ -19,6 +19,7 @@ from rivulet.sources.tables import read_table
 WINDOW_MS = 1_000
 TOLERANCE_MS = 250
 LAG_SAMPLES = 10_000
+OUTAGE_MS = 3_600_000
 
 
 def decode_payloads(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -121,6 +122,43 @@ def late_sensor_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).distinct()
 
 
+def sensor_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sensor, how much it measured, when it was first and last heard, and its longest silence.
+
+    Rows are first summed per sensor and location, and silences found along each sensor's
+    distinct times, so a sensor with most of the data is spread over many tasks.
+    """
+    heard = _measurements(spark, tables_dir, "sensor_id", "ts_ms", "location", "value")
+    amounts = (
+        heard.groupBy("sensor_id", "location").agg(F.count(F.lit(1)).alias("n"), F.sum("value").alias("total"))
+        .groupBy("sensor_id").agg(F.sum("n").alias("messages"), F.count(F.lit(1)).alias("locations"), (F.sum("total") / F.sum("n")).alias("mean_value"))
+    )
+    times = _silences(heard).groupBy("sensor_id").agg(
+        F.min("ts_ms").alias("first_ts_ms"), F.max("ts_ms").alias("last_ts_ms"),
+        F.coalesce(F.max(F.col("ts_ms") - F.col("before_ms")), F.lit(0)).alias("longest_gap_ms"),
+    )
+    return amounts.join(times, "sensor_id")
+
+
+def _silences(heard: DataFrame) -> DataFrame:
+    """Each sensor's distinct times, with the one before (``before_ms``, null for the first)."""
+    times = heard.select("sensor_id", "ts_ms").distinct()
+    return keyed_prefix(times, ["sensor_id"], "ts_ms", [Prefix("before_ms", "max", F.col("ts_ms"), inclusive=False)])
+
+
+def sensor_outages(spark: SparkSession, tables_dir: str, limit_ms: int = OUTAGE_MS) -> DataFrame:
+    """Times at which a sensor was silent for more than an hour, still silent ones included.
+
+    The clock stops at the newest message of the whole log, valid or not.
+    """
+    times = _silences(_measurements(spark, tables_dir, "sensor_id", "ts_ms"))
+    ended = times.select("sensor_id", F.col("before_ms").alias("silent_from_ms"), F.col("ts_ms").alias("back_ms"), (F.col("ts_ms") - F.col("before_ms")).alias("silent_ms"))
+    clock = read_table(spark, tables_dir, "sensor_messages").agg(F.max("ts_ms").alias("now"))
+    last = times.groupBy("sensor_id").agg(F.max("ts_ms").alias("silent_from_ms")).join(clock)
+    open_ = last.select("sensor_id", "silent_from_ms", F.lit(None).cast("long").alias("back_ms"), (F.col("now") - F.col("silent_from_ms")).alias("silent_ms"))
+    return ended.unionByName(open_).where(F.col("silent_ms") > limit_ms)
+
+
 def window_emit_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distribution of the wall-clock delay between a window's end and the
     moment its result is emitted, over the last 10,000 windows by end time."""
@@ -183,3 +221,19 @@ LATE_SENSOR_RECORDS_SQL = _VALID_SQL + """
 SELECT "partition", "offset", ts_ms, json_extract_string(js, '$.location') AS location, mx - ts_ms AS lag_ms
 FROM p WHERE valid AND ts_ms - (((ts_ms % 1000) + 1000) % 1000) + 1000 <= mx - 250
 """
+
+SENSOR_HEALTH_SQL = _VALID_SQL + """
+, d AS (SELECT CAST(json_extract(js, '$.sensorId') AS INTEGER) AS sensor_id, ts_ms, json_extract_string(js, '$.location') AS location,
+        CAST(json_extract(js, '$.value') AS DOUBLE) AS value FROM v WHERE valid),
+g AS (SELECT *, ts_ms - lag(ts_ms) OVER (PARTITION BY sensor_id ORDER BY ts_ms) AS gap FROM d)
+SELECT sensor_id, count(*) AS messages, count(DISTINCT location) AS locations, avg(value) AS mean_value,
+       min(ts_ms) AS first_ts_ms, max(ts_ms) AS last_ts_ms, coalesce(max(gap), 0) AS longest_gap_ms
+FROM g GROUP BY sensor_id
+"""
+
+SENSOR_OUTAGES_SQL = _VALID_SQL + """
+, d AS (SELECT CAST(json_extract(js, '$.sensorId') AS INTEGER) AS sensor_id, ts_ms FROM v WHERE valid),
+g AS (SELECT *, lead(ts_ms) OVER (PARTITION BY sensor_id ORDER BY ts_ms) AS back_ms FROM d),
+s AS (SELECT *, coalesce(back_ms, (SELECT max(ts_ms) FROM sensor_messages)) - ts_ms AS silent_ms FROM g)
+SELECT sensor_id, ts_ms AS silent_from_ms, back_ms, silent_ms FROM s WHERE silent_ms > 3600000
+"""

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.operators import fraud, merges, relational
+from rivulet.operators.history import total_changes
+from rivulet.operators.ordered import Prefix, keyed_prefix
 from rivulet.session import new_run_dir
 from rivulet.sources.tables import BUYERS, read_table
 
@@ -21,6 +23,35 @@ def current_buyers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merges.keep_last(read_table(spark, tables_dir, "buyers"), ["id"], "seq")
 
 
+def country_total_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every change of each country's sales total, so a report can be run as of any moment.
+
+    Order versions become changes of their customer's total.  At every step a customer's
+    total leaves the country of before and enters the one of now; where these are the
+    same only the difference remains.  A buyer who moves thus takes earlier orders along.
+    """
+    orders = read_table(spark, tables_dir, "shop_orders").select("order_id", "seq", "customer_id", "total").distinct()
+    known = lambda c: F.when(F.col(c).isNotNull(), F.struct("seq", c))
+    versions = keyed_prefix(orders, ["order_id"], "seq", [
+        Prefix("c0", "max", known("customer_id"), inclusive=False), Prefix("t0", "max", known("total"), inclusive=False),
+        Prefix("c1", "max", known("customer_id")), Prefix("t1", "max", known("total")),
+    ])
+    side = lambda k, sign: F.struct(F.col(f"c{k}.customer_id").alias("id"), (sign * F.col(f"t{k}.total").cast("long")).alias("amount"), F.lit(sign).alias("parts"))
+    placed = versions.select("seq", F.inline(F.array(side(0, -1), side(1, 1)))).where("id is not null and amount is not null")
+    moves = read_table(spark, tables_dir, "buyers").select("id", "seq", F.struct("seq", "country").alias("home"))
+    steps = placed.unionByName(moves, allowMissingColumns=True).groupBy("id", "seq").agg(
+        F.coalesce(F.sum("amount"), F.lit(0)).alias("amount"), F.coalesce(F.sum("parts"), F.lit(0)).alias("parts"), F.max("home").alias("home")
+    )
+    run = keyed_prefix(steps, ["id"], "seq", [
+        Prefix("home0", "max", F.col("home"), inclusive=False), Prefix("home1", "max", F.col("home")),
+        Prefix("sum1", "sum", F.col("amount")), Prefix("parts1", "sum", F.col("parts")),
+    ])
+    leaves = F.struct(F.col("home0.country").alias("country"), (F.col("amount") - F.col("sum1")).alias("amount"), (F.col("parts") - F.col("parts1")).alias("parts"))
+    enters = F.struct(F.col("home1.country").alias("country"), F.col("sum1").alias("amount"), F.col("parts1").alias("parts"))
+    deltas = run.select("seq", F.inline(F.array(leaves, enters))).where("country is not null")
+    return total_changes(deltas, "country", "seq", F.col("amount"), F.col("parts"))
+
+
 CURRENT_BUYERS_SQL = """
 SELECT id, seq, name, country, postal_code FROM (
   SELECT *, row_number() OVER (PARTITION BY id ORDER BY seq DESC) AS rn FROM buyers) WHERE rn = 1
@@ -269,3 +300,26 @@ WITH t AS (
 SELECT event_id, user_id, ts, value FROM t
 WHERE pv < 10 AND value > 100 AND ts - pt < INTERVAL 6 HOUR
 """
+
+ORDERS_WITH_BUYER_SQL = """
+SELECT o.seq AS order_seq, o.order_id, o.customer_id, o.total, o.status, b.seq AS buyer_seq, b.name, b.country
+FROM shop_orders o ASOF LEFT JOIN buyers b ON o.customer_id = b.id AND o.seq >= b.seq
+"""
+
+BUYER_HISTORY_SQL = """
+WITH r AS (SELECT DISTINCT id, seq, name, country, postal_code FROM buyers),
+p AS (SELECT *, lag({'n': name, 'c': country, 'p': postal_code}) OVER (PARTITION BY id ORDER BY seq) AS o FROM r),
+s AS (SELECT * FROM p WHERE o IS NULL OR o IS DISTINCT FROM {'n': name, 'c': country, 'p': postal_code})
+SELECT id, seq AS valid_from, lead(seq) OVER (PARTITION BY id ORDER BY seq) AS valid_to, name, country, postal_code FROM s
+"""
+
+COUNTRY_TOTAL_HISTORY_SQL = """
+WITH m AS (SELECT seq AS s FROM shop_orders UNION SELECT seq FROM buyers),
+o AS (SELECT s, order_id, arg_max(customer_id, seq) FILTER (customer_id IS NOT NULL) AS c, arg_max(total, seq) FILTER (total IS NOT NULL) AS t
+      FROM m JOIN shop_orders ON seq <= s GROUP BY s, order_id),
+b AS (SELECT s, id, arg_max({'c': country}, seq).c AS country FROM m JOIN buyers ON seq <= s GROUP BY s, id),
+t AS (SELECT b.s, country, sum(t) AS total FROM o JOIN b ON o.s = b.s AND o.c = b.id WHERE t IS NOT NULL AND country IS NOT NULL GROUP BY b.s, country),
+g AS (SELECT k.country, m.s, t.total FROM (SELECT DISTINCT country FROM buyers) k CROSS JOIN m LEFT JOIN t ON t.s = m.s AND t.country = k.country),
+h AS (SELECT country, s, total, lag(total) OVER (PARTITION BY country ORDER BY s) AS old FROM g)
+SELECT country, s AS seq, CAST(old AS BIGINT) AS old_total, CAST(total AS BIGINT) AS total FROM h WHERE old IS DISTINCT FROM total
+"""

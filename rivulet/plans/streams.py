@@ -10,20 +10,29 @@ shared checkpoint folder.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.operators.merges import keep_last
 from rivulet.operators.ordered import Prefix, keyed_prefix
+from rivulet.plans import quotes
+from rivulet.plans import sensors as sensors_sql
 from rivulet.plans.quotes import upsert_log_current
 from rivulet.session import new_run_dir
 from rivulet.sinks.batches import read_batches
+from rivulet.sinks.keyed_tables import read_keyed
 from rivulet.sources.replay import run_range_by_range
-from rivulet.sources.tables import read_table, stream_table
-from rivulet.streaming import fraud, running, sensors, trailing, upserts, windows
+from rivulet.functions.csvparse import parse_fields
+from rivulet.functions.payloads import decode_measurement
+from rivulet.sources.tables import read_table, stream_stored, stream_table
+from rivulet.sources.topics import BID_FIELDS, QUOTE_FIELDS
+from rivulet.streaming import fraud, jobs, running, sensors, trailing, upserts, windows
 from rivulet.streaming.text import run_to_table
 
 RANGES = 4
+AROUND_MS = 600_000
 ONCE = {"availableNow": True}
 
 
@@ -104,7 +113,7 @@ def accumulate_quote_totals_stream(spark: SparkSession, tables_dir: str) -> Data
         lambda: upserts.run_quote_totals_job(spark, f"{run}/input", stored, f"{run}/table", f"{run}/log",
                                              f"{run}/checkpoint", ONCE),
     )
-    return upserts.read_version(spark, f"{run}/table")
+    return read_keyed(spark, f"{run}/table")
 
 
 def sales_by_country_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -118,7 +127,7 @@ def sales_by_country_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
         lambda: upserts.run_sales_by_country_job(spark, f"{run}/input", buyers, f"{run}/table",
                                                  f"{run}/checkpoint", ONCE),
     )
-    return upserts.read_version(spark, f"{run}/table")
+    return read_keyed(spark, f"{run}/table")
 
 
 def fraud_alerts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -169,3 +178,70 @@ def largest_transaction_per_window_stream(spark: SparkSession, tables_dir: str)
     return _replayed_to_table(
         spark, tx, "transactions", run, lambda s: windows.largest_per_window_stream(s, delay="1 hour")
     )
+
+
+def orders_with_buyer_at_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every order event, read as a stream, with the buyer's details as they stood when it arrived."""
+    run = new_run_dir(spark, "orders-with-buyer")
+    orders, buyers = stream_stored(spark, tables_dir, "shop_orders"), read_table(spark, tables_dir, "buyers")
+    jobs.run_orders_with_buyer(orders, buyers, f"{run}/orders", f"{run}/checkpoint").awaitTermination()
+    return read_batches(spark, f"{run}/orders").drop("batch")
+
+
+def upsert_log_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The keyed totals topic, read as a stream, as a change log with the totals before and after each change."""
+    run = new_run_dir(spark, "log-changes")
+    log = stream_stored(spark, tables_dir, "quote_messages").where(F.col("topic") == "quote_totals")
+    jobs.run_log_changes(log, run, f"{run}/checkpoint").awaitTermination()
+    return read_batches(spark, f"{run}/changes").drop("batch")
+
+
+def events_around_commands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many events came in the ten minutes before and after each command; both are read as streams."""
+    run = new_run_dir(spark, "around-commands")
+    commands, events = (stream_stored(spark, tables_dir, name) for name in ("commands", "keyed_events"))
+    jobs.run_counts_around(commands, events, AROUND_MS, run, f"{run}/checkpoint").awaitTermination()
+    counts = read_keyed(spark, f"{run}/counts")
+    return counts.select("seq", "ts_ms", "bag", F.col("before").alias("events_before"), F.col("after").alias("events_after"))
+
+
+def buyer_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The history table of buyers with validity ranges, kept up to date by a stream of their rows."""
+    run = new_run_dir(spark, "buyer-history")
+    jobs.run_buyer_history(stream_stored(spark, tables_dir, "buyers"), f"{run}/history", f"{run}/checkpoint").awaitTermination()
+    return read_keyed(spark, f"{run}/history")
+
+
+def rejected_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every record that the quote, bid and sensor jobs reject, raw and with its origin.
+
+    The inputs are read as streams, and the records that parse flow on beside the
+    rejected ones.  Copies that were delivered again are equal rows here, so they count once.
+    """
+    run = new_run_dir(spark, "rejected")
+    log = stream_stored(spark, tables_dir, "quote_messages")
+    place, line = F.concat_ws(":", "partition", "offset"), F.concat_ws(":", "file_path", "line_no")
+    inputs = {
+        "quotes": (log.where(F.col("topic") == "quotes"), parse_fields(F.col("value"), QUOTE_FIELDS).isNotNull(), place, F.col("value")),
+        "bids": (log.where(F.col("topic") == "bids"), parse_fields(F.col("value"), BID_FIELDS).isNotNull(), place, F.col("value")),
+        "sensors": (stream_stored(spark, tables_dir, "sensor_messages"), decode_measurement(F.col("payload"))["valid"], place, F.col("payload")),
+        "history": (stream_stored(spark, tables_dir, "bid_history"), parse_fields(F.col("line"), BID_FIELDS).isNotNull(), line, F.col("line")),
+    }
+    queries = [jobs.run_with_rejects(*parts, f"{run}/{source}", f"{run}/{source}/checkpoint") for source, parts in inputs.items()]
+    for query in queries:
+        query.awaitTermination()
+    found = [read_batches(spark, f"{run}/{source}/rejected").select(F.lit(source).alias("source"), "origin", "raw") for source in inputs]
+    return reduce(DataFrame.unionByName, found).distinct()
+
+
+REJECTED_RECORDS_SQL = r"""
+WITH q AS (SELECT DISTINCT topic, "partition", "offset", value FROM quote_messages WHERE topic IN ('quotes', 'bids')),
+g AS (SELECT 'quotes' AS topic, "partition", "offset" FROM (""" + quotes.PARSE_QUOTE_MESSAGES_SQL + """)
+      UNION ALL SELECT CASE phase WHEN 'live' THEN 'bids' ELSE phase END, CAST(string_split(origin, ':')[1] AS INT), CAST(string_split(origin, ':')[2] AS BIGINT)
+      FROM (""" + quotes.BACKFILL_THEN_LIVE_SQL + """) WHERE phase = 'live'),
+h AS (SELECT origin FROM (""" + quotes.BACKFILL_THEN_LIVE_SQL + """) WHERE phase = 'history')
+SELECT topic AS source, "partition" || ':' || "offset" AS origin, encode(value) AS raw FROM q ANTI JOIN g USING (topic, "partition", "offset")
+UNION ALL SELECT 'history', file_path || ':' || line_no, encode(line) FROM bid_history WHERE file_path || ':' || line_no NOT IN (SELECT origin FROM h)
+UNION ALL SELECT 'sensors', m."partition" || ':' || m."offset", payload FROM (SELECT DISTINCT "partition", "offset", payload FROM sensor_messages) m
+ANTI JOIN (""" + sensors_sql.DECODE_SENSOR_PAYLOADS_SQL + """) d ON m."partition" = d."partition" AND m."offset" = d."offset"
+"""

@@ -26,6 +26,19 @@ def fraud_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return alerts.select("seq", "account_id", "ts_ms", "amount", "prev_seq")
 
 
+def daily_account_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each account's transactions per UTC day; however often one was delivered, it counts once.
+
+    Deliveries of a transaction differ in ``seq`` alone.
+    """
+    tx = read_table(spark, tables_dir, "transactions")
+    once = tx.groupBy("account_id", "ts_ms", "amount", "loc", "feed").agg(F.count(F.lit(1)).alias("deliveries"))
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.col("ts_ms") / F.lit(86_400_000)).cast("int"))
+    return once.groupBy("account_id", day.alias("day")).agg(
+        F.count(F.lit(1)).alias("transactions"), F.sum("amount").alias("total"), F.sum(F.col("deliveries") - 1).alias("redeliveries")
+    )
+
+
 FRAUD_ALERTS_SQL = """
 WITH t AS (
   SELECT seq, account_id, ts_ms, amount,
@@ -245,3 +258,9 @@ SELECT seq, account_id, ts_ms, amount + pa AS amount, loc, feed FROM (
   WINDOW w AS (PARTITION BY account_id ORDER BY seq))
 WHERE n % 2 = 0
 """
+
+DAILY_ACCOUNT_TOTALS_SQL = """
+WITH t AS (SELECT account_id, ts_ms, amount, loc, feed, count(*) AS n FROM transactions GROUP BY ALL)
+SELECT account_id, CAST(epoch_ms(ts_ms) AS DATE) AS day, count(*) AS transactions, sum(amount) AS total, CAST(sum(n - 1) AS BIGINT) AS redeliveries
+FROM t GROUP BY account_id, CAST(epoch_ms(ts_ms) AS DATE)
+"""

@@ -162,3 +162,11 @@ def register(df: DataFrame, name: str) -> DataFrame:
     """Make ``df`` available to SQL as a temporary view ``name``."""
     df.createOrReplaceTempView(name)
     return df
+
+
+def stream_stored(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming scan of one stored table, from its first file on.
+
+    A table may be a single file; the file source takes one only where a pattern names it.
+    """
+    return stream_table(spark, table_path(base_dir, name).removesuffix("t") + "[t]", name, max_files_per_trigger)

@@ -1,17 +1,12 @@
-"""Keyed upsert tables fed by streams, on plain Parquet.
-
-Each micro-batch writes a complete new version of the table, built from the
-newest version committed by an *earlier* batch, and commits it per batch id
-(:mod:`rivulet.sinks.batches`).  A replayed batch
-therefore rebuilds the same version from the same predecessor, so the table
-never counts a delta twice.  Readers take the newest logged version.  Suited to keyed aggregates whose size is the number of keys (here
-countries and quote ids); large keyed tables belong in a table format with
-``MERGE INTO``.
+"""Keyed upsert tables fed by streams: quote totals per id, and sales per country.
+
+Each micro-batch rewrites only the buckets of the table that hold its keys
+(:mod:`rivulet.sinks.keyed_tables`); a batch repeated after a restart changes nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -19,28 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from rivulet.plans.quotes import accumulate, quote_sums_of
-from rivulet.sinks.batches import read_latest, write_batch
+from rivulet.sinks.batches import write_batch
+from rivulet.sinks.keyed_tables import upsert
 from rivulet.sinks.writers import upsert_messages
 from rivulet.sources.topics import QUOTE_FIELDS, first_deliveries, parse_csv_messages
 
 
-def read_version(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
-    """The newest committed version of the table, or the newest below ``before``."""
-    return read_latest(spark, root, before)
-
-
-def upsert_batch(
-    batch: DataFrame, batch_id: int, root: str, merge: Callable[[DataFrame | None, DataFrame], DataFrame]
-) -> DataFrame:
-    """Write version ``batch_id`` as ``merge(previous, batch)``, where
-    ``previous`` is the newest version committed by an earlier batch, and
-    return it."""
-    spark = batch.sparkSession
-    previous = read_version(spark, root, before=batch_id)
-    path = write_batch(merge(previous, batch), root, batch_id)
-    return spark.read.parquet(path)
-
-
 def run_quote_totals_job(
     spark: SparkSession,
     quotes_dir: str,
@@ -75,7 +54,7 @@ def run_quote_totals_job(
         if quarantine_dir:
             write_batch(bad, quarantine_dir, batch_id)
         delta = quote_sums_of(good)
-        table = upsert_batch(delta, batch_id, table_root, lambda prev, d: accumulate(prev if prev is not None else stored, d))
+        table = upsert(delta, batch_id, table_root, ["id"], accumulate, initial=stored)
         changed = table.join(delta.select("id"), "id", "left_semi")
         write_batch(upsert_messages(changed, ["id"], ["id", "bid_sum", "ask_sum"]), log_dir, batch_id)
 
@@ -142,7 +121,7 @@ def run_sales_by_country_job(
                 return d
             return prev.unionByName(d).groupBy("country").agg(F.sum("total").alias("total"))
 
-        upsert_batch(per_country, batch_id, table_root, merge)
+        upsert(per_country, batch_id, table_root, ["country"], merge)
 
     writer = deltas.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"processingTime": "10 seconds"})).start()

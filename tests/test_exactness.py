@@ -10,7 +10,9 @@ from rivulet.functions.payloads import decode_measurement
 from rivulet.operators import averages
 from rivulet.sinks.writers import upsert_messages
 from rivulet.sources.topics import QUOTE_FIELDS, TOTALS_FIELDS, upsert_log_table
-from rivulet.streaming.upserts import read_version, run_quote_totals_job
+from rivulet.sinks.batches import read_latest
+from rivulet.sinks.keyed_tables import read_keyed
+from rivulet.streaming.upserts import run_quote_totals_job
 
 
 def test_averages_keep_all_history(spark):
@@ -57,5 +59,5 @@ def test_quotes_three_hours_late_are_counted_once(spark, tmp_path):
         spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{tmp_path}/in")
         query = run_quote_totals_job(spark, f"{tmp_path}/in", stored, f"{tmp_path}/table", f"{tmp_path}/log", f"{tmp_path}/ck", quarantine_dir=f"{tmp_path}/bad")
         assert query.awaitTermination(120)
-    assert sorted(tuple(r) for r in read_version(spark, f"{tmp_path}/table").select("id", "bid_sum", "ask_sum").collect()) == [(1, 3.0, 6.0), (2, 1.0, 2.0)]
-    assert [r["value"] for r in read_version(spark, f"{tmp_path}/bad").collect()] == ["n/a"]
+    assert sorted(tuple(r) for r in read_keyed(spark, f"{tmp_path}/table").select("id", "bid_sum", "ask_sum").collect()) == [(1, 3.0, 6.0), (2, 1.0, 2.0)]
+    assert [r["value"] for r in read_latest(spark, f"{tmp_path}/bad").collect()] == ["n/a"]

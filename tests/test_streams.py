@@ -6,12 +6,14 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from oracle import assert_same_rows
 from rivulet.operators import fraud, sliding
 from rivulet.plans import quotes, sensors, shop, text
 from rivulet.sinks.batches import read_batches
+from rivulet.sinks.keyed_tables import read_keyed, upsert
 from rivulet.sources.files import watch_lines
 from rivulet.sources.replay import replay_in_order
 from rivulet.sources.tables import read_table, stream_table
@@ -132,27 +134,33 @@ def test_quote_totals_stream_matches_batch_and_replay(spark, small_dir):
     replay_in_order(log.where(F.col("topic") == "quotes"), "ts_ms", 3, f"{run}/in")
     stored = quotes.upsert_log_current(spark, small_dir)
     _finish(upserts.run_quote_totals_job(spark, f"{run}/in", stored, f"{run}/table", f"{run}/log", f"{run}/ckpt"))
-    final = upserts.read_version(spark, f"{run}/table")
+    final = read_keyed(spark, f"{run}/table")
     expected = quotes.accumulate_quote_totals(spark, small_dir)
     assert_same_rows(final.collect(), expected.collect())
     messages = read_batches(spark, f"{run}/log")
     assert messages.count() > 0
 
 
-def test_upsert_batch_replay_is_idempotent(spark):
+def test_upserts_rewrite_touched_buckets_only(spark):
     root = _run_dir() + "/table"
-    base = spark.createDataFrame([(1, 1.0, 2.0)], "id long, bid_sum double, ask_sum double")
-    delta = spark.createDataFrame([(1, 1.0, 1.0), (2, 5.0, 5.0)], "id long, bid_sum double, ask_sum double")
-
-    def merge(prev, d):
-        return quotes.accumulate(prev if prev is not None else base, d)
-
-    upserts.upsert_batch(delta, 0, root, merge)
-    once = sorted(map(tuple, upserts.read_version(spark, root).collect()))
-    upserts.upsert_batch(delta, 0, root, merge)
-    assert sorted(map(tuple, upserts.read_version(spark, root).collect())) == once == [(1, 2.0, 3.0), (2, 5.0, 5.0)]
-    upserts.upsert_batch(delta, 1, root, merge)
-    assert sorted(map(tuple, upserts.read_version(spark, root).collect())) == [(1, 3.0, 4.0), (2, 10.0, 10.0)]
+    schema = "id long, bid_sum double, ask_sum double"
+    base = spark.createDataFrame([(1, 1.0, 2.0), (3, 4.0, 4.0)], schema)
+    delta = spark.createDataFrame([(1, 1.0, 1.0), (2, 5.0, 5.0)], schema)
+    table = lambda: sorted(map(tuple, read_keyed(spark, root).collect()))
+    for _ in range(2):  # the batch is repeated after a restart
+        upsert(delta, 0, root, ["id"], quotes.accumulate, initial=base)
+        assert table() == [(1, 2.0, 3.0), (2, 5.0, 5.0), (3, 4.0, 4.0)]
+    one = delta.where("id = 1")
+    for _ in range(2):
+        changed = upsert(one, 1, root, ["id"], quotes.accumulate)
+        assert table() == [(1, 3.0, 4.0), (2, 5.0, 5.0), (3, 4.0, 4.0)]
+    assert len({os.path.dirname(f) for f in changed.inputFiles()}) == 1
+    upsert(one, 2, root, ["id"], lambda stored, d: stored.join(d, "id", "left_anti"))
+    assert table() == [(2, 5.0, 5.0), (3, 4.0, 4.0)]
+    upsert(one.where("false"), 3, root, ["id"], quotes.accumulate)
+    assert table() == [(2, 5.0, 5.0), (3, 4.0, 4.0)]
+    with pytest.raises(FileNotFoundError):
+        upsert(one, 9, root, ["id"], quotes.accumulate)
 
 
 def test_sales_by_country_stream_matches_batch(spark, small_dir):
@@ -163,7 +171,7 @@ def test_sales_by_country_stream_matches_batch(spark, small_dir):
     q = upserts.run_sales_by_country_job(spark, f"{run}/in", buyers, f"{run}/table", f"{run}/ckpt",
                                          {"availableNow": True})
     _finish(q)
-    got = upserts.read_version(spark, f"{run}/table").where(F.col("total") != 0)
+    got = read_keyed(spark, f"{run}/table").where(F.col("total") != 0)
     expected = shop.sales_by_country(spark, small_dir).where(F.col("total").isNotNull() & (F.col("total") != 0))
     assert_same_rows(got.collect(), expected.collect())
 
