@@ -192,50 +192,41 @@ _TRAILING_SCHEMA = T.StructType(
 )
 
 
-# Rows per trailing-count group the planner aims for.
+# Rows per trailing-count group the cuts aim for.
 TRAILING_GROUP_ROWS = 200_000
 
 
+def earlier_below(rank: np.ndarray, bound: np.ndarray) -> np.ndarray:
+    """For each place, how many places up to it, itself included, have a ``rank`` below its ``bound``.
+
+    Neighbouring runs of doubling length are compared: each place of a right-hand run is
+    looked up in the sorted left-hand one.
+    """
+    total, place, span = (rank < bound).astype(np.int64), np.arange(len(rank)), int(max(rank.max(), bound.max())) + 1
+    width = 1
+    while width < len(rank):
+        run = place // width
+        left = run % 2 == 0
+        ordered = np.sort(run[left] * span + rank[left])
+        base = (run[~left] - 1) * span
+        total[~left] += np.searchsorted(ordered, base + bound[~left]) - np.searchsorted(ordered, base)
+        width *= 2
+    return total
+
+
 def _trailing_group(size_ms: int):
     def count(pdf: pd.DataFrame) -> pd.DataFrame:
-        own = pdf["own"].to_numpy(dtype=bool)
-        if not own.any():
-            return pd.DataFrame({f.name: pd.Series(dtype="int64") for f in _TRAILING_SCHEMA.fields})
         pdf = pdf.sort_values("seq", kind="stable")
-        own = pdf["own"].to_numpy(dtype=bool)
-        ts = pdf["ts_ms"].to_numpy(dtype=np.int64)
-        # One coordinate per (key, ts): keys in dense blocks, so a key's
-        # timestamp range is one contiguous range of coordinates.
-        _, key_code = np.unique(pdf["key"].to_numpy(dtype=np.int64), return_inverse=True)
-        t0 = int(ts.min()) - size_ms
-        block = int(ts.max()) - t0 + 1
-        coord = key_code.astype(np.int64) * block + (ts - t0)
-        values = np.unique(coord)
-        slot = np.searchsorted(values, coord, side="left") + 1
-        upper = np.searchsorted(values, coord, side="right")
-        lower = np.searchsorted(values, coord - size_ms, side="right")
-        n = len(values)
-        tree = [0] * (n + 1)
-        out = np.zeros(len(ts), dtype=np.int64)
-        slots, uppers, lowers = slot.tolist(), upper.tolist(), lower.tolist()
-        for i, is_own in enumerate(own.tolist()):
-            j = slots[i]
-            while j <= n:
-                tree[j] += 1
-                j += j & -j
-            if is_own:
-                total = 0
-                j = uppers[i]
-                while j > 0:
-                    total += tree[j]
-                    j -= j & -j
-                j = lowers[i]
-                while j > 0:
-                    total -= tree[j]
-                    j -= j & -j
-                out[i] = total
+        own, ts = pdf["own"].to_numpy(dtype=bool), pdf["ts_ms"].to_numpy(dtype=np.int64)
+        # Places on one line, where the times of each key lie together, far from the next key's.
+        _, key = np.unique(pdf["key"].to_numpy(dtype=np.int64), return_inverse=True)
+        low = ts.min() - size_ms
+        place = key * (ts.max() - low + 1) + ts - low
+        line = np.unique(place)
+        rank = np.searchsorted(line, place)
+        found = earlier_below(rank, rank + 1) - earlier_below(rank, np.searchsorted(line, place - size_ms, "right"))
         res = pdf.loc[own, ["seq", "key", "ts_ms"]].copy()
-        res["running_count"] = out[own]
+        res["running_count"] = found[own]
         res["window_start"] = res["ts_ms"] - size_ms
         return res
 
@@ -248,36 +239,27 @@ def trailing_count(
     """For each event, the number of its key's events that arrived no later
     (``seq`` up to its own) with a timestamp in ``(ts - size_ms, ts]``.
 
-    Events are cut into time buckets of at least ``size_ms`` and, when one
-    bucket would still be too large, into hash slots of the key.  Each bucket
-    also receives a copy of the previous bucket's last ``size_ms`` of events,
-    which is all the range can reach.  Inside a group a Fenwick tree over
-    ``(key, ts)`` counts earlier arrivals in ``O(n log n)``, without forming
-    pairs.  Bucket width and slot count come from one pass over the row count
-    and time range, aiming at ``group_rows`` rows per group; a hot key only
-    ever shares a group with one bucket of its own events.
+    Time is cut into cells of ``size_ms``, and cells that follow one another are put
+    together up to ``group_rows`` rows, so a stray timestamp makes no group larger.  A cell
+    with more rows is dealt into slots by the key.  The range of an event reaches into the
+    cell before its own at most, so each group also gets a copy of that one.  Inside a
+    group, earlier arrivals are counted by merging sorted runs, without forming pairs.
     """
-    stats = events.agg(F.count(F.col(ts)).alias("n"), F.min(ts).alias("lo"), F.max(ts).alias("hi")).first()
-    n, lo, hi = stats["n"], stats["lo"], stats["hi"]
-    if not n:
-        return events.sparkSession.createDataFrame([], _TRAILING_SCHEMA)
-    span = hi - lo + 1
-    per_slice = n * size_ms / span
-    if per_slice <= group_rows:
-        width = min(size_ms * max(1, int(group_rows / max(per_slice, 1e-9))), span + size_ms)
-        slots = 1
-    else:
-        width = size_ms
-        slots = int(-(-per_slice // group_rows))
-    offset = F.col(ts) - F.lit(lo)
-    base = events.select(
-        F.col(key).alias("key"),
-        F.col(seq).alias("seq"),
-        F.col(ts).alias("ts_ms"),
-        F.pmod(F.xxhash64(F.col(key)), F.lit(slots)).alias("__slot"),
-        F.floor(offset / F.lit(width)).alias("__b"),
+    base = events.where(F.col(ts).isNotNull()).select(
+        F.col(key).alias("key"), F.col(seq).alias("seq"), F.col(ts).alias("ts_ms"),
+        F.floor(F.col(ts) / F.lit(size_ms)).alias("cell"),
+    )
+    # One row for each cell that holds events: their number grows with time, not with the data.
+    line = Window.orderBy("cell")
+    cells = base.groupBy("cell").agg(F.count(F.lit(1)).alias("n")).select(
+        "cell", "n", F.coalesce(F.sum("n").over(line.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before")
     )
-    own = base.withColumn("own", F.lit(True))
-    tail = offset - F.col("__b") * F.lit(width) >= F.lit(width - size_ms)
-    halo = base.where(tail).withColumn("__b", F.col("__b") + 1).withColumn("own", F.lit(False))
-    return own.unionByName(halo).groupBy("__slot", "__b").applyInPandas(_trailing_group(size_ms), _TRAILING_SCHEMA)
+    slots = F.ceil(F.sum("n").over(Window.partitionBy("part")) / F.lit(group_rows))
+    cells = cells.withColumn("part", F.floor(F.col("before") / F.lit(group_rows))).select("cell", F.struct("part", slots.alias("slots")).alias("at"))
+    after = F.lead(F.struct("cell", "at")).over(line)
+    # A cell's rows go to its own group and, where that is another one, to the next cell's.
+    copy = F.when((after["cell"] == F.col("cell") + 1) & (after["at"]["part"] != F.col("at.part")), F.struct(F.lit(False).alias("own"), after["at"].alias("at")))
+    dealt = cells.select("cell", F.array_compact(F.array(F.struct(F.lit(True).alias("own"), "at"), copy)).alias("dealt"))
+    rows = base.join(dealt, "cell").select("key", "seq", "ts_ms", F.inline("dealt"))
+    slot = F.pmod(F.xxhash64("key"), F.col("at.slots"))
+    return rows.groupBy(F.col("at.part"), slot).applyInPandas(_trailing_group(size_ms), _TRAILING_SCHEMA)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from rivulet.functions.payloads import decode_measurement, decoded_rows
 from rivulet.operators.ordered import Prefix, keyed_prefix
 from rivulet.operators.windows import window_start
+from rivulet.session import spread
 from rivulet.sources.tables import read_table
 
 WINDOW_MS = 1_000
@@ -68,7 +69,7 @@ def _measurements(spark: SparkSession, tables_dir: str, *fields: str) -> DataFra
     Copies are removed after decoding, by message and hash of the payload, so the
     payloads themselves are not exchanged.
     """
-    log = read_table(spark, tables_dir, "sensor_messages").withColumn("__hash", F.xxhash64("payload"))
+    log = spread(read_table(spark, tables_dir, "sensor_messages")).withColumn("__hash", F.xxhash64("payload"))
     message = ["partition", "offset", "ts_ms", "__hash"]
     good = decoded_rows(log, "payload", message)
     return good.select(*dict.fromkeys([*message, *fields])).distinct().select(*fields)
@@ -160,18 +161,24 @@ def sensor_outages(spark: SparkSession, tables_dir: str, limit_ms: int = OUTAGE_
 
 
 def window_emit_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distribution of the wall-clock delay between a window's end and the
-    moment its result is emitted, over the last 10,000 windows by end time."""
-    windows = location_window_totals(spark, tables_dir).select("window_end").distinct()
-    recent = windows.orderBy(F.col("window_end").desc()).limit(LAG_SAMPLES)
-    lag = F.unix_millis(F.current_timestamp()) - F.col("window_end")
+    """Distribution of the delay between a window's end and the moment its result is
+    emitted, over the last 10,000 windows.
+
+    A window is emitted by the first message that is later than its end by the tolerance;
+    the log's own clock says when that was.  Windows that no message has closed yet have no
+    delay.  :func:`rivulet.streaming.sensors.record_emit_lag` keeps the same figures on the
+    real clock while the job runs.
+    """
+    ends = location_window_totals(spark, tables_dir).select("window_end").distinct()
+    times = read_table(spark, tables_dir, "sensor_messages").select(F.col("ts_ms").alias("t")).distinct()
+    line = times.withColumn("at", F.col("t") - TOLERANCE_MS).unionByName(ends.withColumn("at", F.col("window_end")), allowMissingColumns=True)
+    # Seen from the end of time, the last message met is the first one at or after a window's end.
+    back = line.withColumn("back", -F.col("at"))
+    emitted = keyed_prefix(back, [], "back", [Prefix("emitted", "min", F.col("t"))], tiebreak=["window_end"]).where("window_end is not null and emitted is not null")
+    recent = emitted.select("window_end", (F.col("emitted") - F.col("window_end")).alias("lag")).orderBy(F.col("window_end").desc()).limit(LAG_SAMPLES)
     return recent.agg(
-        F.count(F.lit(1)).alias("windows"),
-        F.min(lag).alias("min_lag_ms"),
-        F.percentile(lag, 0.5).alias("p50_lag_ms"),
-        F.percentile(lag, 0.9).alias("p90_lag_ms"),
-        F.percentile(lag, 0.99).alias("p99_lag_ms"),
-        F.max(lag).alias("max_lag_ms"),
+        F.count(F.lit(1)).alias("windows"), F.min("lag").alias("min_lag_ms"),
+        *[F.percentile("lag", q / 100).alias(f"p{q}_lag_ms") for q in (50, 90, 99)], F.max("lag").alias("max_lag_ms"),
     )
 
 

@@ -6,10 +6,13 @@ DataFrame.  Arrival order is the ``seq`` column; ``ts_ms`` is the clock.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.operators import averages, fraud, pairing, windows
+from rivulet.operators.ordered import Prefix, keyed_prefix
 from rivulet.sources.tables import read_table
 
 SMALL = 1.0
@@ -51,13 +54,22 @@ WHERE pa < 1.0 AND amount > 500.0 AND ts_ms - pt < 60000
 """
 
 
-def fraud_alerts_wall_clock(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The fraud rule with the one-minute limit on the processing wall clock.
+def arrival_clock(tx: DataFrame) -> DataFrame:
+    """``tx`` with ``proc_ms``, the clock of its arrival: the newest time seen so far.
 
-    In a batch run every row is processed at the same instant, so every
-    small-then-large pair of consecutive transactions alerts.
+    A stored table read in one go has no processing times of its own; this clock goes as
+    the clock on the wall did while the rows came in.
     """
-    tx = read_table(spark, tables_dir, "transactions").withColumn("proc_ms", F.unix_millis(F.current_timestamp()))
+    return keyed_prefix(tx, [], "seq", [Prefix("proc_ms", "max", F.col("ts_ms"))])
+
+
+def fraud_alerts_wall_clock(spark: SparkSession, tables_dir: str, clock: Callable[[DataFrame], DataFrame] = arrival_clock) -> DataFrame:
+    """The fraud rule with the one-minute limit on the clock at which transactions are processed.
+
+    ``clock`` adds that time as ``proc_ms``.  A live stream uses the real clock
+    (:func:`rivulet.streaming.jobs.run_wall_clock_job`).
+    """
+    tx = clock(read_table(spark, tables_dir, "transactions"))
     alerts = fraud.detect_fraud(tx, clock="proc_ms", small=SMALL, large=LARGE, within=ONE_MINUTE_MS)
     return alerts.select("seq", "account_id", "ts_ms", "amount", "prev_seq", "proc_ms")
 
@@ -211,13 +223,9 @@ WHERE rn = 1
 """
 
 
-def largest_transaction_wall_clock(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Largest transaction per account in 5-second windows of processing time.
-
-    A batch run processes all rows at one instant, so each account has one
-    window holding all its transactions.
-    """
-    tx = read_table(spark, tables_dir, "transactions").withColumn("proc_ms", F.unix_millis(F.current_timestamp()))
+def largest_transaction_wall_clock(spark: SparkSession, tables_dir: str, clock: Callable[[DataFrame], DataFrame] = arrival_clock) -> DataFrame:
+    """Largest transaction per account in 5-second windows of the clock at which they are processed."""
+    tx = clock(read_table(spark, tables_dir, "transactions"))
     return windows.window_max_row(
         tx, "account_id", "amount", "proc_ms", "seq", WINDOW_MS, ["seq", "ts_ms", "amount", "loc", "feed"]
     )

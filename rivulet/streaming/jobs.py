@@ -8,6 +8,7 @@ scans as in batch.  Restarted from its checkpoint, a job neither loses nor repea
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +16,9 @@ from pyspark.sql import functions as F
 
 from rivulet.operators.around import counts_around
 from rivulet.operators.asof import as_of
+from rivulet.operators.fraud import detect_fraud
 from rivulet.operators.history import validity_ranges
+from rivulet.operators.windows import window_max_row
 from rivulet.sinks.batches import write_batch
 from rivulet.sinks.keyed_tables import upsert
 from rivulet.sources.topics import log_changes
@@ -143,3 +146,36 @@ def run_with_rejects(records: DataFrame, valid: Column, origin: Column, raw: Col
 def run_latest_totals(totals: DataFrame, key: str, root: str, checkpoint: str, trigger: dict | None = None):
     """Stream running totals in update mode: a key's new total takes the place of the earlier one."""
     return run_batches(totals, checkpoint, lambda batch, number: upsert(batch, number, root, [key], replaced(key)), trigger, mode="update")
+
+
+def run_wall_clock_job(
+    transactions: DataFrame, root: str, checkpoint: str, clock: Callable[[], int] | None = None, trigger: dict | None = None,
+    within_ms: int = 60_000, window_ms: int = 5_000,
+):
+    """Judge transactions by the time at which they are processed.
+
+    ``<root>/alerts`` gets an alert where a small amount is followed by a large one within
+    ``within_ms``; ``<root>/largest`` holds the largest transaction per account and window of
+    ``window_ms``.  ``clock`` tells the time in epoch milliseconds, once for each micro-batch;
+    the system's clock is the default.
+    """
+    now = clock or (lambda: int(time.time() * 1000))
+    columns = ["seq", "account_id", "ts_ms", "amount", "loc", "feed"]
+
+    def apply(batch: DataFrame, number: int) -> None:
+        stamped = batch.select(*columns, F.lit(now()).cast("long").alias("proc_ms"))
+
+        def last(stored: DataFrame | None, new: DataFrame) -> DataFrame:
+            rows = new if stored is None else new.unionByName(stored)
+            alerts = detect_fraud(rows, clock="proc_ms", within=within_ms)
+            write_batch(alerts.join(new.select("seq"), "seq", "left_semi"), f"{root}/alerts", number)
+            newest = rows.groupBy("account_id").agg(F.max(F.struct("seq", "ts_ms", "amount", "loc", "feed", "proc_ms")).alias("r"))
+            return newest.select("account_id", "r.*").select(new.columns)
+
+        def largest(stored: DataFrame | None, new: DataFrame) -> DataFrame:
+            return window_max_row(new if stored is None else new.unionByName(stored.select(new.columns)), "account_id", "amount", "proc_ms", "seq", window_ms, [c for c in new.columns if c != "account_id"])
+
+        upsert(stamped, number, f"{root}/last", ["account_id"], last)
+        upsert(stamped, number, f"{root}/largest", ["account_id"], largest)
+
+    return run_batches(transactions, checkpoint, apply, trigger)
