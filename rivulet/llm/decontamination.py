@@ -37,12 +37,14 @@ ADDED = T.StructType([
 
 
 class Patterns(NamedTuple):
-    """Windows of one length in the order of the hash of their last words, and the jump table."""
+    """Distinct windows of one length in the order of the hash of their last words, the items that
+    hold each (from ``first`` on in ``item``), and the jump table."""
 
     length: int
     width: int
     last: np.ndarray
     start: np.ndarray
+    first: np.ndarray
     item: np.ndarray
     jumps: np.ndarray
 
@@ -67,20 +69,38 @@ class Searcher:
     def _patterns(self, length: int, windows: np.ndarray) -> Patterns:
         start, item = spread(self.words.first[:-1], windows), np.repeat(np.arange(len(windows)), windows)
         width = min(2, length)
-        last = _tail(self.hashes, start + length - 1, width)
+        whole = np.zeros(len(start), np.uint64)
+        for k in range(length):
+            whole = whole * np.uint64(BASE) + self.hashes[start + k]
+        _, one, same = np.unique(whole, return_index=True, return_inverse=True)
+        held = np.unique(same * len(windows) + item)
+        last = _tail(self.hashes, start[one] + length - 1, width)
         jumps = np.full(1 << max(12, 3 + len(self.hashes).bit_length()), length - width + 1, np.uint8)
         for k in range(width - 1, length):  # nearer to the end, so never a longer jump than one set before
             jumps[(_tail(self.hashes, start + k, width) & np.uint64(len(jumps) - 1)).astype(np.int64)] = length - 1 - k
         order = np.argsort(last, kind="stable")
-        return Patterns(length, width, last[order], start[order], item[order], jumps)
+        window, item = np.divmod(held, len(windows))
+        first = np.searchsorted(window, np.arange(len(one) + 1))
+        count = np.diff(first)[order]
+        item = item[spread(first[:-1][order], count)]
+        return Patterns(length, width, last[order], start[one][order], np.append(0, np.cumsum(count)), item, jumps)
 
     def search(self, texts: Texts, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """First word, number of words and item of every occurrence."""
+        """First word and number of words of every occurrence, and the pairs of row and item they
+        make, each once, as ``row * items + item``."""
         hashes = span_hashes(texts.data, words.start, words.end)
-        found = [self._occurrences(p, texts, words, hashes) for p in self.patterns]
-        return tuple(np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int64),) * 3
+        found, pairs = [(np.zeros(0, np.int64),) * 2], [np.zeros(0, np.int64)]
+        for p in self.patterns:
+            first, pattern = self._occurrences(p, texts, words, hashes)
+            found.append((first, np.full(len(first), p.length)))
+            row = np.searchsorted(words.first, first, "right") - 1
+            row, pattern = np.divmod(np.unique(row * len(p.start) + pattern), max(1, len(p.start)))
+            holders = p.first[pattern + 1] - p.first[pattern]
+            pairs.append(np.repeat(row, holders) * len(self.ids) + p.item[spread(p.first[pattern], holders)])
+        return *(np.concatenate(x) for x in zip(*found)), np.unique(np.concatenate(pairs))
 
-    def _occurrences(self, p: Patterns, texts: Texts, words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _occurrences(self, p: Patterns, texts: Texts, words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """First word and window of every occurrence."""
         places = np.maximum(np.diff(words.first) - p.length + 1, 0)  # where a window may end, in each row
         lanes = -(-places // LANE)
         lane = np.arange(int(lanes.sum())) - np.repeat(np.cumsum(lanes) - lanes, lanes)
@@ -105,7 +125,7 @@ class Searcher:
         for k in range(0, len(first), COMPARED):
             part = slice(k, k + COMPARED)
             same[part] = self._equal(texts, words, spread(first[part], np.full(len(first[part]), p.length)), spread(p.start[pattern[part]], np.full(len(first[part]), p.length))).reshape(-1, p.length).all(1)
-        return first[same], np.full(int(same.sum()), p.length), p.item[pattern[same]]
+        return first[same], pattern[same]
 
     def _equal(self, texts: Texts, words: Words, one: np.ndarray, other: np.ndarray) -> np.ndarray:
         """Whether words of the texts equal words of the items, byte by byte and without regard to ASCII case."""
@@ -156,10 +176,8 @@ def _searched(df: DataFrame, items: list, length: int, text: str, opens: bool, c
             texts = texts_of(batch.column(text))
             words = words_of(texts, WORDLIKE)
             n = len(words.start)
-            first, count, item = searcher.search(texts, words)
+            first, count, pairs = searcher.search(texts, words)
             marked = np.cumsum(np.bincount(first, minlength=n + 1) - np.bincount(first + count, minlength=n + 1))[:n] > 0
-            row = np.searchsorted(words.first, first, "right") - 1
-            pairs = np.unique(row * len(items) + item)
             found = [set() for _ in range(batch.num_rows)]
             for r, i in zip((pairs // max(1, len(items))).tolist(), searcher.ids[pairs % max(1, len(items))]):
                 if i is not None:
