@@ -119,16 +119,17 @@ def sample_tables(customers: np.ndarray, weight: np.ndarray, random: np.random.G
 
 
 def fit_letters(cells: np.ndarray, counts: np.ndarray, seed: int = 3) -> np.ndarray:
-    """The averaged chance of each letter in each restaurant, as one table of 16 bits of context by 256 letters for every length of context.
+    """The averaged chance of each letter in each restaurant of the longest contexts, as one table of 16 bits of context by 256 letters.
 
     ``cells`` has a restaurant for each length from 1 on and the letter.
     """
     random, letter = np.random.default_rng(seed), cells[:, -1]
-    rooms = [np.zeros(len(cells), np.int64), *cells[:, :-1].T]
-    sizes = [1] + [RESTAURANTS] * CONTEXT
+    # Restaurants are numbered by the contexts that occur: few of the short ones do.
+    known, rooms = zip(*(np.unique(room, return_inverse=True) for room in [np.zeros(len(cells), np.int64), *cells[:, :-1].T]))
+    sizes = [max(1, len(room)) for room in known]
     chances = [np.full((size, 256), 1 / 256, np.float32) for size in sizes]
     opened = [np.zeros(size) for size in sizes]
-    total = np.zeros_like(chances[-1])
+    total = np.zeros((RESTAURANTS, 256), np.float32)
     for sweep in range(BURN_IN + SAMPLES):
         customers, seatings = counts, []
         for k in range(CONTEXT, -1, -1):
@@ -150,8 +151,9 @@ def fit_letters(cells: np.ndarray, counts: np.ndarray, seed: int = 3) -> np.ndar
             upper = chances[k - 1][parents] if k else np.full((1, 256), 1 / 256, np.float32)
             np.multiply(back[:, None].astype(np.float32), upper, out=chances[k])
             chances[k][room, keys & 255] += (sums - DISCOUNT * tables) / (STRENGTH + guests[room])
-        if sweep >= BURN_IN:
-            total += chances[-1] / SAMPLES
+        if sweep >= BURN_IN:  # a context never seen has the chances of the empty one
+            total += chances[0] / SAMPLES
+            total[known[-1]] += (chances[-1] - chances[0]) / SAMPLES
     return total
 
 
