@@ -31,13 +31,15 @@ GROUP = 10_000
 LOOSE = 0.02
 
 
-def cut_documents(df: DataFrame, tokenizer: str, end_id: int, capacity: int, key: str = "doc_id", text: str = "text") -> DataFrame:
+def cut_documents(df: DataFrame, tokenizer: str, end_id: int, capacity: int, key: str = "doc_id", text: str = "text", forget: bool = False) -> DataFrame:
     """One row per piece of each document: ``key``, ``piece`` (from 0), ``start`` (the
     document's ids before it), ``length`` and ``ids`` (little-endian unsigned 32-bit).
 
     ``end_id`` closes every document.  Only documents of more than ``capacity`` ids are
     cut; then the first piece may be shorter and all others are full.  A null text is
     an empty one: a piece that holds ``end_id`` alone.  Repeated rows each give pieces.
+    With ``forget``, workers drop what their tokenizer has learned after each task, which
+    leaves memory to the stages that follow in the same session.
     """
     schema = T.StructType([
         T.StructField(key, df.schema[key].dataType),
@@ -62,6 +64,8 @@ def cut_documents(df: DataFrame, tokenizer: str, end_id: int, capacity: int, key
             binary = pa.BinaryArray.from_buffers(pa.binary(), len(row), [None, pa.py_buffer(ends), pa.py_buffer(ids)])
             columns = [batch.column("_key").take(pa.array(row)), pa.array(number.astype(np.int32)), pa.array(start), pa.array(length), binary]
             yield pa.RecordBatch.from_arrays(columns, schema.names)
+        if forget:
+            encoder.cache_clear()
 
     return df.select(F.col(key).alias("_key"), F.col(text).alias("_text")).mapInArrow(encode, schema)
 

@@ -35,9 +35,9 @@ def document_shards(spark: SparkSession, tables: str) -> DataFrame:
     return found.select("doc_id", "n_bytes", "shard", "shard_rows", "shard_bytes")
 
 
-def packed(docs: DataFrame, tokenizer: str) -> DataFrame:
+def packed(docs: DataFrame, tokenizer: str, forget: bool = False) -> DataFrame:
     """Cut and place documents; ``ids_crc32`` is the checksum of each piece's ids."""
-    pieces = packing.cut_documents(docs, tokenizer, END_ID, SEQUENCE_TOKENS)
+    pieces = packing.cut_documents(docs, tokenizer, END_ID, SEQUENCE_TOKENS, forget=forget)
     slim = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return packing.pack(slim, SEQUENCE_TOKENS).select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 

@@ -7,6 +7,7 @@ blocks are hashed in segments, which bounds the memory of the 8-byte work arrays
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from functools import cache
 from typing import NamedTuple
@@ -67,6 +68,9 @@ def blocks(batches: Iterator[pa.RecordBatch], column: str, size: int = BLOCK_BYT
             yield batch.slice(row, end - row)
             row = end
         pa.default_memory_pool().release_unused()  # a worker outlives its task
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # what numpy has freed goes back too, where the C library can
+    if trim:
+        trim(0)
 
 
 def words_of(texts: Texts, wordlike: np.ndarray) -> Words:

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rivulet.llm import lexical_search, mixing, phrases, queries
+from rivulet.llm import decontamination, lexical_search, mixing, personal_data, phrases, queries
 
 SMALL = [
     (1, None, None), (2, "", "en"), (3, " \t\n ", "en"), (4, "One", "de"), (5, "x" * 30_000, None),
@@ -189,3 +189,18 @@ def test_mixture_of_the_odd_documents(spark, odd_dir):
     texts = dict(spark.read.parquet(f"{odd_dir}/documents.parquet").select("doc_id", "text").collect())
     assert len(got) == len(texts)
     assert all(r["size"] == len(re.findall("[^ \t-\r]+", texts[r["doc_id"]] or "")) and r["taken"] <= 3 * r["size"] for r in got)
+
+
+def test_repeated_words_in_item_and_document_are_searched_quickly(spark):
+    """Equal windows of an item are one pattern; without that this takes a minute and a gigabyte."""
+    docs = spark.createDataFrame([(1, "Same " * 16_000), (2, "other words"), (3, "same " * 9)], "doc_id long, text string")
+    items = spark.createDataFrame([("a", "same " * 1000), ("b", "same " * 10), ("b", "same " * 12), ("c", "other")], "item_id string, text string")
+    found = decontamination.find_passages(docs, items, 10).select("doc_id", "n_hit", "item_ids").orderBy("doc_id").collect()
+    assert [tuple(r) for r in found] == [(1, 16_000, ["a", "b"]), (2, 1, ["c"]), (3, 0, [])]
+
+
+def test_address_with_very_many_labels(spark):
+    """A made-up address whose host has 100,000 labels."""
+    text = "x@" + "a." * 100_000 + "com"
+    found = personal_data.find_personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()["personal"]
+    assert [(s["kind"], s["start"], s["end"]) for s in found] == [("email", 0, len(text))]
