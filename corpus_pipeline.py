@@ -62,7 +62,7 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, tables: str) -> Dat
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Encode the documents and place them in sequences of 2,048 tokens."""
-    return queries.packed(docs, tokenizer_json())
+    return queries.packed(docs, tokenizer_json(), forget=True)
 
 
 STAGES = [
