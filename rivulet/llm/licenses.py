@@ -21,11 +21,18 @@ SPELLINGS = {
     "&": " and ",
 }
 
+#: Lines that say who holds the copyright: a sign, a year or a name follows the word.  Sentences
+#: of a licence that happen to begin a line with "copyright" or "(c)" are not among them.
+NOTICE = (
+    r"(?m)^[^\p{L}\p{N}\n(©]*+(?:©|(?i:copyright)[ \t:,]*+(?:(?i:\(c\))|©|(?i:by[ \t]+)?[<\[({]?(?:\d{4}|(?i:y{4}|year)\b))"
+    r"|(?i:\(c\))[ \t]*+(?i:copyright|[<\[({]?\d{4})"
+    r"|[Cc]opyright[ \t:,]++(?:by[ \t]+)?(?!(?:Holder|Owner|Notice|Law|Licen[cs]e|Act|Right|Treaty))\p{Lu}\p{Ll}*)[^\n]*+$"
+)
+
 
 def canonical_lines(text: Column) -> Column:
-    """The lines of a text in canonical form: lower-case words joined by one space, without copyright lines or empty ones."""
-    plain = F.lower(F.coalesce(text, F.lit("")))
-    plain = F.regexp_replace(plain, r"(?m)^[^\p{L}\p{N}\n(©]*+(?:copyright|\(c\)|©)[^\n]*+$", "")
+    """The lines of a text in canonical form: lower-case words joined by one space, without copyright notices or empty ones."""
+    plain = F.lower(F.regexp_replace(F.coalesce(text, F.lit("")), NOTICE, ""))
     for other, kept in SPELLINGS.items():
         plain = F.replace(plain, F.lit(other), F.lit(kept))
     lines = F.split(F.regexp_replace(plain, r"[^\p{L}\p{N}\n]++", " "), "\n")

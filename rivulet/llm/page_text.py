@@ -43,6 +43,8 @@ ABOUT = re.compile(r"(?:^|(?<=[\s_-]))(?:has|with|without|no|category|tag|format
 #: Elements and names whose articles are not the page's own: readers' comments, and teasers of other pages.
 FOREIGN_ELEMENTS = frozenset("nav footer aside menu dialog".split())
 FOREIGN = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|comments?|disqus|repl(?:y|ies)|respond|related|recommended)(?:$|[\s_-])", re.I)
+#: What a short block without any evidence lacks to stand as content between menus.
+NEUTRAL = 4
 CONTENT = re.compile(r"(?:^|[\s_-])(?:article|content|post|entry|story|main|body|text)(?:$|[\s_-])", re.I)
 
 
@@ -111,6 +113,7 @@ def _blocks(html: str) -> tuple[list[str], list[int], list[int]]:
             # paragraphs of one element are siblings: they share its number
             owners.append(owners[-1] if tag in ("p", "h1", "h2", "h3", "h4", "h5", "h6") else elements)
     parts.append(html[at:])
+    length += len(html) - at
     close()
     return texts, scores, parents
 
@@ -161,6 +164,8 @@ def minimum_cut(terminals: list[int], edges: list[tuple[int, int, int]]) -> list
 def main_text(html: str | None) -> str:
     """The content blocks of a page, one per line."""
     texts, scores, parents = _blocks(html or "")
+    if max(scores, default=1) <= 0:  # nothing looks like an article: short texts that are no boilerplate are the page's own
+        scores = [score + NEUTRAL for score in scores]
     edges, last = [], {}
     for i, parent in enumerate(parents):
         if i:

@@ -18,7 +18,7 @@ from rivulet.session import new_run_dir
 
 #: Bits of the hash.  The key decides the first ones; rows that share a key differ in the others by their text.
 BITS, KEY_BITS = 62, 40
-#: Bits tried at once beyond those that evenly filled shards need.
+#: Bits tried at once beyond those that evenly filled shards need: at most 512 cells for each limit's worth of bytes.
 STEP = 8
 
 
@@ -39,32 +39,46 @@ def assign_shards(df: DataFrame, limit: int, key: str = "doc_id", text: str = "t
     )
     total = rows.agg(F.sum("n_bytes")).first()[0] or 0
     path = new_run_dir(df.sparkSession, "shards")
-    placed, depth = [], max(0, (total // limit).bit_length() - 1)
+    placed, least, deepest = [], 0, min(BITS, (total // limit).bit_length() + STEP)
     while True:
-        deepest = min(BITS, depth + STEP)
         cell = F.shiftright("_hash", BITS - deepest)
-        _directory(rows.select(cell.alias("_cell"), "n_bytes"), depth, deepest, limit).write.parquet(f"{path}/{depth}")
-        directory = df.sparkSession.read.parquet(f"{path}/{depth}")
+        sums = f"{path}/sums-{least}"
+        _sizes(rows.select(cell.alias("_cell"), "n_bytes"), least, deepest).write.parquet(sums)
+        _directory(df.sparkSession.read.parquet(sums), least, deepest, limit).write.parquet(f"{path}/{least}")
+        directory = df.sparkSession.read.parquet(f"{path}/{least}")
         found = rows.withColumn("_cell", cell).join(directory, "_cell")
         placed.append(found.where("shard is not null"))
         if directory.where("shard is null").isEmpty():
             break
         rows = found.where("shard is null").select(rows.columns)
-        depth = deepest + 1
+        least, deepest = deepest + 1, min(BITS, deepest + STEP)
     return reduce(DataFrame.unionByName, placed).drop("_hash", "_cell")
 
 
-def _directory(rows: DataFrame, least: int, deepest: int, limit: int) -> DataFrame:
-    """The shard of every cell (a prefix of ``deepest`` bits): the shortest prefix of at
-    least ``least`` bits that fits the limit, or null where the cell itself must be split."""
+def _sizes(rows: DataFrame, least: int, deepest: int) -> DataFrame:
+    """Bytes and rows of every prefix with ``least`` to ``deepest`` bits."""
     cells = rows.groupBy("_cell").agg(F.sum("n_bytes").alias("_bytes"), F.count("*").alias("_rows"))
     levels = cells.withColumn("_depth", F.explode(F.sequence(F.lit(least), F.lit(deepest))))
     levels = levels.withColumn("_prefix", F.expr(f"shiftright(_cell, {deepest} - _depth)"))
-    sums = levels.groupBy("_depth", "_prefix").agg(F.sum("_bytes").alias("shard_bytes"), F.sum("_rows").alias("shard_rows"))
+    return levels.groupBy("_depth", "_prefix").agg(F.sum("_bytes").alias("shard_bytes"), F.sum("_rows").alias("shard_rows"))
+
+
+def _directory(sums: DataFrame, least: int, deepest: int, limit: int) -> DataFrame:
+    """The shard of every cell (a prefix of ``deepest`` bits), or null where the cell itself must be split.
+
+    A shard is a prefix that fits the limit while the one before its last bit does not.
+    """
     fits = (F.col("shard_bytes") <= limit) | (F.col("shard_rows") == 1) | (F.col("_depth") == BITS)
+    split = sums.where(~fits).select((F.col("_depth") + 1).alias("_depth"), F.col("_prefix").alias("_parent"))
+    children = sums.where(fits).withColumn("_parent", F.shiftright("_prefix", 1))
+    shards = children.where(F.col("_depth") == least).unionByName(children.where(F.col("_depth") > least).join(split, ["_depth", "_parent"], "left_semi"))
     bits = F.when(F.col("_depth") == 0, "").otherwise(F.expr("lpad(bin(_prefix), _depth, '0')"))
-    choice = F.min(F.when(fits, F.struct("_depth", bits.alias("shard"), "shard_rows", "shard_bytes"))).alias("_choice")
-    return levels.join(sums, ["_depth", "_prefix"]).groupBy("_cell").agg(choice).select("_cell", "_choice.shard", "_choice.shard_rows", "_choice.shard_bytes")
+    width = F.expr(f"shiftleft(1L, {deepest} - _depth)")
+    cells = F.explode(F.sequence(F.col("_prefix") * width, (F.col("_prefix") + 1) * width - 1))
+    over = sums.where(~fits & (F.col("_depth") == deepest))
+    return shards.select(cells.alias("_cell"), bits.alias("shard"), "shard_rows", "shard_bytes").unionByName(
+        over.select(F.col("_prefix").alias("_cell"), F.lit(None).cast("string").alias("shard"), "shard_rows", "shard_bytes")
+    )
 
 
 def write_shards(df: DataFrame, path: str) -> None:

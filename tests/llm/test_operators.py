@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import textwrap
 import zlib
 from collections import Counter
 from importlib.resources import files
@@ -98,6 +99,18 @@ def test_shards_fit_their_limit(spark, odd, none):
     assert sharding.assign_shards(none, 1000).count() == 0
 
 
+def test_only_shards_over_the_limit_are_split(spark):
+    """One long row among short ones; every split is checked against the sizes of all prefixes."""
+    df = spark.range(201).select(F.col("id").alias("doc_id"), F.expr("repeat('x', if(id = 200, 1000000, 100))").alias("text"))
+    for limit in (10_000, 3_000, 2_000_000):
+        rows = sharding.assign_shards(df, limit).toPandas()
+        shards = rows.groupby("shard")["n_bytes"].agg(["sum", "count"])
+        assert len(rows) == 201 and ((shards["sum"] <= limit) | (shards["count"] == 1)).all()
+        for name in shards.index[shards.index != ""]:
+            around = rows[rows["shard"].str.startswith(name[:-1])]
+            assert around["n_bytes"].sum() > limit and len(around) > 1
+
+
 def test_copies_of_a_hot_key_are_split(spark):
     copies = spark.range(500).select(F.lit(7).cast("long").alias("doc_id"), F.concat(F.lit("text "), "id").alias("text"))
     assert sharding.assign_shards(copies, 600).toPandas()["shard_bytes"].max() <= 600
@@ -218,6 +231,19 @@ def test_long_licences_and_usual_notices(spark):
     assert {line: found[line] for line in notices} == {line: (None, [name]) for line, name in notices.items()}
 
 
+def test_licences_wrapped_anew(spark):
+    """Lines that begin with "copyright" only through the wrapping belong to the text."""
+    known = licenses.digests(spark.createDataFrame(KNOWN, "license string, text string"))
+    folder, rows = files("rivulet.llm") / "license_files", []
+    for name in ("GPL-2.0", "GPL-3.0", "MPL-2.0"):
+        lines = (folder / f"{name}.txt").read_text().splitlines()
+        for width in (30, 45, 60):
+            kept = [[line] if "opyright (C)" in line else textwrap.wrap(line, width, break_long_words=False, break_on_hyphens=False) for line in lines]
+            rows.append((f"{name} {width}", "\n".join(sum(kept, []))))
+    found = {r["doc_id"]: r["license"] for r in licenses.scan(spark.createDataFrame(rows, "doc_id string, text string"), known).collect()}
+    assert found == {name: name.split()[0] for name, _ in rows}
+
+
 def test_cutoffs_hold_their_risk(spark, odd, none):
     chosen = random.Random(4)
     good = [(i, "en", 100, 500, chosen.choice([0] * 60 + [10]), 0, 0, 1) for i in range(3000)]
@@ -271,6 +297,13 @@ def test_names_around_an_article_do_not_hide_it(wrapper, element):
     assert page_text.main_text(page) == f"{text}\n{text}"
 
 
+def test_pages_without_an_article_keep_their_short_texts():
+    assert page_text.main_text("<div><p>Short text here.</p></div>") == "Short text here."
+    assert page_text.main_text("Plain text without any markup") == "Plain text without any markup"
+    assert page_text.main_text("<nav><a href=/>Home</a></nav><p>Hello</p><footer>Imprint</footer>") == "Hello"
+    assert page_text.main_text("<nav><a href=/>Home</a></nav>") == ""
+
+
 def test_minimum_cut_is_the_cheapest_labelling():
     chosen = random.Random(2)
     for _ in range(200):
