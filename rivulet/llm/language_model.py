@@ -1,19 +1,22 @@
-"""Scoring texts with a hierarchical Pitman-Yor model of words and their letters.
-
-Words sit in one Chinese restaurant.  A new table draws its word letter by letter: each
-letter (a byte) comes from the restaurant of the four before it, whose new tables draw
-from the restaurant of the last three, and so on up to one that all contexts share.  So a
-word never seen gets the chance that its spelling deserves.  Seatings are sampled by
-Gibbs, all customers of a dish at a time, and probabilities averaged over the samples.
-
-Texts are read once and stored in blocks: the distinct words of about 16 MB of text, and
-each text as numbers of these.  Only the distinct words of a block are counted,
-scored and sent back to it, which is a small part of the text at any size.
+"""Scoring texts with a hierarchical Pitman-Yor model of word pairs, words and letters.
+
+Each word has a Chinese restaurant of the words that follow it.  A new table there draws its
+word from the one restaurant that all contexts share, and a new table in that one spells it
+letter by letter, each letter from the restaurant of the two before it.  So a pair seen often
+is likely, a rare pair of usual words less so, and a word never seen gets the chance that its
+spelling deserves.  Seatings are sampled by Gibbs, each level given the others, and averaged.
+
+Texts are read once and stored in blocks: the distinct words of about 8 MB of text, and each
+text as numbers of these.  The pairs of a block travel once, as packed arrays of hashes, to the
+tasks that count them; the counts come back in the same order.  After that only the distinct
+words of blocks are exchanged, and each block samples the tables of its own pairs.  A draw
+depends on nothing but the pair, so all blocks that hold a pair agree on it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,14 +27,20 @@ from pyspark.sql import functions as F
 from rivulet.llm.textarrays import LOWER, WHITE, blocks, mix, span_hashes, spread, texts_of, words_of
 from rivulet.session import new_run_dir
 
-BLOCK = 16 << 20
-#: Discount and strength of every restaurant; letters of context; restaurants per number
-#: of letters (contexts are hashed), which bounds the letter model to 16.8 million counts.
+BLOCK = 8 << 20
+#: Discount and strength of every restaurant.
 DISCOUNT, STRENGTH = 0.6, 5.0
-CONTEXT, RESTAURANTS = 4, 1 << 16
+#: Letters (bytes) of context, and the restaurants that they can have: at most 16.8 million counts of letters at any size.
+CONTEXT, RESTAURANTS = 2, 1 << 16
 #: Samples dropped at first, and those averaged.
 BURN_IN, SAMPLES = 3, 4
+#: Times that the tables of word pairs are seated anew, given those of words.
+SWEEPS = 2
 END = 0x20
+#: Bytes of a pair's hash that tell it from others of its range.
+KEY_BYTES = 5
+
+Uniform = Callable[[np.ndarray, int], np.ndarray]
 
 
 def _stored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,8 +72,9 @@ def _stored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.array([inverse.astype(np.uint32).tobytes()], pa.binary()),
                 pa.ListArray.from_arrays(pa.array([0, len(spelled)], pa.int32()), spelled),
                 one(np.append(trained, int((~held).sum())), pa.int64()),
+                one(np.append(unique, np.uint64(0)).view(np.int64), pa.int64()),
             ],
-            ["block", "ids", "held", "counts", "tokens", "words", "trained"],
+            ["block", "ids", "held", "counts", "tokens", "words", "trained", "hashes"],
         )
         number += 1
 
@@ -77,7 +87,7 @@ def _contexts(letters: np.ndarray, start: np.ndarray) -> list[np.ndarray]:
         before = np.zeros(len(letters), np.uint64)
         before[back:] = letters[:-back]
         key = key * np.uint64(256) + np.where(place >= back, before, np.uint64(END))
-        found.append((mix(key + np.uint64(back)) & np.uint64(RESTAURANTS - 1)).astype(np.int64))
+        found.append(key.astype(np.int64))
     return found
 
 
@@ -91,20 +101,23 @@ def _spelled(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _letter_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each letter follows each context in the words given, with the restaurants of shorter contexts."""
+    """How often each letter follows each context in the words given."""
     for batch in batches:
         letters, start = _spelled(batch.column("word"))
-        rooms = np.stack([*_contexts(letters, start), letters.astype(np.int64)], 1)
-        _, first, count = np.unique(mix(mix(rooms[:, -2].astype(np.uint64) * np.uint64(256) + rooms[:, -1].astype(np.uint64)) + mix((rooms[:, 1] * RESTAURANTS + rooms[:, 2]).astype(np.uint64))), return_index=True, return_counts=True)
-        cells = rooms[first]
-        yield pa.RecordBatch.from_arrays([*(pa.array(np.ascontiguousarray(c)) for c in cells.T[1:]), pa.array(count)], [*(f"r{k}" for k in range(1, CONTEXT + 1)), "letter", "n"])
+        cells, count = np.unique(_contexts(letters, start)[-1] * 256 + letters, return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(count)], ["cell", "n"])
+
 
+def drawn(random: np.random.Generator) -> Uniform:
+    return lambda active, step: random.random(len(active))
 
-def sample_tables(customers: np.ndarray, weight: np.ndarray, random: np.random.Generator) -> np.ndarray:
+
+def sample_tables(customers: np.ndarray, weight: np.ndarray, uniform: Uniform) -> np.ndarray:
     """Tables at which the customers of each dish sit, if each opens one with a chance of
     ``weight`` against the customers seated before, less a discount per table.
 
     The first 64 are seated one by one, further ones in stretches that grow by half.
+    ``uniform`` gives a number from 0 to 1 for each of the dishes with these indices, at this step.
     """
     tables = (customers > 0).astype(np.int64)
     active, seated = np.flatnonzero(customers > 1), 1
@@ -112,31 +125,45 @@ def sample_tables(customers: np.ndarray, weight: np.ndarray, random: np.random.G
         stretch = 1 if seated < 64 else seated // 2
         arriving = np.minimum(customers[active] - seated, stretch)
         new = weight[active] / (weight[active] + seated + (arriving - 1) / 2 - DISCOUNT * tables[active])
-        tables[active] += random.random(len(active)) < new if stretch == 1 else np.minimum(random.poisson(new * arriving), arriving)
+        tables[active] += np.minimum(new * arriving + uniform(active, seated), arriving).astype(np.int64)
         seated += stretch
         active = active[customers[active] > seated]
     return tables
 
 
-def fit_letters(cells: np.ndarray, counts: np.ndarray, seed: int = 3) -> np.ndarray:
-    """The averaged chance of each letter in each restaurant of the longest contexts, as one table of 16 bits of context by 256 letters.
+class Spelling(NamedTuple):
+    """Chances of each letter after contexts, and the row of each context (0 for those never seen)."""
+
+    row: np.ndarray
+    chances: np.ndarray
+
+    def log_chance(self, column: pa.Array) -> np.ndarray:
+        """The natural logarithm of the chance that the letters give each word."""
+        letters, start = _spelled(column)
+        if not len(start):
+            return np.zeros(0)
+        return np.add.reduceat(np.log(self.chances[self.row[_contexts(letters, start)[-1]], letters].astype(np.float64)), start)
+
 
-    ``cells`` has a restaurant for each length from 1 on and the letter.
+def fit_letters(cells: np.ndarray, counts: np.ndarray, seed: int = 3) -> Spelling:
+    """The averaged chance of each letter in each restaurant of the longest contexts.
+
+    A cell is a context and the letter after it, in 8 bits each, the nearest letter first.
     """
-    random, letter = np.random.default_rng(seed), cells[:, -1]
-    # Restaurants are numbered by the contexts that occur: few of the short ones do.
-    known, rooms = zip(*(np.unique(room, return_inverse=True) for room in [np.zeros(len(cells), np.int64), *cells[:, :-1].T]))
+    uniform, letter = drawn(np.random.default_rng(seed)), cells & 255
+    # Restaurants are numbered by the contexts that occur.
+    known, rooms = zip(*(np.unique(cells >> 8 * (CONTEXT - k + 1) if k else cells * 0, return_inverse=True) for k in range(CONTEXT + 1)))
     sizes = [max(1, len(room)) for room in known]
     chances = [np.full((size, 256), 1 / 256, np.float32) for size in sizes]
     opened = [np.zeros(size) for size in sizes]
-    total = np.zeros((RESTAURANTS, 256), np.float32)
+    total = np.zeros((1 + len(known[-1]), 256), np.float32)
     for sweep in range(BURN_IN + SAMPLES):
         customers, seatings = counts, []
         for k in range(CONTEXT, -1, -1):
             keys, first, inverse = np.unique(rooms[k] * 256 + letter, return_index=True, return_inverse=True)
             sums = np.bincount(inverse, customers, len(keys)).astype(np.int64)
             parent = chances[k - 1][rooms[k - 1][first], letter[first]] if k else 1 / 256
-            tables = sample_tables(sums, (STRENGTH + DISCOUNT * opened[k][keys >> 8]) * parent, random)
+            tables = sample_tables(sums, (STRENGTH + DISCOUNT * opened[k][keys >> 8]) * parent, uniform)
             seatings.append((k, keys, sums, tables))
             # a cell stands for its key's tables once, where the key first occurs
             customers = np.zeros(len(letter), np.int64)
@@ -152,17 +179,127 @@ def fit_letters(cells: np.ndarray, counts: np.ndarray, seed: int = 3) -> np.ndar
             np.multiply(back[:, None].astype(np.float32), upper, out=chances[k])
             chances[k][room, keys & 255] += (sums - DISCOUNT * tables) / (STRENGTH + guests[room])
         if sweep >= BURN_IN:  # a context never seen has the chances of the empty one
-            total += chances[0] / SAMPLES
-            total[known[-1]] += (chances[-1] - chances[0]) / SAMPLES
-    return total
+            total[0] += chances[0][0] / SAMPLES
+            total[1:] += chances[-1][: len(known[-1])] / SAMPLES
+    row = np.zeros(RESTAURANTS, np.int32)
+    row[known[-1]] = 1 + np.arange(len(known[-1]))
+    return Spelling(row, total)
+
+
+class Pairs(NamedTuple):
+    """The distinct pairs of a block in the order of their hashes: the numbers of both words.  ``word`` and ``at`` are the word and the pair at each place of the texts, ends included."""
+
+    key: np.ndarray
+    context: np.ndarray
+    follower: np.ndarray
+    word: np.ndarray
+    at: np.ndarray
+
+
+def _pairs(batch: pa.RecordBatch, k: int) -> Pairs:
+    tokens = np.frombuffer(batch.column("tokens")[k].as_buffer(), np.uint32).astype(np.int64)
+    hashes = batch.column("hashes")[k].values.to_numpy().view(np.uint64)
+    word = np.insert(tokens, np.cumsum(_list(batch, "counts", k)), len(hashes) - 1)
+    pairs, at = np.unique(np.append(len(hashes) - 1, word[:-1]) * len(hashes) + word, return_inverse=True)
+    context, follower = np.divmod(pairs, len(hashes))
+    key = mix(mix(hashes[context] + np.uint64(1)) + hashes[follower])
+    order = np.argsort(key)
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
+    return Pairs(key[order], context[order], follower[order], word, place[at])
+
+
+def _list(batch: pa.RecordBatch, name: str, k: int) -> np.ndarray:
+    return batch.column(name)[k].values.to_numpy(zero_copy_only=False)
 
 
-def _spelling(column: pa.Array, chances: np.ndarray) -> np.ndarray:
-    """The natural logarithm of the chance that the letters give each word."""
-    letters, start = _spelled(column)
-    if not len(start):
-        return np.zeros(0)
-    return np.add.reduceat(np.log(chances[_contexts(letters, start)[-1], letters].astype(np.float64)), start)
+def _short(values: np.ndarray) -> tuple[bytes, bytes]:
+    """Numbers in one byte each, and those from 255 on in four more."""
+    low = np.minimum(values, 255).astype(np.uint8)
+    return low.tobytes(), values[low == 255].astype(np.uint32).tobytes()
+
+
+def _long(low: bytes, high: bytes) -> np.ndarray:
+    values = np.frombuffer(low, np.uint8).astype(np.int64)
+    values[values == 255] = np.frombuffer(high, np.uint32)
+    return values
+
+
+def _count_pairs(texts: DataFrame, ranges: int) -> DataFrame:
+    """For each block and range of hashes: twice the training count of each of its pairs, plus 1 in one of the blocks that hold the pair."""
+
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(batch.num_rows):
+                pairs = _pairs(batch, k)
+                trained = np.repeat(~_list(batch, "held", k), _list(batch, "counts", k) + 1)
+                count = np.bincount(pairs.at[trained], minlength=len(pairs.key))
+                of = ((pairs.key >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int32)
+                cuts = np.append(np.flatnonzero(np.append(True, of[1:] != of[:-1])), len(of))
+                keys = pairs.key.view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES]
+                rows = [(keys[a:b].tobytes(), *_short(count[a:b])) for a, b in zip(cuts, cuts[1:])]
+                columns = [pa.array(c, pa.binary()) for c in zip(*rows)]
+                yield pa.RecordBatch.from_arrays([pa.array(of[cuts[:-1]]), pa.repeat(batch.column("block")[k], len(rows)), *columns], ["range", "block", "keys", "low", "high"])
+
+    def merged(table: pa.Table) -> pa.Table:
+        parts = table.column("keys").to_pylist()
+        ends = np.cumsum([0, *(len(x) // KEY_BYTES for x in parts)])
+        keys = np.zeros((ends[-1], 8), np.uint8)
+        keys[:, :KEY_BYTES] = np.frombuffer(b"".join(parts), np.uint8).reshape(-1, KEY_BYTES)
+        keys = keys.view(np.uint64).ravel()
+        count = _long(*(b"".join(table.column(c).to_pylist()) for c in ("low", "high")))
+        order = np.argsort(keys, kind="stable")
+        first = np.flatnonzero(np.append(True, keys[order][1:] != keys[order][:-1]))
+        found = np.empty(len(keys), np.int64)
+        found[order] = np.repeat(2 * np.add.reduceat(count[order], first), np.diff(np.append(first, len(keys))))
+        found[order[first]] += 1
+        low, high = zip(*(_short(found[a:b]) for a, b in zip(ends, ends[1:])))
+        return pa.table([table.column("block"), table.column("range"), pa.array(low, pa.binary()), pa.array(high, pa.binary())], ["block", "range", "low", "high"])
+
+    rows = texts.select("block", "held", "counts", "tokens", "hashes").mapInArrow(packed, "range int, block long, keys binary, low binary, high binary")
+    return rows.groupBy("range").applyInArrow(merged, "block long, range int, low binary, high binary")
+
+
+def _seated(batch: pa.RecordBatch, k: int) -> tuple[Pairs, np.ndarray, np.ndarray, np.ndarray, pa.StructArray]:
+    """The pairs of a block, their counts, whether they are this block's to report, their mean number of tables, and what is known of its words."""
+    pairs, parts, words = _pairs(batch, k), batch.column("seen")[k].values, batch.column("answers")[k].values
+    found = _long(*(b"".join(parts.field(c).to_pylist()) for c in ("low", "high")))
+    count, own = found >> 1, found & 1 > 0
+    prior, opened = (words.field(c).to_numpy() for c in ("prior", "opened"))
+    weight, tables = (STRENGTH + DISCOUNT * opened[pairs.context]) * prior[pairs.follower], np.zeros(len(count))
+    for sample in range(SAMPLES):
+        # the pair's hash and the step decide each draw
+        uniform = lambda active, step: (mix(pairs.key[active] + np.uint64(step * SAMPLES + sample)) >> np.uint64(11)) / 2.0**53
+        tables += sample_tables(count, weight, uniform) / SAMPLES
+    return pairs, count, own, tables, words
+
+
+def _tables_of_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each word of a block: tables in its own restaurant, and tables that serve it in others."""
+    for batch in batches:
+        for k in range(batch.num_rows):
+            pairs, _, own, tables, words = _seated(batch, k)
+            sums = [np.bincount(x[own], tables[own], len(words)) for x in (pairs.context, pairs.follower)]
+            yield pa.RecordBatch.from_arrays([batch.column("hashes")[k].values, *map(pa.array, sums)], ["hash", "tables", "served"])
+
+
+def _seat_words(words: DataFrame, opened: float, path: str) -> tuple[DataFrame, float]:
+    """Add ``chance`` to words with ``customers`` in the shared restaurant, and return its number of tables."""
+
+    def seat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        uniform = drawn(np.random.default_rng(TaskContext.get().partitionId()))
+        for batch in batches:
+            customers, spelled = (batch.column(c).to_numpy() for c in ("customers", "spelled"))
+            weight, guests = (STRENGTH + DISCOUNT * opened) * spelled, np.ceil(customers).astype(np.int64)
+            tables = np.mean([sample_tables(guests, weight, uniform) for _ in range(SAMPLES)], 0)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.minimum(tables, customers))], [*batch.schema.names, "shared"])
+
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in words.schema) + ", shared double"
+    words.mapInArrow(seat, schema).write.parquet(path)
+    seated = words.sparkSession.read.parquet(path)
+    guests, tables = (x or 0.0 for x in seated.agg(F.sum("customers"), F.sum("shared")).first())
+    chance = (F.col("customers") - DISCOUNT * F.col("shared") + (STRENGTH + DISCOUNT * tables) * F.col("spelled")) / (STRENGTH + guests)
+    return seated.withColumn("chance", F.greatest(chance, F.lit(1e-300))).drop("shared"), tables
 
 
 def score_texts(df: DataFrame, held_out: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -177,58 +314,57 @@ def score_texts(df: DataFrame, held_out: Column, key: str = "doc_id", text: str
     spark, path = df.sparkSession, new_run_dir(df.sparkSession, "language-model")
     kind = df.schema[key].dataType.simpleString()
     rows = df.select(F.col(key).alias("id"), F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col(text).alias("_text"))
-    stored = f"block long, ids array<{kind}>, held array<boolean>, counts array<long>, tokens binary, words array<binary>, trained array<long>"
+    stored = f"block long, ids array<{kind}>, held array<boolean>, counts array<long>, tokens binary, words array<binary>, trained array<long>, hashes array<long>"
     rows.mapInArrow(_stored, stored).write.option("compression", "zstd").parquet(f"{path}/blocks")
     texts = spark.read.parquet(f"{path}/blocks")
-    entries = texts.select("block", F.posexplode(F.arrays_zip("words", "trained")).alias("place", "w")).select("block", "place", F.col("w.words").alias("word"), F.col("w.trained").alias("trained"))
-    entries.groupBy("word").agg(F.sum("trained").alias("seen")).write.parquet(f"{path}/words")
+    _count_pairs(texts, max(1, texts.count())).write.parquet(f"{path}/pairs")
+    seen = spark.read.parquet(f"{path}/pairs").groupBy("block").agg(F.sort_array(F.collect_list(F.struct("range", "low", "high"))).alias("seen"))
+
+    entries = texts.select(F.explode(F.arrays_zip("hashes", "words", "trained")).alias("w")).select("w.*")
+    entries.groupBy("hashes", "words").agg(F.sum("trained").alias("seen")).select(F.col("hashes").alias("hash"), F.col("words").alias("word"), "seen").write.parquet(f"{path}/words")
     words = spark.read.parquet(f"{path}/words")
     n, v = words.agg(F.coalesce(F.sum("seen"), F.lit(0)), F.count_if(F.col("seen") > 0)).first()
-    letters = words.where("seen > 0").select("word").mapInArrow(_letter_counts, ", ".join(f"r{k} long" for k in range(1, CONTEXT + 1)) + ", letter long, n long")
-    cells = letters.groupBy(letters.columns[:-1]).agg(F.sum("n").alias("n")).toPandas().to_numpy(np.int64).reshape(-1, CONTEXT + 2)
-    chances = spark.sparkContext.broadcast(fit_letters(cells[:, :-1], cells[:, -1]))
+    cells = words.where("seen > 0").select("word").mapInArrow(_letter_counts, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+    letters = spark.sparkContext.broadcast(fit_letters(cells["cell"].to_numpy(np.int64), cells["n"].to_numpy(np.int64)))
 
-    def seated(batches: Iterator[pa.RecordBatch], opened: float, samples: int) -> Iterator[tuple]:
-        random = np.random.default_rng([samples, TaskContext.get().partitionId()])
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            seen, spelled = batch.column("seen").to_numpy(), np.exp(_spelling(batch.column("word"), chances.value))
-            tables = [sample_tables(seen, (STRENGTH + DISCOUNT * opened) * spelled, random) for _ in range(samples)]
-            yield batch, seen, spelled, tables
+            spelled = np.exp(np.maximum(letters.value.log_chance(batch.column("word")), -690))
+            yield pa.RecordBatch.from_arrays([batch.column("hash"), batch.column("seen"), pa.array(spelled)], ["hash", "seen", "spelled"])
+
+    words.mapInArrow(spell, "hash long, seen long, spelled double").write.parquet(f"{path}/spelled")
+    letters.destroy()
+
+    # At first all words sit in the shared restaurant, and contexts have tables by a usual power of their size.
+    first = spark.read.parquet(f"{path}/spelled").withColumn("customers", F.col("seen").cast("double"))
+    known, shared = _seat_words(first, v, f"{path}/sweep-0")
+    known = known.withColumn("tables", F.pow("seen", F.lit(0.75)))
+    places = texts.select("block", F.posexplode("hashes").alias("place", "hash"))
 
-    def count(batches: Iterator[pa.RecordBatch], opened: float) -> Iterator[pa.RecordBatch]:
-        for _, _, _, tables in seated(batches, opened, 1):
-            yield pa.RecordBatch.from_arrays([pa.array([int(tables[0].sum())])], ["tables"])
+    def informed(values: DataFrame) -> DataFrame:
+        """Blocks with the counts of their pairs and the values of their words."""
+        answers = places.join(values, "hash").groupBy("block").agg(F.sort_array(F.collect_list(F.struct("place", *values.columns[1:]))).alias("answers"))
+        return texts.select("block", "ids", "held", "counts", "tokens", "hashes").join(seen, "block").join(answers, "block")
 
-    opened = v
-    for _ in range(2):
-        opened = words.mapInArrow(lambda x, opened=opened: count(x, opened), "tables long").agg(F.sum("tables")).first()[0] or 0
+    for sweep in range(1, SWEEPS + 1):
+        before = known.select("hash", "seen", "spelled", F.col("chance").alias("prior"), F.col("tables").alias("opened"))
+        now = informed(before.select("hash", "prior", "opened")).drop("ids", "held")
+        sums = now.mapInArrow(_tables_of_words, "hash long, tables double, served double").groupBy("hash").agg(F.sum("tables").alias("tables"), F.sum("served").alias("customers"))
+        known, shared = _seat_words(before.join(sums, "hash"), shared, f"{path}/sweep-{sweep}")
 
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, seen, spelled, tables in seated(batches, opened, SAMPLES):
-            own = np.where(seen > 0, seen - DISCOUNT * np.mean(tables, 0), 0)
-            chance = (own + (STRENGTH + DISCOUNT * opened) * spelled) / (STRENGTH + n)
-            base = np.log10((seen + 0.1) / (n + 0.1 * (v + 1)))
-            columns = [np.log10(np.maximum(chance, 1e-300)), base]
-            yield pa.RecordBatch.from_arrays([batch.column("word"), *map(pa.array, columns)], ["word", "score", "base"])
-
-    scored = words.mapInArrow(scores, "word binary, score double, base double").select(F.xxhash64("word").alias("hash"), F.col("score").cast("float"), "base")
-    answers = texts.select("block", F.posexplode("words").alias("place", "word")).select("block", "place", F.xxhash64("word").alias("hash")).join(scored, "hash")
-    answers = answers.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("place", "score", "base"))).alias("answers"))
-    unseen = np.log10(np.array([0.1]) / (n + 0.1 * (v + 1)))[0]
-
-    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(batch.num_rows):
-                one = lambda name: batch.column(name)[k].values
-                answer = one("answers")
-                values = [answer.field(c).to_numpy(zero_copy_only=False).astype(np.float64) for c in ("score", "base")]
-                values.append((values[1] > unseen + 1e-9).astype(np.float64))
-                tokens, ends = np.frombuffer(batch.column("tokens")[k].as_buffer(), np.uint32), np.append(0, np.cumsum(one("counts").to_numpy()))
-                score, base, known = (np.add.reduceat(np.append(x[tokens], 0), ends[:-1]) * (np.diff(ends) > 0) + x[-1] for x in values)
-                columns = [one("ids"), one("held"), pa.array(np.diff(ends) + 1), pa.array(known.round().astype(np.int64)), pa.array(base), pa.array(score)]
+                pairs, count, _, tables, answers = _seated(batch, k)
+                often, chance, opened = (answers.field(c).to_numpy() for c in ("seen", "chance", "tables"))
+                back = (STRENGTH + DISCOUNT * opened[pairs.context]) * chance[pairs.follower]
+                score = np.log10((count - DISCOUNT * tables + back) / (STRENGTH + often[pairs.context]))
+                base = np.log10((often + 0.1) / (n + 0.1 * (v + 1)))
+                size = _list(batch, "counts", k) + 1
+                sums = [np.add.reduceat(x, np.cumsum(size) - size) for x in ((often > 0).astype(np.int64)[pairs.word], base[pairs.word], score[pairs.at])]
+                columns = [batch.column("ids")[k].values, batch.column("held")[k].values, pa.array(size), *map(pa.array, sums)]
                 yield pa.RecordBatch.from_arrays(columns, ["id", "held_out", "n_tokens", "n_known", "base_score", "score"])
 
-    found = texts.select("block", "ids", "held", "counts", "tokens").join(answers, "block").drop("block")
-    result = found.mapInArrow(sums, f"id {kind}, held_out boolean, n_tokens long, n_known long, base_score double, score double")
+    result = informed(known.select("hash", "prior", "opened", "seen", "chance", "tables")).mapInArrow(scores, f"id {kind}, held_out boolean, n_tokens long, n_known long, base_score double, score double")
     perplexity = F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")).alias("perplexity")
     return result.select(F.col("id").alias(key), "held_out", "n_tokens", "n_known", F.lit(n).cast("long").alias("train_tokens"), "base_score", "score", perplexity)

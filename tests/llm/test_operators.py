@@ -329,3 +329,19 @@ def test_language_model_counts_and_learns(spark, odd, none):
         assert rows["n_known"][i] == sum(w in seen for w in found) and rows["train_tokens"][i] == seen.total()
     assert rows["score"].notna().all() and (rows["score"] < 0).all()
     assert language_model.score_texts(none, held).count() == 0
+
+
+def test_word_order_counts(spark):
+    """Invented sentences of fixed pairs: held-out ones are likelier than the same words shuffled, and than single words alone say."""
+    chosen = random.Random(8)
+    pairs = [f"left{k} right{k}" for k in range(60)]
+    texts = {i: " ".join(chosen.choice(pairs) for _ in range(20)) for i in range(300)}
+    for i in range(250, 300):
+        mixed = texts[i].split()
+        chosen.shuffle(mixed)
+        texts[1000 + i] = " ".join(mixed)
+    df = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    rows = language_model.score_texts(df, F.col("doc_id") >= 250).toPandas().set_index("doc_id")
+    for i in range(250, 300):
+        assert rows["score"][i] > rows["score"][1000 + i] + 5 and rows["score"][i] > rows["base_score"][i] + 5
+
