@@ -7,10 +7,11 @@ is likely, a rare pair of usual words less so, and a word never seen gets the ch
 spelling deserves.  Seatings are sampled by Gibbs, each level given the others, and averaged.
 
 Texts are read once and stored in blocks: the distinct words of about 8 MB of text, and each
-text as numbers of these.  The pairs of a block travel once, as packed arrays of hashes, to the
-tasks that count them; the counts come back in the same order.  After that only the distinct
-words of blocks are exchanged, and each block samples the tables of its own pairs.  A draw
-depends on nothing but the pair, so all blocks that hold a pair agree on it.
+text as numbers of these.  The pairs and words of a block travel as packed arrays of hashes, one
+for each range of hashes, to the tasks that count them; the counts come back in the same order.
+Each block samples the tables of its own pairs.  A draw depends on nothing but the pair and its
+counts, so all blocks that hold a pair agree on it.  The tables then go to the shared
+restaurant in the same way.
 """
 
 from __future__ import annotations
@@ -34,15 +35,25 @@ DISCOUNT, STRENGTH = 0.6, 5.0
 CONTEXT, RESTAURANTS = 2, 1 << 16
 #: Samples dropped at first, and those averaged.
 BURN_IN, SAMPLES = 3, 4
-#: Times that the tables of word pairs are seated anew, given those of words.
-SWEEPS = 2
 END = 0x20
-#: Bytes of a pair's hash that tell it from others of its range.
+#: Stands for the hash of a text's end, after those of all words.
+LAST = np.uint64((1 << 64) - 1)
+#: Bytes of a hash that tell it from others of its range.
 KEY_BYTES = 5
 
 Uniform = Callable[[np.ndarray, int], np.ndarray]
 
 
+def _planes(numbers: np.ndarray) -> bytes:
+    """Numbers below 2 ** 32, compressed: first their lowest bytes, then the next ones."""
+    return pa.compress(np.ascontiguousarray(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes(), "zstd", asbytes=True)
+
+
+def _numbers(planes: bytes, count: int) -> np.ndarray:
+    plain = np.frombuffer(pa.decompress(planes, 4 * count, "zstd", asbytes=True), np.uint8).reshape(4, count)
+    return np.ascontiguousarray(plain.T).view("<u4").ravel().astype(np.int64)
+
+
 def _stored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Blocks of texts: ids, marks and lengths, tokens as numbers of the block's words, and these with their training counts.
 
@@ -69,10 +80,10 @@ def _stored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.ListArray.from_arrays(pa.array([0, batch.num_rows], pa.int32()), batch.column("id")),
                 one(held, pa.bool_()),
                 one(count, pa.int64()),
-                pa.array([inverse.astype(np.uint32).tobytes()], pa.binary()),
+                pa.array([_planes(inverse)], pa.binary()),
                 pa.ListArray.from_arrays(pa.array([0, len(spelled)], pa.int32()), spelled),
                 one(np.append(trained, int((~held).sum())), pa.int64()),
-                one(np.append(unique, np.uint64(0)).view(np.int64), pa.int64()),
+                pa.array([np.append(unique, LAST).tobytes()], pa.binary()),
             ],
             ["block", "ids", "held", "counts", "tokens", "words", "trained", "hashes"],
         )
@@ -101,11 +112,12 @@ def _spelled(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _letter_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each letter follows each context in the words given."""
+    """How often each letter follows each context in the training words of each block."""
     for batch in batches:
-        letters, start = _spelled(batch.column("word"))
-        cells, count = np.unique(_contexts(letters, start)[-1] * 256 + letters, return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(count)], ["cell", "n"])
+        for k in range(batch.num_rows):
+            letters, start = _spelled(batch.column("words")[k].values.filter(pa.array(_list(batch, "trained", k) > 0)))
+            cells, count = np.unique(_contexts(letters, start)[-1] * 256 + letters, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(count)], ["cell", "n"])
 
 
 def drawn(random: np.random.Generator) -> Uniform:
@@ -196,110 +208,164 @@ class Pairs(NamedTuple):
     at: np.ndarray
 
 
+def _list(batch: pa.RecordBatch, name: str, k: int) -> np.ndarray:
+    return batch.column(name)[k].values.to_numpy(zero_copy_only=False)
+
+
+def _array(batch: pa.RecordBatch, name: str, k: int, kind: type) -> np.ndarray:
+    return np.frombuffer(batch.column(name)[k].as_buffer(), kind)
+
+
 def _pairs(batch: pa.RecordBatch, k: int) -> Pairs:
-    tokens = np.frombuffer(batch.column("tokens")[k].as_buffer(), np.uint32).astype(np.int64)
-    hashes = batch.column("hashes")[k].values.to_numpy().view(np.uint64)
-    word = np.insert(tokens, np.cumsum(_list(batch, "counts", k)), len(hashes) - 1)
+    counts, hashes = _list(batch, "counts", k), _array(batch, "hashes", k, np.uint64)
+    tokens = _numbers(batch.column("tokens")[k].as_py(), int(counts.sum()))
+    word = np.insert(tokens, np.cumsum(counts), len(hashes) - 1)
     pairs, at = np.unique(np.append(len(hashes) - 1, word[:-1]) * len(hashes) + word, return_inverse=True)
     context, follower = np.divmod(pairs, len(hashes))
-    key = mix(mix(hashes[context] + np.uint64(1)) + hashes[follower])
+    key = mix(mix(hashes[context] + np.uint64(2)) + hashes[follower])
     order = np.argsort(key)
     place = np.empty(len(order), np.int64)
     place[order] = np.arange(len(order))
     return Pairs(key[order], context[order], follower[order], word, place[at])
 
 
-def _list(batch: pa.RecordBatch, name: str, k: int) -> np.ndarray:
-    return batch.column(name)[k].values.to_numpy(zero_copy_only=False)
-
-
 def _short(values: np.ndarray) -> tuple[bytes, bytes]:
-    """Numbers in one byte each, and those from 255 on in four more."""
+    """Numbers in one byte each, and those from 255 on in eight more."""
     low = np.minimum(values, 255).astype(np.uint8)
-    return low.tobytes(), values[low == 255].astype(np.uint32).tobytes()
+    return low.tobytes(), values[low == 255].astype(np.int64).tobytes()
 
 
 def _long(low: bytes, high: bytes) -> np.ndarray:
     values = np.frombuffer(low, np.uint8).astype(np.int64)
-    values[values == 255] = np.frombuffer(high, np.uint32)
+    values[values == 255] = np.frombuffer(high, np.int64)
     return values
 
 
-def _count_pairs(texts: DataFrame, ranges: int) -> DataFrame:
-    """For each block and range of hashes: twice the training count of each of its pairs, plus 1 in one of the blocks that hold the pair."""
+def _ranges(keys: np.ndarray, ranges: int) -> tuple[np.ndarray, list[tuple[int, int]], list[bytes]]:
+    """Ascending hashes by range: the ranges that occur, their slices, and the bytes that tell hashes apart in there."""
+    of = ((keys >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int32)
+    cuts = np.append(np.flatnonzero(np.append(True, of[1:] != of[:-1])), len(of)).tolist()
+    short = keys.view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES]
+    slices = list(zip(cuts, cuts[1:]))
+    return of[cuts[:-1]], slices, [short[a:b].tobytes() for a, b in slices]
+
+
+class Range(NamedTuple):
+    """The hashes that several blocks sent for one range: an order that brings equal ones together, where each begins in it, how often each was sent, and where each block's part ends."""
+
+    key: np.ndarray
+    order: np.ndarray
+    first: np.ndarray
+    times: np.ndarray
+    slices: list[tuple[int, int]]
+
+    def sums(self, values: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(values[self.order], self.first)
+
+    def back(self, values: np.ndarray) -> np.ndarray:
+        """A value for each hash, in the order in which the blocks sent them."""
+        found = np.empty(len(self.order), values.dtype)
+        found[self.order] = np.repeat(values, self.times)
+        return found
+
+
+def _range(column: pa.ChunkedArray) -> Range:
+    parts = column.to_pylist()
+    ends = np.cumsum([0, *(len(x) // KEY_BYTES for x in parts)]).tolist()
+    keys = np.zeros((ends[-1], 8), np.uint8)
+    keys[:, :KEY_BYTES] = np.frombuffer(b"".join(parts), np.uint8).reshape(-1, KEY_BYTES)
+    keys = keys.view(np.uint64).ravel()
+    order = np.argsort(keys, kind="stable")
+    ascending = keys[order]
+    first = np.flatnonzero(np.append(True, ascending[1:] != ascending[:-1]))
+    return Range(ascending[first], order, first, np.diff(np.append(first, len(keys))), list(zip(ends, ends[1:])))
+
+
+def _count(texts: DataFrame, ranges: int) -> DataFrame:
+    """For each block and range of hashes: twice the training count of each of its pairs, plus 1 in one of the blocks that hold the pair.
+
+    Ranges from ``ranges`` on tell the same of words.  ``total`` and ``known`` add up to all training counts and to the number of hashes that have one.
+    """
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(batch.num_rows):
                 pairs = _pairs(batch, k)
                 trained = np.repeat(~_list(batch, "held", k), _list(batch, "counts", k) + 1)
-                count = np.bincount(pairs.at[trained], minlength=len(pairs.key))
-                of = ((pairs.key >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int32)
-                cuts = np.append(np.flatnonzero(np.append(True, of[1:] != of[:-1])), len(of))
-                keys = pairs.key.view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES]
-                rows = [(keys[a:b].tobytes(), *_short(count[a:b])) for a, b in zip(cuts, cuts[1:])]
-                columns = [pa.array(c, pa.binary()) for c in zip(*rows)]
-                yield pa.RecordBatch.from_arrays([pa.array(of[cuts[:-1]]), pa.repeat(batch.column("block")[k], len(rows)), *columns], ["range", "block", "keys", "low", "high"])
+                sent = [(pairs.key, np.bincount(pairs.at[trained], minlength=len(pairs.key)), 0), (_array(batch, "hashes", k, np.uint64), _list(batch, "trained", k), ranges)]
+                for keys, count, offset in sent:
+                    of, slices, short = _ranges(keys, ranges)
+                    low, high = zip(*(_short(count[a:b]) for a, b in slices))
+                    columns = [pa.array(c, pa.binary()) for c in (short, low, high)]
+                    yield pa.RecordBatch.from_arrays([pa.array(of + np.int32(offset)), pa.repeat(batch.column("block")[k], len(of)), *columns], ["range", "block", "keys", "low", "high"])
 
     def merged(table: pa.Table) -> pa.Table:
-        parts = table.column("keys").to_pylist()
-        ends = np.cumsum([0, *(len(x) // KEY_BYTES for x in parts)])
-        keys = np.zeros((ends[-1], 8), np.uint8)
-        keys[:, :KEY_BYTES] = np.frombuffer(b"".join(parts), np.uint8).reshape(-1, KEY_BYTES)
-        keys = keys.view(np.uint64).ravel()
-        count = _long(*(b"".join(table.column(c).to_pylist()) for c in ("low", "high")))
-        order = np.argsort(keys, kind="stable")
-        first = np.flatnonzero(np.append(True, keys[order][1:] != keys[order][:-1]))
-        found = np.empty(len(keys), np.int64)
-        found[order] = np.repeat(2 * np.add.reduceat(count[order], first), np.diff(np.append(first, len(keys))))
-        found[order[first]] += 1
-        low, high = zip(*(_short(found[a:b]) for a, b in zip(ends, ends[1:])))
-        return pa.table([table.column("block"), table.column("range"), pa.array(low, pa.binary()), pa.array(high, pa.binary())], ["block", "range", "low", "high"])
-
-    rows = texts.select("block", "held", "counts", "tokens", "hashes").mapInArrow(packed, "range int, block long, keys binary, low binary, high binary")
-    return rows.groupBy("range").applyInArrow(merged, "block long, range int, low binary, high binary")
-
-
-def _seated(batch: pa.RecordBatch, k: int) -> tuple[Pairs, np.ndarray, np.ndarray, np.ndarray, pa.StructArray]:
-    """The pairs of a block, their counts, whether they are this block's to report, their mean number of tables, and what is known of its words."""
-    pairs, parts, words = _pairs(batch, k), batch.column("seen")[k].values, batch.column("answers")[k].values
-    found = _long(*(b"".join(parts.field(c).to_pylist()) for c in ("low", "high")))
-    count, own = found >> 1, found & 1 > 0
-    prior, opened = (words.field(c).to_numpy() for c in ("prior", "opened"))
-    weight, tables = (STRENGTH + DISCOUNT * opened[pairs.context]) * prior[pairs.follower], np.zeros(len(count))
-    for sample in range(SAMPLES):
-        # the pair's hash and the step decide each draw
-        uniform = lambda active, step: (mix(pairs.key[active] + np.uint64(step * SAMPLES + sample)) >> np.uint64(11)) / 2.0**53
-        tables += sample_tables(count, weight, uniform) / SAMPLES
-    return pairs, count, own, tables, words
-
-
-def _tables_of_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each word of a block: tables in its own restaurant, and tables that serve it in others."""
-    for batch in batches:
-        for k in range(batch.num_rows):
-            pairs, _, own, tables, words = _seated(batch, k)
-            sums = [np.bincount(x[own], tables[own], len(words)) for x in (pairs.context, pairs.follower)]
-            yield pa.RecordBatch.from_arrays([batch.column("hashes")[k].values, *map(pa.array, sums)], ["hash", "tables", "served"])
+        found = _range(table.column("keys"))
+        total = found.sums(_long(*(b"".join(table.column(c).to_pylist()) for c in ("low", "high"))))
+        codes = found.back(2 * total)
+        codes[found.order[found.first]] += 1
+        low, high = zip(*(_short(codes[a:b]) for a, b in found.slices))
+        once = lambda value: pa.array([int(value), *[0] * (len(table) - 1)])
+        return pa.table([table.column("block"), table.column("range"), pa.array(low, pa.binary()), pa.array(high, pa.binary()), once(total.sum()), once((total > 0).sum())], ["block", "range", "low", "high", "total", "known"])
+
+    rows = texts.select("block", "held", "counts", "tokens", "hashes", "trained").mapInArrow(packed, "range int, block long, keys binary, low binary, high binary")
+    return rows.groupBy("range").applyInArrow(merged, "block long, range int, low binary, high binary, total long, known long")
+
+
+class Seating(NamedTuple):
+    """The pairs of a block, their counts, whether they are this block's to report, their mean number of tables, and the counts of its words."""
+
+    pairs: Pairs
+    count: np.ndarray
+    own: np.ndarray
+    tables: np.ndarray
+    seen: np.ndarray
+
+
+def _mean_tables(customers: np.ndarray, weight: np.ndarray, key: np.ndarray) -> np.ndarray:
+    """Averaged over samples; the hash and the step decide each draw."""
+    draw = lambda sample: lambda active, step: (mix(key[active] + np.uint64(step * SAMPLES + sample)) >> np.uint64(11)) / 2.0**53
+    return sum(sample_tables(customers, weight, draw(sample)) for sample in range(SAMPLES)) / SAMPLES
 
 
-def _seat_words(words: DataFrame, opened: float, path: str) -> tuple[DataFrame, float]:
-    """Add ``chance`` to words with ``customers`` in the shared restaurant, and return its number of tables."""
+def _seated(batch: pa.RecordBatch, k: int, n: int, v: int) -> Seating:
+    """Seat the followers of each word.  Contexts begin with tables by a usual power of their size, and the shared restaurant with smoothed counts."""
+    pairs, parts = _pairs(batch, k), batch.column("seen")[k].values
+    codes = _long(*(b"".join(parts.field(c).to_pylist()) for c in ("low", "high")))
+    found, seen = codes[: len(pairs.key)], codes[len(pairs.key) :] >> 1
+    weight = (STRENGTH + DISCOUNT * seen[pairs.context] ** 0.75) * (seen[pairs.follower] + 0.1) / (n + 0.1 * (v + 1))
+    return Seating(pairs, found >> 1, found & 1 > 0, _mean_tables(found >> 1, weight, pairs.key), seen)
 
-    def seat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        uniform = drawn(np.random.default_rng(TaskContext.get().partitionId()))
+
+def _serve(blocks: DataFrame, ranges: int, n: int, v: int) -> DataFrame:
+    """Seat the shared restaurant, whose customers are the tables of all others.
+
+    For each block and range: what each of its words has there by itself, and the tables in its
+    own restaurant.  ``customers`` and ``shared`` add up to all customers and tables.
+    """
+
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            customers, spelled = (batch.column(c).to_numpy() for c in ("customers", "spelled"))
-            weight, guests = (STRENGTH + DISCOUNT * opened) * spelled, np.ceil(customers).astype(np.int64)
-            tables = np.mean([sample_tables(guests, weight, uniform) for _ in range(SAMPLES)], 0)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.minimum(tables, customers))], [*batch.schema.names, "shared"])
+            for k in range(batch.num_rows):
+                seating, hashes = _seated(batch, k, n, v), _array(batch, "hashes", k, np.uint64)
+                sums = [np.bincount(x[seating.own], seating.tables[seating.own], len(hashes)).astype(np.float32) for x in (seating.pairs.context, seating.pairs.follower)]
+                of, slices, short = _ranges(hashes, ranges)
+                columns = [pa.array([x[a:b].tobytes() for a, b in slices], pa.binary()) for x in (*sums, _array(batch, "spelled", k, np.float32))]
+                yield pa.RecordBatch.from_arrays([pa.array(of), pa.repeat(batch.column("block")[k], len(of)), pa.array(short, pa.binary()), *columns], ["range", "block", "keys", "tables", "served", "spelled"])
 
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in words.schema) + ", shared double"
-    words.mapInArrow(seat, schema).write.parquet(path)
-    seated = words.sparkSession.read.parquet(path)
-    guests, tables = (x or 0.0 for x in seated.agg(F.sum("customers"), F.sum("shared")).first())
-    chance = (F.col("customers") - DISCOUNT * F.col("shared") + (STRENGTH + DISCOUNT * tables) * F.col("spelled")) / (STRENGTH + guests)
-    return seated.withColumn("chance", F.greatest(chance, F.lit(1e-300))).drop("shared"), tables
+    def merged(table: pa.Table) -> pa.Table:
+        found = _range(table.column("keys"))
+        tables, served, spelled = (np.frombuffer(b"".join(table.column(c).to_pylist()), np.float32).astype(np.float64) for c in ("tables", "served", "spelled"))
+        customers = found.sums(served)
+        weight = (STRENGTH + DISCOUNT * v) * np.exp(spelled[found.order[found.first]])
+        shared = np.minimum(_mean_tables(np.ceil(customers).astype(np.int64), weight, found.key), customers)
+        values = [found.back(x.astype(np.float32)) for x in (customers - DISCOUNT * shared, found.sums(tables))]
+        columns = [pa.array([x[a:b].tobytes() for a, b in found.slices], pa.binary()) for x in values]
+        once = lambda value: pa.array([float(value), *[0.0] * (len(table) - 1)])
+        return pa.table([table.column("block"), table.column("range"), *columns, once(customers.sum()), once(shared.sum())], ["block", "range", "itself", "tables", "customers", "shared"])
+
+    rows = blocks.mapInArrow(packed, "range int, block long, keys binary, tables binary, served binary, spelled binary")
+    return rows.groupBy("range").applyInArrow(merged, "block long, range int, itself binary, tables binary, customers double, shared double")
 
 
 def score_texts(df: DataFrame, held_out: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -314,57 +380,43 @@ def score_texts(df: DataFrame, held_out: Column, key: str = "doc_id", text: str
     spark, path = df.sparkSession, new_run_dir(df.sparkSession, "language-model")
     kind = df.schema[key].dataType.simpleString()
     rows = df.select(F.col(key).alias("id"), F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col(text).alias("_text"))
-    stored = f"block long, ids array<{kind}>, held array<boolean>, counts array<long>, tokens binary, words array<binary>, trained array<long>, hashes array<long>"
+    stored = f"block long, ids array<{kind}>, held array<boolean>, counts array<long>, tokens binary, words array<binary>, trained array<long>, hashes binary"
     rows.mapInArrow(_stored, stored).write.option("compression", "zstd").parquet(f"{path}/blocks")
     texts = spark.read.parquet(f"{path}/blocks")
-    _count_pairs(texts, max(1, texts.count())).write.parquet(f"{path}/pairs")
-    seen = spark.read.parquet(f"{path}/pairs").groupBy("block").agg(F.sort_array(F.collect_list(F.struct("range", "low", "high"))).alias("seen"))
-
-    entries = texts.select(F.explode(F.arrays_zip("hashes", "words", "trained")).alias("w")).select("w.*")
-    entries.groupBy("hashes", "words").agg(F.sum("trained").alias("seen")).select(F.col("hashes").alias("hash"), F.col("words").alias("word"), "seen").write.parquet(f"{path}/words")
-    words = spark.read.parquet(f"{path}/words")
-    n, v = words.agg(F.coalesce(F.sum("seen"), F.lit(0)), F.count_if(F.col("seen") > 0)).first()
-    cells = words.where("seen > 0").select("word").mapInArrow(_letter_counts, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+    ranges = max(1, texts.count())
+    _count(texts, ranges).write.parquet(f"{path}/counts")
+    counts = spark.read.parquet(f"{path}/counts")
+    n, v = (x or 0 for x in counts.where(F.col("range") >= ranges).agg(F.sum("total"), F.sum("known")).first())
+    cells = texts.select("words", "trained").mapInArrow(_letter_counts, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
     letters = spark.sparkContext.broadcast(fit_letters(cells["cell"].to_numpy(np.int64), cells["n"].to_numpy(np.int64)))
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            spelled = np.exp(np.maximum(letters.value.log_chance(batch.column("word")), -690))
-            yield pa.RecordBatch.from_arrays([batch.column("hash"), batch.column("seen"), pa.array(spelled)], ["hash", "seen", "spelled"])
-
-    words.mapInArrow(spell, "hash long, seen long, spelled double").write.parquet(f"{path}/spelled")
-    letters.destroy()
-
-    # At first all words sit in the shared restaurant, and contexts have tables by a usual power of their size.
-    first = spark.read.parquet(f"{path}/spelled").withColumn("customers", F.col("seen").cast("double"))
-    known, shared = _seat_words(first, v, f"{path}/sweep-0")
-    known = known.withColumn("tables", F.pow("seen", F.lit(0.75)))
-    places = texts.select("block", F.posexplode("hashes").alias("place", "hash"))
-
-    def informed(values: DataFrame) -> DataFrame:
-        """Blocks with the counts of their pairs and the values of their words."""
-        answers = places.join(values, "hash").groupBy("block").agg(F.sort_array(F.collect_list(F.struct("place", *values.columns[1:]))).alias("answers"))
-        return texts.select("block", "ids", "held", "counts", "tokens", "hashes").join(seen, "block").join(answers, "block")
+            spelled = [np.maximum(letters.value.log_chance(words.values), -690).astype(np.float32).tobytes() for words in batch.column("words")]
+            yield batch.drop_columns(["words"]).append_column("spelled", pa.array(spelled, pa.binary()))
 
-    for sweep in range(1, SWEEPS + 1):
-        before = known.select("hash", "seen", "spelled", F.col("chance").alias("prior"), F.col("tables").alias("opened"))
-        now = informed(before.select("hash", "prior", "opened")).drop("ids", "held")
-        sums = now.mapInArrow(_tables_of_words, "hash long, tables double, served double").groupBy("hash").agg(F.sum("tables").alias("tables"), F.sum("served").alias("customers"))
-        known, shared = _seat_words(before.join(sums, "hash"), shared, f"{path}/sweep-{sweep}")
+    plain = f"block long, ids array<{kind}>, held array<boolean>, counts array<long>, tokens binary, hashes binary"
+    gathered = lambda parts, *columns: parts.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("range", *columns))).alias("parts"))
+    spelled = texts.select("block", "ids", "held", "counts", "tokens", "hashes", "words").mapInArrow(spell, f"{plain}, spelled binary")
+    informed = spelled.join(gathered(counts, "low", "high").withColumnRenamed("parts", "seen"), "block")
+    _serve(informed.drop("ids", "held"), ranges, n, v).write.parquet(f"{path}/served")
+    served = spark.read.parquet(f"{path}/served")
+    customers, shared = (x or 0.0 for x in served.agg(F.sum("customers"), F.sum("shared")).first())
 
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(batch.num_rows):
-                pairs, count, _, tables, answers = _seated(batch, k)
-                often, chance, opened = (answers.field(c).to_numpy() for c in ("seen", "chance", "tables"))
+                (pairs, count, _, tables, seen), parts = _seated(batch, k, n, v), batch.column("parts")[k].values
+                itself, opened = (np.frombuffer(b"".join(parts.field(c).to_pylist()), np.float32).astype(np.float64) for c in ("itself", "tables"))
+                chance = (itself + (STRENGTH + DISCOUNT * shared) * np.exp(_array(batch, "spelled", k, np.float32).astype(np.float64))) / (STRENGTH + customers)
                 back = (STRENGTH + DISCOUNT * opened[pairs.context]) * chance[pairs.follower]
-                score = np.log10((count - DISCOUNT * tables + back) / (STRENGTH + often[pairs.context]))
-                base = np.log10((often + 0.1) / (n + 0.1 * (v + 1)))
+                score = np.log10((count - DISCOUNT * tables + back) / (STRENGTH + seen[pairs.context]))
+                base = np.log10((seen + 0.1) / (n + 0.1 * (v + 1)))
                 size = _list(batch, "counts", k) + 1
-                sums = [np.add.reduceat(x, np.cumsum(size) - size) for x in ((often > 0).astype(np.int64)[pairs.word], base[pairs.word], score[pairs.at])]
+                sums = [np.add.reduceat(x, np.cumsum(size) - size) for x in ((seen > 0).astype(np.int64)[pairs.word], base[pairs.word], score[pairs.at])]
                 columns = [batch.column("ids")[k].values, batch.column("held")[k].values, pa.array(size), *map(pa.array, sums)]
                 yield pa.RecordBatch.from_arrays(columns, ["id", "held_out", "n_tokens", "n_known", "base_score", "score"])
 
-    result = informed(known.select("hash", "prior", "opened", "seen", "chance", "tables")).mapInArrow(scores, f"id {kind}, held_out boolean, n_tokens long, n_known long, base_score double, score double")
+    result = informed.join(gathered(served, "itself", "tables"), "block").mapInArrow(scores, f"id {kind}, held_out boolean, n_tokens long, n_known long, base_score double, score double")
     perplexity = F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")).alias("perplexity")
     return result.select(F.col("id").alias(key), "held_out", "n_tokens", "n_known", F.lit(n).cast("long").alias("train_tokens"), "base_score", "score", perplexity)
