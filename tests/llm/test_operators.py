@@ -345,3 +345,18 @@ def test_word_order_counts(spark):
     for i in range(250, 300):
         assert rows["score"][i] > rows["score"][1000 + i] + 5 and rows["score"][i] > rows["base_score"][i] + 5
 
+
+
+def test_pair_counts_equal_a_plain_count(spark):
+    """Every pair and word is counted over all blocks, and reported by one of them."""
+    texts = {i: " ".join(words(i % 7, 12) + ["a"] * (400 if i == 3 else 0)) for i in range(40)} | {50: None, 51: ""}
+    rows = spark.createDataFrame(list(texts.items()), "id long, _text string").repartition(4).withColumn("held_out", F.col("id") % 5 == 0)
+    stored = "block long, ids array<long>, held array<boolean>, counts array<long>, tokens binary, words array<binary>, trained array<long>, hashes binary"
+    found = language_model._count(rows.mapInArrow(language_model._stored, stored), 3).toPandas()
+    trained = [[*(text or "").split(), ""] for i, text in texts.items() if i % 5]
+    single = Counter(word for text in trained for word in text)
+    pairs = Counter(pair for text in trained for pair in zip(["", *text], text))
+    for expected, part in ((pairs, found[found["range"] < 3]), (single, found[found["range"] >= 3])):
+        codes = np.concatenate([language_model._long(*row) for row in zip(part["low"], part["high"])])
+        assert sorted(x for x in (codes[codes & 1 > 0] >> 1).tolist() if x) == sorted(expected.values())
+        assert (part["total"].sum(), part["known"].sum()) == (expected.total(), len(expected))
