@@ -35,6 +35,8 @@ DISCOUNT, STRENGTH = 0.6, 5.0
 CONTEXT, RESTAURANTS = 2, 1 << 16
 #: Samples dropped at first, and those averaged.
 BURN_IN, SAMPLES = 3, 4
+#: Dishes whose tables are sampled together.
+TOGETHER = 1 << 12
 END = 0x20
 #: Stands for the hash of a text's end, after those of all words.
 LAST = np.uint64((1 << 64) - 1)
@@ -323,9 +325,29 @@ class Seating(NamedTuple):
 
 
 def _mean_tables(customers: np.ndarray, weight: np.ndarray, key: np.ndarray) -> np.ndarray:
-    """Averaged over samples; the hash and the step decide each draw."""
-    draw = lambda sample: lambda active, step: (mix(key[active] + np.uint64(step * SAMPLES + sample)) >> np.uint64(11)) / 2.0**53
-    return sum(sample_tables(customers, weight, draw(sample)) for sample in range(SAMPLES)) / SAMPLES
+    """Tables as by :func:`sample_tables`, averaged over samples; the hash and the step decide each draw.
+
+    Dishes are taken by falling number of customers, a few thousand at a time: those still
+    being seated are then a slice, and all samples of it fit into a core's cache.
+    """
+    total = np.where(customers > 0, float(SAMPLES), 0.0)
+    shared = np.flatnonzero(customers > 1)
+    shared = shared[np.argsort(-customers[shared])]
+    for start in range(0, len(shared), TOGETHER):
+        at = shared[start : start + TOGETHER]
+        sizes, weights, keys = customers[at], weight[at], key[at] + np.arange(SAMPLES, dtype=np.uint64)[:, None]
+        falling, tables, active, seated = -sizes, np.ones((SAMPLES, len(at))), len(at), 1
+        while active:
+            stretch = 1 if seated < 64 else seated // 2
+            arriving = np.minimum(sizes[:active] - seated, stretch) if stretch > 1 else 1
+            now = tables[:, :active]
+            new = weights[:active] / (weights[:active] + seated + (arriving - 1) / 2 - DISCOUNT * now)
+            draws = (mix(keys[:, :active] + np.uint64(seated * SAMPLES)) >> np.uint64(11)).view(np.int64) / 2.0**53
+            now += np.floor(np.minimum(new * arriving + draws, arriving))
+            seated += stretch
+            active = int(np.searchsorted(falling, -seated))
+        total[at] = tables.sum(0)
+    return total / SAMPLES
 
 
 def _seated(batch: pa.RecordBatch, k: int, n: int, v: int) -> Seating:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import textwrap
+import time
 import zlib
 from collections import Counter
 from importlib.resources import files
@@ -360,3 +361,17 @@ def test_pair_counts_equal_a_plain_count(spark):
         codes = np.concatenate([language_model._long(*row) for row in zip(part["low"], part["high"])])
         assert sorted(x for x in (codes[codes & 1 > 0] >> 1).tolist() if x) == sorted(expected.values())
         assert (part["total"].sum(), part["known"].sum()) == (expected.total(), len(expected))
+
+
+def test_tables_are_sampled_as_one_by_one_in_less_time():
+    rng = np.random.default_rng(5)
+    customers, weight = rng.integers(0, 60, 100_000), rng.random(100_000) ** 6 * 5
+    customers[:50] = 10_000
+    key = rng.integers(0, 1 << 63, 100_000, np.uint64)
+    samples = language_model.SAMPLES
+    draw = lambda sample: lambda active, step: (language_model.mix(key[active] + np.uint64(step * samples + sample)) >> np.uint64(11)) / 2.0**53
+    begin = time.process_time()
+    plain = sum(language_model.sample_tables(customers, weight, draw(sample)) for sample in range(samples)) / samples
+    middle = time.process_time()
+    assert (language_model._mean_tables(customers, weight, key) == plain).all()
+    assert time.process_time() - middle < 0.6 * (middle - begin)
