@@ -1,15 +1,15 @@
 """The fraud detector as a Structured Streaming job with per-account state.
 
-State per account (only accounts that ever had a small transaction):
+The state is a keyed table inside the job's checkpoint (:mod:`rivulet.sinks.keyed_tables`).
+Per account it holds:
 
-* ``last_is_small`` / ``small_*``: the account's last small transaction and
-  whether it is also the account's latest transaction.  An alert needs only
-  this, so alerts do not depend on how rows fall into micro-batches.
-* ``pending`` / ``timer_ms``: the reported flag and its timer.  The timer is an
-  event-time timeout on the watermark of ``ts_ms`` (no delay, so it is the
-  newest clock seen); when it passes, the flag clears.
+* the latest transaction, which the account's next one is judged by, so alerts do not
+  depend on how rows fall into micro-batches;
+* ``timer_ms``, set while the latest amount is small.  The flag is pending until any
+  account's clock (``newest_ms``) reaches the timer;
+* ``small``: the account's last small transaction.
 
-Rows are never dropped as late: only timers follow the watermark.
+A micro-batch is judged by the same spread scan as a stored table.
 """
 
 from __future__ import annotations
@@ -21,66 +21,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from rivulet.operators.fraud import detect_fraud
 from rivulet.sinks.batches import write_batch
+from rivulet.sinks.keyed_tables import read_keyed, upsert
 from rivulet.sinks.writers import alert_lines
-from rivulet.streaming.state import timers_only_watermark
+from rivulet.streaming.jobs import run_batches
 
-STATE_SCHEMA = (
-    "pending boolean, timer_ms long, last_is_small boolean, "
-    "small_seq long, small_ts long, small_amount double, small_loc string"
-)
 ALERT_SCHEMA = "seq long, account_id long, ts_ms long, amount double, prev_seq long"
 _ALERT_COLUMNS = ["seq", "account_id", "ts_ms", "amount", "prev_seq"]
 
 
-def _detector(small: float, large: float, within: int):
-    def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            pending, timer, last_is_small, s_seq, s_ts, s_amount, s_loc = state.get
-        else:
-            pending, timer, last_is_small, s_seq, s_ts, s_amount, s_loc = False, None, False, None, None, None, None
-        if state.hasTimedOut:
-            state.update((False, None, last_is_small, s_seq, s_ts, s_amount, s_loc))
-            yield pd.DataFrame(columns=_ALERT_COLUMNS)
-            return
-        rows = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
-        alerts = []
-        account = int(key[0])
-        for seq, ts, amount, loc in zip(rows["seq"], rows["ts_ms"], rows["amount"], rows["loc"]):
-            if last_is_small and amount > large and ts - s_ts < within:
-                alerts.append((int(seq), account, int(ts), float(amount), s_seq))
-            if amount < small:
-                last_is_small, pending, timer = True, True, int(ts) + within
-                s_seq, s_ts, s_amount = int(seq), int(ts), float(amount)
-                s_loc = None if pd.isna(loc) else loc
-            else:
-                last_is_small, pending, timer = False, False, None
-        if s_seq is not None:
-            watermark = state.getCurrentWatermarkMs()
-            if pending and timer - 1 < watermark:
-                pending, timer = False, None
-            state.update((pending, timer, last_is_small, s_seq, s_ts, s_amount, s_loc))
-            if pending:
-                state.setTimeoutTimestamp(timer - 1)
-        yield pd.DataFrame(alerts, columns=_ALERT_COLUMNS)
-
-    return step
-
-
-def fraud_alert_stream(
-    transactions: DataFrame, small: float = 1.0, large: float = 500.0, within_ms: int = 60_000
-) -> DataFrame:
-    """Alerts of a streaming (or batch) transaction DataFrame."""
-    clocked = timers_only_watermark(transactions.select("seq", "account_id", "ts_ms", "amount", "loc"), "ts_ms")
-    return clocked.groupBy("account_id").applyInPandasWithState(
-        _detector(small, large, within_ms),
-        ALERT_SCHEMA,
-        STATE_SCHEMA,
-        "append",
-        GroupStateTimeout.EventTimeTimeout,
-    )
-
-
 WALL_CLOCK_STATE = "pending boolean, last_is_small boolean, small_seq long, small_clock long"
 
 
@@ -151,27 +101,39 @@ def run_fraud_job(
     from rivulet.sources.tables import stream_table
 
     source = stream_table(spark, input_dir, "transactions", max_files_per_trigger)
-    alerts = fraud_alert_stream(source, small, large, within_ms)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{output_dir}/alerts", batch_id)
-        write_batch(alert_lines(batch), f"{output_dir}/alert_lines", batch_id, fmt="text")
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        def merge(held: DataFrame | None, new: DataFrame) -> DataFrame:
+            row = F.struct("seq", "ts_ms", "amount", "loc")
+            rows = new.select("account_id", "seq", "ts_ms", "amount", "loc", F.col("ts_ms").alias("newest_ms"),
+                              F.when(F.col("amount") < small, row).alias("small"), F.lit(True).alias("new"))
+            if held is not None:
+                rows = rows.unionByName(held.drop("timer_ms").withColumn("new", F.lit(False)))
+            alerts = detect_fraud(rows, small=small, large=large, within=within_ms).where("new").select(*_ALERT_COLUMNS)
+            written = spark.read.schema(alerts.schema).parquet(write_batch(alerts, f"{output_dir}/alerts", batch_id))
+            write_batch(alert_lines(written), f"{output_dir}/alert_lines", batch_id, fmt="text")
+            state = rows.groupBy("account_id").agg(
+                F.max(row).alias("last"), F.max("small").alias("small"), F.max("newest_ms").alias("newest_ms")
+            )
+            timer = F.when(F.col("last.amount") < small, F.col("last.ts_ms") + within_ms)
+            return state.select("account_id", "last.*", "small", "newest_ms", timer.alias("timer_ms"))
+
+        upsert(batch.where(F.col("account_id").isNotNull()), batch_id, f"{checkpoint}/accounts", ["account_id"], merge)
 
-    writer = alerts.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(**(trigger or {"availableNow": True}))
-    return writer.start()
+    return run_batches(source, checkpoint, apply, trigger)
 
 
 def read_fraud_state(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """The detector's saved per-account state, read from the job's checkpoint."""
-    raw = spark.read.format("statestore").load(checkpoint)
-    s = F.col("value")["groupState"]
-    return raw.select(
-        F.col("key")["account_id"].alias("account_id"),
-        s["pending"].alias("flag"),
-        s["timer_ms"].alias("timer_ms"),
-        s["small_seq"].alias("last_small_seq"),
-        s["small_ts"].alias("last_small_ts_ms"),
-        s["small_amount"].alias("last_small_amount"),
-        s["small_loc"].alias("last_small_loc"),
+    """The detector's saved state, read from the job's checkpoint: a row for each account that ever had a small amount."""
+    accounts = read_keyed(spark, f"{checkpoint}/accounts")
+    newest = accounts.agg(F.max("newest_ms").alias("clock"))
+    flag = F.coalesce(F.col("clock") < F.col("timer_ms"), F.lit(False))
+    return accounts.where(F.col("small").isNotNull()).crossJoin(F.broadcast(newest)).select(
+        "account_id",
+        flag.alias("flag"),
+        F.when(flag, F.col("timer_ms")).alias("timer_ms"),
+        F.col("small.seq").alias("last_small_seq"),
+        F.col("small.ts_ms").alias("last_small_ts_ms"),
+        F.col("small.amount").alias("last_small_amount"),
+        F.col("small.loc").alias("last_small_loc"),
     )
