@@ -6,18 +6,15 @@ Each micro-batch rewrites only the buckets of the table that hold its keys
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from rivulet.plans.quotes import accumulate, quote_sums_of
 from rivulet.sinks.batches import write_batch
 from rivulet.sinks.keyed_tables import upsert
 from rivulet.sinks.writers import upsert_messages
 from rivulet.sources.topics import QUOTE_FIELDS, first_deliveries, parse_csv_messages
+from rivulet.streaming.jobs import run_batches
 
 
 def run_quote_totals_job(
@@ -62,35 +59,28 @@ def run_quote_totals_job(
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
-ORDER_STATE = "customer_id long, total long"
-DELTA_SCHEMA = "customer_id long, total long"
-
-
-def _order_deltas(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    customer, total = state.get if state.exists else (None, None)
-    rows = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
-    new_customer, new_total = customer, total
-    for c, t in zip(rows["customer_id"].tolist(), rows["total"].tolist()):
-        if c is not None and not pd.isna(c):
-            new_customer = int(c)
-        if t is not None and not pd.isna(t):
-            new_total = int(t)
-    out = []
-    if (new_customer, new_total) != (customer, total):
-        if customer is not None and total is not None:
-            out.append((customer, -total))
-        if new_customer is not None and new_total is not None:
-            out.append((new_customer, new_total))
-    state.update((new_customer, new_total))
-    yield pd.DataFrame(out, columns=["customer_id", "total"])
-
-
-def order_deltas(orders: DataFrame) -> DataFrame:
-    """Per order version, the change it makes to its customer's order total:
-    minus the old last non-null total, plus the new one."""
-    return orders.select("order_id", "seq", "customer_id", "total").groupBy("order_id").applyInPandasWithState(
-        _order_deltas, DELTA_SCHEMA, ORDER_STATE, "append", GroupStateTimeout.NoTimeout
+def _latest_orders(held: DataFrame | None, new: DataFrame) -> DataFrame:
+    """Per order the last customer and total that are not null, and what they were before ``new``."""
+    rows = new.select("order_id", "seq", "customer_id", F.col("total").cast("long").alias("total"))
+    if held is None:
+        held = rows.limit(0)
+    rows = rows.unionByName(held.select("order_id", F.lit(None).cast("long").alias("seq"), "customer_id", "total"))
+    earlier = F.col("seq").isNull()
+    now = {c: F.max(F.when(~earlier & F.col(c).isNotNull(), F.struct("seq", c)))[c] for c in ("customer_id", "total")}
+    was = {c: F.max(F.when(earlier, F.col(c))) for c in now}
+    return rows.groupBy("order_id").agg(
+        *[F.coalesce(now[c], was[c]).alias(c) for c in now], *[was[c].alias(f"was_{c}") for c in now]
+    )
+
+
+def _order_deltas(orders: DataFrame) -> DataFrame:
+    """The changes that orders make to their customers' totals: minus the old total, plus the new one."""
+    same = F.col("customer_id").eqNullSafe(F.col("was_customer_id")) & F.col("total").eqNullSafe(F.col("was_total"))
+    changes = F.array(
+        F.struct(F.col("was_customer_id").alias("customer_id"), (-F.col("was_total")).alias("total")),
+        F.struct("customer_id", "total"),
     )
+    return orders.where(~same).select(F.inline(changes)).where("customer_id is not null and total is not null")
 
 
 def run_sales_by_country_job(
@@ -106,12 +96,13 @@ def run_sales_by_country_job(
     interval is the checkpoint interval, 10 s by default)."""
     from rivulet.sources.tables import stream_table
 
-    deltas = order_deltas(stream_table(spark, orders_dir, "shop_orders"))
+    orders = stream_table(spark, orders_dir, "shop_orders").select("order_id", "seq", "customer_id", "total")
     buyers = current_buyers.select("id", "country").where(F.col("country").isNotNull())
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        latest = upsert(batch, batch_id, f"{table_root}/orders", ["order_id"], _latest_orders)
         per_country = (
-            batch.join(buyers, F.col("customer_id") == F.col("id"))
+            _order_deltas(latest).join(buyers, F.col("customer_id") == F.col("id"))
             .groupBy("country")
             .agg(F.sum("total").alias("total"))
         )
@@ -123,5 +114,4 @@ def run_sales_by_country_job(
 
         upsert(per_country, batch_id, table_root, ["country"], merge)
 
-    writer = deltas.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
-    return writer.trigger(**(trigger or {"processingTime": "10 seconds"})).start()
+    return run_batches(orders, checkpoint, apply, trigger or {"processingTime": "10 seconds"})
