@@ -69,14 +69,16 @@ def _carried(parts: DataFrame, keys: Sequence[str], reach: int, fade: Column) ->
 
 def damped_average(
     df: DataFrame, key: str, value: str, seq: str, out: str = "damped_avg",
-    rows_per_bucket: int | None = DEFAULT_ROWS_PER_BUCKET,
+    rows_per_bucket: int | None = DEFAULT_ROWS_PER_BUCKET, records: str | None = None,
 ) -> DataFrame:
     """Per key, ``a(n) = (a(n-1) + x(n)) / n`` after every record; a null counts as 0.
 
     In a block of records, ``a(n)`` times the product of the block's numbers up to ``n`` is a
-    running sum.
+    running sum.  A key's first row may stand for the ``n`` records before: its ``records``
+    column then holds ``n``, which is 1 in all other rows, and its value is ``n * a(n)``.
     """
-    d = keyed_prefix(df, [key], seq, [Prefix("__n", "count", F.lit(1))], rows_per_bucket)
+    number = Prefix("__n", "sum", F.col(records)) if records else Prefix("__n", "count", F.lit(1))
+    d = keyed_prefix(df, [key], seq, [number], rows_per_bucket)
     d = d.withColumn("__block", F.expr(f"(__n - 1) div {DAMPED_BLOCK}"))
     w = Window.partitionBy(key, "__block").orderBy("__n").rowsBetween(Window.unboundedPreceding, 0)
     x, n = F.coalesce(F.col(value).cast("double"), F.lit(0.0)), F.col("__n").cast("double")

@@ -86,7 +86,12 @@ def running_amount_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     transactions replayed in arrival order; each row is emitted once."""
     run = new_run_dir(spark, "running")
     tx = read_table(spark, tables_dir, "transactions")
-    return _replayed_to_table(spark, tx, "transactions", run, running.running_total_stream)
+    run_range_by_range(
+        tx, "seq", RANGES, f"{run}/input",
+        lambda: running.run_running_totals(stream_table(spark, f"{run}/input", "transactions"), f"{run}/output",
+                                           f"{run}/checkpoint", ONCE),
+    )
+    return read_batches(spark, f"{run}/output/rows").drop("batch")
 
 
 def connected_pair_sum_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,10 +100,12 @@ def connected_pair_sum_stream(spark: SparkSession, tables_dir: str) -> DataFrame
     run = new_run_dir(spark, "pairs")
     tx = read_table(spark, tables_dir, "transactions")
 
-    def build(source: DataFrame) -> DataFrame:
-        return running.pair_sum_stream(source.where(F.col("feed") == "a"), source.where(F.col("feed") == "b"))
+    def start():
+        feeds = [stream_table(spark, f"{run}/input", "transactions").where(F.col("feed") == feed) for feed in ("a", "b")]
+        return running.run_pair_sums(feeds, f"{run}/output", f"{run}/checkpoint", ONCE)
 
-    return _replayed_to_table(spark, tx, "transactions", run, build)
+    run_range_by_range(tx, "seq", RANGES, f"{run}/input", start)
+    return read_batches(spark, f"{run}/output/rows").drop("batch")
 
 
 def accumulate_quote_totals_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

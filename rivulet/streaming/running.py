@@ -1,85 +1,65 @@
-"""Per-account running state over transaction streams: running totals and the
-shared pairing slot of two connected feeds.
+"""Per-account running state over transaction streams: running totals, damped
+averages and the shared pairing slot of two connected feeds.
 
-Each key's rows within a micro-batch are folded in ``seq`` order on top of the
-state left by earlier micro-batches, so every row is emitted once with the
-value a batch run gives it.
+What an account's next transactions need is held in a keyed table
+(:mod:`rivulet.sinks.keyed_tables`).  Each micro-batch goes on from there with the same
+spread scans as a stored table, so every row is emitted once with the value a batch run
+gives it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from rivulet.operators.pairing import union_all
+from rivulet.operators.averages import damped_average, duplicate_where, halving_average, running_sum
+from rivulet.operators.pairing import pair_sum, union_all
+from rivulet.sinks.batches import read_latest, write_batch
+from rivulet.sinks.keyed_tables import upsert
+from rivulet.streaming.jobs import replaced, run_batches
 
-TOTAL_SCHEMA = "seq long, account_id long, running_total double"
-PAIR_SCHEMA = "seq long, account_id long, ts_ms long, amount double, loc string, feed string"
 
+def _resumed(held: DataFrame | None, new: DataFrame, order: str) -> DataFrame:
+    """The rows of a micro-batch (``new``), and before them in ``order`` what is held of earlier ones."""
+    rows = new.withColumn("new", F.lit(True))
+    if held is None:
+        return rows
+    first = new.agg(F.min(order)).first()[0] or 0
+    earlier = held.withColumn(order, F.lit(first - 1).cast("long")).withColumn("new", F.lit(False))
+    return rows.unionByName(earlier, allowMissingColumns=True)
 
-def _totals(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    total = state.get[0] if state.exists else 0.0
-    rows = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
-    out = []
-    for seq, amount in zip(rows["seq"].tolist(), rows["amount"].tolist()):
-        total += amount
-        out.append((seq, int(key[0]), total))
-    state.update((total,))
-    yield pd.DataFrame(out, columns=["seq", "account_id", "running_total"])
 
+def run_running_totals(transactions: DataFrame, root: str, checkpoint: str, trigger: dict | None = None):
+    """Stream the running total of ``amount`` per account after every transaction into ``<root>/rows``."""
 
-def running_total_stream(transactions: DataFrame) -> DataFrame:
-    """Running total of ``amount`` per account after every transaction (``append`` mode)."""
-    return transactions.select("seq", "account_id", "amount").groupBy("account_id").applyInPandasWithState(
-        _totals, TOTAL_SCHEMA, "total double", "append", GroupStateTimeout.NoTimeout
-    )
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        def merge(held: DataFrame | None, new: DataFrame) -> DataFrame:
+            totals = running_sum(_resumed(held, new, "seq"), "account_id", "amount", "seq").where("new")
+            path = write_batch(totals.select("seq", "account_id", "running_total"), f"{root}/rows", batch_id)
+            last = new.sparkSession.read.schema("seq long, account_id long, running_total double").parquet(path)
+            last = last.groupBy("account_id").agg(F.max_by("running_total", "seq").alias("amount"))
+            return replaced("account_id")(held, last)
 
+        upsert(batch, batch_id, f"{root}/held", ["account_id"], merge)
 
-def _pairs(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    slot = state.get[0] if state.exists else None
-    rows = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
-    out = []
-    for r in rows.itertuples(index=False):
-        if slot is None:
-            slot = float(r.amount)
-        else:
-            out.append((r.seq, r.account_id, r.ts_ms, float(r.amount) + slot, r.loc, r.feed))
-            slot = None
-    if slot is None:
-        state.remove()
-    else:
-        state.update((slot,))
-    yield pd.DataFrame(out, columns=["seq", "account_id", "ts_ms", "amount", "loc", "feed"])
-
-
-def pair_sum_stream(*feeds: DataFrame) -> DataFrame:
-    """Connect transaction feeds; per account one slot is shared by all feeds.
-    Every second record is emitted with the slot's amount added (``append`` mode)."""
-    cols = ["seq", "account_id", "ts_ms", "amount", "loc", "feed"]
-    connected = union_all(*[f.select(*cols) for f in feeds])
-    return connected.groupBy("account_id").applyInPandasWithState(
-        _pairs, PAIR_SCHEMA, "slot double", "append", GroupStateTimeout.NoTimeout
-    )
+    return run_batches(transactions.select("seq", "account_id", "amount"), checkpoint, apply, trigger)
 
 
-DAMPED_SCHEMA = "seq long, copy int, account_id long, amount double, damped_avg double, ord long"
+def run_pair_sums(feeds: list[DataFrame], root: str, checkpoint: str, trigger: dict | None = None):
+    """Connect transaction feeds; per account one slot is shared by all feeds.
+    Every second record goes to ``<root>/rows`` with the slot's amount added."""
+    columns = ["seq", "account_id", "ts_ms", "amount", "loc", "feed"]
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        def merge(held: DataFrame | None, new: DataFrame) -> DataFrame:
+            rows = _resumed(held, new, "seq")
+            write_batch(pair_sum(rows, "account_id", "amount", "seq").select(*columns), f"{root}/rows", batch_id)
+            slots = rows.groupBy("account_id").agg(F.count(F.lit(1)).alias("n"), F.max_by("amount", "seq").alias("amount"))
+            return slots.where("n % 2 = 1").drop("n")
 
+        upsert(batch, batch_id, f"{root}/held", ["account_id"], merge)
 
-def _damped(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    n, a = state.get if state.exists else (0, 0.0)
-    rows = pd.concat(list(batches), ignore_index=True).sort_values("ord", kind="stable")
-    out = []
-    for seq, copy, amount, ord_ in zip(rows["seq"].tolist(), rows["copy"].tolist(), rows["amount"].tolist(),
-                                       rows["ord"].tolist()):
-        n += 1
-        a = (a + amount) / n
-        out.append((seq, copy, int(key[0]), amount, a, ord_))
-    state.update((n, a))
-    yield pd.DataFrame(out, columns=["seq", "copy", "account_id", "amount", "damped_avg", "ord"])
+    return run_batches(union_all(*[f.select(*columns) for f in feeds]), checkpoint, apply, trigger)
 
 
 def run_running_average_job(
@@ -101,17 +81,29 @@ def run_running_average_job(
     within a batch the fold runs on the cut-into-ranges scan.  Output is
     committed per batch, so a replayed batch gives the same rows.
     """
-    from rivulet.operators.averages import duplicate_where, halving_average
-    from rivulet.sinks.batches import read_latest, write_batch
     from rivulet.sources.tables import stream_table
 
     source = stream_table(spark, input_dir, "transactions", max_files_per_trigger).select("seq", "account_id", "amount")
     dup = duplicate_where(source, F.col("amount") < F.lit(small)).withColumn(
         "ord", F.col("seq") * F.lit(2) + F.col("copy")
     )
-    damped = dup.groupBy("account_id").applyInPandasWithState(
-        _damped, DAMPED_SCHEMA, "n long, a double", "append", GroupStateTimeout.NoTimeout
-    )
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        def merge(held: DataFrame | None, new: DataFrame) -> DataFrame:
+            if held is not None:
+                held = held.withColumn("amount", F.col("damped_avg") * F.col("records")).drop("damped_avg")
+            rows = _resumed(held, new.withColumn("records", F.lit(1).cast("long")), "ord")
+            damped = damped_average(rows, "account_id", "amount", "ord", records="records").persist()
+            try:
+                fold(damped.where("new").drop("new", "records"), batch_id)
+                # Accounts without new records keep theirs: the held row is then their last.
+                return damped.groupBy("account_id").agg(
+                    F.sum("records").alias("records"), F.max_by("damped_avg", "ord").alias("damped_avg")
+                ).localCheckpoint()
+            finally:
+                damped.unpersist()
+
+        upsert(batch, batch_id, f"{output_dir}/held", ["account_id"], merge)
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         previous = read_latest(spark, f"{output_dir}/last", before=batch_id)
@@ -134,5 +126,4 @@ def run_running_average_job(
         if not last.isEmpty():
             write_batch(last.select("ord", "halving_avg"), f"{output_dir}/last", batch_id)
 
-    writer = damped.writeStream.foreachBatch(fold).option("checkpointLocation", checkpoint)
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+    return run_batches(dup, checkpoint, apply, trigger)
