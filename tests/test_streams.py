@@ -303,3 +303,25 @@ def test_wall_clock_fraud_stream_in_one_batch_matches_the_untimed_rule(spark, sm
     # All rows share one processing instant, so every small-then-large pair alerts.
     expected = fraud.detect_fraud(tx, within=None).select(*got.columns)
     assert_same_rows(got.collect(), expected.collect())
+
+
+def _restarted(spark, rows, start):
+    """Made-up transactions in three parts; the job is started anew for each."""
+    run = _run_dir()
+    schema = "seq long, account_id long, ts_ms long, amount double, loc string, feed string"
+    for part in (rows[:5], rows[5:6], rows[6:]):
+        spark.createDataFrame(part, schema).write.mode("append").parquet(f"{run}/in")
+        _finish(start(stream_table(spark, f"{run}/in", "transactions"), f"{run}/out", f"{run}/ckpt"))
+    return read_batches(spark, f"{run}/out/rows").drop("batch"), spark.createDataFrame(rows, schema)
+
+
+ROWS = [(seq, 1 + seq * seq % 4, 1000 * seq, 0.25 * seq, "x", "ab"[seq % 2]) for seq in range(1, 15)]
+
+
+def test_running_totals_go_on_after_restarts(spark):
+    from rivulet.operators.averages import running_sum
+    from rivulet.streaming.running import run_running_totals
+
+    got, rows = _restarted(spark, ROWS, run_running_totals)
+    expected = running_sum(rows, "account_id", "amount", "seq").select(*got.columns)
+    assert_same_rows(got.collect(), expected.collect())
