@@ -325,3 +325,14 @@ def test_running_totals_go_on_after_restarts(spark):
     got, rows = _restarted(spark, ROWS, run_running_totals)
     expected = running_sum(rows, "account_id", "amount", "seq").select(*got.columns)
     assert_same_rows(got.collect(), expected.collect())
+
+
+def test_pairs_span_restarts_and_feeds(spark):
+    from rivulet.operators.pairing import pair_sum
+    from rivulet.streaming.running import run_pair_sums
+
+    def start(rows, root, checkpoint):
+        return run_pair_sums([rows.where("feed = 'a'"), rows.where("feed = 'b'")], root, checkpoint)
+
+    got, rows = _restarted(spark, ROWS, start)
+    assert_same_rows(got.collect(), pair_sum(rows, "account_id", "amount", "seq").select(*got.columns).collect())
