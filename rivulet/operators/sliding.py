@@ -108,7 +108,7 @@ def latest_fold(
     equal one leaves the held event in place with count ``c(new) + 1``, where
     ``c(x)`` reads a zero count as 1.  Adds ``__k`` (events so far),
     ``h_*`` (the held event's ``seq``, ``ts`` and payload after this event) and
-    ``h_count`` (its count; a null seed reads as 0).
+    ``h_count`` (its count).  A null seed counts as 0; the first event shows its own as it is.
 
     The fold has a closed form: the held event is the earliest event with the
     greatest timestamp so far, and the count is the last reset's seed advanced
@@ -146,7 +146,7 @@ def latest_fold(
         buckets,
     )
     count = (
-        F.when(F.col("__k") == 1, seed0)
+        F.when(F.col("__k") == 1, F.col(seed))
         .when(F.col("__lr").isNull(), _advance(F.col("__first")["c"], F.col("__k") - 1))
         .otherwise(_advance(F.col("__lr")["c"], F.lit(1) + F.col("__k") - F.col("__lr")["k"]))
     )

@@ -67,7 +67,7 @@ def latest_with_count(spark: SparkSession, tables_dir: str) -> DataFrame:
         "key",
         F.col("h_seq").alias("seq"),
         F.col("h_ts").alias("ts_ms"),
-        F.col("h_count").alias("running_count"),
+        F.coalesce("h_count", F.lit(0)).alias("running_count"),
         F.col("h_bag").alias("bag"),
     )
 
