@@ -336,3 +336,13 @@ def test_pairs_span_restarts_and_feeds(spark):
 
     got, rows = _restarted(spark, ROWS, start)
     assert_same_rows(got.collect(), pair_sum(rows, "account_id", "amount", "seq").select(*got.columns).collect())
+
+
+def test_another_accounts_clock_clears_the_fraud_flag(spark):
+    run = _run_dir()
+    # Made-up transactions: account 1 ends with a small amount, and account 2 moves the clock on after a restart.
+    schema = "seq long, account_id long, ts_ms long, amount double, loc string, feed string"
+    for row, flag, timer in [((1, 1, 1_000, 0.5, "x", "a"), True, 61_000), ((2, 2, 60_999, 9.0, "x", "a"), True, 61_000), ((3, 2, 61_000, 9.0, "x", "a"), False, None)]:
+        spark.createDataFrame([row], schema).write.mode("append").parquet(f"{run}/in")
+        _finish(run_fraud_job(spark, f"{run}/in", f"{run}/out", f"{run}/ckpt"))
+        assert [tuple(r) for r in read_fraud_state(spark, f"{run}/ckpt").collect()] == [(1, flag, timer, 1, 1_000, 0.5, "x")]
