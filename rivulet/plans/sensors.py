@@ -8,7 +8,7 @@ then rolled up into areas named by the location's first character.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions.payloads import decode_measurement, decoded_rows
@@ -150,14 +150,19 @@ def _silences(heard: DataFrame) -> DataFrame:
 def sensor_outages(spark: SparkSession, tables_dir: str, limit_ms: int = OUTAGE_MS) -> DataFrame:
     """Times at which a sensor was silent for more than an hour, still silent ones included.
 
-    The clock stops at the newest message of the whole log, valid or not.
+    The clock stops at the newest message of the whole log, valid or not.  No such silence
+    fits into a stretch of ``limit_ms``, so a sensor's first and last time in each stretch
+    tell them all.  Copies change neither, and payloads are parsed once.
     """
-    times = _silences(_measurements(spark, tables_dir, "sensor_id", "ts_ms"))
-    ended = times.select("sensor_id", F.col("before_ms").alias("silent_from_ms"), F.col("ts_ms").alias("back_ms"), (F.col("ts_ms") - F.col("before_ms")).alias("silent_ms"))
-    clock = read_table(spark, tables_dir, "sensor_messages").agg(F.max("ts_ms").alias("now"))
-    last = times.groupBy("sensor_id").agg(F.max("ts_ms").alias("silent_from_ms")).join(clock)
-    open_ = last.select("sensor_id", "silent_from_ms", F.lit(None).cast("long").alias("back_ms"), (F.col("now") - F.col("silent_from_ms")).alias("silent_ms"))
-    return ended.unionByName(open_).where(F.col("silent_ms") > limit_ms)
+    log = read_table(spark, tables_dir, "sensor_messages")
+    heard = decoded_rows(spread(log), "payload", ["ts_ms"])
+    stretches = heard.groupBy("sensor_id", window_start(F.col("ts_ms"), max(1, limit_ms)).alias("stretch")).agg(
+        F.min("ts_ms").alias("first_ms"), F.max("ts_ms").alias("silent_from_ms")
+    )
+    back = F.lead("first_ms").over(Window.partitionBy("sensor_id").orderBy("stretch"))
+    silent = F.coalesce(F.col("back_ms"), log.agg(F.max("ts_ms")).scalar()) - F.col("silent_from_ms")
+    silences = stretches.withColumn("back_ms", back).withColumn("silent_ms", silent)
+    return silences.select("sensor_id", "silent_from_ms", "back_ms", "silent_ms").where(F.col("silent_ms") > limit_ms)
 
 
 def window_emit_lag(spark: SparkSession, tables_dir: str) -> DataFrame:

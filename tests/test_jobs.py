@@ -127,3 +127,21 @@ def test_ranges_of_hot_keys_change_no_result(hot):
     for scan in scans:
         whole = rows_of(scan(None))
         assert whole and whole == rows_of(scan(40))
+
+
+def test_outages_are_found_in_one_pass_over_the_payloads(spark, tmp_path):
+    from rivulet.plans.sensors import sensor_outages
+
+    # Made-up messages: a silence of just an hour, a longer one, a copy, and an invalid last message that moves the clock.
+    payload = '{"sensorId": %d, "value": 1.5, "location": "A1", "measurementInformation": "x"}'
+    hour = 3_600_000
+    rows = [(1, -5), (1, hour - 5), (1, 2 * hour), (1, 2 * hour), (2, 10), (2, 3 * hour)]
+    messages = [(0, n, ts, bytearray(b"k"), bytearray((payload % sensor).encode())) for n, (sensor, ts) in enumerate(rows)]
+    messages.append((0, 99, 3 * hour + 1, bytearray(b"k"), bytearray(b"{")))
+    df = spark.createDataFrame(messages, "partition int, offset long, ts_ms long, msg_key binary, payload binary")
+    df.write.parquet(f"{tmp_path}/sensor_messages.parquet")
+    found = sensor_outages(spark, str(tmp_path))
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Generate inline") == 1
+    assert sorted(tuple(r) for r in found.collect()) == [
+        (1, hour - 5, 2 * hour, hour + 5), (1, 2 * hour, None, hour + 1), (2, 10, 3 * hour, 3 * hour - 10),
+    ]
