@@ -12,35 +12,46 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from rivulet.operators.windows import window_starts
+from rivulet.operators.windows import window_start, window_starts
 from rivulet.streaming.state import WATERMARK_DELAY_KEY
 
 UPDATE_SCHEMA = "key long, window_start long, trigger_seq long, ts_ms long, count long, is_final boolean"
 _COLUMNS = ["key", "window_start", "trigger_seq", "ts_ms", "count", "is_final"]
+_WINDOW = ["key", "window_start"]
+_HELD = [*_WINDOW, "count", "newest"]
+
+# Windows whose state is held together: those that begin in one stretch of time, dealt into
+# slots by key and window.
+STRETCH_MS, SLOTS = 3_600_000, 16
 
 
 def _window_updates(size_ms: int):
     def step(group, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        key, start = int(group[0]), int(group[1])
-        count, newest = state.get if state.exists else (0, None)
-        if state.hasTimedOut:
+        packed = np.frombuffer(state.get[0] if state.exists else b"", dtype=np.int64)
+        held = pd.DataFrame(packed.reshape(len(_HELD), -1).T, columns=_HELD)
+        if not state.hasTimedOut:
+            rows = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
+            rows = rows[[*_WINDOW, "seq", "ts_ms"]].merge(held[[*_WINDOW, "count"]], "left", _WINDOW)
+            before = rows["count"].fillna(0).astype("int64")
+            rows["count"] = before + rows.groupby(_WINDOW).cumcount() + 1
+            yield rows.rename(columns={"seq": "trigger_seq"}).assign(is_final=False)[_COLUMNS]
+            both = pd.concat([held, rows.rename(columns={"ts_ms": "newest"})[_HELD]], ignore_index=True)
+            held = both.groupby(_WINDOW, as_index=False).max()
+        watermark = state.getCurrentWatermarkMs()
+        closed = held["window_start"] + size_ms <= watermark
+        yield held[closed].rename(columns={"newest": "ts_ms"}).assign(trigger_seq=None, is_final=True)[_COLUMNS]
+        held = held[~closed]
+        if held.empty:
             state.remove()
-            yield pd.DataFrame([(key, start, None, newest, count, True)], columns=_COLUMNS)
             return
-        rows = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
-        out = []
-        for seq, ts in zip(rows["seq"].tolist(), rows["ts_ms"].tolist()):
-            count += 1
-            newest = ts if newest is None else max(newest, ts)
-            out.append((key, start, seq, ts, count, False))
-        state.update((count, newest))
-        state.setTimeoutTimestamp(max(start + size_ms - 1, state.getCurrentWatermarkMs()))
-        yield pd.DataFrame(out, columns=_COLUMNS)
+        state.update((held[_HELD].to_numpy(dtype=np.int64).T.tobytes(),))
+        state.setTimeoutTimestamp(int(held["window_start"].min()) + size_ms - 1)
 
     return step
 
@@ -52,8 +63,9 @@ def sliding_update_stream(
     entering event, and a closing row (``is_final``) once the watermark passes
     the window's end (``append`` mode).
 
-    State and timers are kept per (key, window), so a hot key's events are
-    spread over tasks by window instead of being folded by one task.
+    Many windows share one piece of state and one timer, and are counted
+    together.  A hot key's windows lie in different pieces, so its events are
+    spread over tasks instead of being folded by one.
     """
     delay_ms = int(pd.Timedelta(delay).total_seconds() * 1000)
     timed = (
@@ -64,9 +76,11 @@ def sliding_update_stream(
         .withColumn("__event_time", F.timestamp_millis(F.col("window_start") + F.lit(size_ms)))
         .withMetadata("__event_time", {WATERMARK_DELAY_KEY: delay_ms})
     )
-    return timed.groupBy("key", "window_start").applyInPandasWithState(
-        _window_updates(size_ms), UPDATE_SCHEMA, "count long, newest long", "append",
-        GroupStateTimeout.EventTimeTimeout,
+    timed = timed.withColumn("stretch", window_start(F.col("window_start"), STRETCH_MS)).withColumn(
+        "slot", F.pmod(F.xxhash64(*_WINDOW), F.lit(SLOTS))
+    )
+    return timed.groupBy("stretch", "slot").applyInPandasWithState(
+        _window_updates(size_ms), UPDATE_SCHEMA, "windows binary", "append", GroupStateTimeout.EventTimeTimeout,
     )
 
 

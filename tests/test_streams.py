@@ -346,3 +346,20 @@ def test_another_accounts_clock_clears_the_fraud_flag(spark):
         spark.createDataFrame([row], schema).write.mode("append").parquet(f"{run}/in")
         _finish(run_fraud_job(spark, f"{run}/in", f"{run}/out", f"{run}/ckpt"))
         assert [tuple(r) for r in read_fraud_state(spark, f"{run}/ckpt").collect()] == [(1, flag, timer, 1, 1_000, 0.5, "x")]
+
+
+def test_sliding_windows_share_their_state(spark):
+    from rivulet.streaming.windows import SLOTS, sliding_update_stream
+
+    run = _run_dir()
+    events = spark.range(400).selectExpr("id AS seq", "id % 7 AS key", "id * 1000 AS ts_ms", "0L AS running_count", "-1L AS window_start", "CAST(array() AS array<int>) AS bag")
+    events.write.parquet(f"{run}/in")
+    updates = sliding_update_stream(stream_table(spark, f"{run}/in", "keyed_events"), delay="20 seconds")
+    q = text_stream.run_to_table(updates, f"{run}/out", f"{run}/ckpt", "append", {"availableNow": True})
+    _finish(q)
+    # All windows begin in the hour before 0 or the one after.
+    assert max(p["stateOperators"][0]["numRowsTotal"] for p in q.recentProgress) <= 2 * SLOTS
+    entries = sliding.window_entries(events, "seq", "ts_ms", 10_000, 2_000, 10_000_000)
+    got, expected = read_batches(spark, f"{run}/out").drop("batch"), sliding.sliding_updates(entries, "key", "seq", "ts_ms")
+    expected = expected.where("not is_final or window_start + 10000 <= 399000 - 20000")
+    assert_same_rows(got.collect(), expected.select(*got.columns).collect())
