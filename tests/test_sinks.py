@@ -65,6 +65,23 @@ def test_compact_rewrites_small_files(spark):
     assert spark.read.parquet(f"{base}/dst").distinct().count() == 200_000
 
 
+def test_compact_rewrites_a_large_folder_in_passes(spark):
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark.range(200_000).selectExpr("id", "uuid() AS pad").repartition(40).write.parquet(f"{base}/src")
+    target = 1 << 18
+    removed, added = upkeep.compact(spark, f"{base}/src", f"{base}/dst", target, max_tasks=2, task_bytes=4 * target).collect()
+    sizes = [os.path.getsize(os.path.join(base, "dst", f)) for f in os.listdir(f"{base}/dst") if f.endswith(".parquet")]
+    assert min(sizes) > target // 2 and max(sizes) < 1.5 * target
+    assert removed["records"] == added["records"] == 200_000
+    assert spark.read.parquet(f"{base}/dst").distinct().count() == 200_000
+    # A task's files share its number and the id of their pass; none holds more than its share.
+    tasks = {}
+    for path in added["files"]:
+        name = os.path.basename(path).rsplit("-c", 1)[0]
+        tasks[name] = tasks.get(name, 0) + os.path.getsize(os.path.join(base, "dst", os.path.basename(path)))
+    assert max(tasks.values()) < 1.25 * 4 * target
+
+
 def test_compact_keeps_an_empty_table_readable(spark):
     base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     spark.range(0).write.parquet(f"{base}/src")
