@@ -13,6 +13,7 @@ batches from 0 again; it is refused where another stream's output lies.
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -28,6 +29,11 @@ def _stream_of(spark: SparkSession) -> str | None:
     return spark.sparkContext.getLocalProperty("sql.streaming.queryId")
 
 
+def few_rows(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
+    """``rows`` in one partition.  They travel in the plan, so no Python worker has to start for them."""
+    return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), f"array<struct<{schema}>>")))
+
+
 def _log(spark: SparkSession, root: str) -> DataFrame | None:
     """The commit log, or ``None`` before the first commit."""
     try:
@@ -46,7 +52,8 @@ def write_batch(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet") -
         raise ValueError(f"{root} holds the output of another stream; use a new folder or that stream's checkpoint")
     path = f"{root}/batch={batch_id}/attempt={attempt}"
     df.write.mode("errorifexists").format(fmt).save(path)
-    spark.createDataFrame([(batch_id, attempt, stream)], COMMIT).coalesce(1).write.mode("append").json(f"{root}/{COMMITS}")
+    line = {"batch": batch_id, "attempt": attempt, "stream": stream}
+    few_rows(spark, [line], COMMIT).write.mode("append").json(f"{root}/{COMMITS}")
     return path
 
 

@@ -22,8 +22,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-#: Buckets of a new table.  One of them is what a batch with a single key rewrites.
-BUCKETS = 64
+from rivulet.sinks.batches import few_rows
+
+#: Buckets of a new table.  One of them is what a batch with a single key rewrites.  Spark lists
+#: up to 32 folders at once and starts a job with a task for each where there are more.
+BUCKETS = 32
 
 _BUCKET = "__bucket"
 _MANIFEST = "bucket int, path string, schema string, stream string, attempt string"
@@ -93,9 +96,10 @@ def upsert(
     paths = list(before.paths) if before else [None] * count
     for b in touched:
         paths[b] = f"{path}/{attempt}/{_BUCKET}={b}" if b in filled else None
-    lines = [(b, p, rows.schema.json(), stream, attempt) for b, p in enumerate(paths)]
+    schema = rows.schema.json()
+    lines = [{"bucket": b, "path": p, "schema": schema, "stream": stream, "attempt": attempt} for b, p in enumerate(paths)]
     # One file, so the version appears as a whole or not at all.
-    spark.createDataFrame(lines, _MANIFEST).coalesce(1).write.mode("append").json(f"{root}/versions/batch={batch_id}")
+    few_rows(spark, lines, _MANIFEST).write.mode("append").json(f"{root}/versions/batch={batch_id}")
     return written.drop(_BUCKET)
 
 

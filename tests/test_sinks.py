@@ -14,6 +14,7 @@ from rivulet.operators import upkeep
 from rivulet.plans import quotes
 from rivulet.functions.csvparse import parse_fields
 from rivulet.sinks import writers
+from rivulet.sinks.batches import few_rows
 from rivulet.sources.topics import BID_FIELDS, TOTALS_FIELDS
 
 
@@ -148,3 +149,11 @@ def test_read_any_register_and_console(spark, small_dir, capsys):
     assert read_any(spark, "buyers_view").count() == buyers.count()
     writers.to_console(spark.sql("SELECT count(*) AS n FROM buyers_view"))
     assert "n" in capsys.readouterr().out
+
+
+def test_few_rows_need_no_python_worker(spark):
+    rows = [{"bucket": 0, "path": None, "note": 'a "b" é'}, {"bucket": 1, "path": "x", "note": None}]
+    df = few_rows(spark, rows, "bucket int, path string, note string")
+    assert [r.asDict() for r in df.collect()] == rows
+    assert "ExistingRDD" not in df._jdf.queryExecution().toString()
+    assert df.rdd.getNumPartitions() == 1
