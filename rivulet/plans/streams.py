@@ -56,11 +56,14 @@ def sensor_rollup_with_late_drops(spark: SparkSession, tables_dir: str) -> DataF
     log = read_table(spark, tables_dir, "sensor_messages")
     # A message arrives when its partition's clock reaches it: the partition's
     # newest record time up to its offset.
-    arrival = keyed_prefix(log, ["partition"], "offset", [Prefix("arrival_ms", "max", F.col("ts_ms"))])
-    run_range_by_range(
-        arrival, "arrival_ms", RANGES, f"{run}/input",
-        lambda: sensors.run_sensor_job(spark, f"{run}/input", f"{run}/output", f"{run}/checkpoint", trigger=ONCE),
-    )
+    arrival = keyed_prefix(log, ["partition"], "offset", [Prefix("arrival_ms", "max", F.col("ts_ms"))]).persist()
+    try:
+        run_range_by_range(
+            arrival, "arrival_ms", RANGES, f"{run}/input",
+            lambda: sensors.run_sensor_job(spark, f"{run}/input", f"{run}/output", f"{run}/checkpoint", trigger=ONCE),
+        )
+    finally:
+        arrival.unpersist()
     return read_batches(spark, f"{run}/output/areas").drop("batch")
 
 

@@ -20,6 +20,7 @@ from rivulet.plans.sensors import LAG_SAMPLES, area_totals
 from rivulet.sinks.batches import read_latest, write_batch
 from rivulet.sinks.writers import discard
 from rivulet.sources.tables import stream_table
+from rivulet.streaming.state import start_stateful
 
 METRICS = "sensor_payloads"
 LAG_METRICS = "window_emit_lag"
@@ -117,8 +118,7 @@ def run_sensor_job(
             batch.unpersist()
 
     writer = locations.writeStream.outputMode("append").foreachBatch(fan_out).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(**(trigger or {"processingTime": "5 seconds"}))
-    return writer.start()
+    return start_stateful(spark, writer.trigger(**(trigger or {"processingTime": "5 seconds"})))
 
 
 def run_quarantine_job(

@@ -19,6 +19,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from rivulet.functions.text import path_admitted, words
 from rivulet.sinks.batches import write_batch
+from rivulet.streaming.state import start_stateful
 
 
 def admitted(lines: DataFrame) -> DataFrame:
@@ -62,4 +63,4 @@ def run_to_table(df: DataFrame, output_dir: str, checkpoint: str, mode: str, tri
         write_batch(batch, output_dir, batch_id)
 
     writer = df.writeStream.outputMode(mode).foreachBatch(write).option("checkpointLocation", checkpoint)
-    return writer.trigger(**(trigger or {"processingTime": "2 seconds"})).start()
+    return start_stateful(df.sparkSession, writer.trigger(**(trigger or {"processingTime": "2 seconds"})))

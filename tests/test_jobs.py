@@ -21,6 +21,7 @@ from rivulet.sources.replay import replay_in_order
 from rivulet.sources.tables import read_table, stream_table
 from rivulet.sources.topics import QUOTE_FIELDS
 from rivulet.streaming import jobs
+from rivulet.streaming.sensors import run_sensor_job
 from rivulet.streaming.text import word_totals
 
 
@@ -145,3 +146,20 @@ def test_outages_are_found_in_one_pass_over_the_payloads(spark, tmp_path):
     assert sorted(tuple(r) for r in found.collect()) == [
         (1, hour - 5, 2 * hour, hour + 5), (1, 2 * hour, None, hour + 1), (2, 10, 3 * hour, 3 * hour - 10),
     ]
+
+
+def test_state_partitions_fit_the_cores(spark, tmp_path):
+    log = spark.range(3000).selectExpr(
+        "0 AS partition", "id AS offset", "id * 10 AS ts_ms", "binary('a') AS msg_key",
+        """binary('{"sensorId": 1, "value": 2.0, "location": "A1"}') AS payload""",
+    )
+    log.withColumn("partition", F.col("partition").cast("int")).write.parquet(f"{tmp_path}/in")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        run_sensor_job(spark, f"{tmp_path}/in", f"{tmp_path}/out", f"{tmp_path}/ck", trigger=jobs.ONCE).awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    kept = [d for d in (tmp_path / "ck" / "state" / "0").iterdir() if d.name.isdigit()]
+    assert len(kept) == 2 * spark.sparkContext.defaultParallelism
