@@ -22,6 +22,7 @@ from rivulet.operators.windows import window_max_row
 from rivulet.sinks.batches import write_batch
 from rivulet.sinks.keyed_tables import upsert
 from rivulet.sources.topics import log_changes
+from rivulet.streaming.state import start_stateful
 
 ONCE = {"availableNow": True}
 BUYER = ["name", "country", "postal_code"]
@@ -38,7 +39,9 @@ def run_batches(stream: DataFrame, checkpoint: str, apply: Callable[[DataFrame,
             batch.unpersist()
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(kept).option("checkpointLocation", checkpoint)
-    return writer.trigger(**(trigger or ONCE)).start()
+    writer = writer.trigger(**(trigger or ONCE))
+    # Running aggregates are what comes as updates; jobs that append hold their state in tables.
+    return writer.start() if mode == "append" else start_stateful(stream.sparkSession, writer)
 
 
 def orders_with_buyer(orders: DataFrame, buyers: DataFrame) -> DataFrame:

@@ -148,6 +148,24 @@ def test_outages_are_found_in_one_pass_over_the_payloads(spark, tmp_path):
     ]
 
 
+def _most_tasks(spark, query):
+    """The largest number of tasks in a stage of the finished ``query``."""
+    tracker = spark.sparkContext.statusTracker()
+    stages = {s for job in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(job).stageIds}
+    return max(info.numTasks for info in map(tracker.getStageInfo, stages) if info)
+
+
+def test_new_files_are_listed_in_few_tasks(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    for i in range(60):
+        (tmp_path / "in" / f"{i}.txt").write_text("one two\n")
+    totals = word_totals(watch_lines(spark, f"{tmp_path}/in"))
+    query = jobs.run_latest_totals(totals, "word", f"{tmp_path}/out", f"{tmp_path}/ck")
+    query.awaitTermination()
+    assert {tuple(r) for r in read_keyed(spark, f"{tmp_path}/out").collect()} == {("one", 60), ("two", 60)}
+    assert _most_tasks(spark, query) < 60
+
+
 def test_state_partitions_fit_the_cores(spark, tmp_path):
     log = spark.range(3000).selectExpr(
         "0 AS partition", "id AS offset", "id * 10 AS ts_ms", "binary('a') AS msg_key",
